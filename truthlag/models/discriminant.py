@@ -11,17 +11,20 @@ from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from truthlag.models.linear import MAX_CLASSES, LinearModel, best_place, constant
+from truthlag.models.linear import MAX_CLASSES, LinearModel
+from truthlag.models.passes import feature_matrix
 from truthlag.schemas import FEATURES
-from truthlag.session import collect_at_most
+from truthlag.session import collect_at_most, ship_package
 
 # The 99.9% point of the chi-squared distribution with 13 degrees of freedom.
 NOVELTY_THRESHOLD = 34.53
 
 _SIZE = len(FEATURES)
+_NEAREST = "nearest_class string, squared_distance double"
 
 # A variance this small against the features' mean squares is no more than rounding error.
 _NEGLIGIBLE = 1e-11
@@ -123,22 +126,30 @@ def score_novelty(
 ) -> DataFrame:
     """Add each sample's ``nearest_class``, its ``squared_distance`` (Mahalanobis) and ``novel``.
 
-    All three are null if the examples' pooled covariance is singular. Whitening is linear, and so
-    is the choice of the nearest mean, so both are scored like any linear model.
+    All three are null if the examples' pooled covariance is undefined or singular.
     """
     learned = moments(examples)
     whitening = learned.pooled_whitening()
-    nearest, distance = F.lit(None).cast("string"), F.lit(None).cast("double")
+    nearest = F.lit(None).cast(f"struct<{_NEAREST}>")
     if whitening is not None:
-        classes = tuple(sorted(learned.means))
-        centres = np.array([whitening @ learned.means[label] for label in classes])
-        closeness = LinearModel(classes, -(centres**2).sum(axis=1) / 2, centres @ whitening)
-        whitened = LinearModel(FEATURES, np.zeros(_SIZE), whitening)
-        samples = samples.withColumns(
-            {"_place": best_place(closeness.scores()), "_whitened": whitened.scores()}
-        ).withColumn("_centre", F.get(constant(centres.tolist(), "array<array<double>>"), "_place"))
-        nearest = F.get(constant(classes, "array<string>"), "_place")
-        distance = F.expr(" + ".join(f"pow(_whitened[{at}] - _centre[{at}], 2)" for at in range(_SIZE)))
-    scored = samples.withColumns({"nearest_class": nearest, "squared_distance": distance})
-    flagged = scored.withColumn("novel", F.col("squared_distance") > threshold)
-    return flagged.drop("_place", "_whitened", "_centre")
+        ship_package(samples.sparkSession)
+        nearest = _nearest_mean(learned.means, whitening)
+    scored = samples.withColumn("nearest", nearest).select(*samples.columns, "nearest.*")
+    return scored.withColumn("novel", F.col("squared_distance") > threshold)
+
+
+def _nearest_mean(means: dict[str, np.ndarray], whitening: np.ndarray) -> Column:
+    classes = sorted(means)
+
+    @F.arrow_udf(_NEAREST)
+    def nearest(features: pa.Array) -> pa.Array:
+        points = feature_matrix(features) @ whitening.T
+        places, least = np.zeros(len(points), int), np.full(len(points), np.inf)
+        for place, label in enumerate(classes):
+            distances = ((points - whitening @ means[label]) ** 2).sum(axis=1)
+            places, least = np.where(distances < least, place, places), np.fmin(distances, least)
+        return pa.StructArray.from_arrays(
+            [pa.array(classes).take(places), pa.array(least)], ["nearest_class", "squared_distance"]
+        )
+
+    return nearest("features")

@@ -16,8 +16,9 @@ from truthlag.session import collect_at_most
 # About 10 MB of weights. Larger models belong in a model file or behind a model service.
 MAX_CLASSES = 100_000
 
-# Up to this many classes become straight-line code; more are scored in a loop over a constant.
-_UNROLLED_CLASSES = 24
+# Up to this many classes become straight-line code. More would make the generated method too long
+# for the JVM to compile, so they are scored in a loop over a constant.
+_UNROLLED_CLASSES = 10
 _COEFFICIENTS = "array<array<double>>"
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from truthlag.functions.counting import total, total_where
 from truthlag.functions.times import DAY, MINUTE, shifted, window_end, window_start
-from truthlag.operators.scans import scan, sum_so_far
+from truthlag.operators.scans import Running, scan
 from truthlag.session import materialize
 from truthlag.sources.ledger import is_committed
 
@@ -96,7 +96,7 @@ def commit_status(outcomes: DataFrame, ledger: DataFrame, width: timedelta = MIN
     covered = scan(
         materialize(windows),
         ["window_start"],
-        {"covering_batches": sum_so_far("change")},
+        {"covering_batches": Running(F.sum, F.col("change"))},
         block=window_start("window_start", DAY),
     )
     with_outcomes = covered.where("outcome_rows > 0").drop("change", "block")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from truthlag.config import LABEL_BOUND
 from truthlag.functions.times import SECOND, micros
-from truthlag.operators.scans import max_so_far, min_from_here, scan
+from truthlag.operators.scans import Running, scan
 
 # Wider slots copy fewer labels into a second slot; narrower ones split a hot id more finely.
 _BOUNDS_PER_SLOT = 3
@@ -124,10 +124,10 @@ def nearest_marks(probes: DataFrame, marks: DataFrame) -> DataFrame:
 
     # Along the order of id and position, the greatest mark so far is also the latest one.
     mark = F.when(F.col("_mark").isNotNull(), F.struct("id", "_mark"))
-    scanned = scan(events, ["id", "at"], {"before": max_so_far(mark), "after": min_from_here(mark)})
+    nearest = {"before": Running(F.max, mark), "after": Running(F.min, mark, backward=True)}
+    scanned = scan(events, ["id", "at"], nearest)
     of_same_id = {
-        side: F.when(F.col(f"{side}.id") == F.col("id"), F.col(f"{side}._mark"))
-        for side in ("before", "after")
+        side: F.when(F.col(f"{side}.id") == F.col("id"), F.col(f"{side}._mark")) for side in nearest
     }
     return scanned.where(F.col("_mark").isNull()).withColumns(of_same_id).drop("_mark", "block")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from truthlag.functions.counting import total, total_where
 from truthlag.functions.times import SECOND, micros, micros_between, window_end, window_start
 from truthlag.operators.matrices import unnest
-from truthlag.operators.scans import max_so_far, scan
+from truthlag.operators.scans import Running, scan
 
 ARRIVAL_ORDER = ("arrived_at", "message_id")
 
@@ -17,7 +17,7 @@ ARRIVAL_ORDER = ("arrived_at", "message_id")
 def sweep_allowances(records: DataFrame, topics: Sequence[str], seconds: Sequence[int]) -> DataFrame:
     """For each named ``topic`` and allowance, the records that lag further behind its newest one."""
     arrivals = records.select("topic", *ARRIVAL_ORDER, "time_stamp")
-    timed = scan(arrivals, ARRIVAL_ORDER, {"newest": max_so_far("time_stamp")}, keys=["topic"])
+    timed = scan(arrivals, ARRIVAL_ORDER, {"newest": Running(F.max, F.col("time_stamp"))}, keys=["topic"])
     lags = timed.select("topic", micros_between("time_stamp", "newest").alias("lag"))
 
     def summary(topic: str, allowance: int) -> Column:
@@ -42,7 +42,7 @@ def loss_without_lateness(matrices: DataFrame, width: timedelta) -> DataFrame:
         .groupBy(*ARRIVAL_ORDER, "window_start")
         .agg(F.sum("n").alias("n"))
     )
-    timed = scan(messages, ARRIVAL_ORDER, {"newest": max_so_far("window_start")})
+    timed = scan(messages, ARRIVAL_ORDER, {"newest": Running(F.max, F.col("window_start"))})
     lost = F.col("newest") >= window_end("window_start", width)
     windows = (
         timed.select(window_start("window_start", width), "n", lost.alias("lost"))

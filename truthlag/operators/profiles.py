@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from truthlag.functions.times import enclosing_windows, width_minutes, window_start
-from truthlag.operators.scans import in_even_blocks, scan, sum_so_far
+from truthlag.operators.scans import Running, in_even_blocks, scan
 from truthlag.schemas import FEATURES
 
 # 2^13 hashes per sketch: exact up to 8,192 ids, with a standard error of 1.1% beyond.
@@ -95,7 +95,7 @@ def drift_from_baseline(samples: DataFrame, baseline: DataFrame, width: timedelt
         ("baseline_rank", "baseline_count", ["position"]),
         ("rank", "count", ["position", "set"]),
     ):
-        ranked = scan(ranked, ["value"], {rank: sum_so_far(count)}, keys, block=F.col("block"))
+        ranked = scan(ranked, ["value"], {rank: Running(F.sum, F.col(count))}, keys, block=F.col("block"))
     tied = F.sum("baseline_count").over(Window.partitionBy("position", "block", "value"))
     compared = (
         ranked.withColumn("tied", tied)

@@ -29,9 +29,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     The optimizer copies a projected expression into every filter that mentions it. It cannot do
     that with the output of a generator, so the values pass through a one-row ``inline``.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
     others = (quoted(name) for name in rows.columns if name not in columns)
-    return rows.select(*others, F.inline(F.array(values)))
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def decode(messages: DataFrame, schema: StructType) -> DataFrame:

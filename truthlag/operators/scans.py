@@ -14,24 +14,15 @@ _QUANTILE_POINTS = 1000
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over all rows up to the current one, or from it onward if ``backward``."""
+    """A sum, minimum or maximum over all rows up to the current one, or from it on if ``backward``."""
 
-    value: Column | str
     aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
+    value: Column
     backward: bool = False
 
-
-def sum_so_far(value: Column | str) -> Running:
-    return Running(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
-
-
-def max_so_far(value: Column | str) -> Running:
-    return Running(value, F.max, F.greatest)
-
-
-def min_from_here(value: Column | str) -> Running:
-    return Running(value, F.min, F.least, backward=True)
+    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        direction = F.desc_nulls_first if self.backward else F.asc_nulls_first
+        return Window.partitionBy(*keys).orderBy(*map(direction, order))
 
 
 def scan(
@@ -41,24 +32,27 @@ def scan(
     keys: Sequence[str] = (),
     block: Column | None = None,
 ) -> DataFrame:
-    """Add running aggregates per group of non-null ``keys``; rows equal in ``order`` share a value.
+    """Add running aggregates per group of ``keys``. Rows equal in the non-null ``order`` share a value.
 
     A plain window would sort each group in a single task. Here the rows are cut into consecutive
-    blocks that are scanned in parallel, and each block is told what the other blocks contribute.
+    blocks that are scanned in parallel. Each block starts with one extra row that carries what the
+    preceding blocks contribute; only those rows, one per block, are ever brought together.
     ``block`` must never fall along the order. Without it the blocks are ranges of equal size.
     """
     blocked = in_even_blocks(rows, order) if block is None else rows.withColumn("block", block)
-    totals = blocked.groupBy(*keys, "block").agg(
-        *(result.aggregate(result.value).alias(f"_{name}") for name, result in results.items())
+    valued = blocked.withColumns({name: result.value for name, result in results.items()})
+    totals = valued.groupBy(*keys, "block").agg(
+        *(result.aggregate(name).alias(name) for name, result in results.items())
     )
-    carried, combined = {}, {}
+    carried, running = {}, {}
     for name, result in results.items():
-        others = _ordered(keys, ["block"], result).rowsBetween(Window.unboundedPreceding, -1)
-        carried[f"_{name}"] = result.aggregate(f"_{name}").over(others)
-        own = result.aggregate(result.value).over(_ordered([*keys, "block"], order, result))
-        combined[name] = result.combine(own, F.col(f"_{name}"))
-    joined = blocked.join(totals.withColumns(carried), [*keys, "block"])
-    return joined.withColumns(combined).drop(*carried)
+        preceding = result.window(keys, ["block"]).rowsBetween(Window.unboundedPreceding, -1)
+        carried[name] = result.aggregate(name).over(preceding)
+        running[name] = result.aggregate(name).over(result.window([*keys, "block"], order))
+    seeded = valued.unionByName(totals.withColumns(carried), allowMissingColumns=True)
+    if block is None:
+        seeded = seeded.repartitionById(max(blocked.rdd.getNumPartitions(), 1), "block")
+    return seeded.withColumns(running).where(F.col(order[0]).isNotNull())
 
 
 def in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -95,8 +89,3 @@ def weighted_quantiles(
     total = F.sum(F.when(F.col("at") == 0, F.col("mass"))).alias("n")
     ranked = points.withColumn("rank", rank)
     return ranked.groupBy(*keys).agg(total, *quantiles, F.max("max_value").alias("max_value"))
-
-
-def _ordered(keys: Sequence[str], order: Sequence[str], result: Running) -> WindowSpec:
-    direction = F.desc if result.backward else F.asc
-    return Window.partitionBy(*keys).orderBy(*map(direction, order))

@@ -9,7 +9,7 @@ from truthlag.functions.counting import total_where
 from truthlag.functions.times import DAY, check_widths, micros, window_start
 from truthlag.operators.matrices import CELL, WINDOW
 from truthlag.operators.metrics import class_counts
-from truthlag.operators.scans import scan, sum_so_far
+from truthlag.operators.scans import Running, scan
 from truthlag.session import materialize
 
 
@@ -26,7 +26,7 @@ def cumulative_counts(cells: DataFrame) -> DataFrame:
     windows = scan(
         counts.select("window_start").distinct(),
         ["window_start"],
-        {"number": sum_so_far(F.lit(1))},
+        {"number": Running(F.sum, F.lit(1))},
         block=window_start("window_start", DAY),
     )
     windows = materialize(windows.drop("block"))
@@ -71,7 +71,7 @@ def find_incidents(cells: DataFrame, min_outcomes: int = 5, below_percent: int =
     timed = scan(
         materialize(low),
         ["window_start"],
-        {"time_low": sum_so_far(length)},
+        {"time_low": Running(F.sum, length)},
         block=window_start("window_start", DAY),
     )
     run = (F.unix_micros("window_end") - F.col("time_low")).alias("run")

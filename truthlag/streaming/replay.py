@@ -25,6 +25,9 @@ _BYTES_PER_PARTITION = 1024 * 1024
 # Up to this many stored bytes per core, state stays on the heap; beyond it, it goes to disk.
 _HEAP_STATE_BYTES_PER_CORE = 16 * 1024 * 1024
 
+# Few tasks write any one slice. Small row groups let all cores share in reading it.
+_SPLITTABLE = {"parquet.block.size": 2 * 1024 * 1024, "parquet.enable.dictionary": False}
+
 
 class Replay:
     """Recorded topics, cut into slices of time that are handed to running stages one by one.
@@ -57,7 +60,7 @@ class Replay:
         # The first heartbeat moves the watermark; the batch that the second starts acts on it.
         ends = _heartbeats(recording, list(topics), order, [slices - 1, slices])
         sliced = _sliced(recording, order, slices).unionByName(ends, allowMissingColumns=True)
-        sliced.write.partitionBy("slice", "topic").parquet(self._waiting.uri)
+        sliced.write.options(**_SPLITTABLE).partitionBy("slice", "topic").parquet(self._waiting.uri)
         written = set(self._waiting.children())
         *self._slices, self._closing = [
             name for number in range(slices + 1) if (name := f"slice={number}") in written
