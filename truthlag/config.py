@@ -12,13 +12,15 @@ from datetime import timedelta
 from pathlib import Path
 from typing import Any, TypeVar
 
+from truthlag.functions.chance import check_probability
 from truthlag.functions.metrics import DEFAULT_METRICS, check_metrics
 from truthlag.functions.times import CASCADE, FIVE_MINUTES, MINUTE, check_widths, parse_duration
 
 # How long after its sample a label may be stamped and still count.
 LABEL_BOUND = timedelta(seconds=10)
 
-FILE_FORMATS = frozenset({"text", "json", "csv", "parquet", "orc"})
+TABLE_FORMATS = frozenset({"json", "orc", "parquet"})
+FILE_FORMATS = TABLE_FORMATS | {"csv", "text"}
 
 Settings = TypeVar("Settings")
 
@@ -40,6 +42,11 @@ class SessionConfig:
         if self.master and self.remote:
             raise ConfigError("give either master or remote, not both")
 
+    def require_classic(self) -> None:
+        """Jobs rename files to publish them at once, which a Spark Connect client cannot do."""
+        if self.remote:
+            raise ConfigError("this job needs a master or spark-submit, not a remote session")
+
 
 @dataclass(frozen=True)
 class Source:
@@ -64,6 +71,8 @@ class Sink:
     def __post_init__(self) -> None:
         if self.format in FILE_FORMATS and "path" not in self.options:
             raise ConfigError(f"a {self.format} sink needs the option 'path'")
+        if self.format == "kafka" and "topic" not in self.options:
+            raise ConfigError("a kafka sink needs the option 'topic'")
 
     @property
     def folder(self) -> str | None:
@@ -80,6 +89,18 @@ class Sink:
         return Source(self.format, {**options, **self.read_options})
 
 
+@dataclass(frozen=True)
+class Table:
+    """Where a table is stored whose rows a later run can replace by key."""
+
+    path: str
+    format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        if self.format not in TABLE_FORMATS:
+            raise ConfigError(f"a table's format must be one of {', '.join(sorted(TABLE_FORMATS))}")
+
+
 @dataclass(frozen=True)
 class Lateness:
     """How far a record may lag behind the newest one: clock error plus time in transit."""
@@ -104,9 +125,28 @@ class Intake:
     lateness: Lateness = RECORD_LATENESS
 
 
+@dataclass(frozen=True)
+class JoinRule:
+    """How long after its sample a label counts, and which ids flood the join.
+
+    A device that sends one message over and over fills a single key of the join. The messages of
+    the ids named here are spread over ``salts`` keys instead. Waiting records are stored under
+    those keys, so a stream must keep its rule for as long as it keeps its checkpoint.
+    """
+
+    bound: timedelta = LABEL_BOUND
+    hot_sample_ids: tuple[str, ...] = ()
+    hot_label_ids: tuple[str, ...] = ()
+    salts: int = 32
+
+    def __post_init__(self) -> None:
+        if self.bound < timedelta(0) or self.salts < 1:
+            raise ConfigError("the bound must not be negative, and salts must be positive")
+
+
 @dataclass(frozen=True)
 class ModelConfig:
-    """The classifier: ``name`` in a table of ``weights``, a pickled ``file`` or a service ``url``."""
+    """The classifier: ``name`` in a ``weights`` table, a pickled ``file`` or a service ``url``."""
 
     weights: Source | None = None
     name: str = "live"
@@ -138,12 +178,16 @@ class MatrixStage:
 
 @dataclass(frozen=True)
 class MergeStage:
-    """Merges partial matrices into one finished matrix per longer window."""
+    """Merges partial matrices into one finished matrix per longer window.
+
+    Its state is small, so it can do with far fewer ``partitions`` than the session gives the join.
+    """
 
     sink: Sink
     window: timedelta = FIVE_MINUTES
     lateness: Lateness = NO_LATENESS
     trigger: timedelta = timedelta(seconds=70)
+    partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -170,11 +214,12 @@ class MonitorConfig:
     merge: MergeStage
     metrics: MetricStage
     checkpoints: str
-    label_bound: timedelta = LABEL_BOUND
+    join: JoinRule = JoinRule()
     session: SessionConfig = field(default_factory=SessionConfig)
 
     def __post_init__(self) -> None:
         check_widths((self.matrices.window, self.merge.window))
+        self.session.require_classic()
 
 
 @dataclass(frozen=True)
@@ -184,22 +229,52 @@ class BackfillConfig:
     model: ModelConfig
     samples: Source
     labels: Source
-    outcomes: Sink
-    matrices: Sink
-    metrics: Sink
+    outcomes: Table
+    matrices: Table
+    metrics: Table
     widths: tuple[timedelta, ...] = CASCADE
     metric_names: tuple[str, ...] = DEFAULT_METRICS
-    label_bound: timedelta = LABEL_BOUND
+    join: JoinRule = JoinRule()
     session: SessionConfig = field(default_factory=SessionConfig)
 
     def __post_init__(self) -> None:
         check_widths(self.widths)
         check_metrics(self.metric_names)
-        if not all(sink.folder for sink in (self.outcomes, self.matrices, self.metrics)):
-            raise ConfigError("a backfill replaces earlier output, so its sinks must be files")
+        self.session.require_classic()
+
+
+@dataclass(frozen=True)
+class Faults:
+    """Damage on purpose: the chance of losing a field, and the greatest error of a clock."""
+
+    loss: float = 0.0
+    skew_seconds: int = 0
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        check_probability(self.loss)
+
+
+@dataclass(frozen=True)
+class SendConfig:
+    """Everything needed to send labelled CSV ``files`` to the monitor as samples and labels."""
+
+    files: str
+    samples: Sink
+    labels: Sink
+    unlabelled_files: Sink = field(default_factory=lambda: Sink("console"))
+    separator: str = ","
+    target: str = "target"
+    faults: Faults = Faults()
+    session: SessionConfig = field(default_factory=SessionConfig)
+
+    def __post_init__(self) -> None:
+        self.session.require_classic()
 
 
-def load(kind: type[Settings], path: str | Path, variables: Mapping[str, str] = os.environ) -> Settings:
+def load(
+    kind: type[Settings], path: str | Path, variables: Mapping[str, str] = os.environ
+) -> Settings:
     """Read settings from a JSON file whose strings may hold ``${variables}``.
 
     By default those come from the environment, which keeps locations and secrets out of the file.
@@ -251,6 +326,6 @@ def _convert(kind: Any, value: Any, where: str) -> Any:
             return parse_duration(str(value))
         except ValueError as error:
             raise ConfigError(f"{where}: {error}") from error
-    if not isinstance(value, kind):
+    if not isinstance(value, int | float if kind is float else kind):
         raise ConfigError(f"{where} must be of type {kind.__name__}")
     return value

@@ -1,6 +1,7 @@
 """Strict conversions of untrusted text. Whatever cannot be converted becomes null."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +18,13 @@ _LOCAL_TIME = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name in the form in which Spark takes its dots literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def array_of(names: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(map(quoted, names))})")
 
 
 def parse_json(text: Column | str, schema: StructType | str) -> Column:
@@ -66,12 +71,8 @@ def parse_matrix(text: Column | str) -> Column:
     return parse_json(text, "map<string, map<string, double>>")
 
 
-def holds_counts(matrix: Column | str) -> Column:
+def holds_counts(matrix: str) -> Column:
     """Whether every row of a parsed matrix is an object of whole counts or nulls."""
-
-    def is_count(value: Column) -> Column:
-        return value.isNull() | (value.between(0, MAX_COUNT) & (value == F.rint(value)))
-
-    return F.forall(
-        F.map_values(matrix), lambda row: row.isNotNull() & F.forall(F.map_values(row), is_count)
-    )
+    is_count = f"n is null or (n >= 0 and n <= {MAX_COUNT} and n = rint(n))"
+    is_row = f"row is not null and forall(map_values(row), n -> {is_count})"
+    return F.expr(f"forall(map_values({quoted(matrix)}), row -> {is_row})")

@@ -74,6 +74,21 @@ def enclosing_windows(time: Column | str, widths: Sequence[timedelta]) -> Column
     return F.inline(F.array(*windows))
 
 
+def sliding_windows(time: Column | str, width: timedelta, step: timedelta) -> Column:
+    """One row of ``window_start`` and ``window_end`` for each sliding window around the time."""
+    check_widths([step, width])
+    last = F.unix_micros(window_start(time, step))
+    starts = F.sequence(last - micros(width - step), last, F.lit(micros(step)))
+
+    def bounds(start: Column) -> Column:
+        return F.struct(
+            F.timestamp_micros(start).alias("window_start"),
+            F.timestamp_micros(start + micros(width)).alias("window_end"),
+        )
+
+    return F.inline(F.transform(starts, bounds))
+
+
 def width_minutes() -> Column:
     """Whole minutes from the column ``window_start`` to ``window_end``."""
     minutes = micros_between("window_start", "window_end") / micros(MINUTE)

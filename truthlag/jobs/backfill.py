@@ -1,46 +1,62 @@
 """Recomputing the monitor's outputs for stored history in one batch run."""
 
-from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from truthlag.config import BackfillConfig, Sink
-from truthlag.functions.times import width_minutes, window_start
+from truthlag.config import BackfillConfig, Table
+from truthlag.functions.times import width_minutes, window_end, window_start
 from truthlag.models import open_model, predict
 from truthlag.operators.feedback import join_labels
-from truthlag.operators.matrices import WINDOW, cascade, count_cells, nest
+from truthlag.operators.matrices import WINDOW, cascade, count_cells, nest, unnest
 from truthlag.operators.metrics import metrics_as_maps, overall_metrics
-from truthlag.operators.records import counted_outcomes, encode, valid_labels, valid_samples
+from truthlag.operators.records import counted_outcomes, valid_labels, valid_samples
 from truthlag.schemas import OUTCOME
-from truthlag.session import cached, materialize
+from truthlag.sources.keyed_table import KeyedTable
 from truthlag.sources.topics import read_messages
 
+_MATRIX = "confusion_matrix map<string, map<string, bigint>>, total bigint"
+
+
+class History(NamedTuple):
+    """The tables that backfills write, each keyed by window."""
+
+    outcomes: KeyedTable
+    matrices: KeyedTable
+    metrics: KeyedTable
+
+
+def history(spark: SparkSession, config: BackfillConfig) -> History:
+    def by_window(table: Table, columns: str) -> KeyedTable:
+        schema = f"window_start timestamp, window_end timestamp, {columns}"
+        return KeyedTable(spark, table.path, schema, WINDOW, table.format)
+
+    maps = ", ".join(f"`{name}` map<string, double>" for name in config.metric_names)
+    return History(
+        by_window(config.outcomes, OUTCOME.toDDL()),
+        by_window(config.matrices, _MATRIX),
+        by_window(config.metrics, maps),
+    )
+
 
 def backfill(spark: SparkSession, config: BackfillConfig) -> DataFrame:
     """Write outcomes, and matrices and metrics of every width; return a summary per window.
 
-    Nothing is too late here. Each output is partitioned by ``period``, the start of the longest
-    window in seconds since the epoch, and a run replaces just the periods that it has rows for.
+    Nothing is too late here. A run replaces just the windows that it has pairs in. Each step
+    reads what the last one wrote, so the messages are decoded and joined only once.
     """
-    scored = predict(valid_samples(read_messages(spark, config.samples)), open_model(spark, config.model))
+    tables, shortest = history(spark, config), config.widths[0]
+    samples = valid_samples(read_messages(spark, config.samples))
     labels = valid_labels(read_messages(spark, config.labels))
-    longest = config.widths[-1]
-    with cached(join_labels(scored, labels, config.label_bound).select(*OUTCOME.names)) as outcomes:
-        shortest = count_cells(counted_outcomes(outcomes), config.widths[0])
-        cells = materialize(cascade(shortest, config.widths))
-        _replace_periods(outcomes, "time_stamp", longest, config.outcomes)
-    matrices = nest(cells, WINDOW).drop("total")
-    metrics = metrics_as_maps(cells, WINDOW, config.metric_names)
-    for rows, sink in ((matrices, config.matrices), (metrics, config.metrics)):
-        _replace_periods(rows.select(width_minutes(), "*"), "window_start", longest, sink)
-    summary = overall_metrics(cells, WINDOW, accuracy="Overall_ACC").withColumnRenamed("n", "pairs")
-    return summary.select(width_minutes(), "*")
-
-
-def _replace_periods(rows: DataFrame, time: str, width: timedelta, sink: Sink) -> None:
-    """Rebalancing splits a busy period over many tasks and gathers a quiet one in a single file."""
-    content = encode("*", microseconds=True) if sink.format in ("text", "csv") else "*"
-    periods = rows.select(content, F.unix_seconds(window_start(time, width)).alias("period"))
-    writer = periods.hint("rebalance", "period").write.format(sink.format).partitionBy("period")
-    writer.options(**{**sink.options, "partitionOverwriteMode": "dynamic"}).mode("overwrite").save()
+    pairs = join_labels(predict(samples, open_model(spark, config.model)), labels, config.join)
+    outcomes = tables.outcomes.upsert(
+        pairs.select("*", window_start("time_stamp", shortest), window_end("time_stamp", shortest))
+    )
+
+    counted = cascade(count_cells(counted_outcomes(outcomes), shortest), config.widths)
+    matrices = tables.matrices.upsert(nest(counted, WINDOW))
+    cells = unnest(matrices.selectExpr(*WINDOW, "confusion_matrix as matrix"))
+    tables.metrics.upsert(metrics_as_maps(cells, WINDOW, config.metric_names))
+
+    summary = overall_metrics(cells, WINDOW, accuracy="Overall_ACC")
+    return summary.withColumnRenamed("n", "pairs").select(width_minutes(), "*")

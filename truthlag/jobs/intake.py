@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from truthlag.config import Sink
+from truthlag.config import Faults, Sink
 from truthlag.functions.parsing import quoted
 from truthlag.operators.datasets import file_headers, split_into_messages
 from truthlag.operators.records import inspect_messages
@@ -21,10 +21,10 @@ QUARANTINE = "topic string, message_id bigint, reason string, bad_fields string,
 def screen_topic(
     topic: str, messages: DataFrame, schema: StructType, clean: Sink, quarantine: Sink
 ) -> None:
-    """Write a topic's valid records to one sink, and the rest with payload and reason to another."""
+    """Write a topic's valid records to one sink, the rest with payload and reason to another."""
     is_valid = F.col("reason").isNull()
-    inspected = inspect_messages(messages, schema).withColumn("payload", F.when(~is_valid, F.col("payload")))
-    with cached(inspected) as rows:
+    bad_payload = F.when(~is_valid, F.col("payload"))
+    with cached(inspect_messages(messages, schema).withColumn("payload", bad_payload)) as rows:
         envelope = "message_id", "producer_id", "arrived_at"
         write_batch(rows.where(is_valid).select(*envelope, *map(quoted, schema.names)), clean)
         evidence = F.lit(topic).alias("topic"), "message_id", "reason", "bad_fields", "payload"
@@ -38,6 +38,7 @@ def send_dataset(
     unlabelled_files: Sink,
     separator: str = ",",
     target: str = "target",
+    faults: Faults = Faults(),
 ) -> DataFrame:
     """Write a sample and a label message for each line of the labelled files, and return them.
 
@@ -48,7 +49,7 @@ def send_dataset(
         if count := skipped.count():
             log.warning("%d files have no column %r and were not sent", count, target)
             write_batch(skipped, unlabelled_files)
-    messages = materialize(split_into_messages(lines, separator, target))
+    messages = materialize(split_into_messages(lines, separator, target, faults))
     write_batch(messages.select(F.col("sample_payload").alias("payload")), samples)
     write_batch(messages.select(F.col("label_payload").alias("payload")), labels)
     return messages

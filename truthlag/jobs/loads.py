@@ -1,6 +1,8 @@
 """Hourly loads of partial matrices into a table of cells, where late ones correct old windows."""
 
+import math
 from datetime import UTC, datetime, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,30 +20,40 @@ _CELLS = (
 
 # A load's number, which is also the table version that records it, counts the hours from here.
 _FIRST_HOUR = micros(datetime(1, 1, 1, tzinfo=UTC) - datetime(1970, 1, 1, tzinfo=UTC))
-_MAX_LOADS = 100_000
+_MAX_LOADS = 1_000_000
 
 
 def cell_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, _CELLS, _KEYS)
 
 
-def apply_loads(messages: DataFrame, table: KeyedTable, width: timedelta = QUARTER_HOUR) -> int:
-    """Merge, in order, each clock hour of arrivals that the table lacks; return how many there were.
+def apply_loads(
+    messages: DataFrame, table: KeyedTable, width: timedelta = QUARTER_HOUR, max_commits: int = 12
+) -> int:
+    """Merge, in order, each clock hour of arrivals that the table lacks; return their number.
 
-    ``messages`` should end with a whole hour, because a load is never applied twice. Its changes and
-    the record of it are one atomic version, so after a stop the next run simply goes on. All pending
-    messages are decoded and summed in one pass; a load then only touches its own cells.
+    ``messages`` should end with a whole hour, because a load is never applied twice. Its changes
+    and the record of it are one atomic version, so after a stop the next run simply goes on. All
+    pending messages are decoded and summed in one pass, and a load only rewrites its own cells.
+    A backlog of more than ``max_commits`` hours is committed several hours at a time.
     """
-    next_hour = F.timestamp_micros(F.lit(_FIRST_HOUR + (table.version + 1) * micros(HOUR)))
-    cells = message_cells(messages.where(F.col("arrived_at") >= next_hour)).where("n > 0")
-    by_load = cells.withColumn("last_load", window_start("arrived_at", HOUR))
-    pending = materialize(merge_cells(by_load, width, by=["last_load"]))
-    reach = pending.groupBy(F.unix_micros("last_load")).agg(F.unix_micros(F.min("window_start")))
+    next_hour = _FIRST_HOUR + (table.version + 1) * micros(HOUR)
+    cells = message_cells(messages.where(f"arrived_at >= timestamp_micros({next_hour})"))
+    by_load = cells.withColumn("hour", F.unix_micros(window_start("arrived_at", HOUR)))
+    pending = materialize(merge_cells(by_load.where("n > 0"), width, by=["hour"]))
+    reach = pending.groupBy("hour").agg(F.expr("unix_micros(min(window_start)) as earliest"))
     loads = sorted(collect_at_most(reach, _MAX_LOADS, "hourly loads at once"))
-    for hour, earliest in loads:
-        added = pending.where(F.unix_micros("last_load") == hour)
-        stored = table.read().where(F.col("window_start") >= F.timestamp_micros(F.lit(earliest)))
-        merged = added.join(stored.select(*_KEYS, F.col("n").alias("earlier"), "loads"), _KEYS, "left")
-        totals = {"n": F.col("n") + F.zeroifnull("earlier"), "loads": F.zeroifnull("loads") + 1}
-        table.upsert(merged.withColumns(totals), (hour - _FIRST_HOUR) // micros(HOUR))
+    for step in batched(loads, math.ceil(len(loads) / max_commits) or 1):
+        first, last = step[0].hour, step[-1].hour
+        earliest = min(load.earliest for load in step)
+        stored = table.read().where(f"window_start >= timestamp_micros({earliest})")
+        changed = _changed_cells(stored, pending.where(f"hour between {first} and {last}"))
+        table.upsert(changed, version=(last - _FIRST_HOUR) // micros(HOUR))
     return len(loads)
+
+
+def _changed_cells(stored: DataFrame, added: DataFrame) -> DataFrame:
+    new = added.selectExpr(*_KEYS, "n", "1L", "timestamp_micros(hour)", "true")
+    both = stored.selectExpr("*", "false as is_new").union(new)
+    sums = "sum(n) as n", "sum(loads) as loads", "max(last_load) as last_load", "any(is_new) as hit"
+    return both.groupBy(*_KEYS).agg(*map(F.expr, sums)).where("hit")

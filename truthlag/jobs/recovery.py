@@ -19,7 +19,7 @@ def outbox(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def update_ledger(outcomes: DataFrame, ledger: Ledger, width: timedelta = MINUTE) -> DataFrame:
-    """Commit the range of every delivered batch that lacks one; return all rows with their action."""
+    """Commit the range of every delivered batch that lacks one; return each row and its action."""
     repaired = materialize(repair_ledger(outcomes, ledger.read(), width))
     ledger.replace(repaired)
     return repaired

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from truthlag.config import ModelConfig
 from truthlag.models.external import FileModel, ServiceModel
 from truthlag.models.linear import load_models
+from truthlag.sources.topics import read_source
 
 
 class Model(Protocol):
@@ -21,8 +22,7 @@ def open_model(spark: SparkSession, config: ModelConfig) -> Model:
         return FileModel(spark, config.file)
     if config.url:
         return ServiceModel(spark, config.url)
-    weights = spark.read.format(config.weights.format).options(**config.weights.options).load()
-    return load_models(weights, [config.name])[config.name]
+    return load_models(read_source(spark, config.weights), [config.name])[config.name]
 
 
 def predict(rows: DataFrame, model: Model, column: str = "prediction") -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from truthlag.models.linear import LinearModel, constant
+from truthlag.functions.constants import constant_table
+from truthlag.models.linear import LinearModel
 from truthlag.models.passes import class_places, feature_matrix, log_softmax, sum_over_rows
 from truthlag.session import cached
 
@@ -33,8 +33,7 @@ def calibrate(pairs: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
                 searches[name].advance(*sums[0])
     report = [{"model_name": name, **search.result()} for name, search in searches.items()]
     fields = "model_name string, pairs bigint, factor double, loss_before double, loss_after double"
-    table = constant(report, f"array<struct<{fields}>>")
-    return pairs.sparkSession.range(0, 1, 1, 1).select(F.inline(table))
+    return constant_table(pairs.sparkSession, report, fields)
 
 
 class _Search:
@@ -97,5 +96,6 @@ def _sums(batch: pa.RecordBatch, model: LinearModel, factors: np.ndarray) -> lis
         chances = np.exp(log_chances)
         slope = (chances * leads).sum(axis=1)
         curvature = (chances * (leads - slope[:, None]) ** 2).sum(axis=1)
-        sums.append([weights.sum(), -weights @ log_chances[truth], weights @ slope, weights @ curvature])
+        loss = -log_chances[truth]
+        sums.append([weights.sum(), weights @ loss, weights @ slope, weights @ curvature])
     return sums

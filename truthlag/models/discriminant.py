@@ -29,6 +29,9 @@ _NEAREST = "nearest_class string, squared_distance double"
 # A variance this small against the features' mean squares is no more than rounding error.
 _NEGLIGIBLE = 1e-11
 
+# Larger readings count as this much, so that one broken sensor cannot overflow the sums of squares.
+_HUGE = 1e100
+
 
 @dataclass
 class Moments:
@@ -74,7 +77,7 @@ class Moments:
     def pooled_whitening(self) -> np.ndarray | None:
         """The map under which the pooled covariance is the identity; none if that is singular."""
         freedom = sum(self.counts.values()) - len(self.counts)
-        if freedom < _SIZE or not np.isfinite(self.scatter).all():
+        if freedom < _SIZE:
             return None
         whitening = self._whitening(self.scatter / freedom)
         return whitening if len(whitening) == _SIZE else None
@@ -86,8 +89,6 @@ class Moments:
 
     def _whitening(self, covariance: np.ndarray) -> np.ndarray:
         """One row per direction in which the examples really vary."""
-        if not np.isfinite(covariance).all():
-            raise OverflowError("some features are too large to be squared")
         _, counts, means = self._as_arrays()
         magnitude = np.sqrt((counts @ means**2 + np.abs(np.diag(self.scatter))) / counts.sum())
         magnitude[magnitude == 0] = 1
@@ -98,10 +99,15 @@ class Moments:
 
 def moments_by(examples: DataFrame, group: Column) -> dict[int, Moments]:
     """The moments of each group of examples, all from one aggregation."""
-    terms = ["1D", *(f"features[{at}]" for at in range(_SIZE))]
-    weight = "weight" if "weight" in examples.columns else "1D"
-    sums = (f"sum({weight} * {a} * {b})" for a, b in combinations_with_replacement(terms, 2))
-    totals = examples.groupBy(group.alias("group"), "true_label").agg(F.expr(f"array({', '.join(sums)})"))
+    bounded = examples.withColumn("group", group).selectExpr(
+        "group",
+        "true_label",
+        "weight" if "weight" in examples.columns else "1D as weight",
+        *(f"least(greatest(features[{at}], -{_HUGE}), {_HUGE}) as x{at}" for at in range(_SIZE)),
+    )
+    terms = ["1D", *(f"x{at}" for at in range(_SIZE))]
+    sums = (f"sum(weight * {a} * {b})" for a, b in combinations_with_replacement(terms, 2))
+    totals = bounded.groupBy("group", "true_label").agg(F.expr(f"array({', '.join(sums)})"))
     groups = defaultdict(Moments)
     for key, label, products in sorted(collect_at_most(totals, MAX_CLASSES, "classes to learn")):
         upper = np.zeros((_SIZE + 1, _SIZE + 1))

@@ -1,4 +1,4 @@
-"""Judging models on labelled data. ``pairs`` are counted pairs that still have their ``features``."""
+"""Judging models on labelled data. ``pairs`` are counted pairs with their ``features``."""
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from truthlag.functions.chance import check_probability, uniform
+from truthlag.functions.constants import constant, one_row
 from truthlag.functions.counting import is_correct, total, total_where
 from truthlag.functions.times import window_start
 from truthlag.models import Model, predict
-from truthlag.models.linear import LinearModel, best_place, constant, score_with_each
+from truthlag.models.linear import LinearModel, best_place, score_with_each
 from truthlag.operators.metrics import class_metrics
 from truthlag.operators.profiles import feature_means, feature_name
 from truthlag.schemas import FEATURES
@@ -50,7 +51,7 @@ def rank_models(pairs: DataFrame, models: Mapping[str, LinearModel], width: time
 
 
 def mcnemar_by_class(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    """Per true label, McNemar's test between the predictions in the columns ``one`` and ``other``."""
+    """Per true label, McNemar's test between the prediction columns ``one`` and ``other``."""
     first, second = is_correct(one), is_correct(other)
     counts = pairs.groupBy("true_label").agg(
         total_where(first & second, "pairs").alias("both_right"),
@@ -67,8 +68,8 @@ def mcnemar_by_class(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 def class_reports(examples: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Per model and class: totals, recall, precision and F1 on examples with a ``true_label``."""
-    classes = F.col("true_label").alias("actual"), F.col("prediction").alias("predicted")
-    cells = score_with_each(examples, models).groupBy("model_name", *classes).agg(F.count("*").alias("n"))
+    counted = score_with_each(examples, models).groupBy("model_name", "true_label", "prediction")
+    cells = counted.count().toDF("model_name", "actual", "predicted", "n")
     counts = {"actual_total": "P", "predicted_total": "TOP", "tp": "TP"}
     report = class_metrics(cells, ["model_name"], **counts, tpr="TPR", ppv="PPV", f1="F1")
     return report.withColumns({name: F.col(name).cast("bigint") for name in counts})
@@ -80,7 +81,7 @@ def ablate_features(pairs: DataFrame, model: Model, fills: Sequence[float]) -> D
     variants = predict(pairs, model).select("*", positions)
     ablated = _with_fills(variants, fills, [f"position = {at}" for at in range(len(FEATURES))])
     scored = predict(ablated, model, "ablated").drop("features")
-    every_feature = pairs.sparkSession.range(0, 1, 1, 1).select(positions)
+    every_feature = one_row(pairs.sparkSession).select(positions)
     counts = (
         scored.unionByName(every_feature, allowMissingColumns=True)
         .groupBy("position")
@@ -97,26 +98,25 @@ def ablate_features(pairs: DataFrame, model: Model, fills: Sequence[float]) -> D
 def cost_of_lost_features(
     examples: DataFrame, model: Model, keys: Sequence[str], percents: Sequence[int], seed: int = 0
 ) -> DataFrame:
-    """For each chance of losing a feature: the rows left whole, and the accuracy with mean filling."""
+    """Per chance of losing a feature: the rows left whole, and the accuracy with mean filling."""
     for percent in percents:
         check_probability(percent / 100)
     examples = materialize(examples.select(*keys, "features", "true_label"))
     draws = F.array(*(uniform(seed, *keys, F.lit(at)) * 100 for at in range(len(FEATURES))))
-    variants = examples.withColumn("draws", draws).withColumn("percent", F.explode(F.lit(list(percents))))
+    each_percent = F.explode(F.lit(list(percents)))
+    variants = examples.withColumn("draws", draws).withColumn("percent", each_percent)
     lost = [f"draws[{at}] < percent" for at in range(len(FEATURES))]
     scored = predict(_with_fills(variants, feature_means(examples), lost), model)
-
-    def summary(percent: int) -> Column:
-        on_level = F.col("percent") == percent
-        correct = F.count_if(on_level & is_correct())
-        return F.struct(
-            F.lit(percent).alias("loss_percent"),
-            F.count_if(on_level).alias("n"),
-            F.count_if(on_level & (F.array_min("draws") >= percent)).alias("kept"),
-            F.try_divide(correct, F.count_if(on_level)).alias("filled_accuracy"),
+    every_percent = one_row(examples.sparkSession).select(each_percent.alias("percent"))
+    return (
+        scored.unionByName(every_percent, allowMissingColumns=True)
+        .groupBy(F.expr("percent as loss_percent"))
+        .agg(
+            F.expr("count(true_label) as n"),
+            F.expr("count_if(array_min(draws) >= percent) as kept"),
+            F.expr("avg(int(prediction = true_label)) as filled_accuracy"),
         )
-
-    return scored.agg(F.array(*map(summary, percents)).alias("rows")).select(F.inline("rows"))
+    )
 
 
 def corrected_class_mix(
@@ -137,7 +137,8 @@ def corrected_class_mix(
     row_totals = np.bincount(actual, counts, size) + size
 
     def estimate(seen: np.ndarray) -> list[dict]:
-        observed = np.bincount([cell["place"] for cell in seen], [cell["count"] for cell in seen], size)
+        tally = pd.DataFrame(list(seen))
+        observed = np.bincount(tally["place"], tally["count"], size)
         observed, mix = observed / observed.sum(), np.full(size, 1 / size)
         for _ in range(steps):
             rates = mix / row_totals
@@ -155,7 +156,7 @@ def corrected_class_mix(
         .groupBy("window_start")
         .agg(F.collect_list(F.struct("place", "count")).alias("seen"))
     )
-    shares = windows.select("window_start", F.posexplode(estimates("seen")).alias("place", "shares"))
+    shares = windows.select("*", F.posexplode(estimates("seen")).alias("place", "shares"))
     return shares.select("window_start", F.get(classes, "place").alias("class_key"), "shares.*")
 
 

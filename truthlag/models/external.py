@@ -3,12 +3,12 @@
 import json
 import pickle
 import time
-import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from numbers import Integral, Real
 from typing import Any
+from urllib.error import HTTPError
 
 import numpy as np
 import pandas as pd
@@ -97,7 +97,7 @@ class ServiceModel:
             try:
                 return self._transport(self._url, body, self._timeout)
             except OSError as error:
-                if isinstance(error, urllib.error.HTTPError) and error.code not in _TRANSIENT_STATUSES:
+                if isinstance(error, HTTPError) and error.code not in _TRANSIENT_STATUSES:
                     raise
                 time.sleep(pause)
         return self._transport(self._url, body, self._timeout)

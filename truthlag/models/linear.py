@@ -1,15 +1,14 @@
 """Linear multi-class models, scored inside the JVM with their weights as part of the plan."""
 
-import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from truthlag.functions.constants import constant, constant_table
 from truthlag.schemas import FEATURES
 from truthlag.session import collect_at_most
 
@@ -39,12 +38,7 @@ class LinearModel:
         """The classes' scores for the ``features`` column, as an array."""
         if len(self.classes) > _UNROLLED_CLASSES:
             return _looped_scores(constant(self.coefficients, _COEFFICIENTS))
-        sums = (
-            " + ".join(f"{weight!r}D * nvl(features[{at}], 0D)" for at, weight in enumerate(weights))
-            + f" + {intercept!r}D"
-            for *weights, intercept in self.coefficients
-        )
-        return F.expr(f"array({', '.join(sums)})")
+        return F.expr(f"array({', '.join(map(_unrolled_score, self.coefficients))})")
 
     def prediction(self) -> Column:
         return F.get(constant(self.classes, "array<string>"), best_place(self.scores()))
@@ -55,11 +49,6 @@ def best_place(scores: Column) -> Column:
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
-def constant(value: Any, data_type: str) -> Column:
-    """A nested value as a single literal, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def prediction_by_key(key: Column, models: Mapping[int, LinearModel]) -> Column:
     """The class that each row's own model predicts, the model being chosen by the key."""
     place = (F.array_position(constant(list(models), "array<bigint>"), key) - 1).cast("int")
@@ -69,7 +58,7 @@ def prediction_by_key(key: Column, models: Mapping[int, LinearModel]) -> Column:
 
 
 def score_with_each(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
-    """One row per row and model, with ``model_name``, ``classes``, ``scores`` and ``prediction``."""
+    """Each row once per model: ``model_name``, ``classes``, ``scores`` and ``prediction``."""
     if 0 < sum(len(model.classes) for model in models.values()) <= _UNROLLED_CLASSES:
         entries = (
             F.struct(
@@ -79,7 +68,8 @@ def score_with_each(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataF
             )
             for name, model in models.items()
         )
-        scored = rows.withColumn("_models", F.array(*entries)).select("*", F.inline_outer("_models"))
+        side_by_side = rows.withColumn("_models", F.array(*entries))
+        scored = side_by_side.select(*rows.columns, F.inline_outer("_models"))
     else:
         entries = [
             {"model_name": name, "classes": model.classes, "scores": model.coefficients}
@@ -88,7 +78,7 @@ def score_with_each(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataF
         table = f"array<struct<model_name string, classes array<string>, scores {_COEFFICIENTS}>>"
         scored = rows.select("*", F.inline(constant(entries, table)))
         scored = scored.withColumn("scores", _looped_scores(F.col("scores")))
-    return scored.drop("_models").withColumn("prediction", F.get("classes", best_place(F.col("scores"))))
+    return scored.withColumn("prediction", F.get("classes", best_place(F.col("scores"))))
 
 
 def load_models(weights: DataFrame, names: Sequence[str] = ()) -> dict[str, LinearModel]:
@@ -96,9 +86,8 @@ def load_models(weights: DataFrame, names: Sequence[str] = ()) -> dict[str, Line
 
     Rows without a finite intercept and one finite weight per feature are ignored.
     """
-    coefficients = F.array_append("weights", F.col("intercept"))
-    is_finite = F.forall(coefficients, lambda value: F.abs(value) < float("inf"))
-    sound = weights.where((F.size("weights") == len(FEATURES)) & is_finite)
+    is_finite = "forall(array_append(weights, intercept), value -> abs(value) < double('inf'))"
+    sound = weights.where(f"size(weights) = {len(FEATURES)} and {is_finite}")
     wanted = sound.where(F.col("model_name").isin(*names)) if names else sound
     by_model = defaultdict(dict)
     for row in collect_at_most(wanted, MAX_CLASSES, "rows of weights; use a model file or service"):
@@ -123,7 +112,7 @@ def weights_table(spark: SparkSession, name: str, model: LinearModel) -> DataFra
         for label, (*weights, intercept) in zip(model.classes, model.coefficients)
     ]
     fields = "model_name string, class_label string, intercept double, weights array<double>"
-    return spark.range(0, 1, 1, 1).select(F.inline(constant(rows, f"array<struct<{fields}>>")))
+    return constant_table(spark, rows, fields)
 
 
 def save_model(spark: SparkSession, name: str, model: LinearModel, folder: str) -> LinearModel:
@@ -133,9 +122,15 @@ def save_model(spark: SparkSession, name: str, model: LinearModel, folder: str)
     return load_models(spark.read.schema(table.schema).parquet(folder), [name])[name]
 
 
+def _unrolled_score(coefficients: list[float]) -> str:
+    *weights, intercept = coefficients
+    products = (f"{weight!r}D * coalesce(features[{at}], 0D)" for at, weight in enumerate(weights))
+    return f"{' + '.join(products)} + {intercept!r}D"
+
+
 def _looped_scores(coefficients: Column) -> Column:
     def score(row: Column) -> Column:
-        products = (row[at] * F.col("features")[at] for at in range(len(FEATURES)))
-        return sum(products) + row[len(FEATURES)]
+        products = F.transform("features", lambda feature, at: row[at] * feature)
+        return F.reduce(products, F.lit(0.0), lambda total, term: total + term) + row[len(FEATURES)]
 
     return F.transform(coefficients, score)

@@ -15,7 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from truthlag.models.linear import MAX_CLASSES, LinearModel, constant
+from truthlag.functions.constants import constant, constant_table
+from truthlag.models.linear import MAX_CLASSES, LinearModel
 from truthlag.models.passes import class_places, feature_matrix, log_softmax, sum_over_rows
 from truthlag.models.scaling import Scaling
 from truthlag.schemas import FEATURES
@@ -59,9 +60,9 @@ def cross_validate(examples: DataFrame, penalties: Sequence[float]) -> DataFrame
         folds = _classes_by_fold(rows)
         known = {
             fold: tuple(sorted(set().union(*(folds[other] for other in folds.keys() - {fold}))))
-            for fold in folds
+            for fold in sorted(folds)
         }
-        tasks = [_Task(penalty, fold, known[fold]) for penalty in penalties for fold in sorted(folds)]
+        tasks = [_Task(penalty, fold, known[fold]) for penalty in penalties for fold in known]
         models = _fit(rows, [task for task in tasks if task.classes], NEWTON_MAX_CLASSES)
 
         def held_out_losses(batch: pa.RecordBatch) -> np.ndarray:
@@ -77,8 +78,8 @@ def cross_validate(examples: DataFrame, penalties: Sequence[float]) -> DataFrame
         }
         for task, (count, loss) in zip(tasks, sums.tolist())
     ]
-    table = "array<struct<penalty double, fold int, held_out bigint, log_loss double>>"
-    return examples.sparkSession.range(0, 1, 1, 1).select(F.inline(constant(report, table)))
+    fields = "penalty double, fold int, held_out bigint, log_loss double"
+    return constant_table(examples.sparkSession, report, fields)
 
 
 def _classes_by_fold(rows: DataFrame) -> dict[int, set[str]]:
@@ -140,7 +141,8 @@ class _Descent:
             self.trial = (self.trial + self.best) / 2
             return
         gradient = gradient + self._ridge * self.trial
-        step = np.linalg.lstsq(hessian.reshape(size, size) + np.diag(self._ridge), gradient, 1e-12)[0]
+        hessian = hessian.reshape(size, size) + np.diag(self._ridge)
+        step = np.linalg.lstsq(hessian, gradient, rcond=1e-12)[0]
         self.best, self.objective, self.trial = self.trial, objective, self.trial - step
         self.done = (gradient @ step) ** 2 < _TOLERANCE
 
@@ -149,7 +151,9 @@ class _Descent:
         return LinearModel(self.task.classes, coefficients[:, -1], coefficients[:, :-1])
 
 
-def _fit_by_newton(rows: DataFrame, scaling: Scaling, tasks: list[_Task]) -> dict[_Task, LinearModel]:
+def _fit_by_newton(
+    rows: DataFrame, scaling: Scaling, tasks: list[_Task]
+) -> dict[_Task, LinearModel]:
     descents = [_Descent(task) for task in tasks]
     for _ in range(_MAX_PASSES):
         active = [descent for descent in descents if not descent.done]

@@ -12,40 +12,43 @@ from pyspark.util import inheritable_thread_target
 
 from truthlag.config import LABEL_BOUND
 from truthlag.functions.counting import is_correct
-from truthlag.models.linear import LinearModel, best_place, constant
+from truthlag.models.linear import LinearModel, best_place
 from truthlag.models.scaling import Scaling
 from truthlag.operators.feedback import count_pairs
 from truthlag.schemas import FEATURES
 from truthlag.session import cached, materialize
 
 
-def misclassified(scored: DataFrame, labels: DataFrame, bound: timedelta = LABEL_BOUND) -> DataFrame:
+def misclassified(
+    scored: DataFrame, labels: DataFrame, bound: timedelta = LABEL_BOUND
+) -> DataFrame:
     """The scored samples with at least one pair whose label differs from their prediction."""
     scored = materialize(scored)
     wrong = count_pairs(scored, labels, ["prediction"], bound).where(~is_correct())
     return scored.join(wrong, ["id", "time_stamp", "prediction"], "left_semi")
 
 
-def cluster_samples(samples: DataFrame, clusters: int = 4, starts: int = 4, seed: int = 0) -> DataFrame:
-    """Add ``cluster_id`` and the ``squared_distance`` to the cluster's mean, on standardised features.
+def cluster_samples(
+    samples: DataFrame, clusters: int = 4, starts: int = 4, seed: int = 0
+) -> DataFrame:
+    """Add ``cluster_id`` and the ``squared_distance`` to its mean, on standardised features.
 
     K-means only finds a local optimum, so it runs from several starts and the best one is kept.
     """
     samples = materialize(samples)
     points = samples.withColumn("features", Scaling.of(samples).column())
     centres = _best_centres(points, clusters, starts, seed)
-    closeness = LinearModel(tuple(map(str, range(len(centres)))), -(centres**2).sum(axis=1) / 2, centres)
+    names = tuple(map(str, range(len(centres))))
+    closeness = LinearModel(names, -(centres**2).sum(axis=1) / 2, centres)
     assigned = points.withColumn("cluster_id", best_place(closeness.scores()))
 
     places = range(len(FEATURES))
-    means = assigned.groupBy("cluster_id").agg(*(F.expr(f"avg(features[{at}])") for at in places))
-    centres = centres.copy()
-    for cluster, *mean in means.collect():
-        centres[cluster] = mean
-    distance = " + ".join(f"pow(features[{at}] - centre[{at}], 2)" for at in places)
-    centre = F.get(constant(centres.tolist(), "array<array<double>>"), "cluster_id")
-    measured = assigned.withColumn("centre", centre).withColumn("squared_distance", F.expr(distance))
-    return measured.drop("centre", "features")
+    mean = F.expr(f"array({', '.join(f'avg(features[{at}])' for at in places)}) as mean")
+    means = assigned.groupBy("cluster_id").agg(mean)
+    distance = F.expr(" + ".join(f"pow(features[{at}] - mean[{at}], 2)" for at in places))
+    measured = assigned.join(F.broadcast(means), "cluster_id")
+    kept = (name for name in samples.columns if name != "features")
+    return measured.select(*kept, "cluster_id", distance.alias("squared_distance"))
 
 
 def _best_centres(points: DataFrame, clusters: int, starts: int, seed: int) -> np.ndarray:

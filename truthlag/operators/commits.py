@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truthlag.functions.counting import total, total_where
-from truthlag.functions.times import DAY, MINUTE, shifted, window_end, window_start
-from truthlag.operators.scans import Running, scan
+from truthlag.functions.times import MINUTE, shifted, window_end, window_start
+from truthlag.operators.scans import sum_over_windows
 from truthlag.session import materialize
 from truthlag.sources.ledger import is_committed
 
@@ -93,11 +93,6 @@ def commit_status(outcomes: DataFrame, ledger: DataFrame, width: timedelta = MIN
             total("change").alias("change"),
         )
     )
-    covered = scan(
-        materialize(windows),
-        ["window_start"],
-        {"covering_batches": Running(F.sum, F.col("change"))},
-        block=window_start("window_start", DAY),
-    )
+    covered = sum_over_windows(materialize(windows), "covering_batches", "change")
     with_outcomes = covered.where("outcome_rows > 0").drop("change", "block")
     return with_outcomes.withColumn("complete", F.col("pending_rows") == 0)

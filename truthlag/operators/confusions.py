@@ -54,17 +54,19 @@ def group_confused_classes(
     weighed = neighbours.withColumn("own_total", F.sum("as_actual").over(one_class)).withColumn(
         "joint_total", F.sum("own_total").over(both_classes)
     )
-    mutual = F.col("mutual")
-    is_link = (mutual >= min_count) & (mutual * 100 >= F.col("joint_total") * min_percent)
+    is_link = f"mutual >= {min_count} and mutual * 100 >= joint_total * {min_percent}"
     classes = weighed.groupBy(*keys, "class_key").agg(
-        F.collect_list(F.when(is_link, F.col("other"))).alias("links")
+        F.expr(f"collect_list(if(other != class_key and {is_link}, other, null)) as links")
     )
 
     @F.pandas_udf("array<struct<class_key string, group_key string, group_size bigint>>")
     def components(graphs: pd.Series) -> pd.Series:
         return graphs.map(_components)
 
-    graphs = classes.groupBy(*keys).agg(F.collect_list(F.struct("class_key", "links")).alias("graph"))
+    # A class without links, as stray labels mostly are, stays out of its matrix's graph.
+    graphs = classes.groupBy(*keys, F.expr("if(size(links) = 0, class_key, null)")).agg(
+        F.expr("collect_list(struct(class_key, links)) as graph")
+    )
     grouped = graphs.withColumn("members", components("graph"))
     return grouped.select(*keys, F.inline_outer("members"))
 

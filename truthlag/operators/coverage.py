@@ -6,7 +6,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truthlag.config import LABEL_BOUND
@@ -27,30 +27,29 @@ def coverage_by_window(
 ) -> DataFrame:
     """Count each window's samples as matched, labelled too late, too early or not at all."""
     statuses = {
-        "matched": F.col("after.at") - F.col("at") <= micros(bound),
-        "label_late": F.col("after").isNotNull(),
-        "label_early": F.col("before").isNotNull(),
-        "unlabelled": F.lit(True),
+        "matched": f"after - at <= {micros(bound)}",
+        "label_late": f"after - at > {micros(bound)}",
+        "label_early": "after is null and before is not null",
+        "unlabelled": "after is null and before is null",
     }
-    status = F.coalesce(*(F.when(applies, name) for name, applies in statuses.items()))
-    nearest = nearest_marks(_positions(samples), _positions(labels)).withColumn("status", status)
+    nearest = nearest_marks(_probes(samples), _marks(labels))
     counts = nearest.groupBy(window_start(F.timestamp_micros("at"), width)).agg(
-        total("copies").alias("samples"),
-        *(total_where(F.col("status") == name, "copies").alias(name) for name in statuses),
+        F.expr("sum(probe) as samples"),
+        *(F.expr(f"sum(if({applies}, probe, 0)) as {name}") for name, applies in statuses.items()),
     )
-    return counts.withColumn("coverage", F.col("matched") / F.col("samples"))
+    return counts.withColumn("coverage", F.expr("matched / samples"))
 
 
 def label_delays(samples: DataFrame, labels: DataFrame, width: timedelta) -> DataFrame:
     """Per window, percentiles of the seconds until a sample's first label, however late it is."""
-    nearest = nearest_marks(_positions(samples), _positions(labels))
-    delays = nearest.where(F.col("after").isNotNull()).select(
+    labelled = nearest_marks(_probes(samples), _marks(labels)).where("after is not null")
+    delays = labelled.select(
         window_start(F.timestamp_micros("at"), width),
-        ((F.col("after.at") - F.col("at")) / micros(SECOND)).alias("seconds"),
-        "copies",
+        F.expr(f"(after - at) / {micros(SECOND)} as seconds"),
+        "probe",
     )
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = weighted_quantiles(delays, ["window_start"], "seconds", "copies", levels)
+    quantiles = weighted_quantiles(delays, ["window_start"], "seconds", "probe", levels)
     return quantiles.withColumnRenamed("max_value", "max_seconds")
 
 
@@ -63,23 +62,18 @@ def labels_without_sample(
     """
     labels = materialize(labels.select("message_id", "id", "true_label", "time_stamp"))
     position = F.when(all_present(SAMPLE_COLUMNS), F.unix_micros("time_stamp")).otherwise(_NEVER)
-    marks = sample_records.where(F.col("id").isNotNull()).select("id", position.alias("at"))
-    earlier, later = F.col("before.at"), F.nullif(F.col("after.at"), F.lit(_NEVER))
-    reason = (
-        F.when(earlier.isNotNull(), "too_late")
-        .when(later.isNotNull(), "too_early")
-        .when(F.col("after").isNotNull(), "sample_invalid")
-        .otherwise("no_sample")
-    )
-    gap = F.col("at") - F.coalesce(earlier, later)
+    samples = sample_records.where("id is not null").select("id", position.alias("at"))
     verdicts = (
-        nearest_marks(_positions(labels), marks)
-        .where(earlier.isNull() | (gap > micros(bound)))
-        .select(
+        nearest_marks(_probes(labels), samples.selectExpr("*", "at as mark"))
+        .where(f"before is null or at - before > {micros(bound)}")
+        .selectExpr(
             "id",
-            F.timestamp_micros("at").alias("time_stamp"),
-            reason.alias("reason"),
-            gap.alias("gap_us"),
+            "timestamp_micros(at) as time_stamp",
+            f"""case when before is not null then 'too_late'
+                     when after < {_NEVER} then 'too_early'
+                     when after = {_NEVER} then 'sample_invalid'
+                     else 'no_sample' end as reason""",
+            f"at - coalesce(before, nullif(after, {_NEVER})) as gap_us",
         )
     )
     return labels.join(verdicts, ["id", "time_stamp"]).select(*labels.columns, "reason", "gap_us")
@@ -106,21 +100,22 @@ def label_conflicts(labels: DataFrame) -> DataFrame:
 def accuracy_on_final_labels(
     scored: DataFrame, labels: DataFrame, width: timedelta, patience: timedelta
 ) -> DataFrame:
-    """Accuracy with each distinct sample counted once, against its last label within ``patience``."""
-    first_copies = scored.groupBy("id", "time_stamp").agg(
-        F.min_by("prediction", "message_id").alias("prediction")
+    """Accuracy with each distinct sample counted once, by its last label within ``patience``."""
+    deadlines = scored.selectExpr(
+        "id",
+        f"unix_micros(time_stamp) + {micros(patience)} as at",
+        "struct(message_id, prediction) as probe",
     )
-    deadlines = first_copies.withColumn("at", F.unix_micros("time_stamp") + micros(patience))
-    nearest = nearest_marks(deadlines, _positions(labels, "message_id", "true_label"))
-    final = F.when(F.col("before.at") >= F.unix_micros("time_stamp"), F.col("before.true_label"))
-    counts = (
-        nearest.withColumn("true_label", final)
-        .groupBy(window_start("time_stamp", width))
-        .agg(
-            F.count("*").alias("samples"),
-            F.count("true_label").alias("labelled"),
-            F.count_if(is_correct()).alias("correct"),
-        )
+    marks = _marks(labels, "struct(time_stamp, message_id, true_label)")
+    judged = nearest_marks(deadlines, marks, combine=F.min).selectExpr(
+        f"timestamp_micros(at - {micros(patience)}) as time_stamp",
+        "probe.prediction",
+        "if(before.time_stamp >= time_stamp, before.true_label, null) as true_label",
+    )
+    counts = judged.groupBy(window_start("time_stamp", width)).agg(
+        F.count("*").alias("samples"),
+        F.count("true_label").alias("labelled"),
+        F.count_if(is_correct()).alias("correct"),
     )
     return counts.withColumn("accuracy", F.try_divide("correct", "labelled"))
 
@@ -129,20 +124,21 @@ def sweep_bounds(scored: DataFrame, labels: DataFrame, seconds: Sequence[int]) -
     """Pairs, coverage and accuracy under each of several time bounds, from a single pass."""
     bounds = {f"within_{bound}": bound * SECOND for bound in seconds}
     counts = count_labels(scored, labels, bounds, keep=["prediction"])
-    once = F.col("place") == 0
-
-    def summary(bound: int) -> Column:
-        pairs = F.col("copies") * F.col(f"within_{bound}")
-        matched = total_where(once & (F.col("wait_us") <= micros(bound * SECOND)), "copies")
-        return F.struct(
-            F.lit(bound).alias("bound_seconds"),
-            total(pairs).alias("pairs"),
-            matched.alias("matched_samples"),
-            F.try_divide(matched, total_where(once, "copies")).alias("coverage"),
-            F.try_divide(total(F.when(is_correct(), pairs)), total(pairs)).alias("accuracy"),
-        )
 
-    return counts.agg(F.array(*map(summary, seconds)).alias("rows")).select(F.inline("rows"))
+    def summary(bound: int) -> str:
+        pairs = f"nvl(sum(copies * within_{bound}), 0)"
+        correct = f"sum(if(prediction = true_label, copies * within_{bound}, 0))"
+        is_matched = f"place = 0 and wait_us <= {micros(bound * SECOND)}"
+        matched = f"nvl(sum(if({is_matched}, copies, 0)), 0)"
+        return f"""struct(
+            {bound} as bound_seconds,
+            {pairs} as pairs,
+            {matched} as matched_samples,
+            try_divide({matched}, sum(if(place = 0, copies, 0))) as coverage,
+            try_divide({correct}, {pairs}) as accuracy)"""
+
+    summaries = counts.selectExpr(f"array({', '.join(map(summary, seconds))}) as summaries")
+    return summaries.select(F.inline("summaries"))
 
 
 def accuracy_of_sampled_ids(
@@ -172,25 +168,27 @@ def score_producers(
     ``z_score`` says how many standard errors the producer lies above the accuracy of all pairs.
     """
     counts = count_labels(scored, labels, {"labels": bound}, keep=["producer_id", "prediction"])
-    counts = counts.withColumn("pairs", F.col("copies") * F.col("labels"))
-    sent = messages.select("producer_id", F.lit(1).alias("messages"))
-    once = F.col("place") == 0
-    funnel = materialize(
-        counts.unionByName(sent, allowMissingColumns=True)
-        .groupBy("producer_id")
-        .agg(
-            total("messages").alias("messages"),
-            total_where(once, "copies").alias("valid_samples"),
-            total_where(once & (F.col("wait_us") <= micros(bound)), "copies").alias("matched_samples"),
-            total("pairs").alias("pairs"),
-            total_where(is_correct(), "pairs").alias("correct"),
-        )
+    steps = counts.selectExpr(
+        "producer_id",
+        "if(place = 0, copies, 0) as valid_samples",
+        f"if(place = 0 and wait_us <= {micros(bound)}, copies, 0) as matched_samples",
+        "copies * labels as pairs",
+        "if(prediction = true_label, copies * labels, 0) as correct",
     )
-    fleet = F.lit(funnel.agg(F.try_divide(F.sum("correct"), F.sum("pairs"))).first()[0])
+    sent = messages.selectExpr("producer_id", "1 as messages")
+    steps = sent.unionByName(steps, allowMissingColumns=True)
+    totals = (total(step).alias(step) for step in steps.columns[1:])
+    funnel = materialize(steps.groupBy("producer_id").agg(*totals))
+    fleet = F.lit(funnel.selectExpr("try_divide(sum(correct), sum(pairs))").first()[0])
     accuracy = F.try_divide("correct", "pairs")
     z_score = F.try_divide(accuracy - fleet, F.sqrt(F.try_divide(fleet * (1 - fleet), "pairs")))
     return funnel.withColumns({"accuracy": accuracy, "z_score": z_score}).drop("correct")
 
 
-def _positions(records: DataFrame, *details: str) -> DataFrame:
-    return records.select("id", F.unix_micros("time_stamp").alias("at"), *details)
+def _probes(records: DataFrame) -> DataFrame:
+    """Probes whose sum is the number of records with that id and time."""
+    return records.selectExpr("id", "unix_micros(time_stamp) as at", "1 as probe")
+
+
+def _marks(records: DataFrame, mark: str = "unix_micros(time_stamp)") -> DataFrame:
+    return records.selectExpr("id", "unix_micros(time_stamp) as at", f"{mark} as mark")

@@ -11,7 +11,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from truthlag.config import Faults
 from truthlag.functions.parsing import parse_numbers
+from truthlag.operators.faults import blank_fields, skewed
 from truthlag.operators.records import computed_once, drop_incomplete
 from truthlag.schemas import FEATURES
 
@@ -46,7 +48,7 @@ def dataset_rows(lines: DataFrame, separator: str = ",", target: str = "target")
 
 def with_numeric_features(rows: DataFrame) -> DataFrame:
     """The dataset rows whose features are all numeric, with the features as doubles."""
-    numbers = computed_once(rows, features=parse_numbers(F.col("features")))
+    numbers = computed_once(rows, "features", parse_numbers(F.col("features")))
     return drop_incomplete(numbers, ["features"])
 
 
@@ -57,51 +59,59 @@ def usable_rows(lines: DataFrame, folder: str, separator: str = ",") -> DataFram
 
 
 def split_into_messages(
-    lines: DataFrame, separator: str = ",", target: str = "target", now: datetime | None = None
+    lines: DataFrame,
+    separator: str = ",",
+    target: str = "target",
+    faults: Faults = Faults(),
+    now: datetime | None = None,
 ) -> DataFrame:
     """For each data line of a labelled file, a ``sample_payload`` and a ``label_payload``.
 
     Both carry the line's id and time, or else a new id and the time ``now``. Those are fixed
-    before the job runs, so that a retried task and both sinks see the same values.
+    before the job runs, so that a retried task and both sinks see the same values. ``faults``
+    blank out fields of the lines, and skew ``now`` for each message on its own.
     """
-    name = F.col("names")
-    is_sent = F.transform(name, lambda field, at: F.when(_last_place(field) == at, at))
-    labelled = file_headers(lines, separator).where(F.array_contains(name, target))
+    names = F.col("names")
     special = ("id", "time_stamp", target)
-    headers = labelled.select(
-        "*",
-        F.transform(F.lit(list(special)), _last_place).alias("places"),
-        F.filter(F.array_compact(is_sent), lambda at: ~name[at].isin(*special)).alias("others"),
+    last_places = F.array_distinct(F.transform(names, _last_place))
+    headers = (
+        file_headers(lines, separator)
+        .where(F.array_contains(names, target))
+        .withColumn("places", F.transform(F.lit(list(special)), _last_place))
+        .withColumn("others", F.filter(last_places, lambda at: ~names[at].isin(*special)))
     )
 
     def field(at: Column) -> Column:
         return F.nullif(F.get("values", at), F.lit(""))
 
-    own_id, own_time, true_label = (field(F.col("places")[at]) for at in range(len(special)))
-    new_id = F.concat_ws("-", F.lit(uuid.uuid4().hex), *LINE)
-    run_time = (now or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%d %H:%M:%S.%f")
-    identity = F.map_from_arrays(
-        F.lit(["id", "time_stamp"]),
-        F.array(F.coalesce(own_id, new_id), F.coalesce(own_time, F.lit(run_time))),
-    )
-    measured = F.map_from_entries(F.transform("others", lambda at: F.struct(name[at], field(at))))
-    label = F.create_map(F.lit("true_label"), true_label)
-    return _data_lines(lines, headers, separator).select(
+    own_id, own_time, true_label = (field(F.get("places", at)) for at in range(len(special)))
+    sample_id = F.coalesce(own_id, F.concat_ws("-", F.lit(uuid.uuid4().hex), *LINE))
+    run_time = F.lit(now or datetime.now(UTC))
+
+    def payload(topic: str, content: Column) -> Column:
+        clock = skewed(run_time, [F.lit(topic), *LINE], faults.skew_seconds, faults.seed)
+        time = F.coalesce(own_time, F.date_format(clock, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+        identity = F.create_map(F.lit("id"), sample_id, F.lit("time_stamp"), time)
+        return F.to_json(F.map_concat(identity, content)).alias(f"{topic}_payload")
+
+    measured = F.map_from_entries(F.transform("others", lambda at: F.struct(names[at], field(at))))
+    rows = _data_lines(lines, headers, separator)
+    return blank_fields(rows, ["values"], LINE, faults.loss, faults.seed).select(
         *LINE,
         own_id.alias("own_id"),
         true_label.alias("true_label"),
-        F.to_json(F.map_concat(measured, identity)).alias("sample_payload"),
-        F.to_json(F.map_concat(identity, label)).alias("label_payload"),
+        payload("sample", measured),
+        payload("label", F.create_map(F.lit("true_label"), true_label)),
     )
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame, separator: str) -> DataFrame:
-    """Lines that are neither blank nor a header, with their ``values`` and their header's columns."""
-    later = lines.where("line_no > 1").withColumn("piece", F.expr(f"line_no div {_LINES_PER_PIECE}"))
+    """Lines that are neither blank nor a header, with their ``values`` and their header's row."""
+    later = lines.where("line_no > 1").selectExpr("*", f"line_no div {_LINES_PER_PIECE} as piece")
     pieces = later.select("file_id", "piece").distinct().join(headers, "file_id")
     joined = later.withColumn("text", _trimmed()).join(pieces, ["file_id", "piece"])
     data = joined.where("text != '' and text != header")
-    return computed_once(data, values=_split(F.col("text"), separator))
+    return computed_once(data, "values", _split(F.col("text"), separator))
 
 
 def _trimmed() -> Column:

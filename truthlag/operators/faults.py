@@ -24,17 +24,17 @@ def blank_fields(
         return F.when(uniform(seed, *keys, *place) >= probability, value)
 
     def degraded(name: str) -> Column:
+        values = F.col(quoted(name))
         if isinstance(rows.schema[name].dataType, ArrayType):
-            return F.transform(quoted(name), lambda value, at: survivor(value, F.lit(name), at))
-        return survivor(quoted(name), F.lit(name))
+            return F.transform(values, lambda value, at: survivor(value, F.lit(name), at))
+        return survivor(values, F.lit(name))
 
-    return rows.withColumns({name: degraded(name) for name in columns})
+    return rows.withColumns({name: degraded(name) for name in columns}) if probability else rows
 
 
-def skew_times(rows: DataFrame, keys: Sequence[str], seconds: int = 15, seed: int = 0) -> DataFrame:
-    """Add ``skewed_time``: ``time_stamp`` moved by whole seconds, from -seconds to seconds - 1."""
+def skewed(time: Column | str, keys: Sequence[Column | str], seconds: int, seed: int = 0) -> Column:
+    """The time moved by whole seconds, from -seconds to seconds - 1, each equally likely."""
     if seconds < 0:
         raise ValueError("the greatest shift must not be negative")
-    shift = F.floor(uniform(seed, *keys) * (2 * seconds)) - seconds
-    skewed = F.timestamp_micros(F.unix_micros("time_stamp") + shift * micros(SECOND))
-    return rows.withColumn("skewed_time", skewed)
+    shift = F.floor(uniform(seed, *keys) * (2 * seconds)) - seconds if seconds else 0
+    return F.timestamp_micros(F.unix_micros(time) + shift * micros(SECOND))

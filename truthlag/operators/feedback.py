@@ -2,47 +2,74 @@
 
 A sample and a label form a pair if their ids are equal and the label is stamped from zero to
 ``bound`` after the sample, both included. Ids get reused and devices get stuck on one id, so
-nothing here partitions by id alone.
+records are never partitioned by id alone, but by id and a short slot of time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from truthlag.config import LABEL_BOUND
-from truthlag.functions.times import SECOND, micros
-from truthlag.operators.scans import Running, scan
+from truthlag.config import LABEL_BOUND, JoinRule
+from truthlag.functions.times import MINUTE, SECOND, interval, micros
 
 # Wider slots copy fewer labels into a second slot; narrower ones split a hot id more finely.
 _BOUNDS_PER_SLOT = 3
 
 
 def join_labels(
-    samples: DataFrame, labels: DataFrame, bound: timedelta = LABEL_BOUND, how: str = "inner"
+    samples: DataFrame,
+    labels: DataFrame,
+    rule: JoinRule = JoinRule(),
+    how: str = "inner",
+    label_lag: timedelta = timedelta(0),
 ) -> DataFrame:
-    """One row per pair, on batches or on streams with a watermark on ``time_stamp``.
+    """One row per pair, on batches or on streams with a watermark on ``event_time``.
 
-    Label columns whose names the samples also use get the prefix ``label_``. The join key is the
-    id and a short slot of sample time, which spreads a hot id over many tasks and state keys.
-    The upper limit is written as a sum, the only form from which Spark learns when a waiting
-    sample can be forgotten.
+    Label columns whose names the samples also use get the prefix ``label_``. Copies of one record
+    share a slot; in a batch Spark's adaptive skew join splits them, and on streams the rule's
+    salts do. ``label_lag`` is how far a label's event time may lie after its ``time_stamp``.
     """
-    clashing = {name: f"label_{name}" for name in labels.columns if name in samples.columns}
-    labels = labels.withColumn("_label_slot", _label_slots(bound))
-    time, label_time = F.col("time_stamp"), F.col("label_time_stamp")
-    pairs = samples.withColumn("_slot", _slot(F.unix_micros(time), bound)).join(
-        labels.withColumnsRenamed(clashing),
-        [
-            F.col("id") == F.col("label_id"),
-            F.col("_slot") == F.col("_label_slot"),
-            label_time >= time,
-            label_time <= time + F.lit(bound),
-        ],
-        how,
-    )
-    return pairs.drop("_slot", "_label_slot", "label_id")
+    width, bound = _slot_width(rule.bound), micros(rule.bound)
+    at = "unix_micros(time_stamp)"
+    samples = samples.withColumn("_slot", F.expr(f"{at} div {width}"))
+    labels = labels.withColumn("_slot", _slots_between(f"{at} - {bound}", at, width))
+    keys = ["_slot"]
+    if rule.hot_sample_ids:
+        keys.append("_sample_salt")
+        samples, labels = _salted(samples, labels, rule.hot_sample_ids, rule.salts, keys[-1])
+    if rule.hot_label_ids:
+        keys.append("_label_salt")
+        labels, samples = _salted(labels, samples, rule.hot_label_ids, rule.salts, keys[-1])
+
+    conditions = [f"{key} = label_{key}" for key in ("id", *keys)]
+    # Only a delay from zero to the bound is its own remainder. Spark would try to read a plain
+    # comparison as a limit on state, which is what the condition on the event times is for.
+    delay = f"unix_micros(label_time_stamp) - {at}"
+    conditions.append(f"pmod({delay}, {bound + 1}) = {delay}")
+    if "event_time" in samples.columns:
+        latest = f"event_time + interval {interval(rule.bound + label_lag)}"
+        conditions.append(f"label_event_time >= event_time and label_event_time <= {latest}")
+
+    taken = set(samples.columns)
+    labels = labels.toDF(*(f"label_{name}" if name in taken else name for name in labels.columns))
+    pairs = samples.join(labels, F.expr(" and ".join(conditions)), how)
+    return pairs.drop(*keys, *(f"label_{name}" for name in ("id", "event_time", *keys)))
+
+
+def flooding_ids(
+    records: DataFrame, bound: timedelta = LABEL_BOUND, one_in: int = 100, min_count: int = 20
+) -> tuple[str, ...]:
+    """The ids that put at least one in ``one_in`` of all records into a single slot of the join.
+
+    These are the ids worth salting. There can be no more than ``one_in`` of them.
+    """
+    key = F.expr(f"struct(id, unix_micros(time_stamp) div {_slot_width(bound)}) as key")
+    sizes = records.select(key).rollup("key").count().select("key.id", "count")
+    largest = sizes.orderBy(F.desc("count")).take(one_in + 1)
+    least = max([min_count, *(count / one_in for _, count in largest)])
+    return tuple(sorted({id for id, count in largest if id is not None and count >= least}))
 
 
 def count_pairs(
@@ -51,13 +78,13 @@ def count_pairs(
     keep: Sequence[str] = (),
     bound: timedelta = LABEL_BOUND,
 ) -> DataFrame:
-    """The pairs in counted form: ``id``, sample ``time_stamp``, ``keep``, ``true_label``, ``pairs``.
+    """The number of ``pairs`` per ``id``, sample ``time_stamp``, ``keep`` and ``true_label``.
 
     Use this instead of ``join_labels`` whenever pairs are only aggregated. An id with a million
     samples and a million labels costs two million rows here, and far more in the join.
     """
     counts = count_labels(samples, labels, {"labels": bound}, keep).where("labels > 0")
-    pairs = (F.col("copies") * F.col("labels")).alias("pairs")
+    pairs = F.expr("copies * labels as pairs")
     return counts.select("id", "time_stamp", *keep, "true_label", pairs)
 
 
@@ -74,29 +101,30 @@ def count_labels(
     Samples and labels of one id and slot are sorted together. The labels within a bound are then
     the difference of two running counts, so the work is linear in the rows.
     """
+    if min(bounds.values()) < timedelta(0):
+        raise ValueError("the time bound of the label join must not be negative")
     widest = max(bounds.values())
-    both = samples.select("id", "time_stamp", *keep).unionByName(
-        labels.select("id", "time_stamp", "true_label"), allowMissingColumns=True
+    at = F.expr("unix_micros(time_stamp) as _at")
+    both = samples.select("id", at, *keep).unionByName(
+        labels.select("id", at, "true_label"), allowMissingColumns=True
     )
-    is_label = F.col("true_label").isNotNull()
-    position = F.unix_micros("time_stamp")
-    earliest = F.when(is_label, position - micros(widest)).otherwise(position)
+    earliest = f"if(true_label is null, _at, _at - {micros(widest)})"
     events = (
         both.groupBy(*both.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("_slot", F.explode(F.sequence(_slot(earliest, widest), _slot(position, widest))))
-        .withColumns({"_at": position, "_labels": F.when(is_label, F.col("copies"))})
+        .agg(F.expr("count(*) as copies"))
+        .withColumn("_slot", _slots_between(earliest, "_at", _slot_width(widest)))
     )
 
-    latest_first = Window.partitionBy("id", "_slot").orderBy(F.desc("_at"))
-    events = events.withColumns(
-        {
-            "_ahead": F.collect_set("true_label").over(latest_first),
-            "wait_us": F.min(F.when(is_label, F.col("_at"))).over(latest_first) - F.col("_at"),
-        }
+    from_here_on = "over (partition by id, _slot order by _at desc)"
+    by_class = events.selectExpr(
+        "*",
+        f"collect_set(true_label) {from_here_on} as _ahead",
+        f"min(if(true_label is null, null, _at)) {from_here_on} - _at as wait_us",
+    ).selectExpr(
+        "*",
+        "if(true_label is null, 0, copies) as _labels",
+        "posexplode_outer(if(true_label is null, _ahead, array(true_label))) as (place, _class)",
     )
-    classes = F.when(is_label, F.array("true_label")).otherwise(F.col("_ahead"))
-    by_class = events.select("*", F.posexplode_outer(classes).alias("place", "_class"))
 
     in_time = Window.partitionBy("id", "_slot", "_class").orderBy("_at")
 
@@ -104,42 +132,84 @@ def count_labels(
         frame = in_time.rangeBetween(Window.unboundedPreceding, offset)
         return F.zeroifnull(F.sum("_labels").over(frame))
 
-    within = {name: labels_until(micros(bound)) - labels_until(-1) for name, bound in bounds.items()}
-    counted = by_class.withColumns(within).where(~is_label).withColumn("true_label", F.col("_class"))
-    place = F.zeroifnull("place").alias("place")
-    return counted.select("id", "time_stamp", *keep, "copies", "wait_us", place, "true_label", *bounds)
+    earlier = labels_until(-1)
+    within = {name: labels_until(micros(bound)) - earlier for name, bound in bounds.items()}
+    return (
+        by_class.withColumns(within)
+        .where("true_label is null")
+        .selectExpr(
+            "id",
+            "timestamp_micros(_at) as time_stamp",
+            *keep,
+            "copies",
+            "wait_us",
+            "nvl(place, 0) as place",
+            "_class as true_label",
+            *bounds,
+        )
+    )
+
 
+def nearest_marks(
+    probes: DataFrame, marks: DataFrame, combine: Callable[[str], Column] = F.sum
+) -> DataFrame:
+    """An as-of join in both directions, by ``id`` and the time ``at`` in microseconds.
 
-def nearest_marks(probes: DataFrame, marks: DataFrame) -> DataFrame:
-    """An as-of join in both directions, by ``id`` and the numeric position ``at``.
+    There is one row per id and time with a probe, holding the ``combine``d values of ``probe``.
+    ``before`` is the id's last ``mark`` at or before that time and ``after`` its first at or after
+    it, however far away. Marks must sort like their times; at equal times the greatest counts.
 
-    Equal probes collapse into one row with ``copies``. ``before`` is the id's last mark at or
-    before the probe and ``after`` its first mark at or after it, however far away, as a struct of
-    the marks' columns or null. Marks at the same position are ordered by their other columns.
+    Each minute of an id is searched on its own. What lies beyond it comes from a summary with one
+    row per minute, so no task sees more of an id than one minute's times or one row per minute.
     """
-    details = [name for name in marks.columns if name not in ("id", "at")]
-    marks = marks.select("id", "at", F.struct("at", *details).alias("_mark"))
-    both = probes.unionByName(marks, allowMissingColumns=True)
-    events = both.groupBy(*both.columns).agg(F.count("*").alias("copies"))
-
-    # Along the order of id and position, the greatest mark so far is also the latest one.
-    mark = F.when(F.col("_mark").isNotNull(), F.struct("id", "_mark"))
-    nearest = {"before": Running(F.max, mark), "after": Running(F.min, mark, backward=True)}
-    scanned = scan(events, ["id", "at"], nearest)
-    of_same_id = {
-        side: F.when(F.col(f"{side}.id") == F.col("id"), F.col(f"{side}._mark")) for side in nearest
-    }
-    return scanned.where(F.col("_mark").isNull()).withColumns(of_same_id).drop("_mark", "block")
-
-
-def _slot(position: Column, bound: timedelta) -> Column:
-    if bound < timedelta(0):
-        raise ValueError("the time bound of the label join must not be negative")
-    width = micros(max(bound, SECOND)) * _BOUNDS_PER_SLOT
-    return F.floor(position / width)
+    timeline = (
+        probes.unionByName(marks, allowMissingColumns=True)
+        .groupBy("id", "at")
+        .agg(combine("probe").alias("probe"), F.max("mark").alias("mark"))
+        .withColumn("slot", F.expr(f"at div {micros(MINUTE)}"))
+        .repartition("id", "slot")
+    )
+    # Both readers of the timeline use all of its columns, which lets them share one shuffle.
+    slots = timeline.groupBy("id", "slot").agg(
+        *map(F.expr, ("count(probe) as probes", "min(mark) as first", "max(mark) as last"))
+    )
+    across_slots = "ignore nulls over (partition by id order by slot)"
+    beyond = slots.selectExpr(
+        "id",
+        "slot",
+        "probes",
+        f"lag(last) {across_slots} as earlier",
+        f"lead(first) {across_slots} as later",
+    ).where("probes > 0 and coalesce(earlier, later) is not null")
+
+    within_slot = "ignore nulls over (partition by id, slot order by at)"
+    nearby = timeline.selectExpr(
+        "*", f"lag(mark) {within_slot} as previous", f"lead(mark) {within_slot} as next"
+    ).where("probe is not null")
+    return nearby.join(beyond, ["id", "slot"], "left").selectExpr(
+        "id",
+        "at",
+        "probe",
+        "coalesce(mark, previous, earlier) as before",
+        "coalesce(mark, next, later) as after",
+    )
+
 
+def _slot_width(bound: timedelta) -> int:
+    return micros(max(bound, SECOND)) * _BOUNDS_PER_SLOT
 
-def _label_slots(bound: timedelta) -> Column:
-    """One row for each of the one or two slots in which the label's samples can lie."""
-    position = F.unix_micros("time_stamp")
-    return F.explode(F.sequence(_slot(position - micros(bound), bound), _slot(position, bound)))
+
+def _slots_between(earliest: str, latest: str, width: int) -> Column:
+    """One row for each slot from one SQL time in microseconds to another."""
+    return F.expr(f"explode(sequence(({earliest}) div {width}, ({latest}) div {width}))")
+
+
+def _salted(
+    split: DataFrame, repeated: DataFrame, ids: Sequence[str], salts: int, column: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal one side's records of the ids out over the salts; repeat the other side's for each."""
+    ways = F.when(F.col("id").isin(*ids), salts).otherwise(1)
+    return (
+        split.withColumn(column, F.pmod(F.hash("message_id"), ways)),
+        repeated.withColumn(column, F.explode(F.sequence(F.lit(0), ways - 1))),
+    )

@@ -3,46 +3,49 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from truthlag.functions.constants import one_row
 from truthlag.functions.counting import total, total_where
 from truthlag.functions.times import SECOND, micros, micros_between, window_end, window_start
-from truthlag.operators.matrices import unnest
-from truthlag.operators.scans import Running, scan
+from truthlag.operators.matrices import matrix_total
+from truthlag.operators.records import computed_once, drop_incomplete
+from truthlag.operators.scans import scan
 
 ARRIVAL_ORDER = ("arrived_at", "message_id")
 
 
-def sweep_allowances(records: DataFrame, topics: Sequence[str], seconds: Sequence[int]) -> DataFrame:
-    """For each named ``topic`` and allowance, the records that lag further behind its newest one."""
+def sweep_allowances(
+    records: DataFrame, topics: Sequence[str], seconds: Sequence[int]
+) -> DataFrame:
+    """For each named ``topic`` and allowance, the records that lag further behind its newest."""
     arrivals = records.select("topic", *ARRIVAL_ORDER, "time_stamp")
-    timed = scan(arrivals, ARRIVAL_ORDER, {"newest": Running(F.max, F.col("time_stamp"))}, keys=["topic"])
+    timed = scan(arrivals, "newest", F.max, "time_stamp", ARRIVAL_ORDER, keys=["topic"])
     lags = timed.select("topic", micros_between("time_stamp", "newest").alias("lag"))
 
-    def summary(topic: str, allowance: int) -> Column:
-        on_topic = F.col("topic") == topic
-        late = F.count_if(on_topic & (F.col("lag") > micros(allowance * SECOND)))
-        return F.struct(
-            F.lit(topic).alias("topic"),
-            F.lit(allowance).alias("allowance_seconds"),
-            F.count_if(on_topic).alias("records"),
-            late.alias("late_records"),
-            F.try_divide(late, F.count_if(on_topic)).alias("late_share"),
-        )
-
-    rows = F.array(*(summary(topic, allowance) for topic in topics for allowance in seconds))
-    return lags.agg(rows.alias("rows")).select(F.inline("rows"))
+    # A row without a lag keeps a topic in the report even if it has no records.
+    every_topic = one_row(records.sparkSession).select(F.explode(F.lit(list(topics))), F.lit(None))
+    late = (
+        f"struct({allowance} as allowance_seconds,"
+        f" count_if(lag > {micros(allowance * SECOND)}) as late_records)"
+        for allowance in seconds
+    )
+    counts = (
+        lags.union(every_topic)
+        .groupBy("topic")
+        .agg(F.expr("count(lag) as records"), F.expr(f"array({', '.join(late)}) as late"))
+        .selectExpr("topic", "records", "inline(late)")
+    )
+    share = F.try_divide("late_records", "records").alias("late_share")
+    return counts.select("topic", "allowance_seconds", "records", "late_records", share)
 
 
 def loss_without_lateness(matrices: DataFrame, width: timedelta) -> DataFrame:
-    """Per merged window, the decoded partial matrices that arrive after a later window has begun."""
-    messages = (
-        unnest(matrices.where(F.col("window_start").isNotNull()))
-        .groupBy(*ARRIVAL_ORDER, "window_start")
-        .agg(F.sum("n").alias("n"))
-    )
-    timed = scan(messages, ARRIVAL_ORDER, {"newest": Running(F.max, F.col("window_start"))})
+    """Per merged window, the decoded partial matrices that arrive once a later one has begun."""
+    totals = computed_once(matrices, "n", matrix_total())
+    messages = drop_incomplete(totals.select(*ARRIVAL_ORDER, "window_start", "n"))
+    timed = scan(messages, "newest", F.max, "window_start", ARRIVAL_ORDER)
     lost = F.col("newest") >= window_end("window_start", width)
     windows = (
         timed.select(window_start("window_start", width), "n", lost.alias("lost"))

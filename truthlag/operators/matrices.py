@@ -37,7 +37,8 @@ def merge_cells(
         .groupBy(*by, window_start("window_start", width), *CELL)
         .agg(F.sum("n").alias("n"), *(extra.alias(name) for name, extra in extras.items()))
     )
-    return merged.select(*by, "window_start", window_end("window_start", width), *CELL, "n", *extras)
+    end = window_end("window_start", width)
+    return merged.select(*by, "window_start", end, *CELL, "n", *extras)
 
 
 def cascade(cells: DataFrame, widths: Sequence[timedelta]) -> DataFrame:
@@ -52,34 +53,31 @@ def zero_filled(cells: DataFrame, keys: Sequence[str], square: bool = False) ->
     The result combines the matrix's actual classes with its predicted ones or, if ``square``, all
     its classes with each other. It is meant for display: metrics do not need the zeros.
     """
-    sides = cells.select("*", F.posexplode(F.array(*CELL)).alias("side", "class_key"))
-    in_row = F.col("side") == 0
+    sides = cells.selectExpr("*", "posexplode(array(actual, predicted)) as (side, class_key)")
     classes = sides.groupBy(*keys, "class_key").agg(
-        F.map_from_entries(F.collect_list(F.when(in_row, F.struct("predicted", "n")))).alias("row"),
-        F.bool_or(in_row | F.lit(square)).alias("is_row"),
-        F.bool_or(~in_row | F.lit(square)).alias("is_column"),
+        F.expr("map_from_entries(collect_list(if(side = 0, struct(predicted, n), null))) as row"),
+        F.expr(f"any(side = 0 or {square}) as is_row"),
+        F.expr(f"any(side = 1 or {square}) as is_column"),
     )
-    columns = F.collect_list(F.when(F.col("is_column"), F.col("class_key")))
-    rows = classes.withColumn("columns", columns.over(Window.partitionBy(*keys))).where("is_row")
-    grid = rows.select(
-        *keys, "row", F.col("class_key").alias("actual"), F.explode("columns").alias("predicted")
-    )
-    return grid.select(*keys, *CELL, F.zeroifnull(F.try_element_at("row", "predicted")).alias("n"))
+    columns = F.expr("collect_list(if(is_column, class_key, null))").over(Window.partitionBy(*keys))
+    rows = classes.withColumn("columns", columns).where("is_row")
+    grid = rows.selectExpr(*keys, "row", "class_key as actual", "explode(columns) as predicted")
+    return grid.selectExpr(*keys, *CELL, "nvl(try_element_at(row, predicted), 0) as n")
 
 
 def nest(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per matrix with ``confusion_matrix`` as {actual: {predicted: n}} and its ``total``."""
-
-    def as_map(key: str, value: str) -> Column:
-        return F.map_from_entries(F.collect_list(F.struct(key, value)))
-
+    """One row per matrix: its ``confusion_matrix`` as {actual: {predicted: n}} and ``total``."""
     rows = (
         cells.repartition(*keys)
         .groupBy(*keys, "actual")
-        .agg(as_map("predicted", "n").alias("row"), F.sum("n").alias("n"))
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(predicted, n))) as row"),
+            F.expr("sum(n) as n"),
+        )
     )
     return rows.groupBy(*keys).agg(
-        as_map("actual", "row").alias("confusion_matrix"), F.sum("n").alias("total")
+        F.expr("map_from_entries(collect_list(struct(actual, row))) as confusion_matrix"),
+        F.expr("sum(n) as total"),
     )
 
 
@@ -90,9 +88,21 @@ def encode_matrices(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def decode_matrices(messages: DataFrame) -> DataFrame:
     """Every message with its window and its ``matrix`` as a nested map, null if unreadable."""
-    parsed = computed_once(decode(messages, MATRIX), matrix=parse_matrix("confusion_matrix"))
+    parsed = computed_once(decode(messages, MATRIX), "matrix", parse_matrix("confusion_matrix"))
     readable = F.when(holds_counts("matrix"), F.col("matrix"))
-    return computed_once(parsed, matrix=readable).drop("payload", "confusion_matrix")
+    return computed_once(parsed, "matrix", readable).drop("payload", "confusion_matrix")
+
+
+def matrix_total() -> Column:
+    """The sum of all counts in the nested ``matrix``, null if it has no cells."""
+    counts = "flatten(transform(map_values(matrix), row -> map_values(row)))"
+    return F.expr(f"reduce({counts}, bigint(null), (sum, n) -> nvl(sum, 0) + nvl(bigint(n), 0))")
+
+
+def matrix_diagonal() -> Column:
+    """The number of correct outcomes in the nested ``matrix``."""
+    hits = "map_values(transform_values(matrix, (actual, row) -> try_element_at(row, actual)))"
+    return F.expr(f"reduce({hits}, 0L, (sum, n) -> sum + nvl(bigint(n), 0))")
 
 
 def unnest(matrices: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -100,11 +110,10 @@ def unnest(matrices: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty``, whatever has no entries stays as a row with a null ``predicted`` class.
     """
-    explode = F.explode_outer if keep_empty else F.explode
-    others = [name for name in matrices.columns if name != "matrix"]
-    rows = matrices.select(*others, explode("matrix").alias("actual", "row"))
-    cells = rows.select(*others, "actual", explode("row").alias("predicted", "n"))
-    return cells.withColumn("n", F.zeroifnull("n").cast("bigint"))
+    explode = "explode_outer" if keep_empty else "explode"
+    rows = matrices.selectExpr("* except (matrix)", f"{explode}(matrix) as (actual, row)")
+    cells = rows.selectExpr("* except (row)", f"{explode}(row) as (predicted, n)")
+    return cells.withColumn("n", F.expr("bigint(nvl(n, 0))"))
 
 
 def message_cells(messages: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from truthlag.functions.metrics import CLASS_METRICS, check_metrics, metric
-from truthlag.operators.matrices import CELL, WINDOW, decode_matrices, unnest
+from truthlag.functions.metrics import CLASS_METRICS, check_metrics, formula, metric
+from truthlag.operators.matrices import WINDOW, decode_matrices, unnest
 from truthlag.operators.records import decode
 
 
@@ -30,18 +30,27 @@ def class_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     the sums over the class's cells that entropies and association measures need. Spark computes
     only those that a later step reads.
     """
-    classes = F.when(F.col("predicted").isNotNull(), F.array(*CELL))
-    sides = _with_margins(cells, keys).select(
-        "*", F.posexplode_outer(classes).alias("side", "class_key")
+    matrix = f"partition by {', '.join(keys)}"
+    with_margins = cells.selectExpr(
+        "*",
+        f"sum(n) over ({matrix}) as matrix_total",
+        f"try_divide(sum(n) over ({matrix}, actual), sum(n) over ({matrix})) as row_share",
+        f"sum(n) over ({matrix}, predicted) as column_total",
     )
-    counts = sides.groupBy(*keys, "class_key").agg(
-        *(F.expr(sql).alias(name) for name, sql in _CLASS_SUMS.items())
+    classes = "if(predicted is null, null, array(actual, predicted))"
+    sides = with_margins.selectExpr(
+        "*",
+        "row_share * column_total as expected",
+        f"posexplode_outer({classes}) as (side, class_key)",
     )
-    matrix = Window.partitionBy(*keys)
-    counts = counts.withColumns(
-        {"total": F.expr("sum(tp + fn)").over(matrix), "classes": F.count("class_key").over(matrix)}
+    counts = sides.groupBy(*keys, "class_key").agg(
+        *(F.expr(f"{sql} as {name}") for name, sql in _CLASS_SUMS.items())
     )
-    return counts.withColumn("tn", F.expr("total - tp - fp - fn"))
+    return counts.selectExpr(
+        "*",
+        f"sum(tp + fn) over ({matrix}) as total",
+        f"count(class_key) over ({matrix}) as classes",
+    ).withColumn("tn", F.expr("total - tp - fp - fn"))
 
 
 # Each cell is seen twice: as side 0 in its actual class's row, and as side 1 in its predicted
@@ -63,18 +72,6 @@ _CLASS_SUMS = {
 }
 
 
-def _with_margins(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def total(*within: str) -> Column:
-        return F.sum("n").over(Window.partitionBy(*keys, *within))
-
-    return (
-        cells.withColumn("matrix_total", total())
-        .withColumn("row_share", F.try_divide(total("actual"), "matrix_total"))
-        .withColumn("column_total", total("predicted"))
-        .withColumn("expected", F.col("row_share") * F.col("column_total"))
-    )
-
-
 def class_metrics(cells: DataFrame, keys: Sequence[str], **columns: str) -> DataFrame:
     """One row per matrix and class, with a column for each ``column="METRIC"``."""
     values = (metric(name).alias(column) for column, name in columns.items())
@@ -84,7 +81,7 @@ def class_metrics(cells: DataFrame, keys: Sequence[str], **columns: str) -> Data
 def overall_metrics(cells: DataFrame, keys: Sequence[str], **columns: str) -> DataFrame:
     """One row per matrix: ``n``, ``correct``, ``classes`` and each ``column="METRIC"``."""
     values = (metric(name).alias(column) for column, name in columns.items())
-    sizes = F.max("total").alias("n"), F.sum("tp").alias("correct"), F.max("classes").alias("classes")
+    sizes = map(F.expr, ("max(total) as n", "sum(tp) as correct", "max(classes) as classes"))
     return class_counts(cells, keys).groupBy(*keys).agg(*sizes, *values)
 
 
@@ -96,13 +93,12 @@ def metrics_as_maps(cells: DataFrame, keys: Sequence[str], names: Sequence[str])
     check_metrics(names)
 
     def as_map(name: str) -> Column:
-        has_class = F.col("class_key").isNotNull()
         if name in CLASS_METRICS:
-            entries = F.collect_list(F.when(has_class, F.struct("class_key", metric(name))))
-            values = F.map_from_entries(entries)
+            entry = f"if(class_key is null, null, struct(class_key, {formula(name)}))"
+            values = f"map_from_entries(collect_list({entry}))"
         else:
-            values = F.create_map(F.lit(name), metric(name))
-        return F.when(F.bool_or(has_class), values).alias(name)
+            values = f"map('{name}', {formula(name)})"
+        return F.expr(f"if(count(class_key) = 0, null, {values}) as `{name}`")
 
     return class_counts(cells, keys).groupBy(*keys).agg(*map(as_map, names))
 
@@ -110,13 +106,20 @@ def metrics_as_maps(cells: DataFrame, keys: Sequence[str], names: Sequence[str])
 def metrics_as_rows(cells: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row per matrix, ``metric`` and ``class_key``, with its ``metric_value``."""
     maps = metrics_as_maps(cells, keys, names).unpivot(list(keys), list(names), "metric", "values")
-    return maps.select(*keys, "metric", F.explode("values").alias("class_key", "metric_value"))
+    return maps.selectExpr(*keys, "metric", "explode(values) as (class_key, metric_value)")
 
 
 def message_metrics(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The metric maps of each matrix message on its own, by ``message_id``, readable or not."""
-    cells = unnest(decode_matrices(messages), keep_empty=True)
-    return metrics_as_maps(cells, ["message_id", *WINDOW], names)
+    """The metric maps of each matrix message on its own, readable or not.
+
+    The messages are shuffled once, and every later step stays within its partition. Not every
+    source numbers its messages, so equal ones are told apart by their position there.
+    """
+    shards = messages.withColumn("shard", F.xxhash64("message_id", "payload")).repartition("shard")
+    numbered = shards.withColumn("position", F.monotonically_increasing_id())
+    cells = unnest(decode_matrices(numbered), keep_empty=True)
+    keys = ["shard", "position", "message_id", *WINDOW]
+    return metrics_as_maps(cells, keys, names).drop("shard", "position")
 
 
 def decode_class_metrics(messages: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from truthlag.functions.times import enclosing_windows, width_minutes, window_start
-from truthlag.operators.scans import Running, in_even_blocks, scan
+from truthlag.operators.scans import in_even_blocks, scan
 from truthlag.schemas import FEATURES
 
 # 2^13 hashes per sketch: exact up to 8,192 ids, with a standard error of 1.1% beyond.
@@ -32,9 +32,9 @@ def distinct_ids(records: DataFrame, widths: Sequence[timedelta]) -> DataFrame:
         F.theta_sketch_agg(F.xxhash64("id"), _DISTINCT_SKETCH_BITS).alias("ids"),
     )
     spread = shortest.select(enclosing_windows("window_start", widths), "samples", "ids")
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("ids", _DISTINCT_SKETCH_BITS))
     return spread.groupBy(width_minutes(), "window_start").agg(
-        F.sum("samples").alias("samples"),
-        F.theta_sketch_estimate(F.theta_union_agg("ids", _DISTINCT_SKETCH_BITS)).alias("distinct_ids"),
+        F.sum("samples").alias("samples"), estimate.alias("distinct_ids")
     )
 
 
@@ -53,7 +53,7 @@ def frequent_ids(records: DataFrame, by: str, one_in: int = 1000, min_count: int
         F.sum("records").alias("records"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
-    items = merged.select(by, "records", F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")))
+    items = merged.selectExpr(by, "records", f"inline(approx_top_k_estimate(sketch, {tracked}))")
     count = F.col("count")
     frequent = items.where((count >= min_count) & (count * one_in >= F.col("records")))
     return frequent.select(by, F.col("item").alias("id"), count.alias("occurrences"), "records")
@@ -61,15 +61,25 @@ def frequent_ids(records: DataFrame, by: str, one_in: int = 1000, min_count: int
 
 def feature_quantiles(samples: DataFrame, width: timedelta) -> DataFrame:
     """Per window and feature: the exact count and extremes, and sketched percentiles."""
-    values = samples.select(window_start("time_stamp", width), _feature_values())
-    summary = values.groupBy("window_start", "position").agg(
-        F.count("*").alias("n"),
-        F.min("value").alias("min_value"),
-        F.percentile_approx("value", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY).alias("quantiles"),
-        F.max("value").alias("max_value"),
+    profiles = (
+        f"""struct(
+            min(features[{at}]) as min_value,
+            percentile_approx(features[{at}], array(0.05, 0.5, 0.95), {_QUANTILE_ACCURACY}) as p,
+            max(features[{at}]) as max_value)"""
+        for at in range(len(FEATURES))
+    )
+    windows = samples.groupBy(window_start("time_stamp", width)).agg(
+        F.count("*").alias("n"), F.expr(f"array({', '.join(profiles)}) as profiles")
+    )
+    features = windows.selectExpr("*", "posexplode(profiles) as (position, profile)")
+    return features.select("*", feature_name()).selectExpr(
+        "window_start",
+        "feature",
+        "n",
+        "profile.min_value",
+        *(f"profile.p[{at}] as {name}" for at, name in enumerate(("p05", "p50", "p95"))),
+        "profile.max_value",
     )
-    quantiles = (F.col("quantiles")[at].alias(name) for at, name in enumerate(("p05", "p50", "p95")))
-    return summary.select("window_start", feature_name(), "n", "min_value", *quantiles, "max_value")
 
 
 def drift_from_baseline(samples: DataFrame, baseline: DataFrame, width: timedelta) -> DataFrame:
@@ -95,7 +105,7 @@ def drift_from_baseline(samples: DataFrame, baseline: DataFrame, width: timedelt
         ("baseline_rank", "baseline_count", ["position"]),
         ("rank", "count", ["position", "set"]),
     ):
-        ranked = scan(ranked, ["value"], {rank: Running(F.sum, F.col(count))}, keys, block=F.col("block"))
+        ranked = scan(ranked, rank, F.sum, count, ["value"], keys, block=F.col("block"))
     tied = F.sum("baseline_count").over(Window.partitionBy("position", "block", "value"))
     compared = (
         ranked.withColumn("tied", tied)

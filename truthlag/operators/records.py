@@ -1,14 +1,13 @@
 """From raw messages to checked records, and back. Everything here also runs on streams."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType, TimestampType
 
 from truthlag.functions.parsing import (
+    array_of,
     class_key,
     is_numeric,
     parse_json,
@@ -23,14 +22,13 @@ LABEL_COLUMNS = ("id", "true_label", "time_stamp")
 OUTCOME_COLUMNS = ("actual", "predicted", "time_stamp")
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add or replace costly columns so that each is evaluated once per row.
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add or replace a costly column so that it is evaluated once per row.
 
     The optimizer copies a projected expression into every filter that mentions it. It cannot do
-    that with the output of a generator, so the values pass through a one-row ``inline``.
+    that with the output of a generator, so the value passes through a one-element ``explode``.
     """
-    others = (quoted(name) for name in rows.columns if name not in columns)
-    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+    return rows.withColumn(name, value).withColumn(name, F.explode(array_of([name])))
 
 
 def decode(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -38,19 +36,15 @@ def decode(messages: DataFrame, schema: StructType) -> DataFrame:
 
     A payload that is no JSON object makes all fields null, and a bad member only its own.
     """
+    typed = [field for field in schema.fields if _is_converted(field)]
     as_text = StructType(
-        [
-            StructField(field.name, StringType()) if _is_scalar(field) else field
-            for field in schema.fields
-        ]
+        [StructField(field.name, StringType()) if field in typed else field for field in schema]
     )
-    rows = messages.drop(*schema.names).select("*", F.inline(F.array(parse_json("payload", as_text))))
-    typed = {
-        field.name: _from_text(field)
-        for field in schema.fields
-        if _is_scalar(field) and field.dataType != StringType()
-    }
-    return computed_once(rows, **typed) if typed else rows
+    members = F.inline(F.array(parse_json("payload", as_text)))
+    rows = messages.drop(*set(messages.columns) & set(schema.names)).select("*", members)
+    for field in typed:
+        rows = computed_once(rows, field.name, _from_text(field))
+    return rows
 
 
 def encode(*members: Column | str, microseconds: bool = False) -> Column:
@@ -59,12 +53,16 @@ def encode(*members: Column | str, microseconds: bool = False) -> Column:
     Times are cut to milliseconds, which is what consumers expect, unless told otherwise.
     """
     fraction = "SSSSSS" if microseconds else "SSS"
-    options = {"timeZone": "UTC", "timestampFormat": f"yyyy-MM-dd'T'HH:mm:ss.{fraction}XXX"}
-    return F.to_json(F.struct(*members), {**options, "ignoreNullFields": "true"}).alias("payload")
+    options = {
+        "timeZone": "UTC",
+        "timestampFormat": f"yyyy-MM-dd'T'HH:mm:ss.{fraction}XXX",
+        "ignoreNullFields": "true",
+    }
+    return F.to_json(F.struct(*members), options).alias("payload")
 
 
 def all_present(names: Sequence[str]) -> Column:
-    return reduce(and_, (quoted(name).isNotNull() for name in names))
+    return F.expr(" and ".join(f"{quoted(name)} is not null" for name in names))
 
 
 def drop_incomplete(rows: DataFrame, required: Sequence[str] | None = None) -> DataFrame:
@@ -74,8 +72,13 @@ def drop_incomplete(rows: DataFrame, required: Sequence[str] | None = None) -> D
 
 def sample_records(messages: DataFrame) -> DataFrame:
     """Every sample message with ``id``, ``time_stamp`` and numeric ``features``, null if bad."""
-    features = parse_numbers(F.array(*map(quoted, FEATURES)))
-    return computed_once(decode(messages, SAMPLE), features=features).drop(*FEATURES)
+    features = parse_numbers(array_of(FEATURES))
+    return computed_once(decode(messages, SAMPLE), "features", features).drop("payload", *FEATURES)
+
+
+def label_records(messages: DataFrame) -> DataFrame:
+    """Every label message with ``id``, ``true_label`` and ``time_stamp``, null if bad."""
+    return decode(messages, LABEL).drop("payload")
 
 
 def valid_samples(messages: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def valid_samples(messages: DataFrame) -> DataFrame:
 
 
 def valid_labels(messages: DataFrame) -> DataFrame:
-    return drop_incomplete(decode(messages, LABEL), LABEL_COLUMNS)
+    return drop_incomplete(label_records(messages), LABEL_COLUMNS)
 
 
 def outcome_records(outcomes: DataFrame) -> DataFrame:
@@ -104,7 +107,6 @@ def inspect_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     ``reason`` is null for a valid message, else 'undecodable', 'missing_field' or 'not_numeric'.
     ``bad_fields`` lists the fields at fault in the order of the schema.
     """
-    checked = _with_defects(messages, schema)
     missing, not_numeric = F.col("missing"), F.col("not_numeric")
     reason = (
         F.when(F.size(missing) == len(schema), "undecodable")
@@ -112,8 +114,9 @@ def inspect_messages(messages: DataFrame, schema: StructType) -> DataFrame:
         .when(F.size(not_numeric) > 0, "not_numeric")
     )
     at_fault = F.array_intersect(F.lit(schema.names), F.concat(missing, not_numeric))
-    verdict = {"reason": reason, "bad_fields": F.when(reason.isNotNull(), F.array_join(at_fault, ","))}
-    return checked.withColumns(verdict).drop("missing", "not_numeric")
+    bad_fields = F.when(reason.isNotNull(), F.array_join(at_fault, ","))
+    verdict = {"reason": reason, "bad_fields": bad_fields}
+    return _with_defects(messages, schema).withColumns(verdict).drop("missing", "not_numeric")
 
 
 def count_defects(messages: DataFrame, schema: StructType, by: str) -> DataFrame:
@@ -124,40 +127,40 @@ def count_defects(messages: DataFrame, schema: StructType, by: str) -> DataFrame
     """
     patterns = _with_defects(messages, schema).groupBy(by, "missing", "not_numeric").count()
     fields = patterns.withColumn("field_name", F.explode(F.lit(schema.names)))
-
-    def affected(defect: str) -> Column:
-        hit = F.array_contains(defect, F.col("field_name"))
-        return F.sum(F.when(hit, F.col("count")).otherwise(0)).alias(defect)
-
-    counts = fields.groupBy(by, "field_name").agg(
-        F.sum("count").alias("messages"), affected("missing"), affected("not_numeric")
+    affected = (
+        F.expr(f"sum(if(array_contains({defect}, field_name), count, 0)) as {defect}")
+        for defect in ("missing", "not_numeric")
     )
+    counts = fields.groupBy(by, "field_name").agg(F.sum("count").alias("messages"), *affected)
     return counts.withColumn("defect_share", F.expr("(missing + not_numeric) / messages"))
 
 
 def _with_defects(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Decoded messages with the names of their ``missing`` and ``not_numeric`` fields."""
-    features = [name for name in schema.names if name in FEATURES]
-    none = F.array().cast("array<string>")
+    """Decoded messages with the names of their ``missing`` and ``not_numeric`` fields.
 
-    def names_where(faulty: dict[str, Column]) -> Column:
-        return F.array_compact(F.array(*(F.when(test, name) for name, test in faulty.items())))
+    Fields are looked at one by one only in the few messages that fail as a whole.
+    """
+    none = F.array().cast("array<string>")
+    is_null = F.array(*(F.isnull(quoted(name)) for name in schema.names))
+    null_fields = F.filter(F.lit(schema.names), lambda _, at: is_null[at])
+    missing = F.when(all_present(schema.names), none).otherwise(null_fields)
 
-    missing = F.when(all_present(schema.names), none).otherwise(
-        names_where({name: quoted(name).isNull() for name in schema.names})
-    )
     not_numeric = none
-    if features:
-        tests = {name: quoted(name).isNotNull() & ~is_numeric(quoted(name)) for name in features}
-        all_numeric = parse_numbers(F.array(*map(quoted, features))).isNotNull()
-        not_numeric = F.when(all_numeric, none).otherwise(names_where(tests))
-    return computed_once(decode(messages, schema), missing=missing, not_numeric=not_numeric)
+    if features := [name for name in schema.names if name in FEATURES]:
+        texts = array_of(features)
+        wordy_fields = F.filter(
+            F.lit(features), lambda _, at: texts[at].isNotNull() & ~is_numeric(texts[at])
+        )
+        not_numeric = F.when(parse_numbers(texts).isNotNull(), none).otherwise(wordy_fields)
+    checked = computed_once(decode(messages, schema), "missing", missing)
+    return computed_once(checked, "not_numeric", not_numeric)
 
 
-def _is_scalar(field: StructField) -> bool:
-    return isinstance(field.dataType, AtomicType)
+def _is_converted(field: StructField) -> bool:
+    """Scalars are parsed as text first, because Spark's JSON conversions are too lenient."""
+    return isinstance(field.dataType, AtomicType) and field.dataType != StringType()
 
 
 def _from_text(field: StructField) -> Column:
-    text = quoted(field.name)
+    text = F.col(quoted(field.name))
     return parse_time(text) if field.dataType == TimestampType() else text.try_cast(field.dataType)

@@ -1,58 +1,50 @@
 """Running aggregates and quantiles that never send a whole group to one task."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from truthlag.functions.times import DAY, window_start
 from truthlag.session import cached, materialize
 
 _QUANTILE_ACCURACY = 4000
 _QUANTILE_POINTS = 1000
 
 
-@dataclass(frozen=True)
-class Running:
-    """A sum, minimum or maximum over all rows up to the current one, or from it on if ``backward``."""
-
-    aggregate: Callable[[Column | str], Column]
-    value: Column
-    backward: bool = False
-
-    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        direction = F.desc_nulls_first if self.backward else F.asc_nulls_first
-        return Window.partitionBy(*keys).orderBy(*map(direction, order))
-
-
 def scan(
     rows: DataFrame,
+    name: str,
+    aggregate: Callable[[str], Column],
+    value: str,
     order: Sequence[str],
-    results: Mapping[str, Running],
     keys: Sequence[str] = (),
     block: Column | None = None,
 ) -> DataFrame:
-    """Add running aggregates per group of ``keys``. Rows equal in the non-null ``order`` share a value.
+    """Add the running sum, minimum or maximum of the SQL ``value`` per group of ``keys``.
 
-    A plain window would sort each group in a single task. Here the rows are cut into consecutive
-    blocks that are scanned in parallel. Each block starts with one extra row that carries what the
-    preceding blocks contribute; only those rows, one per block, are ever brought together.
+    Rows that are equal in the ``order``, which must not be null, share a result. A plain window
+    would sort each group in a single task. Here the rows are cut into consecutive blocks that are
+    scanned in parallel. Each block starts with one extra row that carries what the preceding
+    blocks contribute; only those rows, one per block, are ever brought together.
     ``block`` must never fall along the order. Without it the blocks are ranges of equal size.
     """
     blocked = in_even_blocks(rows, order) if block is None else rows.withColumn("block", block)
-    valued = blocked.withColumns({name: result.value for name, result in results.items()})
-    totals = valued.groupBy(*keys, "block").agg(
-        *(result.aggregate(name).alias(name) for name, result in results.items())
-    )
-    carried, running = {}, {}
-    for name, result in results.items():
-        preceding = result.window(keys, ["block"]).rowsBetween(Window.unboundedPreceding, -1)
-        carried[name] = result.aggregate(name).over(preceding)
-        running[name] = result.aggregate(name).over(result.window([*keys, "block"], order))
-    seeded = valued.unionByName(totals.withColumns(carried), allowMissingColumns=True)
+    valued = blocked.withColumn(name, F.expr(value))
+    totals = valued.groupBy(*keys, "block").agg(aggregate(name).alias(name))
+    blocks = Window.partitionBy(*keys).orderBy("block")
+    preceding = aggregate(name).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+    seeded = valued.unionByName(totals.withColumn(name, preceding), allowMissingColumns=True)
     if block is None:
         seeded = seeded.repartitionById(max(blocked.rdd.getNumPartitions(), 1), "block")
-    return seeded.withColumns(running).where(F.col(order[0]).isNotNull())
+    running = aggregate(name).over(Window.partitionBy(*keys, "block").orderBy(*order))
+    return seeded.withColumn(name, running).where(F.isnotnull(order[0]))
+
+
+def sum_over_windows(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Add the running sum of the SQL ``value`` over rows that have one ``window_start`` each."""
+    day = window_start("window_start", DAY)
+    return scan(rows, name, F.sum, value, ["window_start"], block=day)
 
 
 def in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -79,7 +71,7 @@ def weighted_quantiles(
         F.max(value).alias("max_value"),
         F.percentile_approx(value, F.expr(f"array({grid})"), _QUANTILE_ACCURACY).alias("points"),
     )
-    points = sketches.select(*keys, "mass", "max_value", F.posexplode("points").alias("at", "point"))
+    points = sketches.selectExpr(*keys, "mass", "max_value", "posexplode(points) as (at, point)")
     group = Window.partitionBy(*keys)
     rank = F.sum("mass").over(group.orderBy("point")) / F.sum("mass").over(group)
     quantiles = (

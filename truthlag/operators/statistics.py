@@ -50,7 +50,7 @@ def class_averages(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def beats_guessing(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One-sided binomial test of each non-empty matrix against always naming its commonest class."""
+    """One-sided binomial test of each non-empty matrix against guessing its commonest class."""
     rows = overall_metrics(cells, keys, no_information_rate="NIR").where("n > 0")
     p_value = binomial_tail(F.col("correct"), F.col("n"), F.col("no_information_rate"))
     return rows.select(*keys, "n", "correct", "no_information_rate", p_value.alias("p_value"))
@@ -80,11 +80,10 @@ def fit_aickin_alpha(cells: DataFrame, keys: Sequence[str], steps: int = 100) ->
         return fit.withField("chance", chance).withField("alpha", alpha)
 
     def refit(fit: Column, observed: Column, opposite: Column) -> Column:
-        return F.zip_with(
-            observed,
-            opposite,
-            lambda share, other: F.try_divide(share, 1 - fit.alpha + fit.alpha * other / fit.chance),
-        )
+        def adjusted(share: Column, other: Column) -> Column:
+            return F.try_divide(share, 1 - fit.alpha + fit.alpha * other / fit.chance)
+
+        return F.zip_with(observed, opposite, adjusted)
 
     def advance(fit: Column, phase: Column) -> Column:
         return (
@@ -117,8 +116,8 @@ def macro_f1_intervals(
         )
         return pd.DataFrame(intervals, columns=["macro_f1", "f1_low", "f1_high"])
 
-    entries = F.sort_array(F.collect_list(F.struct("actual", "predicted", "n")))
-    matrices = cells.where("n > 0").groupBy(*keys).agg(F.sum("n").alias("n"), entries.alias("cells"))
+    entries = F.expr("sort_array(collect_list(struct(actual, predicted, n))) as cells")
+    matrices = cells.where("n > 0").groupBy(*keys).agg(F.sum("n").alias("n"), entries)
     own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1)
     intervals = matrices.withColumn("interval", bootstrap("cells", own_seed))
     return intervals.select(*keys, "n", "interval.*")

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from truthlag.functions.counting import total_where
-from truthlag.functions.times import DAY, check_widths, micros, window_start
+from truthlag.functions.times import check_widths, micros
 from truthlag.operators.matrices import CELL, WINDOW
 from truthlag.operators.metrics import class_counts
-from truthlag.operators.scans import Running, scan
+from truthlag.operators.scans import sum_over_windows
 from truthlag.session import materialize
 
 
@@ -19,24 +19,17 @@ def cumulative_counts(cells: DataFrame) -> DataFrame:
     A class keeps its rows through windows in which it is absent. Windows are numbered, and each
     running total is repeated until the class's next appearance, so no grid has to be joined.
     """
-    counts = class_counts(cells, ["window_start"]).select(
-        "window_start", "class_key", "tp", "fp", "fn"
-    )
-    counts = materialize(counts)
-    windows = scan(
-        counts.select("window_start").distinct(),
-        ["window_start"],
-        {"number": Running(F.sum, F.lit(1))},
-        block=window_start("window_start", DAY),
-    )
-    windows = materialize(windows.drop("block"))
+    counts = class_counts(cells, ["window_start"])
+    counts = materialize(counts.select("window_start", "class_key", "tp", "fp", "fn"))
+    windows = materialize(sum_over_windows(counts.select("window_start").distinct(), "number", "1"))
     history = Window.partitionBy("class_key").orderBy("number")
+    next_appearance = F.lead("number", 1, windows.count() + 1).over(history)
     totals = counts.join(windows, "window_start").select(
         "class_key",
         F.expr("sum(tp + fn)").over(history).alias("actual_total"),
         F.expr("sum(tp + fp)").over(history).alias("predicted_total"),
         F.sum("tp").over(history).alias("tp"),
-        F.sequence("number", F.lead("number", 1, windows.count() + 1).over(history) - 1).alias("held"),
+        F.sequence("number", next_appearance - 1).alias("held"),
     )
     repeated = totals.withColumn("number", F.explode("held")).join(windows, "number")
     return repeated.select(
@@ -63,17 +56,13 @@ def find_incidents(cells: DataFrame, min_outcomes: int = 5, below_percent: int =
         F.expr("sum(n - wrong)").alias("correct"),
         F.collect_list(F.struct("actual", "n", "wrong")).alias("classes"),
     )
-    outcomes = F.col("outcomes")
-    low = windows.where((outcomes >= min_outcomes) & (F.col("correct") * 100 < outcomes * below_percent))
+    low = windows.where(
+        f"outcomes >= {min_outcomes} and correct * 100 < outcomes * {below_percent}"
+    )
 
     # Within a run, the end moves on exactly as fast as the time spent in low windows.
-    length = F.unix_micros("window_end") - F.unix_micros("window_start")
-    timed = scan(
-        materialize(low),
-        ["window_start"],
-        {"time_low": Running(F.sum, length)},
-        block=window_start("window_start", DAY),
-    )
+    length = "unix_micros(window_end) - unix_micros(window_start)"
+    timed = sum_over_windows(materialize(low), "time_low", length)
     run = (F.unix_micros("window_end") - F.col("time_low")).alias("run")
     incident = Window.partitionBy("run")
     return (
@@ -108,17 +97,19 @@ def class_mix_divergence(cells: DataFrame, width: timedelta, baseline: timedelta
     """
     check_widths(sorted({width, baseline}))
     sides = cells.unpivot(["window_start", "n"], list(CELL), "side", "class_key")
-    ahead = F.col("ahead")
-    handed_on = sides.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(baseline // width))))
-    target = F.timestamp_micros(F.unix_micros("window_start") + ahead.cast("bigint") * micros(width))
+    handed_on = sides.selectExpr("*", f"explode(sequence(0L, {baseline // width})) as ahead")
+    target = F.expr(f"timestamp_micros(unix_micros(window_start) + ahead * {micros(width)})")
     counts = handed_on.groupBy(target.alias("window_start"), "side", "class_key").agg(
-        total_where(ahead == 0, "n").alias("now"), total_where(ahead > 0, "n").alias("earlier")
+        F.expr("sum(if(ahead = 0, n, 0)) as now"), F.expr("sum(if(ahead > 0, n, 0)) as earlier")
     )
     mix = Window.partitionBy("window_start", "side")
     shares = counts.withColumns(
-        {f"{count}_share": F.try_divide(count, F.sum(count).over(mix)) for count in ("now", "earlier")}
+        {
+            "p": F.try_divide("now", F.sum("now").over(mix)),
+            "q": F.try_divide("earlier", F.sum("earlier").over(mix)),
+        }
     )
-    p, q = F.col("now_share"), F.col("earlier_share")
+    p, q = F.col("p"), F.col("q")
 
     def surprise(share: Column) -> Column:
         return F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (p + q)))

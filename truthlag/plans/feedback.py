@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truthlag.config import LABEL_BOUND
+from truthlag.config import LABEL_BOUND, JoinRule
 from truthlag.functions.times import FIVE_MINUTES, HOUR, QUARTER_HOUR, micros_between
 from truthlag.operators import coverage, lateness
 from truthlag.operators.feedback import join_labels
@@ -18,8 +18,8 @@ from truthlag.sources.tables import read_table
 
 def feedback_join(spark: SparkSession, data_dir: str, bound: timedelta = LABEL_BOUND) -> DataFrame:
     """Every pair of a sample and a label, with both message ids and the label's delay."""
-    pairs = join_labels(inputs.samples(spark, data_dir), inputs.labels(spark, data_dir), bound)
-    return pairs.select(
+    samples, labels = inputs.samples(spark, data_dir), inputs.labels(spark, data_dir)
+    return join_labels(samples, labels, JoinRule(bound)).select(
         F.col("message_id").alias("sample_message_id"),
         "label_message_id",
         "id",
@@ -30,7 +30,7 @@ def feedback_join(spark: SparkSession, data_dir: str, bound: timedelta = LABEL_B
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per five minutes, the share of samples that the metrics rest on, and why the others are out."""
+    """Per five minutes, the share of samples that the metrics rest on, and why others are out."""
     samples, labels = inputs.samples(spark, data_dir), inputs.labels(spark, data_dir)
     return coverage.coverage_by_window(samples, labels, FIVE_MINUTES)
 

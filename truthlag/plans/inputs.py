@@ -1,32 +1,36 @@
 """The checked inputs that the ready-made queries share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from truthlag.config import JoinRule
 from truthlag.models import predict
 from truthlag.models.linear import LinearModel, load_models
 from truthlag.operators.datasets import usable_rows
-from truthlag.operators.feedback import count_pairs
+from truthlag.operators.feedback import count_pairs, flooding_ids
 from truthlag.operators.matrices import count_cells, merge_cells, message_cells
 from truthlag.operators.records import counted_outcomes, valid_labels, valid_samples
-from truthlag.session import work_folder
 from truthlag.sources.tables import read_table, table_size
-from truthlag.streaming.replay import Replay
 
 LIVE, CANDIDATE = "live", "candidate"
 TOPICS = ("samples", "labels")
 FEEDBACK_TABLES = ("sample_messages", "label_messages")
 
+# Flooding ids are looked for in this many stored bytes of a topic that is large enough to matter.
+_GLIMPSE_BYTES = 1024 * 1024
+_WORTH_SALTING_BYTES = 16 * _GLIMPSE_BYTES
+
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_samples(read_table(spark, data_dir, "sample_messages")).drop("payload")
+    return valid_samples(read_table(spark, data_dir, "sample_messages"))
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_labels(read_table(spark, data_dir, "label_messages")).drop("payload")
+    return valid_labels(read_table(spark, data_dir, "label_messages"))
 
 
 def both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +76,24 @@ def merged_cells(spark: SparkSession, data_dir: str, width: timedelta) -> DataFr
 
 
 def rollup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return message_cells(read_table(spark, data_dir, "rollup_messages"))
-
-
-def replay(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], order: str, min_slices: int = 2
-) -> Replay:
-    """The stored tables as topics of a replay, each under its table's name."""
-    topics = {name: read_table(spark, data_dir, name) for name in tables}
-    size = sum(table_size(spark, data_dir, name) for name in tables)
-    return Replay(topics, order, work_folder(spark, "replay"), size, min_slices)
+    """The cells of the finished matrices, partitioned so that no step per message shuffles them."""
+    messages = read_table(spark, data_dir, "rollup_messages", spread=False)
+    return message_cells(messages.repartition("message_id"))
+
+
+def salted_rule(spark: SparkSession, data_dir: str, rule: JoinRule = JoinRule()) -> JoinRule:
+    """The rule, extended by the ids that flood the stored topics. The pairs stay the same."""
+
+    def hot_ids(table: str, valid: Callable[[DataFrame], DataFrame]) -> tuple[str, ...]:
+        size = table_size(spark, data_dir, table)
+        if size < _WORTH_SALTING_BYTES:
+            return ()
+        glimpse = read_table(spark, data_dir, table, spread=False).sample(_GLIMPSE_BYTES / size, 0)
+        return flooding_ids(valid(glimpse), rule.bound)
+
+    return replace(
+        rule,
+        hot_sample_ids=rule.hot_sample_ids + hot_ids("sample_messages", valid_samples),
+        hot_label_ids=rule.hot_label_ids + hot_ids("label_messages", valid_labels),
+        salts=max(rule.salts, spark.sparkContext.defaultParallelism),
+    )

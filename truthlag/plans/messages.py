@@ -7,7 +7,7 @@ from truthlag.config import Sink
 from truthlag.functions.parsing import class_key, quoted
 from truthlag.functions.times import QUARTER_HOUR, window_start
 from truthlag.jobs.intake import QUARANTINE, screen_topic
-from truthlag.operators.faults import skew_times
+from truthlag.operators.faults import skewed
 from truthlag.operators.records import count_defects, decode, encode
 from truthlag.plans import inputs
 from truthlag.schemas import LABEL, RAW_OUTCOME, SAMPLE
@@ -19,8 +19,8 @@ from truthlag.sources.topics import read_published, write_batch
 def decode_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample message as 15 columns, in which damage shows as nulls. Features stay text."""
     decoded = decode(read_table(spark, data_dir, "sample_messages"), SAMPLE)
-    fields = (quoted(name).alias(name.lower().replace(".", "_")) for name in SAMPLE.names)
-    return decoded.select("message_id", *fields)
+    fields = (f"{quoted(name)} as {name.lower().replace('.', '_')}" for name in SAMPLE.names)
+    return decoded.selectExpr("message_id", *fields)
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def field_defect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_outcomes(spark: SparkSession, data_dir: str, sink: Sink | None = None) -> DataFrame:
-    """Write every outcome as a JSON message to a table sink, and decode what the sink then holds."""
+    """Write every outcome as a JSON message to a table sink, and decode what it then holds."""
     sink = sink or work_sink(spark, "outcome-messages")
     outcomes = read_table(spark, data_dir, "outcomes")
     write_batch(outcomes.select("batch_id", encode(*RAW_OUTCOME.names)), sink)
@@ -58,7 +58,10 @@ def class_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def skew_event_times(spark: SparkSession, data_dir: str, seconds: int = 15, seed: int = 0) -> DataFrame:
+def skew_event_times(
+    spark: SparkSession, data_dir: str, seconds: int = 15, seed: int = 0
+) -> DataFrame:
     """Valid samples and labels with a random clock error added to their times."""
     records = inputs.both_topics(spark, data_dir).drop("arrived_at")
-    return skew_times(records, ["topic", "message_id"], seconds, seed)
+    skewed_time = skewed("time_stamp", ["topic", "message_id"], seconds, seed)
+    return records.withColumn("skewed_time", skewed_time)

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truthlag.functions.metrics import DEFAULT_METRICS, check_metrics, column_name
+from truthlag.functions.metrics import (
+    CLASS_METRICS,
+    DEFAULT_METRICS,
+    OVERALL_METRICS,
+    check_metrics,
+    column_name,
+)
 from truthlag.functions.times import FIVE_MINUTES, HOUR, QUARTER_HOUR
 from truthlag.operators import metrics, statistics, trends
 from truthlag.operators.matrices import CELL, WINDOW
@@ -30,7 +36,14 @@ def metrics_long(
 ) -> DataFrame:
     """The named metrics per quarter of an hour, as one long table for dashboards and logs."""
     check_metrics(names)
-    return metrics.metrics_as_rows(inputs.outcome_cells(spark, data_dir, QUARTER_HOUR), WINDOW, names)
+    cells = inputs.outcome_cells(spark, data_dir, QUARTER_HOUR)
+    return metrics.metrics_as_rows(cells, WINDOW, names)
+
+
+def metric_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known metric per hour of outcomes, to choose from those that are worth publishing."""
+    cells = inputs.outcome_cells(spark, data_dir, HOUR)
+    return metrics.metrics_as_rows(cells, WINDOW, [*CLASS_METRICS, *OVERALL_METRICS])
 
 
 def metric_maps(
@@ -74,7 +87,8 @@ def overall_accuracy_kappa(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def averaged_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Macro, weighted and micro averages of precision, recall and F1 per quarter of an hour."""
-    return statistics.class_averages(inputs.outcome_cells(spark, data_dir, QUARTER_HOUR), _BY_WINDOW)
+    cells = inputs.outcome_cells(spark, data_dir, QUARTER_HOUR)
+    return statistics.class_averages(cells, _BY_WINDOW)
 
 
 def agreement_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +119,7 @@ def association_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def information_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entropies of true and predicted classes and their mutual information per quarter of an hour."""
+    """Entropies of true and predicted classes and their mutual information per 15 minutes."""
     measures = metrics.overall_metrics(
         inputs.merged_cells(spark, data_dir, QUARTER_HOUR),
         _BY_WINDOW,

@@ -11,8 +11,8 @@ from truthlag.models import evaluation, predict
 from truthlag.models.calibration import calibrate
 from truthlag.models.discriminant import fit_discriminant
 from truthlag.models.external import FileModel, LinearPredictor, write_model_file
-from truthlag.models.linear import save_model
-from truthlag.models.logistic import cross_validate
+from truthlag.models.linear import LinearModel, save_model
+from truthlag.models.logistic import cross_validate, fit_logistic
 from truthlag.models.mistakes import cluster_samples, misclassified
 from truthlag.operators.datasets import LINE, dataset_rows, with_numeric_features
 from truthlag.operators.feedback import count_pairs
@@ -32,7 +32,9 @@ def score_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.decision_margins(samples, inputs.models(spark, data_dir)).drop("features")
 
 
-def score_with_model_file(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def score_with_model_file(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Score the dataset with any pickled classifier, by default with an export of the candidate."""
     if location is None:
         location = f"{work_folder(spark, CANDIDATE)}.pickle"
@@ -48,7 +50,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_vs_live_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each true class, whether the candidate is significantly better or worse than the live model."""
+    """Per true class, whether the candidate or the live model is significantly better."""
     models = inputs.models(spark, data_dir, LIVE, CANDIDATE)
     predictions = {name: model.prediction() for name, model in models.items()}
     scored = inputs.samples(spark, data_dir).withColumns(predictions)
@@ -76,13 +78,13 @@ def degradation_impact(
     percents: Sequence[int] = (0, 1, 5, 10, 20, 50),
     seed: int = 0,
 ) -> DataFrame:
-    """What losing features at random costs on the validation files, by dropping rows or by filling."""
+    """What losing features at random costs on the validation files, by dropping or by filling."""
     model, validation = inputs.model(spark, data_dir), inputs.examples(spark, data_dir, "val")
     return evaluation.cost_of_lost_features(validation, model, LINE, percents, seed)
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each model, the factor that turns its scores into the best probabilities on live feedback."""
+    """Per model, the factor that turns its scores into the best probabilities on live feedback."""
     return calibrate(inputs.pairs_with_features(spark, data_dir), inputs.models(spark, data_dir))
 
 
@@ -93,15 +95,25 @@ def cluster_misclassified(spark: SparkSession, data_dir: str, clusters: int = 4)
     return cluster_samples(mistakes.select("message_id", "features"), clusters)
 
 
-def train_linear_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and save a linear model from the training files, and predict the validation files."""
-    prediction = _learn_and_save(inputs.examples(spark, data_dir, "train"), "trained")
+def train_linear_classifier(
+    spark: SparkSession, data_dir: str, penalty: float | None = None, folder: str | None = None
+) -> DataFrame:
+    """Learn a linear model from the training files, save it, and predict the validation files.
+
+    It is a discriminant model, which takes one pass, or with a ``penalty`` a logistic one.
+    """
+    training = inputs.examples(spark, data_dir, "train")
+    model = fit_discriminant(training) if penalty is None else fit_logistic(training, penalty)
+    prediction = _prediction_once_saved(spark, model, "trained", folder)
     validation = inputs.examples(spark, data_dir, "val")
     return validation.select(*LINE, "target", prediction.alias("prediction"))
 
 
 def cross_validate_penalty(
-    spark: SparkSession, data_dir: str, penalties: Sequence[float] = (0.0001, 0.01, 1.0), folds: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    penalties: Sequence[float] = (0.0001, 0.01, 1.0),
+    folds: int = 3,
 ) -> DataFrame:
     """Held-out log loss of logistic regression on the training files, per penalty and fold."""
     training = inputs.examples(spark, data_dir, "train")
@@ -113,6 +125,7 @@ def retrain_on_feedback(
     data_dir: str,
     cutoff: datetime = datetime(2025, 6, 1, 1, 30, tzinfo=UTC),
     half_life: timedelta = HOUR,
+    folder: str | None = None,
 ) -> DataFrame:
     """Learn and save a model from the pairs before the cutoff, and try it on the samples after it.
 
@@ -124,15 +137,18 @@ def retrain_on_feedback(
     pairs = count_pairs(samples.where(is_past), inputs.labels(spark, data_dir), keep=["features"])
     halvings = micros_between("time_stamp", F.lit(cutoff)) / micros(half_life)
     weight = F.col("pairs") * F.pow(2, F.greatest(_MAX_HALVINGS - halvings, F.lit(0)))
-    prediction = _learn_and_save(pairs.withColumn("weight", weight), "retrained")
+    model = fit_discriminant(pairs.withColumn("weight", weight))
+    prediction = _prediction_once_saved(spark, model, "retrained", folder)
     return samples.where(~is_past).select(
         "message_id", live.prediction().alias("live_prediction"), prediction.alias("new_prediction")
     )
 
 
-def _learn_and_save(examples: DataFrame, name: str) -> Column:
+def _prediction_once_saved(
+    spark: SparkSession, model: LinearModel | None, name: str, folder: str | None
+) -> Column:
     """The prediction of the model as it was stored, or null if there was nothing to learn from."""
-    spark, model = examples.sparkSession, fit_discriminant(examples)
     if model is None:
         return F.lit(None).cast("string")
-    return save_model(spark, name, model, work_folder(spark, f"{name}-model")).prediction()
+    folder = folder or work_folder(spark, f"{name}-model")
+    return save_model(spark, name, model, folder).prediction()

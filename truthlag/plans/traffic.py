@@ -37,6 +37,6 @@ def novel_sample_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The true class mix per quarter of an hour, from predictions and the model's known confusions."""
+    """The true class mix per 15 minutes, from predictions and the model's known confusions."""
     samples, validation = inputs.samples(spark, data_dir), inputs.examples(spark, data_dir, "val")
     return corrected_class_mix(samples, validation, inputs.model(spark, data_dir), QUARTER_HOUR)

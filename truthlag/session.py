@@ -73,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch rows that ought to be few, such as a model's classes. More is an error, never a cut."""
+    """Fetch rows that must be few, such as a model's classes. More is an error, never a cut."""
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
         raise ValueError(f"more than {limit:,} {what}")
@@ -90,7 +90,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
     earlier = {key: spark.conf.get(key, None) for key in overrides}
     try:

@@ -1,15 +1,31 @@
-"""Upserts on plain Parquet, for deployments without a table format that can merge."""
+"""Upserts on plain files, for deployments without a table format that can merge."""
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from truthlag.functions.constants import empty_table
 from truthlag.sources.files import SharedPath
-from truthlag.sources.topics import empty_table
 
 _VERSION_FOLDER = re.compile(r"(snapshot|changes)-(\d+)")
+_JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def is_replay(batch_id: int, last_applied: int, where: str) -> bool:
+    """Whether a micro-batch has taken effect already. Spark repeats only the latest one.
+
+    An older id means that the query lost its progress and counts from 0 again. Skipping those
+    batches would silently drop new data, so that is an error.
+    """
+    if batch_id < last_applied:
+        raise RuntimeError(
+            f"{where} has seen batch {last_applied}, but the query is at batch {batch_id};"
+            " restore the query's checkpoint or give it a new location"
+        )
+    return batch_id == last_applied
 
 
 class KeyedTable:
@@ -17,9 +33,8 @@ class KeyedTable:
 
     An upsert writes only the changed rows, and the rows of a key's latest version win on read.
     Every version appears atomically, so a reader or a restarted job sees all of it or nothing.
-    A job that uses its batch or load number as the version can tell from ``version`` what it
-    has applied already. Nothing is ever deleted: folders older than the latest snapshot are no
-    longer read and can be left to the storage's expiry rules.
+    A job that uses its batch or load number as the version can tell what it has applied already.
+    Nothing is ever deleted: folders older than the latest snapshot are just no longer read.
     """
 
     def __init__(
@@ -28,12 +43,14 @@ class KeyedTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
+        format: str = "parquet",
         max_changes: int = 16,
     ) -> None:
         self._spark = spark
         self._folder = SharedPath(spark, folder)
         self._schema = schema
         self._keys = list(keys)
+        self._format = format
         self._max_changes = max_changes
 
     @property
@@ -41,40 +58,41 @@ class KeyedTable:
         """The latest version, or -1 if nothing has been written."""
         return max(self._live_folders(), default=-1)
 
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether a micro-batch that is written as the version of its id is there already."""
+        return is_replay(batch_id, self.version, self._folder.uri)
+
     def read(self) -> DataFrame:
         folders = list(self._live_folders().values())
         if not folders:
             return empty_table(self._spark, self._schema)
         rows = self._scan(folders)
-        return (rows if len(folders) == 1 else self._latest(rows)).drop("_version")
+        if len(folders) > 1:
+            rows = self._not_superseded(rows, by=self._scan(folders[1:]))
+        return rows.drop("_version")
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Let the rows take the place of all stored rows with the same keys."""
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Let the rows replace all stored rows with the same keys, and return them as stored."""
         folders = self._live_folders()
         version = self._next_version(folders, version)
-        rows = self._stamped(rows, version)
-        if len(folders) > self._max_changes:
-            merged = self._latest(rows.unionByName(self._scan(list(folders.values()))))
-            (self._folder / f"snapshot-{version}").create_atomically(merged.write.parquet)
-        else:
-            (self._folder / f"changes-{version}").create_atomically(rows.write.parquet)
+        changes = self._write("changes", rows, version)
+        if len(folders) >= self._max_changes:
+            self._write("snapshot", self.read(), version)
+        return self._scan([changes]).drop("_version")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Let the rows take the place of the whole table."""
-        version = self._next_version(self._live_folders(), version)
-        writer = self._stamped(rows, version).write
-        (self._folder / f"snapshot-{version}").create_atomically(writer.parquet)
+        self._write("snapshot", rows, self._next_version(self._live_folders(), version))
 
     def _live_folders(self) -> dict[int, str]:
-        """Locations by version of the latest snapshot and of the changes after it."""
-        found = [_VERSION_FOLDER.fullmatch(name) for name in self._folder.children()]
-        found = [match for match in found if match]
-        base = max((int(match[2]) for match in found if match[1] == "snapshot"), default=0)
-        return {
-            int(match[2]): f"{self._folder.uri}/{match[0]}"
-            for match in found
-            if int(match[2]) >= base
-        }
+        """Locations by rising version of the latest snapshot and of the changes after it."""
+        found = filter(None, map(_VERSION_FOLDER.fullmatch, self._folder.children()))
+        folders = {}
+        for match in sorted(found, key=lambda match: (int(match[2]), match[1] == "snapshot")):
+            if match[1] == "snapshot":
+                folders.clear()
+            folders[int(match[2])] = f"{self._folder.uri}/{match[0]}"
+        return folders
 
     def _next_version(self, folders: dict[int, str], wanted: int | None) -> int:
         latest = max(folders, default=-1)
@@ -82,14 +100,18 @@ class KeyedTable:
             raise ValueError(f"{self._folder.uri} is at version {latest}, not before {wanted}")
         return latest + 1 if wanted is None else wanted
 
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        conformed = rows.to(empty_table(self._spark, self._schema).schema)
-        return conformed.withColumn("_version", F.lit(version).cast("bigint"))
+    def _write(self, kind: str, rows: DataFrame, version: int) -> str:
+        conformed = rows.to(StructType.fromDDL(self._schema))
+        writer = conformed.selectExpr("*", f"{version}L as _version").write.format(self._format)
+        folder = self._folder / f"{kind}-{version}"
+        folder.create_atomically(writer.option("timestampFormat", _JSON_TIME_FORMAT).save)
+        return folder.uri
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema}, _version bigint").parquet(*folders)
+        return self._spark.read.load(folders, self._format, f"{self._schema}, _version bigint")
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
-        ranked = rows.withColumn("_age", F.rank().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age")
+    def _not_superseded(self, rows: DataFrame, by: DataFrame) -> DataFrame:
+        """An anti join with one row per changed key, which Spark can split if a key is hot."""
+        key = F.struct(*self._keys)
+        newest = by.groupBy(key.alias("_key")).agg(F.expr("max(_version) as _newest"))
+        return rows.join(newest, [key == F.col("_key"), F.expr("_version < _newest")], "left_anti")

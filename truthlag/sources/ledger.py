@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truthlag import schemas
-from truthlag.sources.keyed_table import KeyedTable
+from truthlag.sources.keyed_table import KeyedTable, is_replay
 
 
 def is_committed() -> Column:
@@ -18,8 +18,9 @@ class Ledger(KeyedTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, schemas.LEDGER, ["batch_id"])
 
-    def committed(self) -> DataFrame:
-        return self.read().where(is_committed())
-
     def has_committed(self, batch_id: int) -> bool:
-        return not self.committed().where(F.col("batch_id") == batch_id).isEmpty()
+        """Whether the batch is a replay of the last one that was committed."""
+        if self.version < 0:
+            return False
+        last = self.read().where(is_committed()).selectExpr("nvl(max(batch_id), -1)").first()[0]
+        return is_replay(batch_id, last, self._folder.uri)

@@ -19,7 +19,6 @@ TABLES = {
 
 _WORTH_SPREADING_BYTES = 128 * 1024
 _SPLIT_BYTES = 2 * 1024 * 1024
-_TRIGGER_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
@@ -29,24 +28,21 @@ def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read a table by its declared schema. ``spread`` is for readers that decode its payloads."""
     rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    partitions = _decoding_partitions(spark, data_dir, name) if spread else None
+    partitions = decoding_partitions(spark, data_dir, name) if spread else None
     return rows.repartition(partitions, "message_id") if partitions else rows
 
 
 def table_source(spark: SparkSession, data_dir: str, name: str) -> Source:
-    """A stored table as a configured source, which as a stream comes in batches of bounded size."""
-    options = {
-        # A file stream accepts a single file only through a pattern, hence the braces.
-        "path": f"{data_dir}/{{{name}}}.parquet",
-        "maxBytesPerTrigger": _TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
-    }
-    return Source("parquet", options, _decoding_partitions(spark, data_dir, name))
+    """A stored table as a source that can be read as a batch or as a stream."""
+    # A file stream accepts a single file only through a pattern, hence the braces.
+    options = {"path": f"{data_dir}/{{{name}}}.parquet"}
+    return Source("parquet", options, decoding_partitions(spark, data_dir, name))
 
 
-def _decoding_partitions(spark: SparkSession, data_dir: str, name: str) -> int | None:
+def decoding_partitions(spark: SparkSession, data_dir: str, name: str) -> int | None:
     """One partition per core for a topic too small to give every core a split of its own.
 
-    Decoding a payload costs far more than moving it. Larger topics are decoded where they are read.
+    Decoding a payload costs far more than moving it. Larger topics are decoded where they lie.
     """
     if TABLES[name] != schemas.MESSAGES:
         return None

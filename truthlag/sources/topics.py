@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from truthlag import schemas
 from truthlag.config import FILE_FORMATS, Sink, Source
+from truthlag.functions.constants import empty_table
 from truthlag.functions.times import interval
 from truthlag.sources.files import SharedPath
 
@@ -20,13 +21,20 @@ _VALUE_FORMATS = frozenset({"kafka", "text"})
 _OFFSET_BITS = 48
 
 
+def read_source(
+    spark: SparkSession, source: Source, schema: str | None = None, streaming: bool = False
+) -> DataFrame:
+    """The rows of any configured source, as a batch or as a stream."""
+    reader = (spark.readStream if streaming else spark.read).options(**source.options)
+    rows = reader.load(format=source.format, schema=schema)
+    return rows.repartition(source.partitions) if source.partitions else rows
+
+
 def read_messages(spark: SparkSession, source: Source, streaming: bool = False) -> DataFrame:
     """The messages of a source. Columns that the source does not know are null."""
-    reader = (spark.readStream if streaming else spark.read).format(source.format)
-    if source.format in FILE_FORMATS - _VALUE_FORMATS:
-        reader = reader.schema(schemas.MESSAGES)
-    messages = as_messages(reader.options(**source.options).load())
-    return messages.repartition(source.partitions) if source.partitions else messages
+    has_columns = source.format in FILE_FORMATS - _VALUE_FORMATS
+    schema = schemas.MESSAGES if has_columns else None
+    return as_messages(read_source(spark, source, schema, streaming))
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -58,15 +66,7 @@ def read_published(spark: SparkSession, sink: Sink, schema: str | None = None) -
     if sink.folder and not SharedPath(spark, sink.folder).exists():
         return empty_table(spark, schema or schemas.MESSAGES)
     source = sink.as_source()
-    if schema is None:
-        return read_messages(spark, source)
-    return spark.read.format(source.format).schema(schema).options(**source.options).load()
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    nothing = F.lit(None).cast(f"struct<{schema}>").alias("row")
-    return spark.range(1).select(nothing).select("row.*").limit(0)
+    return read_source(spark, source, schema) if schema else read_messages(spark, source)
 
 
 def write_batch(rows: DataFrame, sink: Sink) -> None:

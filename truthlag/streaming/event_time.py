@@ -3,62 +3,69 @@
 A window closes only when a later record arrives, so on a silent topic the last windows would stay
 open. A heartbeat prevents that: it is a record with a time and nothing else, such as
 ``{"time_stamp": "2025-06-01 03:00:00"}``. It moves the watermark and is then discarded.
+
+Spark's watermark starts at 1970-01-01 00:00, just where a reset clock does. It is therefore set on
+a column of its own, ``event_time``, in which times up to then are moved to the next millisecond.
+That column only decides when state is let go; results go by the records' own times.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from truthlag.config import Lateness
-from truthlag.functions.times import check_widths, interval, window_end, window_start
+from truthlag.functions.times import interval, window_end, window_start
+from truthlag.operators.matrices import WINDOW
 from truthlag.operators.records import all_present
 
 # The latest time that a message can state. As a heartbeat it ends a stream for good.
 END_OF_TIME = "9999-12-31T23:59:59-18:00"
 
 
-def heartbeat(field: str, time: str = END_OF_TIME) -> Column:
+def heartbeat(field: str, time: Column) -> Column:
     """The ``payload`` of a heartbeat for a topic whose event time is the given field."""
-    return F.to_json(F.struct(F.lit(time).alias(field))).alias("payload")
+    return F.to_json(F.struct(time.alias(field))).alias("payload")
 
 
 def admit(
-    records: DataFrame,
-    required: Sequence[str],
-    lateness: Lateness,
-    keep: Sequence[str] = (),
-    time: str = "time_stamp",
+    records: DataFrame, required: Sequence[str], lateness: Lateness, time: str = "time_stamp"
 ) -> DataFrame:
     """The records with all required columns, under a watermark that heartbeats also advance."""
     content = [name for name in required if name != time]
-    is_heartbeat = reduce(and_, (F.col(name).isNull() for name in content))
-    timed = records.where(F.col(time).isNotNull() & (all_present(content) | is_heartbeat))
-    marked = timed.withWatermark(time, interval(lateness.allowance))
-
-    # The optimizer would move a plain filter ahead of the watermark, hiding the heartbeats from it.
-    unless_heartbeat = F.when(all_present(content), F.array(F.struct(*keep, *content)))
-    return marked.select(F.inline(unless_heartbeat), time)
+    is_complete = all_present(content)
+    is_heartbeat = F.expr(" and ".join(f"{name} is null" for name in content))
+    marked = (
+        records.where(f"{time} is not null")
+        .where(is_complete | is_heartbeat)
+        .withColumn("event_time", _after_epoch(time))
+        .withWatermark("event_time", interval(lateness.allowance))
+    )
+    # The optimizer would move this filter, and any that it infers later, ahead of the watermark
+    # and so hide the heartbeats from it. Columns that come out of a generator are safe from that.
+    if_complete = F.when(is_complete, F.array(F.struct(*records.columns)))
+    return marked.select(F.inline(if_complete), "event_time")
 
 
-def window_bounds() -> list[Column]:
-    """The ``window`` struct of a streaming aggregation as two plain columns."""
-    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+def by_window(
+    records: DataFrame, width: timedelta, *keys: str, time: str = "time_stamp"
+) -> GroupedData:
+    """Group admitted records by tumbling window. A group is emitted and forgotten at its end."""
+    closing = F.window("event_time", interval(width))
+    return records.groupBy(closing, window_start(time, width), window_end(time, width), *keys)
 
 
-def in_windows_of(records: DataFrame, widths: Sequence[timedelta], time: str = "time_stamp") -> DataFrame:
-    """Repeat each record with its tumbling ``window`` of every width.
+def by_given_window(records: DataFrame, *keys: str) -> GroupedData:
+    """Like ``by_window``, for admitted records that already have a window's start and end.
 
-    ``window`` takes a single width, so several would need as many scans and state stores. Like that
-    function, this hands the time column's metadata on, by which Spark recognises event time.
+    Windows of several widths can so share one scan and one state store. As ``window`` does, this
+    hands on the metadata of ``event_time``, by which Spark knows what the watermark applies to.
     """
-    check_widths(widths)
-    windows = (
-        F.struct(window_start(time, width).alias("start"), window_end(time, width).alias("end"))
-        for width in widths
-    )
-    repeated = records.withColumn("window", F.explode(F.array(*windows))).drop(time)
-    return repeated.withMetadata("window", records.schema[time].metadata)
+    metadata = records.schema["event_time"].metadata
+    closing = records.withColumn("event_time", _after_epoch("window_end"))
+    return closing.withMetadata("event_time", metadata).groupBy("event_time", *WINDOW, *keys)
+
+
+def _after_epoch(time: str) -> Column:
+    return F.expr(f"greatest({time}, timestamp_millis(1))")

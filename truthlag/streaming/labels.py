@@ -2,19 +2,21 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from truthlag.config import LABEL_BOUND, RECORD_LATENESS, Lateness, Sink
+from truthlag.config import RECORD_LATENESS, JoinRule, Lateness, Sink
 from truthlag.functions.times import MINUTE, NO_PAUSE, shifted, window_start
 from truthlag.operators.feedback import join_labels
 from truthlag.operators.records import LABEL_COLUMNS, valid_labels
 from truthlag.session import cached
 from truthlag.sources.keyed_table import KeyedTable
 from truthlag.sources.topics import for_each_batch, publish, read_published
+from truthlag.streaming.event_time import by_window
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +28,25 @@ SORTED_LABELS = (
     "message_id bigint, id string, true_label string, time_stamp timestamp, threshold timestamp"
 )
 
+_NEWEST_TIMES = "slot timestamp, newest timestamp"
 _MAX_BROADCAST_SLOTS = 200_000
 
 
-def unlabelled(scored: DataFrame, labels: DataFrame, bound: timedelta = LABEL_BOUND) -> DataFrame:
-    """The samples in no pair, each emitted when the watermark shows that no label can still come."""
-    waited = join_labels(scored, labels.select("id", "time_stamp"), bound, how="left")
-    return waited.where(F.col("label_time_stamp").isNull()).select(*scored.columns)
+def unlabelled(scored: DataFrame, labels: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
+    """The samples in no pair, each emitted when the watermark shows that no label can still come.
+
+    Labels are first cut into windows as long as the bound. A sample that pairs with any label of a
+    window also pairs with its first or its last, so only those two enter the join, and a sample
+    meets a handful of labels however many its id has.
+    """
+    width = max(rule.bound, timedelta.resolution)
+    ends = F.expr("array_distinct(array(min(time_stamp), max(time_stamp))) as ends")
+    windows = by_window(labels, width, "id").agg(ends)
+    witnesses = windows.withColumn("event_time", F.window_time("window")).selectExpr(
+        "id", "event_time", "explode(ends) as time_stamp"
+    )
+    waited = join_labels(scored, witnesses, replace(rule, hot_label_ids=()), "left", width)
+    return waited.where("label_time_stamp is null").select(*scored.columns)
 
 
 def announce_new_classes(
@@ -56,7 +70,7 @@ def announce_new_classes(
             if notices.count():
                 publish(notices, sink, batch_id)
 
-    return for_each_batch(valid_labels(messages).drop("payload"), announce, trigger)
+    return for_each_batch(valid_labels(messages), announce, trigger)
 
 
 def log_late_labels(batch_id: int, count: int) -> None:
@@ -72,7 +86,7 @@ def divert_late_labels(
     report: Callable[[int, int], None] = log_late_labels,
     trigger: timedelta = NO_PAUSE,
 ) -> DataStreamWriter:
-    """Send labels that exceed the lateness to a side output, where a watermark would just drop them.
+    """Send labels that exceed the lateness to a side output; a watermark would just drop them.
 
     A label's ``threshold`` is the newest time seen in earlier minutes of arrival, less the
     allowance. Going by minutes makes the verdict independent of how batches are cut. The newest
@@ -80,8 +94,8 @@ def divert_late_labels(
     """
 
     def divert(batch: DataFrame, batch_id: int) -> None:
-        progress = KeyedTable(batch.sparkSession, state, "slot timestamp, newest timestamp", ["slot"])
-        if progress.version >= batch_id:
+        progress = KeyedTable(batch.sparkSession, state, _NEWEST_TIMES, ["slot"])
+        if progress.has_applied(batch_id):
             return
         slot = window_start("arrived_at", MINUTE).alias("slot")
         with (
@@ -98,7 +112,7 @@ def divert_late_labels(
             report(batch_id, judged.where(is_late).count())
             progress.replace(slots.orderBy(F.desc("slot")).limit(2), batch_id)
 
-    return for_each_batch(valid_labels(messages).drop("payload"), divert, trigger)
+    return for_each_batch(valid_labels(messages), divert, trigger)
 
 
 def _newest_by_slot(labels: DataFrame, earlier: DataFrame) -> DataFrame:

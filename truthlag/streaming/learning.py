@@ -1,4 +1,4 @@
-"""A model that keeps learning from the feedback stream and is tested on each window beforehand."""
+"""A model that keeps learning from the feedback stream and is tested on each window first."""
 
 import json
 from dataclasses import asdict, dataclass, field
@@ -9,18 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from truthlag.config import LABEL_BOUND, RECORD_LATENESS, Lateness, Sink
+from truthlag.config import RECORD_LATENESS, JoinRule, Lateness, Sink
+from truthlag.functions.constants import one_row
 from truthlag.functions.counting import is_correct
 from truthlag.functions.times import NO_PAUSE, QUARTER_HOUR, micros, window_start
 from truthlag.models import predict
 from truthlag.models.discriminant import Moments, moments_by
 from truthlag.models.linear import LinearModel, prediction_by_key
 from truthlag.operators.feedback import join_labels
-from truthlag.operators.records import SAMPLE_COLUMNS, sample_records
 from truthlag.sources.keyed_table import KeyedTable
 from truthlag.sources.topics import batch_folder, for_each_batch, publish, read_published, skip
-from truthlag.streaming.event_time import admit
-from truthlag.streaming.stages import label_stream
+from truthlag.streaming.stages import label_stream, sample_stream
 
 _PAIRS = "window bigint, at bigint, features array<double>, true_label string"
 _RESULTS = "window_start timestamp, pairs bigint, live_correct bigint, online_correct bigint"
@@ -45,8 +44,9 @@ class _Progress:
         saved = json.loads(text)
         model, moments = saved.pop("model"), saved.pop("moments")
         means = {label: np.array(mean) for label, mean in moments["means"].items()}
+        intercepts, weights = np.array(model["intercepts"]), np.array(model["weights"])
         return cls(
-            LinearModel(tuple(model["classes"]), np.array(model["intercepts"]), np.array(model["weights"])),
+            LinearModel(tuple(model["classes"]), intercepts, weights),
             Moments(moments["counts"], means, np.array(moments["scatter"])),
             **saved,
         )
@@ -56,10 +56,10 @@ class _Progress:
 class OnlineLearner:
     """Test-then-train evaluation of a linear model that starts as the deployed one.
 
-    Pairs wait in ``folder`` until their window is over. The model then predicts the window, and only
-    afterwards adds it to its class moments, where the past fades by ``memory`` per window. It
-    replaces the deployed weights once it has seen ``warm_up`` pairs. Because moments add up, a batch
-    costs two passes over its pairs however many windows it closes.
+    Pairs wait in ``folder`` until their window is over, lateness included. The model then predicts
+    the window, and only afterwards adds it to its class moments, where the past fades by ``memory``
+    per window. It replaces the deployed weights once it has seen ``warm_up`` pairs. Because moments
+    add up, a batch costs two passes over its pairs however many windows it closes.
     """
 
     spark: SparkSession
@@ -68,14 +68,15 @@ class OnlineLearner:
     width: timedelta = QUARTER_HOUR
     memory: float = 0.8
     warm_up: int = 40
-    bound: timedelta = LABEL_BOUND
+    join: JoinRule = JoinRule()
     lateness: Lateness = RECORD_LATENESS
 
     def writer(
         self, sample_messages: DataFrame, label_messages: DataFrame, trigger: timedelta = NO_PAUSE
     ) -> DataStreamWriter:
-        samples = admit(sample_records(sample_messages), SAMPLE_COLUMNS, self.lateness)
-        pairs = join_labels(samples, label_stream(label_messages, self.lateness), self.bound).select(
+        samples = sample_stream(sample_messages, self.lateness)
+        labels = label_stream(label_messages, self.lateness)
+        pairs = join_labels(samples, labels, self.join).select(
             F.unix_micros(window_start("time_stamp", self.width)).alias("window"),
             F.unix_micros("time_stamp").alias("at"),
             "features",
@@ -98,7 +99,7 @@ class OnlineLearner:
         return read_published(self.spark, self._sink("results"), _RESULTS)
 
     def _take_batch(self, pairs: DataFrame, batch_id: int) -> None:
-        if self._saved().version >= batch_id:
+        if self._saved().has_applied(batch_id):
             skip(pairs)
             return
         progress = self._load()
@@ -106,16 +107,17 @@ class OnlineLearner:
         newest = self._read_pairs([batch_id]).agg(F.max("at")).first()[0]
         if newest is not None:
             progress.newest_by_open_batch[str(batch_id)] = newest
-            settled = newest - micros(self.bound + self.lateness.allowance)
+            settled = newest - micros(self.join.bound + self.lateness.allowance)
             self._learn(progress, settled - settled % micros(self.width), batch_id)
         self._save(progress, batch_id)
 
     def _learn(self, progress: _Progress, until: int, batch: int | str) -> None:
-        """Test on and then learn from the windows that start before ``until`` and are still due."""
+        """Test on and then learn from the windows before ``until`` that are still due."""
         waiting = progress.newest_by_open_batch
         if until <= progress.learned_until or not waiting:
             return
-        due = self._read_pairs(list(waiting)).where(F.col("window").between(progress.learned_until, until - 1))
+        is_due = F.col("window").between(progress.learned_until, until - 1)
+        due = self._read_pairs(list(waiting)).where(is_due)
         models_before = {}
         for window, moments in sorted(moments_by(due, F.col("window")).items()):
             models_before[window] = progress.model
@@ -130,7 +132,8 @@ class OnlineLearner:
         progress.newest_by_open_batch = {name: at for name, at in waiting.items() if at >= until}
 
     def _test(self, pairs: DataFrame, models: dict[int, LinearModel]) -> DataFrame:
-        scored = predict(pairs, self.deployed).withColumn("online", prediction_by_key(F.col("window"), models))
+        online = prediction_by_key(F.col("window"), models)
+        scored = predict(pairs, self.deployed).withColumn("online", online)
         return scored.groupBy(F.timestamp_micros("window").alias("window_start")).agg(
             F.count("*").alias("pairs"),
             F.count_if(is_correct()).alias("live_correct"),
@@ -152,5 +155,5 @@ class OnlineLearner:
         return _Progress.from_json(saved.progress) if saved else _Progress(self.deployed)
 
     def _save(self, progress: _Progress, batch_id: int | None) -> None:
-        row = self.spark.range(0, 1, 1, 1).select(F.lit(progress.to_json()).alias("progress"))
+        row = one_row(self.spark).select(F.lit(progress.to_json()).alias("progress"))
         self._saved().replace(row, batch_id)

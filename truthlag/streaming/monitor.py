@@ -5,61 +5,47 @@
     labels ──────────┘                 └─ ledger
 
 Every hand-off is a topic that others can read too, and every query has its own trigger and saved
-progress. More deployments can write to the topic of partial matrices and are merged with this one.
+progress. Partial matrices that other deployments write to the same topic are merged as well.
 """
 
 import uuid
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from truthlag.config import MonitorConfig
-from truthlag.models import open_model
+from truthlag.functions.constants import one_row
 from truthlag.operators.records import decode
 from truthlag.schemas import OUTCOME
-from truthlag.sources.topics import follow, publish, read_messages
+from truthlag.sources.topics import follow, publish
 from truthlag.streaming import stages
 from truthlag.streaming.event_time import END_OF_TIME, heartbeat
-from truthlag.streaming.running import Stages
-
-
-def monitor_writers(spark: SparkSession, config: MonitorConfig) -> dict[str, DataStreamWriter]:
-    """The monitor's stages by name, in the order of the data flow and not yet started."""
-    model = open_model(spark, config.model)
-    samples = read_messages(spark, config.samples.source, streaming=True)
-    labels = read_messages(spark, config.labels.source, streaming=True)
-    outcomes = stages.outcome_stream(
-        stages.scored_stream(samples, model, config.samples.lateness),
-        stages.label_stream(labels, config.labels.lateness),
-        config.label_bound,
-    )
-    stored_outcomes = decode(follow(spark, config.outcomes.sink), OUTCOME)
-    return {
-        "outcomes": stages.store_outcomes(outcomes, config.outcomes),
-        "matrices": stages.publish_matrices(stored_outcomes, config.matrices),
-        "merge": stages.merge_matrices(follow(spark, config.matrices.sink), config.merge),
-        "metrics": stages.publish_metrics(follow(spark, config.merge.sink), config.metrics),
-    }
-
-
-def run_monitor(spark: SparkSession, config: MonitorConfig, once: bool = False) -> None:
-    """Run until a stage fails, or just ``once`` over what has arrived. A new run resumes the last."""
-    monitor = Stages(config.checkpoints, monitor_writers(spark, config))
-    if once:
-        monitor.run_once()
-    else:
-        monitor.run()
-
-
-def close_windows(
-    spark: SparkSession, config: MonitorConfig, monitor: Stages, until: str = END_OF_TIME
-) -> None:
-    """Publish the windows that end by the given time, after the input has ended or fallen silent.
-
-    The second heartbeat starts the batch that acts on the watermark which the first has moved.
-    """
-    message = spark.range(0, 1, 1, 1).select(heartbeat("window_start", until))
-    for _ in range(2):
-        monitor.drain(3)
-        publish(message, config.matrices.sink, f"heartbeat-{uuid.uuid4().hex}")
-    monitor.drain()
+from truthlag.streaming.running import IDLE_BATCHES, STATE_PARTITIONS, Stages
+
+
+class Monitor(Stages):
+    """All stages as configured, ready to ``run`` or ``run_once``. A new run resumes the last."""
+
+    def __init__(self, spark: SparkSession, config: MonitorConfig) -> None:
+        stored_outcomes = decode(follow(spark, config.outcomes.sink), OUTCOME)
+        writers = {
+            "outcomes": stages.store_outcomes(stages.read_outcomes(spark, config), config.outcomes),
+            "matrices": stages.publish_matrices(stored_outcomes, config.matrices),
+            "merge": stages.merge_matrices(follow(spark, config.matrices.sink), config.merge),
+            "metrics": stages.publish_metrics(follow(spark, config.merge.sink), config.metrics),
+        }
+        options = {"outcomes": {IDLE_BATCHES: False}}
+        if config.merge.partitions:
+            options["merge"] = options["metrics"] = {STATE_PARTITIONS: config.merge.partitions}
+        super().__init__(spark, config.checkpoints, writers, options)
+        self._partial_matrices = config.matrices.sink
+
+    def close_windows(self, until: str = END_OF_TIME) -> None:
+        """Publish the windows that end by the given time, once the input has fallen silent.
+
+        Outcomes of those windows that still arrive afterwards are late.
+        """
+        self.catch_up(through="matrices")
+        message = one_row(self.spark).select(heartbeat("window_start", F.lit(until)))
+        publish(message, self._partial_matrices, f"heartbeat-{uuid.uuid4().hex}")
+        self.catch_up()

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from truthlag.config import RECORD_LATENESS, Lateness, Sink
-from truthlag.functions.times import MINUTE, NO_PAUSE, interval
+from truthlag.functions.times import MINUTE, NO_PAUSE
 from truthlag.operators.matrices import CELL
 from truthlag.operators.records import OUTCOME_COLUMNS, counted_outcomes, outcome_records
 from truthlag.session import cached, ship_package
 from truthlag.sources.keyed_table import KeyedTable
 from truthlag.sources.topics import for_each_batch, publish, skip
-from truthlag.streaming.event_time import admit, window_bounds
+from truthlag.streaming.event_time import admit, by_window
 
 ALARMS = "producer_id bigint, window_start timestamp, level bigint, n bigint"
 
@@ -48,7 +48,7 @@ def maintain_running_matrix(
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         table = running_matrix_table(changed.sparkSession, folder)
-        if table.version >= batch_id:
+        if table.has_applied(batch_id):
             skip(changed)
         else:
             table.upsert(changed, batch_id)
@@ -76,28 +76,30 @@ def raise_error_alarms(
 ) -> DataStreamWriter:
     """Append an alarm whenever a producer's level reaches the threshold, and reset the level.
 
-    The level has to be followed in time order, so outcomes are first summed per producer and window.
-    However busy a producer is, the sequential step sees one row per closed window. Levels are kept
-    in the folder ``state`` and saved after the alarms, so a replayed batch finds the same alarms.
+    The level has to be followed in time order, so outcomes are first summed per producer and
+    window. However busy a producer is, the sequential step sees one row per closed window. Levels
+    are kept in the folder ``state`` and saved after the alarms, so a replayed batch finds the same
+    alarms.
     """
     ship_package(outcomes.sparkSession)
     counted = admit(outcome_records(outcomes), [*OUTCOME_COLUMNS, "producer_id"], lateness)
-    change = F.when(F.col("actual") == F.col("predicted"), rule.per_correct).otherwise(rule.per_wrong)
-    windows = counted.groupBy("producer_id", F.window("time_stamp", interval(rule.window))).agg(
-        F.sum(change).alias("change"), F.count("*").alias("outcomes")
+    windows = by_window(counted, rule.window, "producer_id").agg(
+        F.expr(f"sum(if(actual = predicted, {rule.per_correct}, {rule.per_wrong})) as change"),
+        F.expr("count(*) as outcomes"),
     )
 
     def follow_levels(closed: DataFrame, batch_id: int) -> None:
         levels = KeyedTable(closed.sparkSession, state, _LEVELS, ["producer_id"])
-        if levels.version >= batch_id:
+        if levels.has_applied(batch_id):
             skip(closed)
             return
         with cached(_levels_after(closed, levels.read(), rule.threshold)) as steps:
-            publish(steps.where(F.col("level") >= rule.threshold), sink, batch_id)
-            last = (F.max_by(name, "window_start").alias(name) for name in ("level", "n"))
-            levels.upsert(steps.groupBy("producer_id").agg(*last), batch_id)
+            if steps.count():
+                publish(steps.where(f"level >= {rule.threshold}"), sink, batch_id)
+                last = (F.max_by(name, "window_start").alias(name) for name in ("level", "n"))
+                levels.upsert(steps.groupBy("producer_id").agg(*last), batch_id)
 
-    closed_windows = windows.select("producer_id", window_bounds()[0], "change", "outcomes")
+    closed_windows = windows.select("producer_id", "window_start", "change", "outcomes")
     return for_each_batch(closed_windows, follow_levels, trigger)
 
 
@@ -123,6 +125,6 @@ def _levels_after(windows: DataFrame, earlier: DataFrame, threshold: int) -> Dat
             yield steps.append_column("n", pa.array(counts, pa.int64()))
 
     saved = earlier.withColumnsRenamed({"level": "change", "n": "outcomes"})
-    history = windows.unionByName(saved, allowMissingColumns=True)
-    in_order = history.repartition("producer_id").sortWithinPartitions("producer_id", "window_start")
+    history = windows.unionByName(saved, allowMissingColumns=True).repartition("producer_id")
+    in_order = history.sortWithinPartitions("producer_id", "window_start")
     return in_order.mapInArrow(walk, ALARMS).where(F.col("window_start").isNotNull())

@@ -1,22 +1,24 @@
 """Running streaming jobs over recorded history, with bounded state and without losing a row."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from truthlag.config import Sink
+from truthlag.config import Sink, Source
 from truthlag.functions.parsing import parse_json, parse_time
 from truthlag.functions.times import MINUTE, micros
 from truthlag.operators.records import computed_once
-from truthlag.session import DISK_STATE, settings
+from truthlag.session import DISK_STATE, settings, work_folder
 from truthlag.sources.files import SharedPath
+from truthlag.sources.tables import TABLES, read_table, table_size, table_source
+from truthlag.sources.topics import read_source
 from truthlag.streaming.event_time import END_OF_TIME, heartbeat
-from truthlag.streaming.running import Stages
+from truthlag.streaming.running import IDLE_BATCHES, STATE_PARTITIONS, Stages
 
 # Stored bytes that one core handles per micro-batch, and that justify a state partition.
 _SLICE_BYTES_PER_CORE = 64 * 1024 * 1024
@@ -30,115 +32,115 @@ _SPLITTABLE = {"parquet.block.size": 2 * 1024 * 1024, "parquet.enable.dictionary
 
 
 class Replay:
-    """Recorded topics, cut into slices of time that are handed to running stages one by one.
+    """Stored tables as streams that arrive in slices of time, one micro-batch each.
 
     ``order`` names the time to cut by: a column, or else a member of the JSON payloads. Cut by
     event time, no record is late, whatever the senders' clocks did, and stages forget their state
     from slice to slice. Cut by ``arrived_at``, the stages see the disorder that they would have
-    seen live. ``size`` is the recording's stored bytes, from which the number of slices follows.
-    The topics must have the same columns.
+    seen live. There are at least ``slices`` of them, and more as the tables grow. Tables that fit
+    into a single slice are streamed where they lie; others are copied to the shared folder first.
+    The tables must have the same columns.
     """
 
     def __init__(
-        self, topics: Mapping[str, DataFrame], order: str, folder: str, size: int, min_slices: int = 2
+        self, spark: SparkSession, data_dir: str, tables: Sequence[str], order: str, slices: int = 1
     ) -> None:
-        named = (rows.withColumn("topic", F.lit(name)) for name, rows in topics.items())
-        recording = reduce(DataFrame.unionByName, named)
-        self.spark, self.folder = recording.sparkSession, folder
-        self._schema = recording.drop("topic").schema
-        self._waiting = SharedPath(self.spark, f"{folder}/waiting")
-        self._released = SharedPath(self.spark, f"{folder}/released")
-
-        cores = self.spark.sparkContext.defaultParallelism
-        slices = max(min_slices, math.ceil(size / (cores * _SLICE_BYTES_PER_CORE)))
+        self.spark, self.folder = spark, work_folder(spark, "replay")
+        self._order, self._root = order, SharedPath(spark, self.folder)
+
+        cores = spark.sparkContext.defaultParallelism
+        size = sum(table_size(spark, data_dir, table) for table in tables)
+        slices = max(slices, math.ceil(size / (cores * _SLICE_BYTES_PER_CORE)))
         self._settings = {
-            "spark.sql.shuffle.partitions": str(min(cores, 1 + size // (slices * _BYTES_PER_PARTITION))),
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            STATE_PARTITIONS: min(cores, 1 + size // (slices * _BYTES_PER_PARTITION)),
             **(DISK_STATE if size > cores * _HEAP_STATE_BYTES_PER_CORE else {}),
         }
 
-        # The first heartbeat moves the watermark; the batch that the second starts acts on it.
-        ends = _heartbeats(recording, list(topics), order, [slices - 1, slices])
-        sliced = _sliced(recording, order, slices).unionByName(ends, allowMissingColumns=True)
-        sliced.write.options(**_SPLITTABLE).partitionBy("slice", "topic").parquet(self._waiting.uri)
-        written = set(self._waiting.children())
-        *self._slices, self._closing = [
-            name for number in range(slices + 1) if (name := f"slice={number}") in written
-        ]
-        self._released.make_folder()
+        self._waiting: list[str] = []
+        if slices == 1:
+            self.sources = {table: table_source(spark, data_dir, table) for table in tables}
+        else:
+            self._cut(data_dir, tables, slices)
+            self.sources = {
+                table: Source("parquet", {"path": f"{self.folder}/released/*/topic={table}"})
+                for table in tables
+            }
 
     @property
     def remaining(self) -> int:
-        """The number of slices not yet released."""
-        return len(self._slices)
-
-    def location(self, topic: str) -> str:
-        """The pattern of the Parquet files in which the topic's released slices appear."""
-        return f"{self._released.uri}/*/topic={topic}"
-
-    def stream(self, topic: str) -> DataFrame:
-        return self.spark.readStream.schema(self._schema).parquet(self.location(topic))
-
-    def sink(self, name: str, format: str = "text") -> Sink:
-        """A sink in the replay's own folder."""
-        return Sink(format, {"path": f"{self.folder}/{name}"})
+        """The number of slices that have yet to arrive."""
+        return len(self._waiting)
+
+    def stream(self, table: str) -> DataFrame:
+        """A table's rows, followed by a last heartbeat if the replay is closed."""
+        rows = read_source(self.spark, self.sources[table], TABLES[table], streaming=True)
+        end, time = self._root / "end", F.col("value")
+        end.make_folder()
+        in_column = time.cast("timestamp").alias(self._order)
+        last = in_column if self._order in rows.columns else heartbeat(self._order, time)
+        ending = self.spark.readStream.text(end.uri).select(last)
+        return rows.unionByName(ending, allowMissingColumns=True)
+
+    def sink(self, name: str) -> Sink:
+        """A Parquet sink in the replay's own folder."""
+        return Sink("parquet", {"path": f"{self.folder}/{name}"})
 
     @contextmanager
-    def running(self, writers: Mapping[str, DataStreamWriter], lossless: bool = True) -> Iterator[Stages]:
-        """Start the stages, or resume them, sized for this recording.
+    def running(self, stages: Stages, lossless: bool = True) -> Iterator[Stages]:
+        """Size the stages for these tables and stop them afterwards.
 
-        Unless told otherwise, a row dropped as late is an error. In event-time order that only
-        happens to times up to 1970-01-01 00:00, where Spark's watermark starts.
+        Unless told otherwise, a row dropped as late is an error.
         """
-        stages = Stages(f"{self.folder}/checkpoints", writers)
         with settings(self.spark, self._settings), stages:
             yield stages
         if lossless and stages.dropped_as_late:
             raise RuntimeError(f"rows were dropped as late: {dict(stages.dropped_as_late)}")
 
     def feed(self, stages: Stages, slices: int | None = None) -> None:
-        """Release so many slices, by default all, each once the first stage has taken the last."""
-        for _ in self._slices[:slices]:
-            self._release(self._slices.pop(0))
-            stages.drain(1)
-        stages.drain()
-
-    def close(self, stages: Stages) -> None:
-        """After the last slice, make the stages emit all that still waits for the watermark."""
-        self._release(self._closing)
-        stages.drain()
+        """Let so many slices arrive, by default all, each once the stages have taken the last."""
+        for place, name in enumerate(self._waiting[:slices]):
+            if place:
+                stages.catch_up()
+            (self._root / "waiting" / name).rename(self._root / "released" / name)
+            self._waiting.remove(name)
 
     def run(self, writer: DataStreamWriter, close: bool = True) -> None:
         """Play everything through one stage. One that holds no output back needs no ``close``."""
-        with self.running({"stage": writer}) as stages:
-            self.feed(stages)
+        options = {"stage": {IDLE_BATCHES: close}}
+        stage = Stages(self.spark, f"{self.folder}/checkpoints", {"stage": writer}, options)
+        with self.running(stage):
+            if self.remaining:
+                self.feed(stage)
+                stage.catch_up()
             if close:
-                self.close(stages)
-
-    def _release(self, name: str) -> None:
-        (self._waiting / name).rename(self._released / name)
+                (self._root / "end.txt").write_bytes(END_OF_TIME.encode())
+                (self._root / "end.txt").rename(self._root / "end" / "end.txt")
+            stage.catch_up()
+
+    def _cut(self, data_dir: str, tables: Sequence[str], slices: int) -> None:
+        topics = (
+            read_table(self.spark, data_dir, table).withColumn("topic", F.lit(table))
+            for table in tables
+        )
+        sliced = _sliced(reduce(DataFrame.union, topics), self._order, slices)
+        waiting = self._root / "waiting"
+        sliced.write.options(**_SPLITTABLE).partitionBy("slice", "topic").parquet(waiting.uri)
+        written = set(waiting.children())
+        self._waiting = [name for at in range(slices) if (name := f"slice={at}") in written]
+        (self._root / "released").make_folder()
 
 
 def _sliced(recording: DataFrame, order: str, slices: int) -> DataFrame:
-    """Add ``slice``. The cuts are whole minutes that share the rows about evenly."""
+    """Add ``slice``. Cuts are whole minutes after the epoch that share the rows about evenly."""
     cheap_time = F.unix_micros("arrived_at" if "arrived_at" in recording.columns else order)
-    levels = [number / slices for number in range(slices)]
-    quantiles = recording.agg(F.percentile_approx(cheap_time, levels, 100 * slices)).first()[0] or []
-    cuts = [quantile - quantile % micros(MINUTE) for quantile in quantiles[1:]]
+    levels = [at / slices for at in range(1, slices)]
+    quantiles = recording.agg(F.percentile_approx(cheap_time, levels, 100 * slices)).first()[0]
+    minutes = [max(quantile // micros(MINUTE), 1) for quantile in quantiles or [0]]
     if order in recording.columns:
         timed = recording.withColumn("_time", F.col(order))
     else:
-        texts = computed_once(recording, _time=parse_json("payload", f"{order} string")[order])
-        timed = computed_once(texts, _time=parse_time(F.col("_time")))
-    passed = F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= F.unix_micros("_time"))
-    return timed.withColumn("slice", F.size(passed)).drop("_time")
-
-
-def _heartbeats(recording: DataFrame, topics: list[str], order: str, slices: list[int]) -> DataFrame:
-    in_column = F.lit(END_OF_TIME).cast("timestamp").alias(order)
-    return (
-        recording.sparkSession.range(0, 1, 1, 1)
-        .select(in_column if order in recording.columns else heartbeat(order))
-        .withColumn("topic", F.explode(F.lit(topics)))
-        .withColumn("slice", F.explode(F.lit(slices)))
-    )
+        texts = computed_once(recording, "_time", parse_json("payload", f"{order} string")[order])
+        timed = computed_once(texts, "_time", parse_time(F.col("_time")))
+    cuts = ", ".join(f"{minute * micros(MINUTE)}L" for minute in minutes)
+    passed = F.expr(f"size(filter(array({cuts}), cut -> cut <= unix_micros(_time)))")
+    return timed.withColumn("slice", passed).drop("_time")

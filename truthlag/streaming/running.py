@@ -1,16 +1,27 @@
-"""Running several streaming queries as one job, which starts, fails and stops as a whole."""
+"""Running several streaming queries as one job, which fails and stops as a whole."""
 
 import logging
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping
+from typing import Self
 
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from truthlag.session import settings
+
 log = logging.getLogger(__name__)
 
+# A query fixes the number of its state partitions at its first start.
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Whether a moved watermark starts a batch even without input. Only windows need that.
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 _POLL_SECONDS = 0.5
+_REPORT_SECONDS = 30
 
 
 class StageFailure(RuntimeError):
@@ -20,73 +31,89 @@ class StageFailure(RuntimeError):
 class Stages:
     """Named stages in the order of the data flow, each saving its progress under ``checkpoints``.
 
-    As a context manager it starts all stages and stops them all on the way out, for any reason.
+    ``options`` holds Spark settings for single stages. As a context manager, it stops all stages
+    on the way out, for any reason.
     """
 
-    def __init__(self, checkpoints: str, writers: Mapping[str, DataStreamWriter]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        checkpoints: str,
+        writers: Mapping[str, DataStreamWriter],
+        options: Mapping[str, Mapping[str, object]] | None = None,
+    ) -> None:
+        self.spark = spark
+        self.queries: dict[str, StreamingQuery] = {}
+        self.dropped_as_late: Counter[str] = Counter()
         self._writers = {
             name: writer.option("checkpointLocation", f"{checkpoints}/{name}")
             for name, writer in writers.items()
         }
-        self.queries: dict[str, StreamingQuery] = {}
-        self.dropped_as_late: Counter[str] = Counter()
+        self._options = options or {}
         self._reported_batch: dict[str, int] = {}
 
-    def __enter__(self) -> "Stages":
-        try:
-            for name, writer in self._writers.items():
-                self.queries[name] = writer.start()
-        except BaseException:
-            self.stop()
-            raise
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
         self.stop()
 
     def stop(self) -> None:
-        for query in self.queries.values():
+        for query in list(self.queries.values()):
             query.stop()
 
     def run(self) -> None:
         """Run on the stages' triggers until one of them ends or fails."""
         with self:
-            while all(query.isActive for query in self.queries.values()):
-                self._check()
+            queries = [self._started(name) for name in self._writers]
+            next_report = time.monotonic()
+            while all(query.isActive for query in queries):
+                if time.monotonic() >= next_report:
+                    self._report_late_rows(*self.queries)
+                    next_report += _REPORT_SECONDS
                 time.sleep(_POLL_SECONDS)
-            self._check()
+            self._raise_if_failed()
 
     def run_once(self) -> None:
-        """Let one stage after the other work off what is available now, as a scheduled job would."""
-        try:
+        """Let one stage after the other work off what has arrived, as a scheduled job would."""
+        with self:
             for name, writer in self._writers.items():
-                self.queries[name] = writer.trigger(availableNow=True).start()
-                self._wait(self.queries[name].awaitTermination)
-        finally:
-            self.stop()
-
-    def drain(self, stages: int | None = None) -> None:
-        """Wait until the first so many running stages, by default all, have caught up."""
-        for query in list(self.queries.values())[:stages]:
-            self._wait(query.processAllAvailable)
-
-    def _wait(self, until_done: Callable[[], object]) -> None:
+                writer.trigger(availableNow=True)
+                self._wait(name, self._started(name).awaitTermination)
+
+    def catch_up(self, through: str | None = None) -> None:
+        """Wait until all stages, or those up to the named one, are idle. They keep running."""
+        for name in self._writers:
+            self._wait(name, self._started(name).processAllAvailable)
+            if name == through:
+                break
+
+    def _started(self, name: str) -> StreamingQuery:
+        if name not in self.queries:
+            with settings(self.spark, self._options.get(name, {})):
+                self.queries[name] = self._writers[name].start()
+        return self.queries[name]
+
+    def _wait(self, name: str, until_done: Callable[[], object]) -> None:
         try:
             until_done()
         except StreamingQueryException:
-            self._check()
+            self._raise_if_failed()
             raise
-        self._check()
+        self._report_late_rows(name)
 
-    def _check(self) -> None:
-        """Raise if a stage has failed, and report the rows that watermarks have newly dropped."""
+    def _raise_if_failed(self) -> None:
         for name, query in self.queries.items():
             if error := query.exception():
                 log.error("stage %s failed, stopping all stages: %s", name, error)
                 raise StageFailure(f"stage {name} failed") from error
-            for progress in query.recentProgress:
+
+    def _report_late_rows(self, *names: str) -> None:
+        for name in names:
+            for progress in self.queries[name].recentProgress:
+                batch = progress.batchId
                 dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                if dropped and progress.batchId > self._reported_batch.get(name, -1):
-                    log.warning("stage %s dropped %d late rows in batch %d", name, dropped, progress.batchId)
+                if dropped and batch > self._reported_batch.get(name, -1):
+                    log.warning("stage %s dropped %d late rows in batch %d", name, dropped, batch)
                     self.dropped_as_late[name] += dropped
-                    self._reported_batch[name] = progress.batchId
+                    self._reported_batch[name] = batch

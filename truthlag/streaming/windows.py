@@ -7,17 +7,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from truthlag.config import LABEL_BOUND, NO_LATENESS, RECORD_LATENESS, Lateness, Sink
-from truthlag.functions.counting import total_where
+from truthlag.config import LABEL_BOUND, NO_LATENESS, RECORD_LATENESS, JoinRule, Lateness, Sink
 from truthlag.functions.metrics import check_metrics, metric
-from truthlag.functions.times import CASCADE, NO_PAUSE, interval, width_minutes
+from truthlag.functions.times import (
+    CASCADE,
+    NO_PAUSE,
+    enclosing_windows,
+    sliding_windows,
+    width_minutes,
+)
 from truthlag.models import Model
-from truthlag.operators.matrices import CELL, unnest
+from truthlag.operators.feedback import join_labels
+from truthlag.operators.matrices import CELL, WINDOW, matrix_diagonal, matrix_total
 from truthlag.operators.metrics import class_counts
-from truthlag.operators.records import LABEL_COLUMNS, OUTCOME_COLUMNS, outcome_records
+from truthlag.operators.records import (
+    LABEL_COLUMNS,
+    OUTCOME_COLUMNS,
+    counted_outcomes,
+    outcome_records,
+)
 from truthlag.sources.topics import for_each_batch, publish
-from truthlag.streaming.event_time import admit, in_windows_of, window_bounds
-from truthlag.streaming.stages import label_stream, matrix_stream, outcome_stream, scored_stream
+from truthlag.streaming.event_time import admit, by_given_window, by_window
+from truthlag.streaming.stages import label_stream, matrix_stream, scored_stream
 
 
 def publish_cascade(
@@ -28,10 +39,11 @@ def publish_cascade(
     lateness: Lateness = RECORD_LATENESS,
     trigger: timedelta = NO_PAUSE,
 ) -> DataStreamWriter:
-    """Publish per-class counts and metrics for several window widths from one read of the stream."""
+    """Publish per-class counts and metrics for several widths from one read of the stream."""
     check_metrics(metrics)
     counted = admit(outcome_records(outcomes), OUTCOME_COLUMNS, lateness)
-    cells = in_windows_of(counted, widths).groupBy("window", *CELL).agg(F.count("*").alias("n"))
+    in_each_width = counted.select("*", enclosing_windows("time_stamp", widths))
+    cells = by_given_window(in_each_width, *CELL).agg(F.expr("count(*) as n"))
     keys = ["width_minutes", "window_start"]
 
     def publish_closed(closed: DataFrame, batch_id: int) -> None:
@@ -39,7 +51,7 @@ def publish_cascade(
         values = (metric(name).alias(name.lower()) for name in metrics)
         publish(counts.select(*keys, "class_key", "tp", "fp", "fn", *values), sink, batch_id)
 
-    return for_each_batch(cells.select(*window_bounds(), *CELL, "n"), publish_closed, trigger)
+    return for_each_batch(cells.drop("event_time"), publish_closed, trigger)
 
 
 def sliding_accuracy(
@@ -49,15 +61,11 @@ def sliding_accuracy(
 
     Each matrix is reduced to two numbers before it is copied to the windows that hold it.
     """
-    cells = unnest(matrix_stream(messages, lateness))
-    steps = cells.groupBy(F.window("window_start", interval(step))).agg(
-        F.sum("n").alias("n"), total_where(F.expr("actual = predicted"), "n").alias("correct")
-    )
-    sums = steps.groupBy(F.window("window", interval(width), interval(step))).agg(
-        F.sum("n").alias("n"), F.sum("correct").alias("correct")
-    )
-    accuracy = (F.col("correct") / F.col("n")).alias("accuracy")
-    return sums.where("n > 0").select(*window_bounds(), "n", "correct", accuracy)
+    totals = {"n": matrix_total(), "correct": matrix_diagonal()}
+    matrices = matrix_stream(messages, lateness).withColumns(totals)
+    spread = matrices.select("event_time", *totals, sliding_windows("window_start", width, step))
+    sums = by_given_window(spread).agg(*(F.sum(name).alias(name) for name in totals))
+    return sums.where("n > 0").selectExpr(*WINDOW, "n", "correct", "correct / n as accuracy")
 
 
 def deduplicated_cells(
@@ -73,13 +81,17 @@ def deduplicated_cells(
     A copy carries the time of its original. It is either recognised, or so late that the watermark
     has passed it, so the state can be forgotten without ever letting a copy through.
     """
-    digests = sample_messages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    scored = scored_stream(digests, model, lateness, keep=["digest"])
-    outcomes = outcome_stream(
-        scored.dropDuplicates(["digest", "time_stamp"]).drop("digest"),
-        label_stream(label_messages, lateness).dropDuplicates(list(LABEL_COLUMNS)),
-        bound,
+    digests = sample_messages.withColumn("digest", F.expr("unhex(sha2(payload, 256))"))
+    scored = scored_stream(digests, model, lateness)
+    pairs = join_labels(
+        _once_each(scored, "digest", "id", "time_stamp", "prediction"),
+        _once_each(label_stream(label_messages, lateness), *LABEL_COLUMNS),
+        JoinRule(bound),
     )
-    window = F.window("time_stamp", interval(width))
-    cells = outcome_records(outcomes).groupBy(window, *CELL).agg(F.count("*").alias("n"))
-    return cells.select(*window_bounds(), *CELL, "n")
+    cells = by_window(counted_outcomes(pairs), width, *CELL).agg(F.expr("count(*) as n"))
+    return cells.drop("window")
+
+
+def _once_each(records: DataFrame, *columns: str) -> DataFrame:
+    """Distinct records. Unlike ``dropDuplicates``, grouping collapses copies before the shuffle."""
+    return records.groupBy(*columns, "event_time").count().drop("count")
