@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from truthlag.plans import sql
@@ -16,10 +18,19 @@ from truthlag.sources.tables import TABLES
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            database.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
         return pa.table(database.sql(statement))
 
 
+def select(data_dir: str, body: str) -> pd.DataFrame:
+    """Input for a brute-force check, read and decoded without Spark."""
+    return as_pandas(run_sql(data_dir, sql.with_shared(body)))
+
+
+def as_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
+    return pd.DataFrame(rows_of(result), columns=result.schema.names)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples, with times as naive UTC and maps as dicts."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -42,16 +53,15 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
 
 
 def _naive(value: Any) -> Any:
-    return value.replace(tzinfo=None) - value.utcoffset() if _is_aware(value) else value
-
-
-def _is_aware(value: Any) -> bool:
-    return isinstance(value, datetime) and value.tzinfo is not None
+    if isinstance(value, datetime) and value.tzinfo:
+        return value.astimezone(UTC).replace(tzinfo=None)
+    return value
 
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | dict | None)]
-    return exact, [f"{value:.5e}" if isinstance(value, float) else str(value is None) for value in row]
+    rough = [f"{value:.5e}" if isinstance(value, float) else str(value is None) for value in row]
+    return exact, rough
 
 
 def _same(one: Any, other: Any, tolerance: float) -> bool:

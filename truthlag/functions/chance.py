@@ -1,13 +1,8 @@
-"""Repeatable random numbers and the tail of the binomial distribution."""
+"""Repeatable random numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT_TERMS = 200
-
-# Coefficients of the normal tail polynomial, lowest power first (Abramowitz and Stegun, 26.2.19).
-_NORMAL_TAIL = (0.0498673470, 0.0211410061, 0.0032776263, 0.0000380036, 0.0000488906, 0.0000053830)
-
 
 def uniform(seed: int, *keys: Column | str) -> Column:
     """A number in [0, 1) that depends on the seed and the keys alone.
@@ -20,48 +15,3 @@ def uniform(seed: int, *keys: Column | str) -> Column:
 def check_probability(probability: float) -> None:
     if not 0 <= probability <= 1:
         raise ValueError(f"a probability must lie between 0 and 1, not {probability}")
-
-
-def normal_cdf(z: Column) -> Column:
-    """The standard normal distribution function, within 2e-7."""
-    terms = (weight * F.pow(F.abs(z), power) for power, weight in enumerate(_NORMAL_TAIL, 1))
-    return 0.5 + F.signum(z) * (0.5 - 0.5 * F.pow(1 + sum(terms), -16))
-
-
-def binomial_tail(successes: Column, trials: Column, rate: Column) -> Column:
-    """The probability of at least so many successes, at a cost that does not grow with trials.
-
-    A short tail on either side is summed exactly. Otherwise the Camp-Paulson approximation is
-    used, which is then within 1e-4.
-    """
-    failures = trials - successes
-    tail = (
-        F.when((successes == 0) | (rate == 1), 1.0)
-        .when(rate == 0, 0.0)
-        .when(failures < _EXACT_TERMS, _at_most(failures, trials, 1 - rate))
-        .when(successes <= _EXACT_TERMS, 1 - _at_most(successes - 1, trials, rate))
-        .otherwise(_camp_paulson(successes, failures + 1, rate))
-    )
-    return F.when(rate.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), tail)))
-
-
-def _at_most(count: Column, trials: Column, rate: Column) -> Column:
-    """Sum of the first terms of the distribution, each found from the last one's logarithm."""
-    log_odds = F.log(rate) - F.log1p(-rate)
-    return F.aggregate(
-        F.sequence(F.lit(0), count.cast("int")),
-        F.struct(F.lit(0.0).alias("total"), (trials * F.log1p(-rate)).alias("log_term")),
-        lambda so_far, k: F.struct(
-            (so_far.total + F.exp(so_far.log_term)).alias("total"),
-            (so_far.log_term + F.log((trials - k) / (k + 1)) + log_odds).alias("log_term"),
-        ),
-        lambda so_far: so_far.total,
-    )
-
-
-def _camp_paulson(a: Column, b: Column, x: Column) -> Column:
-    """The beta distribution function at x, through the cube root of the matching F ratio."""
-    root = F.cbrt(b * x / (a * (1 - x)))
-    centre = root * (1 - 1 / (9.0 * b)) - (1 - 1 / (9.0 * a))
-    z = centre / F.sqrt(root * root / (9.0 * b) + 1 / (9.0 * a))
-    return F.transform(F.array(z), normal_cdf)[0]

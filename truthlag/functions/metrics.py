@@ -15,6 +15,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from truthlag.functions.distributions import binomial_tail
+
 DEFAULT_METRICS = ("ACC", "G", "DP", "CEN")
 
 CLASS_METRICS = {
@@ -42,6 +44,7 @@ CLASS_METRICS = {
     "NPV": "try_divide({TN}, {TON})",
     "FOR": "try_divide({FN}, {TON})",
     "PRE": "try_divide({P}, {POP})",
+    "PR": "{PRE}",
     "TOPR": "try_divide({TOP}, {POP})",
     "RACC": "{PRE} * {TOPR}",
     "RACCU": "pow({mean_share}, 2)",
@@ -94,6 +97,7 @@ OVERALL_METRICS = {
     "ZeroOneLoss": "sum({FN})",
     "SE": "sqrt(try_divide({Overall_ACC} * {HammingLoss}, {n}))",
     "NIR": "max({PRE})",
+    "PValue": binomial_tail("sum({TP})", "{n}", "{NIR}"),
     "Overall_RACC": "sum({RACC})",
     "Overall_RACCU": "sum({RACCU})",
     "RR": "avg({TOP})",

@@ -14,7 +14,7 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
 }
-_LOCAL_TIME = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 

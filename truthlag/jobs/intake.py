@@ -1,6 +1,7 @@
 """Jobs at the monitor's entrance: screening stored messages and turning datasets into messages."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,25 +11,40 @@ from truthlag.config import Faults, Sink
 from truthlag.functions.parsing import quoted
 from truthlag.operators.datasets import file_headers, split_into_messages
 from truthlag.operators.records import inspect_messages
-from truthlag.session import cached, materialize
+from truthlag.session import cached, materialize, settings
 from truthlag.sources.topics import write_batch
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "topic string, message_id bigint, reason string, bad_fields string, payload string"
+_ENVELOPE = ("message_id", "producer_id", "arrived_at")
+_EVIDENCE = ("message_id", "reason", "bad_fields", "payload")
 
 
-def screen_topic(
-    topic: str, messages: DataFrame, schema: StructType, clean: Sink, quarantine: Sink
-) -> None:
-    """Write a topic's valid records to one sink, the rest with payload and reason to another."""
-    is_valid = F.col("reason").isNull()
-    bad_payload = F.when(~is_valid, F.col("payload"))
-    with cached(inspect_messages(messages, schema).withColumn("payload", bad_payload)) as rows:
-        envelope = "message_id", "producer_id", "arrived_at"
-        write_batch(rows.where(is_valid).select(*envelope, *map(quoted, schema.names)), clean)
-        evidence = F.lit(topic).alias("topic"), "message_id", "reason", "bad_fields", "payload"
-        write_batch(rows.where(~is_valid).select(*evidence), quarantine)
+class Screened(NamedTuple):
+    """A topic's valid records, and its other messages with payload and reason."""
+
+    clean: DataFrame
+    quarantine: DataFrame
+
+
+def screen_topic(messages: DataFrame, schema: StructType, folder: str) -> Screened:
+    """Sort a topic into the tables ``table=clean`` and ``table=quarantine`` of a new folder.
+
+    One partitioned write fills both, so the messages are neither decoded twice nor cached.
+    """
+    rows = inspect_messages(messages, schema).withColumns(
+        {
+            "table": F.expr("if(reason is null, 'clean', 'quarantine')"),
+            "payload": F.expr("if(reason is null, null, payload)"),
+        }
+    )
+    with settings(messages.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+        rows.write.partitionBy("table").parquet(folder)
+    stored = messages.sparkSession.read.schema(rows.schema).parquet(folder)
+    return Screened(
+        stored.where("`table` = 'clean'").select(*_ENVELOPE, *map(quoted, schema.names)),
+        stored.where("`table` = 'quarantine'").select(*_EVIDENCE),
+    )
 
 
 def send_dataset(

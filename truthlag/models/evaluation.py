@@ -14,6 +14,7 @@ from truthlag.functions.counting import is_correct, total, total_where
 from truthlag.functions.times import window_start
 from truthlag.models import Model, predict
 from truthlag.models.linear import LinearModel, best_place, score_with_each
+from truthlag.operators.feedback import count_pairs
 from truthlag.operators.metrics import class_metrics
 from truthlag.operators.profiles import feature_means, feature_name
 from truthlag.schemas import FEATURES
@@ -39,10 +40,15 @@ def decision_margins(samples: DataFrame, models: Mapping[str, LinearModel]) -> D
     )
 
 
-def rank_models(pairs: DataFrame, models: Mapping[str, LinearModel], width: timedelta) -> DataFrame:
+def rank_models(
+    samples: DataFrame, labels: DataFrame, models: Mapping[str, Model], width: timedelta
+) -> DataFrame:
     """Every model's accuracy on the same pairs, and its ``place`` in each window."""
+    predictions = F.array(*(model.prediction() for model in models.values()))
+    pairs = count_pairs(samples.withColumn("predictions", predictions), labels, ["predictions"])
+    by_name = F.map_from_arrays(constant(list(models), "array<string>"), "predictions")
     results = (
-        score_with_each(pairs, models)
+        pairs.select("*", F.explode(by_name).alias("model_name", "prediction"))
         .groupBy(window_start("time_stamp", width), "model_name")
         .agg(F.sum("pairs").alias("pairs"), total_where(is_correct(), "pairs").alias("correct"))
     )

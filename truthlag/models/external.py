@@ -17,7 +17,6 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from truthlag.models.linear import LinearModel
 from truthlag.models.passes import feature_matrix
 from truthlag.schemas import FEATURES
 from truthlag.session import ship_package, work_folder
@@ -103,17 +102,6 @@ class ServiceModel:
         return self._transport(self._url, body, self._timeout)
 
 
-class LinearPredictor:
-    """A linear model in the shape that a model file holds."""
-
-    def __init__(self, model: LinearModel) -> None:
-        self._model = model
-
-    def predict(self, features: pd.DataFrame) -> np.ndarray:
-        scores = features.to_numpy() @ self._model.weights.T + self._model.intercepts
-        return np.array(self._model.classes, dtype=object)[scores.argmax(axis=1)]
-
-
 def write_model_file(spark: SparkSession, predictor: Any, location: str) -> None:
     """Pickle a predictor to a new file that ``FileModel`` can open."""
     SharedPath(spark, location).write_bytes(pickle.dumps(predictor))

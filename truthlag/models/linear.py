@@ -1,24 +1,28 @@
-"""Linear multi-class models, scored inside the JVM with their weights as part of the plan."""
+"""Linear multi-class models, which reach the executors as part of the plan."""
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truthlag.functions.constants import constant, constant_table
+from truthlag.models.passes import feature_matrix
 from truthlag.schemas import FEATURES
-from truthlag.session import collect_at_most
+from truthlag.session import collect_at_most, ship_package
 
 # About 10 MB of weights. Larger models belong in a model file or behind a model service.
 MAX_CLASSES = 100_000
 
-# Up to this many classes become straight-line code. More would make the generated method too long
-# for the JVM to compile, so they are scored in a loop over a constant.
-_UNROLLED_CLASSES = 10
-_COEFFICIENTS = "array<array<double>>"
+# Up to this many classes are scored by straight-line code inside the JVM. More would make the
+# generated method too long to compile, so they are scored by a matrix product per Arrow batch.
+_UNROLLED_CLASSES = 12
+_SCORES_AT_ONCE = 4_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,15 +38,35 @@ class LinearModel:
         """Per class, its weights followed by its intercept."""
         return np.column_stack([self.weights, self.intercepts]).tolist()
 
-    def scores(self) -> Column:
-        """The classes' scores for the ``features`` column, as an array."""
-        if len(self.classes) > _UNROLLED_CLASSES:
-            return _looped_scores(constant(self.coefficients, _COEFFICIENTS))
-        return F.expr(f"array({', '.join(map(_unrolled_score, self.coefficients))})")
+    def predict(self, features: ArrayLike) -> np.ndarray:
+        """The class of each row of a matrix. This also lets the model serve as a model file."""
+        pieces = 1 + len(features) * len(self.classes) // _SCORES_AT_ONCE
+        scores = map(self._score, np.array_split(np.asarray(features), pieces))
+        places = np.concatenate([piece.argmax(axis=1) for piece in scores])
+        return np.array(self.classes, dtype=object)[places]
 
     def prediction(self) -> Column:
+        """The class for the ``features`` column."""
+        if len(self.classes) > _UNROLLED_CLASSES:
+            return prediction_by_key(F.lit(0), {0: self})
         return F.get(constant(self.classes, "array<string>"), best_place(self.scores()))
 
+    def scores(self) -> Column:
+        """The classes' scores for the ``features`` column, as an array."""
+        if 0 < len(self.classes) <= _UNROLLED_CLASSES:
+            return F.expr(f"array({', '.join(map(_unrolled_score, self.coefficients))})")
+        ship_package(SparkSession.active())
+
+        @F.arrow_udf("array<double>")
+        def scores(features: pa.Array) -> pa.Array:
+            offsets = np.arange(len(features) + 1, dtype=np.int32) * len(self.classes)
+            return pa.ListArray.from_arrays(offsets, self._score(feature_matrix(features)).ravel())
+
+        return scores("features")
+
+    def _score(self, features: np.ndarray) -> np.ndarray:
+        return features @ self.weights.T + self.intercepts
+
 
 def best_place(scores: Column) -> Column:
     """Index from 0 of the first highest score; null scores are passed over."""
@@ -51,34 +75,39 @@ def best_place(scores: Column) -> Column:
 
 def prediction_by_key(key: Column, models: Mapping[int, LinearModel]) -> Column:
     """The class that each row's own model predicts, the model being chosen by the key."""
-    place = (F.array_position(constant(list(models), "array<bigint>"), key) - 1).cast("int")
-    classes = constant([model.classes for model in models.values()], "array<array<string>>")
-    weights = constant([model.coefficients for model in models.values()], f"array<{_COEFFICIENTS}>")
-    return F.get(F.get(classes, place), best_place(_looped_scores(F.get(weights, place))))
+    ship_package(SparkSession.active())
+
+    @F.arrow_udf("string")
+    def classes(keys: pa.Array, features: pa.Array) -> pa.Array:
+        owners, points = keys.to_numpy(), feature_matrix(features)
+        found = np.empty(len(points), dtype=object)
+        for owner in np.unique(owners):
+            found[owners == owner] = models[owner].predict(points[owners == owner])
+        return pa.array(found, pa.string())
+
+    return classes(key, "features")
 
 
 def score_with_each(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Each row once per model: ``model_name``, ``classes``, ``scores`` and ``prediction``."""
-    if 0 < sum(len(model.classes) for model in models.values()) <= _UNROLLED_CLASSES:
-        entries = (
-            F.struct(
-                F.lit(name).alias("model_name"),
-                constant(model.classes, "array<string>").alias("classes"),
-                model.scores().alias("scores"),
-            )
-            for name, model in models.items()
-        )
-        side_by_side = rows.withColumn("_models", F.array(*entries))
-        scored = side_by_side.select(*rows.columns, F.inline_outer("_models"))
-    else:
-        entries = [
-            {"model_name": name, "classes": model.classes, "scores": model.coefficients}
-            for name, model in models.items()
-        ]
-        table = f"array<struct<model_name string, classes array<string>, scores {_COEFFICIENTS}>>"
-        scored = rows.select("*", F.inline(constant(entries, table)))
-        scored = scored.withColumn("scores", _looped_scores(F.col("scores")))
-    return scored.withColumn("prediction", F.get("classes", best_place(F.col("scores"))))
+    classes = tuple(name for model in models.values() for name in model.classes)
+    coefficients = [row for model in models.values() for row in model.coefficients]
+    stacked = np.reshape(coefficients, (-1, len(FEATURES) + 1))
+    all_scores = LinearModel(classes, stacked[:, -1], stacked[:, :-1]).scores()
+
+    firsts = accumulate((len(model.classes) for model in models.values()), initial=1)
+    parts = [
+        {"model_name": name, "classes": model.classes, "first": first}
+        for (name, model), first in zip(models.items(), firsts)
+    ]
+    each = constant(parts, "array<struct<model_name string, classes array<string>, first int>>")
+    return (
+        rows.withColumn("scores", all_scores)
+        .select("*", F.inline(each))
+        .withColumn("scores", F.expr("slice(scores, first, size(classes))"))
+        .withColumn("prediction", F.get("classes", best_place(F.col("scores"))))
+        .drop("first")
+    )
 
 
 def load_models(weights: DataFrame, names: Sequence[str] = ()) -> dict[str, LinearModel]:
@@ -126,11 +155,3 @@ def _unrolled_score(coefficients: list[float]) -> str:
     *weights, intercept = coefficients
     products = (f"{weight!r}D * coalesce(features[{at}], 0D)" for at, weight in enumerate(weights))
     return f"{' + '.join(products)} + {intercept!r}D"
-
-
-def _looped_scores(coefficients: Column) -> Column:
-    def score(row: Column) -> Column:
-        products = F.transform("features", lambda feature, at: row[at] * feature)
-        return F.reduce(products, F.lit(0.0), lambda total, term: total + term) + row[len(FEATURES)]
-
-    return F.transform(coefficients, score)

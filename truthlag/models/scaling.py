@@ -12,8 +12,9 @@ from truthlag.schemas import FEATURES
 
 @dataclass(frozen=True, eq=False)
 class Scaling:
-    """``(feature - mean) * factor``. The factor of a constant feature is 0."""
+    """``(feature - mean) * factor`` as found on ``count`` rows; constant features get factor 0."""
 
+    count: int
     means: np.ndarray
     factors: np.ndarray
 
@@ -21,10 +22,11 @@ class Scaling:
     def of(cls, rows: DataFrame) -> "Scaling":
         places = range(len(FEATURES))
         wanted = (f"{name}(features[{at}])" for name in ("avg", "stddev_pop") for at in places)
-        summary = np.array(rows.selectExpr(*wanted).first(), dtype=float).reshape(2, -1)
+        count, *values = rows.selectExpr("count(*)", *wanted).first()
+        summary = np.array(values, dtype=float).reshape(2, -1)
         means, deviations = np.nan_to_num(summary, posinf=0, neginf=0)
         varies = deviations > np.abs(means) * 1e-14
-        return cls(means, np.divide(1, deviations, out=np.zeros(len(FEATURES)), where=varies))
+        return cls(count, means, np.divide(1, deviations, out=np.zeros_like(means), where=varies))
 
     def apply(self, features: np.ndarray) -> np.ndarray:
         return (features - self.means) * self.factors

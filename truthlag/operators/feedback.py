@@ -73,23 +73,26 @@ def flooding_ids(
 
 
 def count_pairs(
-    samples: DataFrame,
-    labels: DataFrame,
-    keep: Sequence[str] = (),
-    bound: timedelta = LABEL_BOUND,
+    samples: DataFrame, labels: DataFrame, keep: Sequence[str] = (), rule: JoinRule = JoinRule()
 ) -> DataFrame:
     """The number of ``pairs`` per ``id``, sample ``time_stamp``, ``keep`` and ``true_label``.
 
     Use this instead of ``join_labels`` whenever pairs are only aggregated. An id with a million
     samples and a million labels costs two million rows here, and far more in the join.
     """
-    counts = count_labels(samples, labels, {"labels": bound}, keep).where("labels > 0")
+    bounds = {"labels": rule.bound}
+    counts = count_labels(samples, labels, bounds, keep, rule.hot_sample_ids, rule.salts)
     pairs = F.expr("copies * labels as pairs")
-    return counts.select("id", "time_stamp", *keep, "true_label", pairs)
+    return counts.where("labels > 0").select("id", "time_stamp", *keep, "true_label", pairs)
 
 
 def count_labels(
-    samples: DataFrame, labels: DataFrame, bounds: Mapping[str, timedelta], keep: Sequence[str] = ()
+    samples: DataFrame,
+    labels: DataFrame,
+    bounds: Mapping[str, timedelta],
+    keep: Sequence[str] = (),
+    hot_ids: Sequence[str] = (),
+    salts: int = 1,
 ) -> DataFrame:
     """Count for each sample and class the labels within each named bound, without forming pairs.
 
@@ -99,7 +102,8 @@ def count_labels(
     certain to be found if it lies within the widest bound.
 
     Samples and labels of one id and slot are sorted together. The labels within a bound are then
-    the difference of two running counts, so the work is linear in the rows.
+    the difference of two running counts, so the work is linear in the rows. ``hot_ids`` are salted,
+    which is only needed where a ``keep`` column, like features, stops samples from collapsing.
     """
     if min(bounds.values()) < timedelta(0):
         raise ValueError("the time bound of the label join must not be negative")
@@ -114,8 +118,14 @@ def count_labels(
         .agg(F.expr("count(*) as copies"))
         .withColumn("_slot", _slots_between(earliest, "_at", _slot_width(widest)))
     )
-
-    from_here_on = "over (partition by id, _slot order by _at desc)"
+    group = ["id", "_slot"]
+    if hot_ids:
+        group.append("_salt")
+        own, every = _salts(hot_ids, salts, "_at", *keep)
+        own_or_every = F.when(F.isnull("true_label"), F.array(own)).otherwise(every)
+        events = events.withColumn("_salt", F.explode(own_or_every))
+
+    from_here_on = f"over (partition by {', '.join(group)} order by _at desc)"
     by_class = events.selectExpr(
         "*",
         f"collect_set(true_label) {from_here_on} as _ahead",
@@ -126,7 +136,7 @@ def count_labels(
         "posexplode_outer(if(true_label is null, _ahead, array(true_label))) as (place, _class)",
     )
 
-    in_time = Window.partitionBy("id", "_slot", "_class").orderBy("_at")
+    in_time = Window.partitionBy(*group, "_class").orderBy("_at")
 
     def labels_until(offset: int) -> Column:
         frame = in_time.rangeBetween(Window.unboundedPreceding, offset)
@@ -157,7 +167,7 @@ def nearest_marks(
 
     There is one row per id and time with a probe, holding the ``combine``d values of ``probe``.
     ``before`` is the id's last ``mark`` at or before that time and ``after`` its first at or after
-    it, however far away. Marks must sort like their times; at equal times the greatest counts.
+    it, however far away. Of marks with equal times the greatest counts.
 
     Each minute of an id is searched on its own. What lies beyond it comes from a summary with one
     row per minute, so no task sees more of an id than one minute's times or one row per minute.
@@ -171,7 +181,9 @@ def nearest_marks(
     )
     # Both readers of the timeline use all of its columns, which lets them share one shuffle.
     slots = timeline.groupBy("id", "slot").agg(
-        *map(F.expr, ("count(probe) as probes", "min(mark) as first", "max(mark) as last"))
+        F.expr("count(probe) as probes"),
+        F.expr("min_by(mark, at) filter (where mark is not null) as first"),
+        F.expr("max_by(mark, at) filter (where mark is not null) as last"),
     )
     across_slots = "ignore nulls over (partition by id order by slot)"
     beyond = slots.selectExpr(
@@ -208,8 +220,11 @@ def _salted(
     split: DataFrame, repeated: DataFrame, ids: Sequence[str], salts: int, column: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal one side's records of the ids out over the salts; repeat the other side's for each."""
+    own, every = _salts(ids, salts, "message_id")
+    return split.withColumn(column, own), repeated.withColumn(column, F.explode(every))
+
+
+def _salts(ids: Sequence[str], salts: int, *identity: str) -> tuple[Column, Column]:
+    """A record's own salt and the array of all salts of its id. Other ids have a single one."""
     ways = F.when(F.col("id").isin(*ids), salts).otherwise(1)
-    return (
-        split.withColumn(column, F.pmod(F.hash("message_id"), ways)),
-        repeated.withColumn(column, F.explode(F.sequence(F.lit(0), ways - 1))),
-    )
+    return F.pmod(F.hash(*identity), ways), F.sequence(F.lit(0), ways - 1)

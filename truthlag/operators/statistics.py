@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from truthlag.functions.chance import binomial_tail
 from truthlag.functions.metrics import metric
 from truthlag.operators.metrics import class_counts, overall_metrics
 from truthlag.session import ship_package
@@ -51,17 +52,24 @@ def class_averages(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def beats_guessing(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One-sided binomial test of each non-empty matrix against guessing its commonest class."""
-    rows = overall_metrics(cells, keys, no_information_rate="NIR").where("n > 0")
-    p_value = binomial_tail(F.col("correct"), F.col("n"), F.col("no_information_rate"))
-    return rows.select(*keys, "n", "correct", "no_information_rate", p_value.alias("p_value"))
+    rows = overall_metrics(cells, keys, no_information_rate="NIR", p_value="PValue")
+    return rows.where("n > 0").drop("classes")
 
 
 def fit_aickin_alpha(cells: DataFrame, keys: Sequence[str], steps: int = 100) -> DataFrame:
     """Aickin's alpha: the share of outcomes that are right for cause rather than by chance.
 
-    The fixed-point iteration needs only each matrix's class shares, so it runs inside that
-    matrix's one row. It stops early when alpha leaves the open interval from 0 to 1.
+    The fixed-point iteration needs only each matrix's class shares, so it runs on one row per
+    matrix, a whole batch of them at a time. It stops early when alpha is not between 0 and 1.
     """
+    ship_package(cells.sparkSession)
+
+    @F.arrow_udf("double")
+    def alpha(accuracy: pa.Array, shares: pa.Array) -> pa.Array:
+        columns = accuracy, pc.list_parent_indices(shares), *shares.flatten().flatten()
+        alphas = _aickin_alphas(*(column.to_numpy() for column in columns), steps)
+        return pa.array(alphas, mask=~np.isfinite(alphas))
+
     shares = F.struct(metric("TOPR").alias("predicted"), metric("PRE").alias("actual"))
     matrices = (
         class_counts(cells, keys)
@@ -72,30 +80,7 @@ def fit_aickin_alpha(cells: DataFrame, keys: Sequence[str], steps: int = 100) ->
             F.sort_array(F.collect_list(shares)).alias("shares"),
         )
     )
-    predicted, actual = F.col("shares.predicted"), F.col("shares.actual")
-
-    def estimate(fit: Column) -> Column:
-        chance = F.aggregate(F.zip_with(fit.u, fit.v, Column.__mul__), F.lit(0.0), Column.__add__)
-        alpha = F.try_divide(F.col("accuracy") - chance, 1 - chance)
-        return fit.withField("chance", chance).withField("alpha", alpha)
-
-    def refit(fit: Column, observed: Column, opposite: Column) -> Column:
-        def adjusted(share: Column, other: Column) -> Column:
-            return F.try_divide(share, 1 - fit.alpha + fit.alpha * other / fit.chance)
-
-        return F.zip_with(observed, opposite, adjusted)
-
-    def advance(fit: Column, phase: Column) -> Column:
-        return (
-            F.when(~F.coalesce((fit.alpha > 0) & (fit.alpha < 1), F.lit(False)), fit)
-            .when(phase == "u", fit.withField("u", refit(fit, predicted, fit.v)))
-            .when(phase == "v", fit.withField("v", refit(fit, actual, fit.u)))
-            .otherwise(estimate(fit))
-        )
-
-    start = estimate(F.struct(predicted.alias("u"), actual.alias("v")))
-    phases = F.flatten(F.array_repeat(F.lit(["u", "v", "alpha"]), steps - 1))
-    return matrices.select(*keys, "n", F.aggregate(phases, start, advance).alpha.alias("alpha"))
+    return matrices.select(*keys, "n", alpha("accuracy", "shares").alias("alpha"))
 
 
 def macro_f1_intervals(
@@ -123,6 +108,23 @@ def macro_f1_intervals(
     return intervals.select(*keys, "n", "interval.*")
 
 
+@np.errstate(all="ignore")
+def _aickin_alphas(
+    accuracy: np.ndarray, owner: np.ndarray, predicted: np.ndarray, actual: np.ndarray, steps: int
+) -> np.ndarray:
+    """One alpha per matrix. The shares have an entry per class, whose matrix ``owner`` names."""
+    alpha, is_open = np.zeros_like(accuracy), np.ones_like(accuracy, dtype=bool)
+    hard_predicted, hard_actual = predicted, actual
+    for _ in range(steps):
+        chance = np.bincount(owner, hard_predicted * hard_actual, len(accuracy))
+        alpha = np.where(is_open, (accuracy - chance) / (1 - chance), alpha)
+        is_open &= (alpha > 0) & (alpha < 1)
+        guessed, known = (1 - alpha)[owner], (alpha / chance)[owner]
+        hard_predicted = predicted / (guessed + known * hard_actual)
+        hard_actual = actual / (guessed + known * hard_predicted)
+    return alpha
+
+
 def _macro_f1_interval(
     cells: pd.DataFrame, draws: int, level: float, seed: int
 ) -> tuple[float, float, float]:

@@ -14,6 +14,7 @@ from truthlag.operators.datasets import usable_rows
 from truthlag.operators.feedback import count_pairs, flooding_ids
 from truthlag.operators.matrices import count_cells, merge_cells, message_cells
 from truthlag.operators.records import counted_outcomes, valid_labels, valid_samples
+from truthlag.session import store
 from truthlag.sources.tables import read_table, table_size
 
 LIVE, CANDIDATE = "live", "candidate"
@@ -21,8 +22,8 @@ TOPICS = ("samples", "labels")
 FEEDBACK_TABLES = ("sample_messages", "label_messages")
 
 # Flooding ids are looked for in this many stored bytes of a topic that is large enough to matter.
-_GLIMPSE_BYTES = 1024 * 1024
-_WORTH_SALTING_BYTES = 16 * _GLIMPSE_BYTES
+_GLIMPSE_BYTES = 256 * 1024
+_WORTH_SALTING_BYTES = 6 * 1024 * 1024
 
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,9 @@ def scored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(samples(spark, data_dir), model(spark, data_dir))
 
 
-def pairs_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_pairs(samples(spark, data_dir), labels(spark, data_dir), keep=["features"])
+def stored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid samples, decoded once for a query that reads them several times."""
+    return store(samples(spark, data_dir).drop("producer_id", "arrived_at"))
 
 
 def examples(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -81,7 +83,15 @@ def rollup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_cells(messages.repartition("message_id"))
 
 
-def salted_rule(spark: SparkSession, data_dir: str, rule: JoinRule = JoinRule()) -> JoinRule:
+def pairs_with_features(spark: SparkSession, data_dir: str, records: DataFrame) -> DataFrame:
+    """The counted pairs of valid sample ``records``, which keep their features."""
+    rule = salted_rule(spark, data_dir, both_sides=False)
+    return count_pairs(records, labels(spark, data_dir), ["features"], rule)
+
+
+def salted_rule(
+    spark: SparkSession, data_dir: str, rule: JoinRule = JoinRule(), both_sides: bool = True
+) -> JoinRule:
     """The rule, extended by the ids that flood the stored topics. The pairs stay the same."""
 
     def hot_ids(table: str, valid: Callable[[DataFrame], DataFrame]) -> tuple[str, ...]:
@@ -91,9 +101,10 @@ def salted_rule(spark: SparkSession, data_dir: str, rule: JoinRule = JoinRule())
         glimpse = read_table(spark, data_dir, table, spread=False).sample(_GLIMPSE_BYTES / size, 0)
         return flooding_ids(valid(glimpse), rule.bound)
 
+    hot_label_ids = hot_ids("label_messages", valid_labels) if both_sides else ()
     return replace(
         rule,
         hot_sample_ids=rule.hot_sample_ids + hot_ids("sample_messages", valid_samples),
-        hot_label_ids=rule.hot_label_ids + hot_ids("label_messages", valid_labels),
+        hot_label_ids=rule.hot_label_ids + hot_label_ids,
         salts=max(rule.salts, spark.sparkContext.defaultParallelism),
     )

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from truthlag.config import Sink
 from truthlag.functions.parsing import class_key, quoted
 from truthlag.functions.times import QUARTER_HOUR, window_start
-from truthlag.jobs.intake import QUARANTINE, screen_topic
+from truthlag.jobs.intake import screen_topic
 from truthlag.operators.faults import skewed
 from truthlag.operators.records import count_defects, decode, encode
 from truthlag.plans import inputs
 from truthlag.schemas import LABEL, RAW_OUTCOME, SAMPLE
-from truthlag.session import work_sink
+from truthlag.session import work_folder, work_sink
 from truthlag.sources.tables import read_table
 from truthlag.sources.topics import read_published, write_batch
 
@@ -25,11 +25,12 @@ def decode_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort both topics into clean tables and a quarantine, and return the quarantined messages."""
-    quarantine = work_sink(spark, "quarantine")
+    quarantines = []
     for topic, table, schema in zip(inputs.TOPICS, inputs.FEEDBACK_TABLES, (SAMPLE, LABEL)):
-        clean = work_sink(spark, f"clean-{topic}")
-        screen_topic(topic, read_table(spark, data_dir, table), schema, clean, quarantine)
-    return read_published(spark, quarantine, QUARANTINE)
+        messages, folder = read_table(spark, data_dir, table), work_folder(spark, topic)
+        quarantine = screen_topic(messages, schema, folder).quarantine
+        quarantines.append(quarantine.select(F.lit(topic).alias("topic"), "*"))
+    return DataFrame.union(*quarantines)
 
 
 def field_defect_counts(spark: SparkSession, data_dir: str) -> DataFrame:

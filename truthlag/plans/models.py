@@ -10,7 +10,7 @@ from truthlag.functions.times import HOUR, QUARTER_HOUR, micros, micros_between
 from truthlag.models import evaluation, predict
 from truthlag.models.calibration import calibrate
 from truthlag.models.discriminant import fit_discriminant
-from truthlag.models.external import FileModel, LinearPredictor, write_model_file
+from truthlag.models.external import FileModel, write_model_file
 from truthlag.models.linear import LinearModel, save_model
 from truthlag.models.logistic import cross_validate, fit_logistic
 from truthlag.models.mistakes import cluster_samples, misclassified
@@ -19,7 +19,7 @@ from truthlag.operators.feedback import count_pairs
 from truthlag.operators.profiles import feature_means
 from truthlag.plans import inputs
 from truthlag.plans.inputs import CANDIDATE, LIVE
-from truthlag.session import materialize, work_folder
+from truthlag.session import work_folder
 from truthlag.sources.tables import read_table
 
 # A pair never counts less than this many halvings, so that even the oldest is learned from.
@@ -38,15 +38,15 @@ def score_with_model_file(
     """Score the dataset with any pickled classifier, by default with an export of the candidate."""
     if location is None:
         location = f"{work_folder(spark, CANDIDATE)}.pickle"
-        write_model_file(spark, LinearPredictor(inputs.model(spark, data_dir, CANDIDATE)), location)
+        write_model_file(spark, inputs.model(spark, data_dir, CANDIDATE), location)
     rows = with_numeric_features(dataset_rows(read_table(spark, data_dir, "dataset_lines")))
     return predict(rows, FileModel(spark, location)).select(*LINE, "prediction", "target")
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All models ranked on the same labelled traffic in each quarter of an hour."""
-    pairs = inputs.pairs_with_features(spark, data_dir)
-    return evaluation.rank_models(pairs, inputs.models(spark, data_dir), QUARTER_HOUR)
+    samples, labels = inputs.samples(spark, data_dir), inputs.labels(spark, data_dir)
+    return evaluation.rank_models(samples, labels, inputs.models(spark, data_dir), QUARTER_HOUR)
 
 
 def candidate_vs_live_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +66,8 @@ def validate_models_on_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's accuracy if one feature at a time were stuck at its mean."""
-    model = inputs.model(spark, data_dir)
-    samples = materialize(inputs.samples(spark, data_dir).select("id", "time_stamp", "features"))
-    pairs = count_pairs(samples, inputs.labels(spark, data_dir), keep=["features"])
+    model, samples = inputs.model(spark, data_dir), inputs.stored_samples(spark, data_dir)
+    pairs = inputs.pairs_with_features(spark, data_dir, samples)
     return evaluation.ablate_features(pairs, model, feature_means(samples))
 
 
@@ -85,7 +84,8 @@ def degradation_impact(
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, the factor that turns its scores into the best probabilities on live feedback."""
-    return calibrate(inputs.pairs_with_features(spark, data_dir), inputs.models(spark, data_dir))
+    pairs = inputs.pairs_with_features(spark, data_dir, inputs.samples(spark, data_dir))
+    return calibrate(pairs, inputs.models(spark, data_dir))
 
 
 def cluster_misclassified(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
@@ -131,10 +131,9 @@ def retrain_on_feedback(
 
     Traffic drifts, so a pair counts half as much for every ``half_life`` that it lies further back.
     """
-    live = inputs.model(spark, data_dir)
-    samples = materialize(inputs.samples(spark, data_dir).drop("producer_id", "arrived_at"))
+    live, samples = inputs.model(spark, data_dir), inputs.stored_samples(spark, data_dir)
     is_past = F.col("time_stamp") < cutoff
-    pairs = count_pairs(samples.where(is_past), inputs.labels(spark, data_dir), keep=["features"])
+    pairs = inputs.pairs_with_features(spark, data_dir, samples.where(is_past))
     halvings = micros_between("time_stamp", F.lit(cutoff)) / micros(half_life)
     weight = F.col("pairs") * F.pow(2, F.greatest(_MAX_HALVINGS - halvings, F.lit(0)))
     model = fit_discriminant(pairs.withColumn("weight", weight))

@@ -17,7 +17,12 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A query's statement over the stored tables, preceded by the shared relations that it uses."""
+    """A query's statement over the stored tables."""
+    return with_shared((_FOLDER / f"{name}.sql").read_text("utf-8"))
+
+
+def with_shared(body: str) -> str:
+    """A statement preceded by the definitions of the shared relations that it uses."""
     shared = {path.stem: path.read_text("utf-8") for path in (_FOLDER / "shared").glob("*.sql")}
     used = {}
 
@@ -27,7 +32,6 @@ def statement(name: str) -> str:
                 add_used_by(shared[relation])
                 used[relation] = shared[relation]
 
-    body = (_FOLDER / f"{name}.sql").read_text("utf-8")
     add_used_by(body)
     definitions = (f"{relation} AS (\n{sql})" for relation, sql in {**used, "result": body}.items())
     return "WITH " + ",\n".join(definitions) + "\nSELECT * FROM result"

@@ -72,6 +72,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for wide rows of which readers need different parts."""
+    spark = rows.sparkSession
+    folder = work_folder(spark, "stored")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch rows that must be few, such as a model's classes. More is an error, never a cut."""
     collected = rows.limit(limit + 1).collect()

@@ -26,10 +26,10 @@ def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read a table by its declared schema. ``spread`` is for readers that decode its payloads."""
+    """Read a table by its declared schema. ``spread`` is for readers that decode its texts."""
     rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
     partitions = decoding_partitions(spark, data_dir, name) if spread else None
-    return rows.repartition(partitions, "message_id") if partitions else rows
+    return rows.repartition(partitions, *rows.columns[:2]) if partitions else rows
 
 
 def table_source(spark: SparkSession, data_dir: str, name: str) -> Source:
@@ -40,11 +40,11 @@ def table_source(spark: SparkSession, data_dir: str, name: str) -> Source:
 
 
 def decoding_partitions(spark: SparkSession, data_dir: str, name: str) -> int | None:
-    """One partition per core for a topic too small to give every core a split of its own.
+    """One partition per core for a table of text too small to give every core a split.
 
-    Decoding a payload costs far more than moving it. Larger topics are decoded where they lie.
+    Decoding a text costs far more than moving it. Larger tables are decoded where they lie.
     """
-    if TABLES[name] != schemas.MESSAGES:
+    if TABLES[name] not in (schemas.MESSAGES, schemas.DATASET_LINES):
         return None
     cores, size = spark.sparkContext.defaultParallelism, table_size(spark, data_dir, name)
     return cores if _WORTH_SPREADING_BYTES < size < cores * _SPLIT_BYTES else None

@@ -45,7 +45,9 @@ class Monitor(Stages):
 
         Outcomes of those windows that still arrive afterwards are late.
         """
-        self.catch_up(through="matrices")
+        is_running = any(query.isActive for query in self.queries.values())
+        work_off = self.catch_up if is_running else self.run_once
+        work_off("outcomes", "matrices")
         message = one_row(self.spark).select(heartbeat("window_start", F.lit(until)))
         publish(message, self._partial_matrices, f"heartbeat-{uuid.uuid4().hex}")
-        self.catch_up()
+        work_off("merge", "metrics")

@@ -42,7 +42,7 @@ class Stages:
         writers: Mapping[str, DataStreamWriter],
         options: Mapping[str, Mapping[str, object]] | None = None,
     ) -> None:
-        self.spark = spark
+        self.spark, self.checkpoints = spark, checkpoints
         self.queries: dict[str, StreamingQuery] = {}
         self.dropped_as_late: Counter[str] = Counter()
         self._writers = {
@@ -65,7 +65,7 @@ class Stages:
     def run(self) -> None:
         """Run on the stages' triggers until one of them ends or fails."""
         with self:
-            queries = [self._started(name) for name in self._writers]
+            queries = [self._start(name) for name in self._writers]
             next_report = time.monotonic()
             while all(query.isActive for query in queries):
                 if time.monotonic() >= next_report:
@@ -74,24 +74,25 @@ class Stages:
                 time.sleep(_POLL_SECONDS)
             self._raise_if_failed()
 
-    def run_once(self) -> None:
-        """Let one stage after the other work off what has arrived, as a scheduled job would."""
+    def run_once(self, *names: str) -> None:
+        """Let the named stages, by default all, work off what has arrived one after the other.
+
+        Each then ends, without waiting for its trigger, which suits a scheduled job.
+        """
         with self:
-            for name, writer in self._writers.items():
-                writer.trigger(availableNow=True)
-                self._wait(name, self._started(name).awaitTermination)
-
-    def catch_up(self, through: str | None = None) -> None:
-        """Wait until all stages, or those up to the named one, are idle. They keep running."""
-        for name in self._writers:
-            self._wait(name, self._started(name).processAllAvailable)
-            if name == through:
-                break
-
-    def _started(self, name: str) -> StreamingQuery:
-        if name not in self.queries:
-            with settings(self.spark, self._options.get(name, {})):
-                self.queries[name] = self._writers[name].start()
+            for name in names or self._writers:
+                self._writers[name].trigger(availableNow=True)
+                self._wait(name, self._start(name).awaitTermination)
+
+    def catch_up(self, *names: str) -> None:
+        """Wait until the named stages, by default all, are started and idle. They keep running."""
+        for name in names or self._writers:
+            query = self.queries.get(name) or self._start(name)
+            self._wait(name, query.processAllAvailable)
+
+    def _start(self, name: str) -> StreamingQuery:
+        with settings(self.spark, self._options.get(name, {})):
+            self.queries[name] = self._writers[name].start()
         return self.queries[name]
 
     def _wait(self, name: str, until_done: Callable[[], object]) -> None:

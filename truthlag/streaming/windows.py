@@ -23,12 +23,13 @@ from truthlag.operators.metrics import class_counts
 from truthlag.operators.records import (
     LABEL_COLUMNS,
     OUTCOME_COLUMNS,
+    computed_once,
     counted_outcomes,
     outcome_records,
 )
 from truthlag.sources.topics import for_each_batch, publish
 from truthlag.streaming.event_time import admit, by_given_window, by_window
-from truthlag.streaming.stages import label_stream, matrix_stream, scored_stream
+from truthlag.streaming.stages import label_stream, matrix_stream, sample_stream
 
 
 def publish_cascade(
@@ -82,7 +83,7 @@ def deduplicated_cells(
     has passed it, so the state can be forgotten without ever letting a copy through.
     """
     digests = sample_messages.withColumn("digest", F.expr("unhex(sha2(payload, 256))"))
-    scored = scored_stream(digests, model, lateness)
+    scored = computed_once(sample_stream(digests, lateness), "prediction", model.prediction())
     pairs = join_labels(
         _once_each(scored, "digest", "id", "time_stamp", "prediction"),
         _once_each(label_stream(label_messages, lateness), *LABEL_COLUMNS),
