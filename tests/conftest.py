@@ -38,7 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def supplied_dir() -> str:
-    """Stored tables with enough traffic to judge estimates and trained models on."""
+    """Stored tables with enough traffic to check estimates and trained models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -18,7 +18,7 @@ WILD_TIMES = (
     datetime(2106, 2, 7, 6, 28, 15),
 )
 
-# In the order of code points the last two are the other way round than in UTF-16.
+# The last two sort one way by code point and the other way in UTF-16.
 ODD_TEXTS = ("", " 2", "02", "null", 'a"b\\', "e\u0301", "\u00e9", "\uff5e", "\U0001f377")
 NO_OBJECTS = (None, "", " ", "null", "7", '"text"', "[]", "{", "{}", "plain words")
 

@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import as_pandas, assert_rows, rows_of, select
 from truthlag.functions.times import HOUR, MINUTE
-from truthlag.operators import profiles
+from truthlag.operators import profiles, sketches
 from truthlag.operators.faults import blank_fields, skewed
 from truthlag.plans import datasets, feedback, messages, traffic
 from truthlag.schemas import FEATURES
@@ -18,6 +18,11 @@ BOTH_TOPICS = """
     UNION ALL SELECT 'labels', message_id, id, time_stamp FROM valid_labels"""
 
 
+@pytest.fixture(autouse=True)
+def several_merge_groups(monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 3)
+
+
 def assert_quantile(values, estimate, level, error):
     assert (values < estimate).sum() <= (level + error) * len(values) + 1
     assert (values <= estimate).sum() >= (level - error) * len(values) - 1
@@ -81,6 +86,14 @@ def test_feature_quantiles(spark, supplied_dir):
             assert_quantile(values, estimate, level, 0.01)
 
 
+def test_feature_quantiles_of_more_samples_than_the_sketch_holds(spark):
+    samples = spark.range(200_000).selectExpr(
+        "timestamp_seconds(0) as time_stamp", "array_repeat(id / 200000, 13) as features"
+    )
+    for row in profiles.feature_quantiles(samples, HOUR).collect():
+        assert (row.p05, row.p50, row.p95) == pytest.approx((0.05, 0.5, 0.95), abs=0.002)
+
+
 def test_label_delay_quantiles(spark, odd_dir):
     delays = select(
         odd_dir,

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from tests import textbook
@@ -62,6 +64,7 @@ def test_equal_messages_without_ids_are_answered_one_by_one(spark):
 
 
 @pytest.mark.parametrize("names", [["ACC", "acc"], [], ["G", "G"], ["covariance"]])
-def test_bad_metric_names_are_refused_before_any_data_is_read(spark, names):
+def test_bad_metric_names_are_refused_before_any_data_is_read(spark, tmp_path, names):
+    (tmp_path / "reports.json").write_text(json.dumps({"long": names}))
     with pytest.raises(ValueError, match="metric"):
-        metrics_long(spark, "nowhere", names)
+        metrics_long(spark, "nowhere", tmp_path / "reports.json")

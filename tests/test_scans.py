@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame
 from tests.compare import assert_rows, rows_of
-from truthlag.operators.scans import in_even_blocks, scan, sum_over_windows, weighted_quantiles
+from truthlag.operators.scans import in_even_blocks, scan, sum_over_windows
+from truthlag.operators.sketches import weighted_quantiles
 from truthlag.session import settings
 
 

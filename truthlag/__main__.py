@@ -1,10 +1,12 @@
 """The command line: run the monitor, a batch job or one of the ready-made queries."""
 
 import argparse
+import inspect
 import logging
 import signal
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from truthlag import config
 from truthlag.config import BackfillConfig, ConfigError, MonitorConfig, SendConfig, SessionConfig
@@ -52,8 +54,12 @@ def run_send(arguments: argparse.Namespace) -> None:
 
 def run_query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query over the stored tables in a folder."""
-    spark = build_session(SessionConfig(master=arguments.master))
-    result = queries()[arguments.name](spark, arguments.data_dir)
+    query = queries()[arguments.name]
+    if arguments.config:
+        if "config_file" not in inspect.signature(query).parameters:
+            raise ConfigError(f"{arguments.name} takes no settings")
+        query = partial(query, config_file=arguments.config)
+    result = query(build_session(SessionConfig(master=arguments.master)), arguments.data_dir)
     if arguments.output:
         result.write.save(arguments.output, arguments.format)
     else:
@@ -88,6 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", run_query)
     query.add_argument("name", choices=queries(), metavar="name", help="as shown by 'list'")
     query.add_argument("data_dir", help="folder of the stored tables")
+    query.add_argument("--config", help="JSON file to use instead of the query's own settings")
     query.add_argument("--output", help="new folder for the result; else its first rows are shown")
     query.add_argument("--format", default="parquet", help="format of the output")
     query.add_argument("--master", help="Spark master URL, unless spark-submit names one")

@@ -243,6 +243,18 @@ class BackfillConfig:
         self.session.require_classic()
 
 
+@dataclass(frozen=True)
+class ReportConfig:
+    """The metrics to report as one ``long`` table, and those to report as ``maps``."""
+
+    long: tuple[str, ...] = DEFAULT_METRICS
+    maps: tuple[str, ...] = DEFAULT_METRICS
+
+    def __post_init__(self) -> None:
+        check_metrics(self.long)
+        check_metrics(self.maps)
+
+
 @dataclass(frozen=True)
 class Faults:
     """Damage on purpose: the chance of losing a field, and the greatest error of a clock."""

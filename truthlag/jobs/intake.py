@@ -11,7 +11,7 @@ from truthlag.config import Faults, Sink
 from truthlag.functions.parsing import quoted
 from truthlag.operators.datasets import file_headers, split_into_messages
 from truthlag.operators.records import inspect_messages
-from truthlag.session import cached, materialize, settings
+from truthlag.session import cached, settings, store
 from truthlag.sources.topics import write_batch
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def send_dataset(
         if count := skipped.count():
             log.warning("%d files have no column %r and were not sent", count, target)
             write_batch(skipped, unlabelled_files)
-    messages = materialize(split_into_messages(lines, separator, target, faults))
+    messages = store(split_into_messages(lines, separator, target, faults))
     write_batch(messages.select(F.col("sample_payload").alias("payload")), samples)
     write_batch(messages.select(F.col("label_payload").alias("payload")), labels)
     return messages

@@ -29,7 +29,7 @@ def group_confused_classes(
 ) -> DataFrame:
     """Connected groups of classes, each named after its first member.
 
-    Two classes are linked if they are confused, either way round, at least ``min_count`` times
+    Two classes are linked if they are confused, in either direction, at least ``min_count`` times
     and in at least ``min_percent`` of their actual outcomes. The percentage limits a matrix to
     ``100 / min_percent`` links per class, so one task can follow its chains to any length.
     """

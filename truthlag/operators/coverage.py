@@ -15,7 +15,7 @@ from truthlag.functions.counting import is_correct, total, total_where
 from truthlag.functions.times import SECOND, micros, window_start
 from truthlag.operators.feedback import count_labels, count_pairs, nearest_marks
 from truthlag.operators.records import SAMPLE_COLUMNS, all_present
-from truthlag.operators.scans import weighted_quantiles
+from truthlag.operators.sketches import weighted_quantiles
 from truthlag.session import materialize
 
 # A position after every real time, for samples that have an id but are invalid.

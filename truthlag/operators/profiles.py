@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from truthlag.functions.times import enclosing_windows, width_minutes, window_start
 from truthlag.operators.scans import in_even_blocks, scan
+from truthlag.operators.sketches import QUANTILE_SKETCH_SIZE, merged_quantiles, partial_sketches
 from truthlag.schemas import FEATURES
 
 # 2^13 hashes per sketch: exact up to 8,192 ids, with a standard error of 1.1% beyond.
 _DISTINCT_SKETCH_BITS = 13
-_QUANTILE_ACCURACY = 1000
-
-# Sketches of many tasks are first merged in this many groups, not all of them in one task.
-_MERGE_GROUPS = 64
+_PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 # Stands in for the window of baseline rows; no real window starts there.
 _BASELINE = -(2**63)
@@ -27,9 +25,11 @@ def distinct_ids(records: DataFrame, widths: Sequence[timedelta]) -> DataFrame:
     Ids are sketched once for the shortest windows and the sketches are merged upward. A merged
     theta sketch depends only on the set of ids, not on their order or repetition.
     """
-    shortest = records.groupBy(window_start("time_stamp", widths[0])).agg(
-        F.count("*").alias("samples"),
-        F.theta_sketch_agg(F.xxhash64("id"), _DISTINCT_SKETCH_BITS).alias("ids"),
+    shortest = partial_sketches(
+        records.select(window_start("time_stamp", widths[0]), "id"),
+        ["window_start"],
+        "count(*) as samples",
+        f"theta_sketch_agg(xxhash64(id), {_DISTINCT_SKETCH_BITS}) as ids",
     )
     spread = shortest.select(enclosing_windows("window_start", widths), "samples", "ids")
     estimate = F.theta_sketch_estimate(F.theta_union_agg("ids", _DISTINCT_SKETCH_BITS))
@@ -45,9 +45,8 @@ def frequent_ids(records: DataFrame, by: str, one_in: int = 1000, min_count: int
     at most about a third of the threshold.
     """
     tracked = 10 * one_in
-    partial = records.groupBy(by, F.pmod(F.spark_partition_id(), _MERGE_GROUPS)).agg(
-        F.count("*").alias("records"),
-        F.expr(f"approx_top_k_accumulate(id, {tracked})").alias("sketch"),
+    partial = partial_sketches(
+        records, [by], "count(*) as records", f"approx_top_k_accumulate(id, {tracked}) as sketch"
     )
     merged = partial.groupBy(by).agg(
         F.sum("records").alias("records"),
@@ -61,15 +60,26 @@ def frequent_ids(records: DataFrame, by: str, one_in: int = 1000, min_count: int
 
 def feature_quantiles(samples: DataFrame, width: timedelta) -> DataFrame:
     """Per window and feature: the exact count and extremes, and sketched percentiles."""
+    places = range(len(FEATURES))
+    parts = (
+        f"""struct(
+            min(features[{at}]) as least,
+            kll_sketch_agg_double(features[{at}], {QUANTILE_SKETCH_SIZE}) as sketch,
+            max(features[{at}]) as most) as f{at}"""
+        for at in places
+    )
     profiles = (
         f"""struct(
-            min(features[{at}]) as min_value,
-            percentile_approx(features[{at}], array(0.05, 0.5, 0.95), {_QUANTILE_ACCURACY}) as p,
-            max(features[{at}]) as max_value)"""
-        for at in range(len(FEATURES))
+            min(f{at}.least) as min_value,
+            {merged_quantiles(f"f{at}.sketch", list(_PERCENTILES.values()))} as p,
+            max(f{at}.most) as max_value)"""
+        for at in places
     )
-    windows = samples.groupBy(window_start("time_stamp", width)).agg(
-        F.count("*").alias("n"), F.expr(f"array({', '.join(profiles)}) as profiles")
+    windowed = samples.select(window_start("time_stamp", width), "features")
+    windows = (
+        partial_sketches(windowed, ["window_start"], "count(*) as n", *parts)
+        .groupBy("window_start")
+        .agg(F.expr("sum(n) as n"), F.expr(f"array({', '.join(profiles)}) as profiles"))
     )
     features = windows.selectExpr("*", "posexplode(profiles) as (position, profile)")
     return features.select("*", feature_name()).selectExpr(
@@ -77,7 +87,7 @@ def feature_quantiles(samples: DataFrame, width: timedelta) -> DataFrame:
         "feature",
         "n",
         "profile.min_value",
-        *(f"profile.p[{at}] as {name}" for at, name in enumerate(("p05", "p50", "p95"))),
+        *(f"profile.p[{at}] as {name}" for at, name in enumerate(_PERCENTILES)),
         "profile.max_value",
     )
 

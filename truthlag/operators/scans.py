@@ -1,6 +1,6 @@
-"""Running aggregates and quantiles that never send a whole group to one task."""
+"""Running aggregates that never send a whole group to one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from truthlag.functions.times import DAY, window_start
 from truthlag.session import cached, materialize
 
-_QUANTILE_ACCURACY = 4000
-_QUANTILE_POINTS = 1000
-
 
 def scan(
     rows: DataFrame,
@@ -55,29 +52,3 @@ def in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     with cached(rows):
         ranges = rows.repartitionByRange(*order)
         return materialize(ranges.withColumn("block", F.spark_partition_id()))
-
-
-def weighted_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str, levels: Mapping[str, float]
-) -> DataFrame:
-    """Approximate quantiles of pre-counted rows, with exact total weight ``n`` and ``max_value``.
-
-    Spark's quantile sketch takes no weights. Rows of equal weight are therefore sketched together,
-    and evenly spaced points of those few sketches are merged. Ranks are off by less than 0.2%.
-    """
-    grid = ", ".join(f"{step / _QUANTILE_POINTS}D" for step in range(1, _QUANTILE_POINTS + 1))
-    sketches = rows.groupBy(*keys, weight).agg(
-        F.sum(weight).alias("mass"),
-        F.max(value).alias("max_value"),
-        F.percentile_approx(value, F.expr(f"array({grid})"), _QUANTILE_ACCURACY).alias("points"),
-    )
-    points = sketches.selectExpr(*keys, "mass", "max_value", "posexplode(points) as (at, point)")
-    group = Window.partitionBy(*keys)
-    rank = F.sum("mass").over(group.orderBy("point")) / F.sum("mass").over(group)
-    quantiles = (
-        F.min(F.when(F.col("rank") >= level, F.col("point"))).alias(name)
-        for name, level in levels.items()
-    )
-    total = F.sum(F.when(F.col("at") == 0, F.col("mass"))).alias("n")
-    ranked = points.withColumn("rank", rank)
-    return ranked.groupBy(*keys).agg(total, *quantiles, F.max("max_value").alias("max_value"))

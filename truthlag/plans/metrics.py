@@ -1,17 +1,13 @@
 """Classification metrics of stored outcomes and matrix messages, and their course over time."""
 
-from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truthlag.functions.metrics import (
-    CLASS_METRICS,
-    DEFAULT_METRICS,
-    OVERALL_METRICS,
-    check_metrics,
-    column_name,
-)
+from truthlag import config
+from truthlag.config import ReportConfig
+from truthlag.functions.metrics import CLASS_METRICS, OVERALL_METRICS, column_name
 from truthlag.functions.times import FIVE_MINUTES, HOUR, QUARTER_HOUR
 from truthlag.operators import metrics, statistics, trends
 from truthlag.operators.matrices import CELL, WINDOW
@@ -19,6 +15,8 @@ from truthlag.operators.records import counted_outcomes
 from truthlag.plans import inputs
 from truthlag.sources.tables import read_table
 
+REPORTS_FILE = Path(__file__).with_name("reports.json")
+
 _BY_WINDOW = ("window_start",)
 _BY_MESSAGE = ("message_id",)
 
@@ -31,11 +29,9 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(*keys, "class_key", "tp", "fp", "fn", "tn", "total", "classes")
 
 
-def metrics_long(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = (*DEFAULT_METRICS, "Overall_ACC")
-) -> DataFrame:
-    """The named metrics per quarter of an hour, as one long table for dashboards and logs."""
-    check_metrics(names)
+def metrics_long(spark: SparkSession, data_dir: str, config_file: Path = REPORTS_FILE) -> DataFrame:
+    """The configured metrics per quarter of an hour, as one long table for dashboards and logs."""
+    names = config.load(ReportConfig, config_file).long
     cells = inputs.outcome_cells(spark, data_dir, QUARTER_HOUR)
     return metrics.metrics_as_rows(cells, WINDOW, names)
 
@@ -46,13 +42,9 @@ def metric_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_as_rows(cells, WINDOW, [*CLASS_METRICS, *OVERALL_METRICS])
 
 
-def metric_maps(
-    spark: SparkSession,
-    data_dir: str,
-    names: Sequence[str] = ("TPR", "F1", "Overall_ACC", "HammingLoss"),
-) -> DataFrame:
-    """The named metrics of every finished matrix message, one snake-case map column each."""
-    check_metrics(names)
+def metric_maps(spark: SparkSession, data_dir: str, config_file: Path = REPORTS_FILE) -> DataFrame:
+    """The configured metrics of every finished matrix message, one snake-case map column each."""
+    names = config.load(ReportConfig, config_file).maps
     maps = metrics.message_metrics(read_table(spark, data_dir, "rollup_messages"), names)
     return maps.toDF(*map(column_name, maps.columns))
 

@@ -3,6 +3,7 @@
 import json
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from truthlag.models import predict
 from truthlag.models.discriminant import Moments, moments_by
 from truthlag.models.linear import LinearModel, prediction_by_key
 from truthlag.operators.feedback import join_labels
+from truthlag.session import collect_at_most
 from truthlag.sources.keyed_table import KeyedTable
 from truthlag.sources.topics import batch_folder, for_each_batch, publish, read_published, skip
 from truthlag.streaming.stages import label_stream, sample_stream
@@ -24,6 +26,8 @@ from truthlag.streaming.stages import label_stream, sample_stream
 _PAIRS = "window bigint, at bigint, features array<double>, true_label string"
 _RESULTS = "window_start timestamp, pairs bigint, live_correct bigint, online_correct bigint"
 _BEFORE_ALL, _AFTER_ALL = -(2**62), 2**62
+_MAX_WINDOWS = 1_000_000
+_WINDOWS_AT_ONCE = 200
 
 
 @dataclass
@@ -59,7 +63,7 @@ class OnlineLearner:
     Pairs wait in ``folder`` until their window is over, lateness included. The model then predicts
     the window, and only afterwards adds it to its class moments, where the past fades by ``memory``
     per window. It replaces the deployed weights once it has seen ``warm_up`` pairs. Because moments
-    add up, a batch costs two passes over its pairs however many windows it closes.
+    add up, the windows that a batch closes share their passes over the pairs.
     """
 
     spark: SparkSession
@@ -87,7 +91,7 @@ class OnlineLearner:
     def finish(self) -> None:
         """Deal with the last windows, once the stream has ended for good."""
         progress = self._load()
-        self._learn(progress, _AFTER_ALL, "last")
+        self._learn(progress, _AFTER_ALL)
         self._save(progress, None)
 
     def model(self) -> LinearModel:
@@ -108,28 +112,37 @@ class OnlineLearner:
         if newest is not None:
             progress.newest_by_open_batch[str(batch_id)] = newest
             settled = newest - micros(self.join.bound + self.lateness.allowance)
-            self._learn(progress, settled - settled % micros(self.width), batch_id)
+            self._learn(progress, settled - settled % micros(self.width))
         self._save(progress, batch_id)
 
-    def _learn(self, progress: _Progress, until: int, batch: int | str) -> None:
+    def _learn(self, progress: _Progress, until: int) -> None:
         """Test on and then learn from the windows before ``until`` that are still due."""
         waiting = progress.newest_by_open_batch
         if until <= progress.learned_until or not waiting:
             return
         is_due = F.col("window").between(progress.learned_until, until - 1)
         due = self._read_pairs(list(waiting)).where(is_due)
-        models_before = {}
-        for window, moments in sorted(moments_by(due, F.col("window")).items()):
-            models_before[window] = progress.model
+        windows = sorted(collect_at_most(due.select("window").distinct(), _MAX_WINDOWS, "windows"))
+        for part in batched((row.window for row in windows), _WINDOWS_AT_ONCE):
+            pairs = due.where(F.col("window").between(part[0], part[-1]))
+            models = self._models_before_each_window(progress, pairs)
+            publish(self._test(pairs, models), self._sink("results"), part[0])
+        progress.learned_until = until
+        progress.newest_by_open_batch = {name: at for name, at in waiting.items() if at >= until}
+
+    def _models_before_each_window(
+        self, progress: _Progress, pairs: DataFrame
+    ) -> dict[int, LinearModel]:
+        """Learn from the windows in order, and return the model as it was when each one began."""
+        models = {}
+        for window, moments in sorted(moments_by(pairs, F.col("window")).items()):
+            models[window] = progress.model
             progress.moments.fade(self.memory)
             progress.moments.add(moments)
             progress.examples += sum(moments.counts.values())
             if progress.examples >= self.warm_up:
                 progress.model = progress.moments.classifier()
-        if models_before:
-            publish(self._test(due, models_before), self._sink("results"), batch)
-        progress.learned_until = until
-        progress.newest_by_open_batch = {name: at for name, at in waiting.items() if at >= until}
+        return models
 
     def _test(self, pairs: DataFrame, models: dict[int, LinearModel]) -> DataFrame:
         online = prediction_by_key(F.col("window"), models)
