@@ -14,9 +14,9 @@ from truthlag.functions.times import SECOND
 from truthlag.operators.feedback import (
     count_labels,
     count_pairs,
-    flooding_ids,
     join_labels,
     nearest_marks,
+    salt_floods,
 )
 
 SAMPLES = "message_id bigint, id string, time_stamp timestamp, prediction string"
@@ -99,11 +99,15 @@ def test_nearest_marks_are_found_across_any_number_of_slots(spark):
     assert_rows(result, expected)
 
 
-def test_only_ids_that_crowd_one_slot_count_as_flooding(spark):
-    rows = [("copied", at(0))] * 100
-    rows += [("reused", at(60 * minute)) for minute in range(300)]
-    rows += [(f"id {number}", at(0)) for number in range(300)]
-    assert flooding_ids(frame(spark, "id string, time_stamp timestamp", rows)) == ("copied",)
+def test_floods_are_salted_as_far_as_the_other_topic_allows(spark):
+    def topic(**copies):
+        rows = [(id, at(0)) for id, count in copies.items() for _ in range(count)]
+        rows += [("reused", at(60 * minute)) for minute in range(600 - len(rows))]
+        return frame(spark, "id string, time_stamp timestamp", rows)
+
+    rule = salt_floods(JoinRule(), topic(stuck=200), topic(stuck=1, echo=50), tasks=40)
+    assert rule == JoinRule(hot_sample_ids=("stuck",), hot_label_ids=("echo",), salts=40)
+    assert salt_floods(JoinRule(), topic(stuck=200), topic(stuck=200), tasks=40).salts == 3
 
 
 def test_negative_bounds_are_refused(records):

@@ -9,7 +9,6 @@ import pytest
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from truthlag.plans import sql, streams
 from truthlag.plans.catalogue import queries
-from truthlag.streaming import replay
 from truthlag.streaming.running import Stages
 
 QUERIES = queries()
@@ -56,12 +55,6 @@ def test_learner_learns_no_window_twice_after_a_crash(spark, odd_dir, request):
     assert_rows(streams.online_learning(spark, odd_dir, slices=2), undisturbed)
 
 
-def test_stream_in_one_slice_with_state_on_disk(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(replay, "_HEAP_STATE_BYTES_PER_CORE", 0)
-    name = "stream_unlabelled_samples"
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, name)
-
-
 @pytest.mark.parametrize(
     "name",
     [

@@ -11,7 +11,7 @@ from truthlag.config import Faults, Sink
 from truthlag.functions.parsing import quoted
 from truthlag.operators.datasets import file_headers, split_into_messages
 from truthlag.operators.records import inspect_messages
-from truthlag.session import cached, settings, store
+from truthlag.session import UNSORTED_WRITES, cached, settings, store
 from truthlag.sources.topics import write_batch
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def screen_topic(messages: DataFrame, schema: StructType, folder: str) -> Screen
             "payload": F.expr("if(reason is null, null, payload)"),
         }
     )
-    with settings(messages.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+    with settings(messages.sparkSession, UNSORTED_WRITES):
         rows.write.partitionBy("table").parquet(folder)
     stored = messages.sparkSession.read.schema(rows.schema).parquet(folder)
     return Screened(

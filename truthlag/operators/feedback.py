@@ -11,12 +11,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from truthlag.config import LABEL_BOUND, JoinRule
+from truthlag.config import JoinRule
 from truthlag.functions.times import MINUTE, SECOND, interval, micros
 
 # Wider slots copy fewer labels into a second slot; narrower ones split a hot id more finely.
 _BOUNDS_PER_SLOT = 3
 
+# A slot is flooded if one id fills a quarter of a task's share with it, on enough evidence.
+_SHARES = 4
+_LEAST_FLOOD = 20
+
 
 def join_labels(
     samples: DataFrame,
@@ -28,8 +32,8 @@ def join_labels(
     """One row per pair, on batches or on streams with a watermark on ``event_time``.
 
     Label columns whose names the samples also use get the prefix ``label_``. Copies of one record
-    share a slot; in a batch Spark's adaptive skew join splits them, and on streams the rule's
-    salts do. ``label_lag`` is how far a label's event time may lie after its ``time_stamp``.
+    share a slot, so the rule's hot ids are salted by ``message_id``. ``label_lag`` is how far a
+    label's event time may lie after its ``time_stamp``.
     """
     width, bound = _slot_width(rule.bound), micros(rule.bound)
     at = "unix_micros(time_stamp)"
@@ -54,22 +58,37 @@ def join_labels(
 
     taken = set(samples.columns)
     labels = labels.toDF(*(f"label_{name}" if name in taken else name for name in labels.columns))
-    pairs = samples.join(labels, F.expr(" and ".join(conditions)), how)
+    # Spark cannot estimate the size of decoded payloads and might broadcast far too much.
+    pairs = samples.join(labels.hint("merge"), F.expr(" and ".join(conditions)), how)
     return pairs.drop(*keys, *(f"label_{name}" for name in ("id", "event_time", *keys)))
 
 
-def flooding_ids(
-    records: DataFrame, bound: timedelta = LABEL_BOUND, one_in: int = 100, min_count: int = 20
-) -> tuple[str, ...]:
-    """The ids that put at least one in ``one_in`` of all records into a single slot of the join.
+def salt_floods(rule: JoinRule, samples: DataFrame, labels: DataFrame, tasks: int) -> JoinRule:
+    """The rule with salts for the ids that would hold up one of so many tasks.
 
-    These are the ids worth salting. There can be no more than ``one_in`` of them.
+    The records may be a small random part of the topics, since the pairs are the same under any
+    salts. Salting one side repeats the other, so there are only as many salts as keep the repeated
+    records below the size of their topic.
     """
+    hot_samples = {*rule.hot_sample_ids, *flooding_ids(samples, rule.bound, _SHARES * tasks)}
+    hot_labels = {*rule.hot_label_ids, *flooding_ids(labels, rule.bound, _SHARES * tasks)}
+    repeated_shares = [
+        records.agg(F.avg(F.col("id").isin(*ids).cast("int"))).first()[0] or 0
+        for records, ids in ((labels, hot_samples), (samples, hot_labels))
+        if ids
+    ]
+    salts = round(1 / max([1 / tasks, *repeated_shares]))
+    return JoinRule(rule.bound, tuple(sorted(hot_samples)), tuple(sorted(hot_labels)), salts)
+
+
+def flooding_ids(records: DataFrame, bound: timedelta, one_in: int) -> set[str]:
+    """The ids, ``one_in`` at most, that put one in so many records into one slot of the join."""
     key = F.expr(f"struct(id, unix_micros(time_stamp) div {_slot_width(bound)}) as key")
     sizes = records.select(key).rollup("key").count().select("key.id", "count")
     largest = sizes.orderBy(F.desc("count")).take(one_in + 1)
-    least = max([min_count, *(count / one_in for _, count in largest)])
-    return tuple(sorted({id for id, count in largest if id is not None and count >= least}))
+    total = max((count for _, count in largest), default=0)
+    least = max(total / one_in, _LEAST_FLOOD)
+    return {id for id, count in largest if id is not None and count >= least}
 
 
 def count_pairs(

@@ -19,7 +19,8 @@ from truthlag.sources.tables import read_table
 def feedback_join(spark: SparkSession, data_dir: str, bound: timedelta = LABEL_BOUND) -> DataFrame:
     """Every pair of a sample and a label, with both message ids and the label's delay."""
     samples, labels = inputs.samples(spark, data_dir), inputs.labels(spark, data_dir)
-    return join_labels(samples, labels, JoinRule(bound)).select(
+    rule = inputs.salted_rule(spark, data_dir, JoinRule(bound))
+    return join_labels(samples, labels, rule).select(
         F.col("message_id").alias("sample_message_id"),
         "label_message_id",
         "id",

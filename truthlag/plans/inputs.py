@@ -1,29 +1,29 @@
 """The checked inputs that the ready-made queries share."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from truthlag.config import JoinRule
 from truthlag.models import predict
 from truthlag.models.linear import LinearModel, load_models
 from truthlag.operators.datasets import usable_rows
-from truthlag.operators.feedback import count_pairs, flooding_ids
+from truthlag.operators.feedback import count_pairs, salt_floods
 from truthlag.operators.matrices import count_cells, merge_cells, message_cells
-from truthlag.operators.records import counted_outcomes, valid_labels, valid_samples
+from truthlag.operators.records import counted_outcomes, decode, valid_labels, valid_samples
+from truthlag.schemas import LABEL
 from truthlag.session import store
-from truthlag.sources.tables import read_table, table_size
+from truthlag.sources.tables import glimpse, read_table, table_size
 
 LIVE, CANDIDATE = "live", "candidate"
 TOPICS = ("samples", "labels")
 FEEDBACK_TABLES = ("sample_messages", "label_messages")
 
-# Flooding ids are looked for in this many stored bytes of a topic that is large enough to matter.
-_GLIMPSE_BYTES = 256 * 1024
-_WORTH_SALTING_BYTES = 6 * 1024 * 1024
+_WORTH_SALTING_BYTES = 16 * 1024 * 1024
+_GLIMPSE_BYTES_PER_TASK = 8 * 1024
 
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,26 +85,14 @@ def rollup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairs_with_features(spark: SparkSession, data_dir: str, records: DataFrame) -> DataFrame:
     """The counted pairs of valid sample ``records``, which keep their features."""
-    rule = salted_rule(spark, data_dir, both_sides=False)
-    return count_pairs(records, labels(spark, data_dir), ["features"], rule)
-
-
-def salted_rule(
-    spark: SparkSession, data_dir: str, rule: JoinRule = JoinRule(), both_sides: bool = True
-) -> JoinRule:
-    """The rule, extended by the ids that flood the stored topics. The pairs stay the same."""
-
-    def hot_ids(table: str, valid: Callable[[DataFrame], DataFrame]) -> tuple[str, ...]:
-        size = table_size(spark, data_dir, table)
-        if size < _WORTH_SALTING_BYTES:
-            return ()
-        glimpse = read_table(spark, data_dir, table, spread=False).sample(_GLIMPSE_BYTES / size, 0)
-        return flooding_ids(valid(glimpse), rule.bound)
-
-    hot_label_ids = hot_ids("label_messages", valid_labels) if both_sides else ()
-    return replace(
-        rule,
-        hot_sample_ids=rule.hot_sample_ids + hot_ids("sample_messages", valid_samples),
-        hot_label_ids=rule.hot_label_ids + hot_label_ids,
-        salts=max(rule.salts, spark.sparkContext.defaultParallelism),
-    )
+    return count_pairs(records, labels(spark, data_dir), ["features"], salted_rule(spark, data_dir))
+
+
+def salted_rule(spark: SparkSession, data_dir: str, rule: JoinRule = JoinRule()) -> JoinRule:
+    """The rule with salts for the ids that flood the stored topics, unless those are small."""
+    if sum(table_size(spark, data_dir, table) for table in FEEDBACK_TABLES) < _WORTH_SALTING_BYTES:
+        return rule
+    tasks = max(rule.salts, spark.sparkContext.defaultParallelism)
+    size, key = tasks * _GLIMPSE_BYTES_PER_TASK, StructType([LABEL["id"], LABEL["time_stamp"]])
+    glimpses = (decode(glimpse(spark, data_dir, table, size), key) for table in FEEDBACK_TABLES)
+    return salt_floods(rule, *glimpses, tasks)

@@ -1,5 +1,7 @@
 """The stored tables of a deployment: one Parquet file or folder each, in one data folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from truthlag import schemas
@@ -19,6 +21,7 @@ TABLES = {
 
 _WORTH_SPREADING_BYTES = 128 * 1024
 _SPLIT_BYTES = 2 * 1024 * 1024
+_GLIMPSE_FILES = 1000
 
 
 def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
@@ -32,6 +35,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     return rows.repartition(partitions, *rows.columns[:2]) if partitions else rows
 
 
+def glimpse(spark: SparkSession, data_dir: str, name: str, size: int) -> DataFrame:
+    """About so many stored bytes of random rows, for tuning a job. Few files are read for them."""
+    table = read_table(spark, data_dir, name, spread=False)
+    files = sorted(map(unquote, table.inputFiles()))
+    step = 1 + len(files) // _GLIMPSE_FILES
+    fraction = min(1.0, size * step / max(table_size(spark, data_dir, name), 1))
+    return spark.read.schema(table.schema).parquet(*files[::step]).sample(fraction, seed=0)
+
+
 def table_source(spark: SparkSession, data_dir: str, name: str) -> Source:
     """A stored table as a source that can be read as a batch or as a stream."""
     # A file stream accepts a single file only through a pattern, hence the braces.

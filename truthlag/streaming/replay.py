@@ -13,20 +13,19 @@ from truthlag.config import Sink, Source
 from truthlag.functions.parsing import parse_json, parse_time
 from truthlag.functions.times import MINUTE, micros
 from truthlag.operators.records import computed_once
-from truthlag.session import DISK_STATE, settings, work_folder
+from truthlag.session import DISK_STATE, UNSORTED_WRITES, heap_per_core, settings, work_folder
 from truthlag.sources.files import SharedPath
 from truthlag.sources.tables import TABLES, read_table, table_size, table_source
 from truthlag.sources.topics import read_source
 from truthlag.streaming.event_time import END_OF_TIME, heartbeat
 from truthlag.streaming.running import IDLE_BATCHES, STATE_PARTITIONS, Stages
 
-# Stored bytes that one core handles per micro-batch, and that justify a state partition.
-_SLICE_BYTES_PER_CORE = 64 * 1024 * 1024
+# As state, a record takes about 12 times its stored bytes, and up to three slices are held at once.
+# A slice of this share of the heap therefore keeps state within about a third of it.
+_HEAP_SHARE = 0.01
+_MOST_BYTES_PER_CORE = 32 * 1024 * 1024
 _BYTES_PER_PARTITION = 1024 * 1024
 
-# Up to this many stored bytes per core, state stays on the heap; beyond it, it goes to disk.
-_HEAP_STATE_BYTES_PER_CORE = 16 * 1024 * 1024
-
 # Few tasks write any one slice. Small row groups let all cores share in reading it.
 _SPLITTABLE = {"parquet.block.size": 2 * 1024 * 1024, "parquet.enable.dictionary": False}
 
@@ -50,21 +49,22 @@ class Replay:
 
         cores = spark.sparkContext.defaultParallelism
         size = sum(table_size(spark, data_dir, table) for table in tables)
-        slices = max(slices, math.ceil(size / (cores * _SLICE_BYTES_PER_CORE)))
-        self._settings = {
-            STATE_PARTITIONS: min(cores, 1 + size // (slices * _BYTES_PER_PARTITION)),
-            **(DISK_STATE if size > cores * _HEAP_STATE_BYTES_PER_CORE else {}),
-        }
+        slice_bytes = cores * min(heap_per_core(spark) * _HEAP_SHARE, _MOST_BYTES_PER_CORE)
+        slices = max(slices, math.ceil(size / slice_bytes))
+        self._settings = {STATE_PARTITIONS: min(cores, 1 + size // (slices * _BYTES_PER_PARTITION))}
 
         self._waiting: list[str] = []
         if slices == 1:
             self.sources = {table: table_source(spark, data_dir, table) for table in tables}
-        else:
-            self._cut(data_dir, tables, slices)
-            self.sources = {
-                table: Source("parquet", {"path": f"{self.folder}/released/*/topic={table}"})
-                for table in tables
-            }
+            return
+        self.sources = {
+            table: Source("parquet", {"path": f"{self.folder}/released/*/topic={table}"})
+            for table in tables
+        }
+        self._cut(data_dir, tables, slices)
+        # A minute is never cut, so a burst can make a slice far larger than planned.
+        if self._largest_share() * size > 2 * slice_bytes:
+            self._settings |= DISK_STATE
 
     @property
     def remaining(self) -> int:
@@ -124,23 +124,36 @@ class Replay:
         )
         sliced = _sliced(reduce(DataFrame.union, topics), self._order, slices)
         waiting = self._root / "waiting"
-        sliced.write.options(**_SPLITTABLE).partitionBy("slice", "topic").parquet(waiting.uri)
+        with settings(self.spark, UNSORTED_WRITES):
+            sliced.write.options(**_SPLITTABLE).partitionBy("slice", "topic").parquet(waiting.uri)
         written = set(waiting.children())
         self._waiting = [name for at in range(slices) if (name := f"slice={at}") in written]
         (self._root / "released").make_folder()
 
+    def _largest_share(self) -> float:
+        sizes = [(self._root / "waiting" / name).size() for name in self._waiting]
+        return max(sizes) / sum(sizes) if sizes else 0
+
 
 def _sliced(recording: DataFrame, order: str, slices: int) -> DataFrame:
     """Add ``slice``. Cuts are whole minutes after the epoch that share the rows about evenly."""
     cheap_time = F.unix_micros("arrived_at" if "arrived_at" in recording.columns else order)
     levels = [at / slices for at in range(1, slices)]
     quantiles = recording.agg(F.percentile_approx(cheap_time, levels, 100 * slices)).first()[0]
-    minutes = [max(quantile // micros(MINUTE), 1) for quantile in quantiles or [0]]
+    minutes = {max(quantile // micros(MINUTE), 1) for quantile in quantiles or []}
     if order in recording.columns:
         timed = recording.withColumn("_time", F.col(order))
     else:
         texts = computed_once(recording, "_time", parse_json("payload", f"{order} string")[order])
         timed = computed_once(texts, "_time", parse_time(F.col("_time")))
-    cuts = ", ".join(f"{minute * micros(MINUTE)}L" for minute in minutes)
-    passed = F.expr(f"size(filter(array({cuts}), cut -> cut <= unix_micros(_time)))")
-    return timed.withColumn("slice", passed).drop("_time")
+    return timed.withColumn("slice", F.expr(_cuts_passed(sorted(minutes)))).drop("_time")
+
+
+def _cuts_passed(minutes: Sequence[int], earlier: int = 0) -> str:
+    """SQL that counts the cuts up to ``_time`` by bisection; 0 for a row without a time."""
+    if not minutes:
+        return str(earlier)
+    middle = len(minutes) // 2
+    below = _cuts_passed(minutes[:middle], earlier)
+    above = _cuts_passed(minutes[middle + 1 :], earlier + middle + 1)
+    return f"if(_time >= timestamp_seconds({minutes[middle] * 60}), {above}, {below})"
