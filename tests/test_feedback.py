@@ -11,13 +11,9 @@ from tests.compare import assert_rows
 from tests.odd_rows import EPOCH
 from truthlag.config import JoinRule
 from truthlag.functions.times import SECOND
-from truthlag.operators.feedback import (
-    count_labels,
-    count_pairs,
-    join_labels,
-    nearest_marks,
-    salt_floods,
-)
+from truthlag.operators.asof import nearest_marks
+from truthlag.operators.feedback import count_labels, count_pairs, join_labels
+from truthlag.operators.slots import salt_floods
 
 SAMPLES = "message_id bigint, id string, time_stamp timestamp, prediction string"
 LABELS = "message_id bigint, id string, time_stamp timestamp, true_label string"

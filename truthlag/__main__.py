@@ -6,6 +6,7 @@ import logging
 import signal
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from truthlag import config
@@ -23,7 +24,7 @@ def run_monitor(arguments: argparse.Namespace) -> None:
     settings = config.load(MonitorConfig, arguments.config)
     with Monitor(build_session(settings.session), settings) as monitor:
         if arguments.close_until:
-            monitor.close_windows(arguments.close_until)
+            monitor.close_windows(arguments.close_until.isoformat())
         elif arguments.once:
             monitor.run_once()
         else:
@@ -88,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
     monitor.add_argument(
         "--close-until",
         metavar="TIME",
+        type=datetime.fromisoformat,
         help="like --once, and also publish the windows that end by 'YYYY-MM-DD HH:MM:SS' UTC",
     )
 

@@ -13,10 +13,11 @@ from truthlag.config import LABEL_BOUND
 from truthlag.functions.chance import check_probability, uniform
 from truthlag.functions.counting import is_correct, total, total_where
 from truthlag.functions.times import SECOND, micros, window_start
-from truthlag.operators.feedback import count_labels, count_pairs, nearest_marks
+from truthlag.operators.asof import nearest_marks
+from truthlag.operators.feedback import count_labels, count_pairs
 from truthlag.operators.records import SAMPLE_COLUMNS, all_present
 from truthlag.operators.sketches import weighted_quantiles
-from truthlag.session import materialize
+from truthlag.session import materialize, store
 
 # A position after every real time, for samples that have an id but are invalid.
 _NEVER = 2**63 - 1
@@ -60,7 +61,7 @@ def labels_without_sample(
 
     ``sample_records`` includes the invalid samples, since those explain some of the labels.
     """
-    labels = materialize(labels.select("message_id", "id", "true_label", "time_stamp"))
+    labels = store(labels.select("message_id", "id", "true_label", "time_stamp"))
     position = F.when(all_present(SAMPLE_COLUMNS), F.unix_micros("time_stamp")).otherwise(_NEVER)
     samples = sample_records.where("id is not null").select("id", position.alias("at"))
     verdicts = (

@@ -1,25 +1,18 @@
 """Matching samples with the labels that follow them.
 
 A sample and a label form a pair if their ids are equal and the label is stamped from zero to
-``bound`` after the sample, both included. Ids get reused and devices get stuck on one id, so
-records are never partitioned by id alone, but by id and a short slot of time.
+``bound`` after the sample, both included.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from truthlag.config import JoinRule
-from truthlag.functions.times import MINUTE, SECOND, interval, micros
-
-# Wider slots copy fewer labels into a second slot; narrower ones split a hot id more finely.
-_BOUNDS_PER_SLOT = 3
-
-# A slot is flooded if one id fills a quarter of a task's share with it, on enough evidence.
-_SHARES = 4
-_LEAST_FLOOD = 20
+from truthlag.functions.times import interval, micros
+from truthlag.operators.slots import every_salt, own_salt, slot, slots_of_label
 
 
 def join_labels(
@@ -35,23 +28,16 @@ def join_labels(
     share a slot, so the rule's hot ids are salted by ``message_id``. ``label_lag`` is how far a
     label's event time may lie after its ``time_stamp``.
     """
-    width, bound = _slot_width(rule.bound), micros(rule.bound)
     at = "unix_micros(time_stamp)"
-    samples = samples.withColumn("_slot", F.expr(f"{at} div {width}"))
-    labels = labels.withColumn("_slot", _slots_between(f"{at} - {bound}", at, width))
-    keys = ["_slot"]
-    if rule.hot_sample_ids:
-        keys.append("_sample_salt")
-        samples, labels = _salted(samples, labels, rule.hot_sample_ids, rule.salts, keys[-1])
-    if rule.hot_label_ids:
-        keys.append("_label_salt")
-        labels, samples = _salted(labels, samples, rule.hot_label_ids, rule.salts, keys[-1])
+    keys = _join_keys(at, rule)
+    for key, (of_sample, of_label) in keys.items():
+        samples, labels = samples.withColumn(key, of_sample), labels.withColumn(key, of_label)
 
     conditions = [f"{key} = label_{key}" for key in ("id", *keys)]
     # Only a delay from zero to the bound is its own remainder. Spark would try to read a plain
     # comparison as a limit on state, which is what the condition on the event times is for.
     delay = f"unix_micros(label_time_stamp) - {at}"
-    conditions.append(f"pmod({delay}, {bound + 1}) = {delay}")
+    conditions.append(f"pmod({delay}, {micros(rule.bound) + 1}) = {delay}")
     if "event_time" in samples.columns:
         latest = f"event_time + interval {interval(rule.bound + label_lag)}"
         conditions.append(f"label_event_time >= event_time and label_event_time <= {latest}")
@@ -63,34 +49,6 @@ def join_labels(
     return pairs.drop(*keys, *(f"label_{name}" for name in ("id", "event_time", *keys)))
 
 
-def salt_floods(rule: JoinRule, samples: DataFrame, labels: DataFrame, tasks: int) -> JoinRule:
-    """The rule with salts for the ids that would hold up one of so many tasks.
-
-    The records may be a small random part of the topics, since the pairs are the same under any
-    salts. Salting one side repeats the other, so there are only as many salts as keep the repeated
-    records below the size of their topic.
-    """
-    hot_samples = {*rule.hot_sample_ids, *flooding_ids(samples, rule.bound, _SHARES * tasks)}
-    hot_labels = {*rule.hot_label_ids, *flooding_ids(labels, rule.bound, _SHARES * tasks)}
-    repeated_shares = [
-        records.agg(F.avg(F.col("id").isin(*ids).cast("int"))).first()[0] or 0
-        for records, ids in ((labels, hot_samples), (samples, hot_labels))
-        if ids
-    ]
-    salts = round(1 / max([1 / tasks, *repeated_shares]))
-    return JoinRule(rule.bound, tuple(sorted(hot_samples)), tuple(sorted(hot_labels)), salts)
-
-
-def flooding_ids(records: DataFrame, bound: timedelta, one_in: int) -> set[str]:
-    """The ids, ``one_in`` at most, that put one in so many records into one slot of the join."""
-    key = F.expr(f"struct(id, unix_micros(time_stamp) div {_slot_width(bound)}) as key")
-    sizes = records.select(key).rollup("key").count().select("key.id", "count")
-    largest = sizes.orderBy(F.desc("count")).take(one_in + 1)
-    total = max((count for _, count in largest), default=0)
-    least = max(total / one_in, _LEAST_FLOOD)
-    return {id for id, count in largest if id is not None and count >= least}
-
-
 def count_pairs(
     samples: DataFrame, labels: DataFrame, keep: Sequence[str] = (), rule: JoinRule = JoinRule()
 ) -> DataFrame:
@@ -131,16 +89,16 @@ def count_labels(
     both = samples.select("id", at, *keep).unionByName(
         labels.select("id", at, "true_label"), allowMissingColumns=True
     )
-    earliest = f"if(true_label is null, _at, _at - {micros(widest)})"
+    slots = f"if(true_label is null, array({slot('_at', widest)}), {slots_of_label('_at', widest)})"
     events = (
         both.groupBy(*both.columns)
         .agg(F.expr("count(*) as copies"))
-        .withColumn("_slot", _slots_between(earliest, "_at", _slot_width(widest)))
+        .withColumn("_slot", F.explode(F.expr(slots)))
     )
     group = ["id", "_slot"]
     if hot_ids:
         group.append("_salt")
-        own, every = _salts(hot_ids, salts, "_at", *keep)
+        own, every = own_salt(hot_ids, salts, "_at", *keep), every_salt(hot_ids, salts)
         own_or_every = F.when(F.isnull("true_label"), F.array(own)).otherwise(every)
         events = events.withColumn("_salt", F.explode(own_or_every))
 
@@ -179,71 +137,16 @@ def count_labels(
     )
 
 
-def nearest_marks(
-    probes: DataFrame, marks: DataFrame, combine: Callable[[str], Column] = F.sum
-) -> DataFrame:
-    """An as-of join in both directions, by ``id`` and the time ``at`` in microseconds.
+def _join_keys(at: str, rule: JoinRule) -> dict[str, tuple[Column, Column]]:
+    """The keys beside the id, each as its column for samples and its column for labels."""
 
-    There is one row per id and time with a probe, holding the ``combine``d values of ``probe``.
-    ``before`` is the id's last ``mark`` at or before that time and ``after`` its first at or after
-    it, however far away. Of marks with equal times the greatest counts.
+    def split_and_repeated(ids: Sequence[str]) -> tuple[Column, Column]:
+        return own_salt(ids, rule.salts, "message_id"), F.explode(every_salt(ids, rule.salts))
 
-    Each minute of an id is searched on its own. What lies beyond it comes from a summary with one
-    row per minute, so no task sees more of an id than one minute's times or one row per minute.
-    """
-    timeline = (
-        probes.unionByName(marks, allowMissingColumns=True)
-        .groupBy("id", "at")
-        .agg(combine("probe").alias("probe"), F.max("mark").alias("mark"))
-        .withColumn("slot", F.expr(f"at div {micros(MINUTE)}"))
-        .repartition("id", "slot")
-    )
-    # Both readers of the timeline use all of its columns, which lets them share one shuffle.
-    slots = timeline.groupBy("id", "slot").agg(
-        F.expr("count(probe) as probes"),
-        F.expr("min_by(mark, at) filter (where mark is not null) as first"),
-        F.expr("max_by(mark, at) filter (where mark is not null) as last"),
-    )
-    across_slots = "ignore nulls over (partition by id order by slot)"
-    beyond = slots.selectExpr(
-        "id",
-        "slot",
-        "probes",
-        f"lag(last) {across_slots} as earlier",
-        f"lead(first) {across_slots} as later",
-    ).where("probes > 0 and coalesce(earlier, later) is not null")
-
-    within_slot = "ignore nulls over (partition by id, slot order by at)"
-    nearby = timeline.selectExpr(
-        "*", f"lag(mark) {within_slot} as previous", f"lead(mark) {within_slot} as next"
-    ).where("probe is not null")
-    return nearby.join(beyond, ["id", "slot"], "left").selectExpr(
-        "id",
-        "at",
-        "probe",
-        "coalesce(mark, previous, earlier) as before",
-        "coalesce(mark, next, later) as after",
-    )
-
-
-def _slot_width(bound: timedelta) -> int:
-    return micros(max(bound, SECOND)) * _BOUNDS_PER_SLOT
-
-
-def _slots_between(earliest: str, latest: str, width: int) -> Column:
-    """One row for each slot from one SQL time in microseconds to another."""
-    return F.expr(f"explode(sequence(({earliest}) div {width}, ({latest}) div {width}))")
-
-
-def _salted(
-    split: DataFrame, repeated: DataFrame, ids: Sequence[str], salts: int, column: str
-) -> tuple[DataFrame, DataFrame]:
-    """Deal one side's records of the ids out over the salts; repeat the other side's for each."""
-    own, every = _salts(ids, salts, "message_id")
-    return split.withColumn(column, own), repeated.withColumn(column, F.explode(every))
-
-
-def _salts(ids: Sequence[str], salts: int, *identity: str) -> tuple[Column, Column]:
-    """A record's own salt and the array of all salts of its id. Other ids have a single one."""
-    ways = F.when(F.col("id").isin(*ids), salts).otherwise(1)
-    return F.pmod(F.hash(*identity), ways), F.sequence(F.lit(0), ways - 1)
+    label_slots = F.explode(F.expr(slots_of_label(at, rule.bound)))
+    keys = {"_slot": (F.expr(slot(at, rule.bound)), label_slots)}
+    if rule.hot_sample_ids:
+        keys["_sample_salt"] = split_and_repeated(rule.hot_sample_ids)
+    if rule.hot_label_ids:
+        keys["_label_salt"] = split_and_repeated(rule.hot_label_ids)[::-1]
+    return keys

@@ -66,19 +66,18 @@ def zero_filled(cells: DataFrame, keys: Sequence[str], square: bool = False) ->
 
 
 def nest(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per matrix: its ``confusion_matrix`` as {actual: {predicted: n}} and ``total``."""
+    """One row per matrix: its ``confusion_matrix`` as {actual: {predicted: n}} and ``total``.
+
+    Classes are sorted, so that equal matrices give equal messages.
+    """
     rows = (
         cells.repartition(*keys)
         .groupBy(*keys, "actual")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(predicted, n))) as row"),
-            F.expr("sum(n) as n"),
-        )
-    )
-    return rows.groupBy(*keys).agg(
-        F.expr("map_from_entries(collect_list(struct(actual, row))) as confusion_matrix"),
-        F.expr("sum(n) as total"),
+        .agg(F.expr("sort_array(collect_list(struct(predicted, n))) as row"), F.expr("sum(n) as n"))
     )
+    by_actual = F.expr("map_from_entries(sort_array(collect_list(struct(actual, row))))")
+    matrix = F.transform_values(by_actual, lambda _, row: F.map_from_entries(row))
+    return rows.groupBy(*keys).agg(matrix.alias("confusion_matrix"), F.expr("sum(n) as total"))
 
 
 def encode_matrices(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -95,7 +95,7 @@ def metrics_as_maps(cells: DataFrame, keys: Sequence[str], names: Sequence[str])
     def as_map(name: str) -> Column:
         if name in CLASS_METRICS:
             entry = f"if(class_key is null, null, struct(class_key, {formula(name)}))"
-            values = f"map_from_entries(collect_list({entry}))"
+            values = f"map_from_entries(sort_array(collect_list({entry})))"
         else:
             values = f"map('{name}', {formula(name)})"
         return F.expr(f"if(count(class_key) = 0, null, {values}) as `{name}`")

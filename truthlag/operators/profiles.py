@@ -106,22 +106,18 @@ def drift_from_baseline(samples: DataFrame, baseline: DataFrame, width: timedelt
     sets = counts.groupBy("position", "set").agg(
         F.sum("count").alias("n"), F.expr("sum(value * count) / sum(count)").alias("mean_value")
     )
-    baselines = sets.where(in_baseline).select(
+    baseline_per_feature = sets.where(in_baseline).select(
         "position", F.col("n").alias("baseline_n"), F.col("mean_value").alias("baseline_mean")
     )
 
-    ranked = counts.withColumn("baseline_count", F.when(in_baseline, F.col("count")).otherwise(0))
-    for rank, count, keys in (
-        ("baseline_rank", "baseline_count", ["position"]),
-        ("rank", "count", ["position", "set"]),
-    ):
-        ranked = scan(ranked, rank, F.sum, count, ["value"], keys, block=F.col("block"))
-    tied = F.sum("baseline_count").over(Window.partitionBy("position", "block", "value"))
+    weight, block = f"if(set = {_BASELINE}, count, 0)", F.col("block")
+    tied = F.sum(F.expr(weight)).over(Window.partitionBy("position", "block", "value"))
+    ranked = scan(counts, "baseline_rank", F.sum, weight, ["value"], ["position"], block)
+    in_windows = ranked.withColumn("tied", tied).where(~in_baseline)
     compared = (
-        ranked.withColumn("tied", tied)
-        .where(~in_baseline)
+        scan(in_windows, "rank", F.sum, "count", ["value"], ["position", "set"], block)
         .join(sets, ["position", "set"])
-        .join(F.broadcast(baselines), "position", "left")
+        .join(F.broadcast(baseline_per_feature), "position", "left")
     )
     gap = F.greatest(
         F.expr("abs(rank / n - baseline_rank / baseline_n)"),

@@ -11,9 +11,10 @@ from truthlag.config import JoinRule
 from truthlag.models import predict
 from truthlag.models.linear import LinearModel, load_models
 from truthlag.operators.datasets import usable_rows
-from truthlag.operators.feedback import count_pairs, salt_floods
+from truthlag.operators.feedback import count_pairs
 from truthlag.operators.matrices import count_cells, merge_cells, message_cells
 from truthlag.operators.records import counted_outcomes, decode, valid_labels, valid_samples
+from truthlag.operators.slots import salt_floods
 from truthlag.schemas import LABEL
 from truthlag.session import store
 from truthlag.sources.tables import glimpse, read_table, table_size

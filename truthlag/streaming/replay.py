@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from truthlag.config import Sink, Source
 from truthlag.functions.parsing import parse_json, parse_time
-from truthlag.functions.times import MINUTE, micros
 from truthlag.operators.records import computed_once
 from truthlag.session import DISK_STATE, UNSORTED_WRITES, heap_per_core, settings, work_folder
 from truthlag.sources.files import SharedPath
@@ -137,10 +136,11 @@ class Replay:
 
 def _sliced(recording: DataFrame, order: str, slices: int) -> DataFrame:
     """Add ``slice``. Cuts are whole minutes after the epoch that share the rows about evenly."""
-    cheap_time = F.unix_micros("arrived_at" if "arrived_at" in recording.columns else order)
+    cheap_time = "arrived_at" if "arrived_at" in recording.columns else order
+    traffic = recording.groupBy(F.expr(f"unix_seconds({cheap_time}) div 60 as minute")).count()
     levels = [at / slices for at in range(1, slices)]
-    quantiles = recording.agg(F.percentile_approx(cheap_time, levels, 100 * slices)).first()[0]
-    minutes = {max(quantile // micros(MINUTE), 1) for quantile in quantiles or []}
+    quantiles = traffic.agg(F.percentile("minute", levels, F.col("count"))).first()[0]
+    minutes = {max(int(quantile), 1) for quantile in quantiles or []}
     if order in recording.columns:
         timed = recording.withColumn("_time", F.col(order))
     else:
