@@ -7,12 +7,14 @@ from datetime import timedelta
 import pytest
 
 from tests.builders import at, frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.odd_rows import EPOCH
 from truthlag.config import JoinRule
-from truthlag.functions.times import SECOND
+from truthlag.functions.times import MINUTE, SECOND
 from truthlag.operators.asof import nearest_marks
 from truthlag.operators.feedback import count_labels, count_pairs, join_labels
+from truthlag.operators.matrices import count_cells
+from truthlag.operators.records import counted_outcomes
 from truthlag.operators.slots import salt_floods
 
 SAMPLES = "message_id bigint, id string, time_stamp timestamp, prediction string"
@@ -64,6 +66,12 @@ def test_counted_pairs_equal_enumerated_pairs(records, rule):
     assert_rows(result, [(*key, count) for key, count in counts.items()])
 
 
+def test_counted_pairs_add_up_to_the_same_cells(records):
+    pairs = counted_outcomes(count_pairs(*records, keep=["prediction"]))
+    enumerated = count_cells(counted_outcomes(join_labels(*records)), MINUTE)
+    assert_rows(count_cells(pairs, MINUTE, weight="pairs"), rows_of(enumerated))
+
+
 def test_counting_billions_of_pairs_does_not_form_them(spark):
     size = 100_000
     records = spark.range(size).selectExpr("timestamp_micros(id) as time_stamp", "'stuck' as id")

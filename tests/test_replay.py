@@ -1,11 +1,12 @@
-"""How stored topics are cut and sized when they are large for the memory at hand."""
+"""How stored topics are cut, sized and salted for a replay, and played in order of arrival."""
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import arrow_table, at, label, sample
-from tests.compare import assert_rows
-from truthlag.plans import inputs
+from tests.compare import as_pandas, assert_rows, run_sql
+from truthlag.plans import inputs, sql
+from truthlag.plans.monitor import monitor_on_timed_triggers
 from truthlag.schemas import MESSAGES
 from truthlag.session import DISK_STATE
 from truthlag.streaming import replay
@@ -50,3 +51,11 @@ def test_a_flood_in_the_stored_topics_is_found_and_changes_no_count(spark, tmp_p
     assert inputs.salted_rule(spark, data_dir).hot_sample_ids == ("0",)
     pairs = inputs.pairs_with_features(spark, data_dir, inputs.samples(spark, data_dir))
     assert_rows(pairs.groupBy("id").sum("pairs"), [("0", 100), ("1", 1)])
+
+
+def test_a_live_run_publishes_most_windows_and_none_twice(spark, odd_dir):
+    live = as_pandas(monitor_on_timed_triggers(spark, odd_dir, slices=2))
+    complete = as_pandas(run_sql(odd_dir, sql.statement("monitor_end_to_end")))
+    keys = ["window_start", "class_key"]
+    assert list(live.columns) == list(complete.columns) and not live.duplicated(keys).any()
+    assert len(complete) >= len(live.merge(complete, on=keys)) == len(live) > 0.9 * len(complete)

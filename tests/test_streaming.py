@@ -1,6 +1,8 @@
 """How the stages behave live: what they forget, drop, resume, and do on failure."""
 
+import time
 from datetime import timedelta
+from threading import Event
 
 import pytest
 
@@ -137,16 +139,24 @@ def test_labels_of_one_minute_never_make_each_other_late(spark, topics, as_job,
     assert counts == {0: 0, 1: 2}
 
 
-def test_one_failing_stage_is_named_and_stops_all(spark, topics, as_job):
+def test_a_failing_stage_is_named_and_stops_the_others_after_their_batch(spark, topics, as_job):
+    started, finished = Event(), Event()
+
+    def work(batch, batch_id):
+        started.set()
+        time.sleep(2)
+        finished.set()
+
     def fail(batch, batch_id):
+        started.wait(60)
         raise OSError("made-up failure")
 
     topics[0].send("anything")
-    messages, pause = follow(spark, topics[0].sink), timedelta(milliseconds=100)
+    messages, pause = follow(spark, topics[0].sink), timedelta(seconds=1)
     job = as_job(
-        sound=for_each_batch(messages, lambda *_: None, pause),
-        broken=for_each_batch(messages, fail, pause),
+        sound=for_each_batch(messages, work, pause), broken=for_each_batch(messages, fail, pause)
     )
     with pytest.raises(StageFailure, match="broken"):
         job.run()
-    assert len(job.queries) == 2 and spark.streams.active == []
+    assert finished.is_set() and job.queries["sound"].lastProgress.batchId == 0
+    assert spark.streams.active == []

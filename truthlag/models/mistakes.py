@@ -12,6 +12,7 @@ from truthlag.models.linear import LinearModel, best_place
 from truthlag.models.passes import feature_matrix
 from truthlag.models.scaling import Scaling
 from truthlag.operators.feedback import count_pairs
+from truthlag.operators.slots import copy_salt
 from truthlag.schemas import FEATURES
 from truthlag.session import materialize, ship_package, store
 
@@ -26,9 +27,9 @@ _SETTLED = 0.01
 
 def misclassified(scored: DataFrame, labels: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
     """The scored samples with at least one pair whose label differs from their prediction."""
-    scored = store(scored)
-    wrong = count_pairs(scored, labels, ["prediction"], rule).where(~is_correct())
-    return scored.join(wrong, ["id", "time_stamp", "prediction"], "left_semi")
+    salted, keep = store(scored).select("*", copy_salt()), ["prediction", "salt"]
+    wrong = count_pairs(salted, labels, keep, rule).where(~is_correct())
+    return salted.join(wrong, ["id", "time_stamp", *keep], "left_semi").drop("salt")
 
 
 def cluster_samples(samples: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:

@@ -6,7 +6,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truthlag.config import LABEL_BOUND
@@ -15,8 +15,9 @@ from truthlag.functions.counting import is_correct, total, total_where
 from truthlag.functions.times import SECOND, micros, window_start
 from truthlag.operators.asof import nearest_marks
 from truthlag.operators.feedback import count_labels, count_pairs
-from truthlag.operators.records import SAMPLE_COLUMNS, all_present
+from truthlag.operators.records import LABEL_COLUMNS, SAMPLE_COLUMNS, all_present
 from truthlag.operators.sketches import weighted_quantiles
+from truthlag.operators.slots import copy_salt
 from truthlag.session import materialize, store
 
 # A position after every real time, for samples that have an id but are invalid.
@@ -61,11 +62,12 @@ def labels_without_sample(
 
     ``sample_records`` includes the invalid samples, since those explain some of the labels.
     """
-    labels = store(labels.select("message_id", "id", "true_label", "time_stamp"))
+    labels = store(labels.select("message_id", *LABEL_COLUMNS)).select("*", copy_salt())
+    probes = labels.selectExpr("id", "unix_micros(time_stamp) as at", "salt as probe")
     position = F.when(all_present(SAMPLE_COLUMNS), F.unix_micros("time_stamp")).otherwise(_NEVER)
     samples = sample_records.where("id is not null").select("id", position.alias("at"))
     verdicts = (
-        nearest_marks(_probes(labels), samples.selectExpr("*", "at as mark"))
+        nearest_marks(probes, samples.selectExpr("*", "at as mark"), combine=_distinct_values)
         .where(f"before is null or at - before > {micros(bound)}")
         .selectExpr(
             "id",
@@ -75,9 +77,11 @@ def labels_without_sample(
                      when after = {_NEVER} then 'sample_invalid'
                      else 'no_sample' end as reason""",
             f"at - coalesce(before, nullif(after, {_NEVER})) as gap_us",
+            "explode_outer(probe) as salt",
         )
     )
-    return labels.join(verdicts, ["id", "time_stamp"]).select(*labels.columns, "reason", "gap_us")
+    unmatched = labels.join(verdicts, ["id", "time_stamp", "salt"])
+    return unmatched.select("message_id", *LABEL_COLUMNS, "reason", "gap_us")
 
 
 def label_conflicts(labels: DataFrame) -> DataFrame:
@@ -186,6 +190,10 @@ def score_producers(
     return funnel.withColumns({"accuracy": accuracy, "z_score": z_score}).drop("correct")
 
 
+def _distinct_values(column: str) -> Column:
+    return F.when(F.count(column) > 0, F.collect_set(column))
+
+
 def _probes(records: DataFrame) -> DataFrame:
     """Probes whose sum is the number of records with that id and time."""
     return records.selectExpr("id", "unix_micros(time_stamp) as at", "1 as probe")

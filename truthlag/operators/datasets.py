@@ -20,7 +20,7 @@ from truthlag.schemas import FEATURES
 LINE = ("file_id", "line_no")
 
 # A file is joined to its header in pieces of this many lines, so a huge file is no hot key.
-_LINES_PER_PIECE = 100_000
+_LINES_PER_PIECE = 10_000
 
 
 def file_headers(lines: DataFrame, separator: str = ",") -> DataFrame:

@@ -20,6 +20,8 @@ _BOUNDS_PER_SLOT = 3
 _FLOODS_PER_TASK = 4
 _LEAST_FLOOD = 20
 
+_COPY_SALTS = 4096
+
 
 def slot(at: str, bound: timedelta) -> str:
     """The slot of a time, from and to SQL. ``at`` is in microseconds."""
@@ -42,6 +44,15 @@ def every_salt(hot_ids: Sequence[str], salts: int) -> Column:
     return F.sequence(F.lit(0), _salt_count(hot_ids, salts) - 1)
 
 
+def copy_salt() -> Column:
+    """A salt for every message, for findings that are joined back to it by id and time.
+
+    Findings carry only the salts that occur, so a lone message costs nothing extra, while countless
+    copies of one are spread over many tasks.
+    """
+    return F.pmod(F.hash("message_id"), _COPY_SALTS).alias("salt")
+
+
 def salt_floods(rule: JoinRule, samples: DataFrame, labels: DataFrame, tasks: int) -> JoinRule:
     """The rule with salts for the ids that would hold up one of so many tasks.
 

@@ -20,7 +20,7 @@ STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Whether a moved watermark starts a batch even without input. Only windows need that.
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
-_POLL_SECONDS = 0.5
+_POLL_SECONDS = 0.2
 _REPORT_SECONDS = 30
 
 
@@ -58,13 +58,17 @@ class Stages:
     def __exit__(self, *_: object) -> None:
         self.stop()
 
-    def stop(self) -> None:
+    def stop(self, grace_seconds: float = 0) -> None:
+        """Stop all stages. A batch still running after the grace time is repeated at a restart."""
+        deadline = time.monotonic() + grace_seconds
         for query in list(self.queries.values()):
+            while time.monotonic() < deadline and query.status["isTriggerActive"]:
+                time.sleep(_POLL_SECONDS)
             query.stop()
 
-    def run(self) -> None:
-        """Run on the stages' triggers until one of them ends or fails."""
-        with self:
+    def run(self, grace_seconds: float = 25) -> None:
+        """Run on the stages' triggers until one of them ends or fails, or the program is ended."""
+        try:
             queries = [self._start(name) for name in self._writers]
             next_report = time.monotonic()
             while all(query.isActive for query in queries):
@@ -73,6 +77,8 @@ class Stages:
                     next_report += _REPORT_SECONDS
                 time.sleep(_POLL_SECONDS)
             self._raise_if_failed()
+        finally:
+            self.stop(grace_seconds)
 
     def run_once(self, *names: str) -> None:
         """Let the named stages, by default all, work off what has arrived one after the other.
