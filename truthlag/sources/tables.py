@@ -19,8 +19,6 @@ TABLES = {
     "dataset_lines": schemas.DATASET_LINES,
 }
 
-_WORTH_SPREADING_BYTES = 128 * 1024
-_SPLIT_BYTES = 2 * 1024 * 1024
 _GLIMPSE_FILES = 1000
 
 
@@ -31,8 +29,7 @@ def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read a table by its declared schema. ``spread`` is for readers that decode its texts."""
     rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    partitions = decoding_partitions(spark, data_dir, name) if spread else None
-    return rows.repartition(partitions, *rows.columns[:2]) if partitions else rows
+    return spread_out(rows) if spread and _holds_text(name) else rows
 
 
 def glimpse(spark: SparkSession, data_dir: str, name: str, size: int) -> DataFrame:
@@ -48,15 +45,23 @@ def table_source(spark: SparkSession, data_dir: str, name: str) -> Source:
     """A stored table as a source that can be read as a batch or as a stream."""
     # A file stream accepts a single file only through a pattern, hence the braces.
     options = {"path": f"{data_dir}/{{{name}}}.parquet"}
-    return Source("parquet", options, decoding_partitions(spark, data_dir, name))
+    stored = read_table(spark, data_dir, name, spread=False)
+    return Source("parquet", options, _decoding_partitions(stored) if _holds_text(name) else None)
 
 
-def decoding_partitions(spark: SparkSession, data_dir: str, name: str) -> int | None:
-    """One partition per core for a table of text too small to give every core a split.
+def spread_out(stored: DataFrame) -> DataFrame:
+    """Deal a table of text that is one single file, which one task might have to read, to many.
 
-    Decoding a text costs far more than moving it. Larger tables are decoded where they lie.
+    Decoding a text costs far more than moving it. Tables of several files stay where they lie.
     """
-    if TABLES[name] not in (schemas.MESSAGES, schemas.DATASET_LINES):
-        return None
-    cores, size = spark.sparkContext.defaultParallelism, table_size(spark, data_dir, name)
-    return cores if _WORTH_SPREADING_BYTES < size < cores * _SPLIT_BYTES else None
+    partitions = _decoding_partitions(stored)
+    return stored.repartition(partitions, *stored.columns[:2]) if partitions else stored
+
+
+def _decoding_partitions(stored: DataFrame) -> int | None:
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return partitions if len(stored.inputFiles()) == 1 else None
+
+
+def _holds_text(name: str) -> bool:
+    return TABLES[name] in (schemas.MESSAGES, schemas.DATASET_LINES)
