@@ -5,10 +5,13 @@ A document is a ``doc_id`` with a ``text``, either of which may be null. Rows th
 the same document and share its result; rows that repeat only the id are different documents.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truthlag.functions.counting import total
+from truthlag.session import store
 
 # Keys, numbers or words in a side that is still broadcast: some tens of megabytes in memory.
 MAX_BROADCAST_VALUES = 500_000
@@ -25,7 +28,26 @@ def broadcast_if_small(stored: DataFrame, values: Column | None = None) -> DataF
     ``values`` says how many values a row holds, where that varies.
     """
     size = stored.select(total(F.lit(1) if values is None else values)).first()[0]
-    return F.broadcast(stored) if size <= MAX_BROADCAST_VALUES else stored
+    return broadcast_below(stored, size)
+
+
+def broadcast_below(rows: DataFrame, size: int) -> DataFrame:
+    """The same for a side that is known to hold no more than ``size`` values."""
+    return F.broadcast(rows) if size <= MAX_BROADCAST_VALUES else rows
+
+
+def recurring(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The rows whose keys occur more than once, with their ``count`` and further aggregates.
+
+    Unlike a window over the keys, this never needs all rows of a frequent key in one task.
+    """
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("count"), *aggregates)
+    return rows.join(broadcast_if_small(store(groups.where("count > 1"))), list(keys))
+
+
+def later_occurrences(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """The rows whose keys occur earlier in the order, with the ``first`` place where they do."""
+    return recurring(rows, keys, F.min(order).alias("first")).where(order != F.col("first"))
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -34,6 +56,12 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return _packed(docs).join(keys, "doc", "left_anti").select("row.*")
 
 
+def once_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row, with all its columns, for each ``doc`` in a stored table."""
+    found = _packed(docs).join(broadcast_if_small(wanted.select("doc")), "doc", "left_semi")
+    return found.dropDuplicates(["doc"]).select("row.*")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, **columns: Column) -> DataFrame:
     """Add columns computed from each row's findings, which are null where it has none.
 

@@ -93,28 +93,31 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
     Null and empty texts have no spans. Repeated rows all count and get the same spans. All columns
     stay, except that one named ``spans`` is replaced. No rows give no rows.
     """
+    return with_findings(docs, _findings(docs, disclosure), spans=T.or_nothing(_spans()))
+
+
+def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
+    """Every row with the spans of ``find_personal_data`` replaced in ``text``.
+
+    Spans that overlap or touch are replaced as one. Null stays null, and no column is added.
+    """
+    spans = T.merge_spans(T.or_nothing(_spans()))
+    masked = T.replace_spans(F.col("row.text"), spans, lambda span: span["replacement"])
+    return with_findings(docs, _findings(docs, disclosure), text=masked)
+
+
+def _findings(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """The ``entities`` and the disclosing ``terms`` of each ``doc`` that names an entity."""
     mentioned = _mentions(F.col("text"), disclosure.reach).alias("mentions")
     named = store(docs.select(document_key(), mentioned)).where(F.size("mentions") > 0)
-    terms = _disclosing_terms(docs, named, disclosure)
     entities = F.transform("mentions", lambda mention: mention.dropFields("entity", "context"))
     findings = store(
         named.select("doc", entities.alias("entities"))
         .distinct()
-        .join(terms, "doc", "left")
+        .join(_disclosing_terms(docs, named, disclosure), "doc", "left")
         .withColumn("terms", T.or_nothing("terms"))
     )
-    side = broadcast_if_small(findings, F.size("entities") + F.size("terms"))
-    return with_findings(docs, side, spans=T.or_nothing(_spans(F.col("row.text"))))
-
-
-def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """The rows of ``find_personal_data`` with the spans replaced in ``text``.
-
-    Spans that overlap or touch are replaced as one. They still refer to the original text.
-    """
-    spans = T.merge_spans(F.col("spans"))
-    masked = T.replace_spans(F.col("text"), spans, lambda span: span["replacement"])
-    return find_personal_data(docs, disclosure).withColumn("text", masked)
+    return broadcast_if_small(findings, F.size("entities") + F.size("terms"))
 
 
 def _mentions(text: Column, reach: int) -> Column:
@@ -172,14 +175,12 @@ def _disclosing_terms(docs: DataFrame, named: DataFrame, disclosure: Disclosure)
     return exposed.groupBy("doc").agg(F.collect_set("term").alias("terms"))
 
 
-def _spans(text: Column) -> Column:
+def _spans() -> Column:
     """The spans of a document's ``entities`` and of its disclosing ``terms`` outside them."""
-    entities, terms = F.col("entities"), F.col("terms")
+    text, entities, terms = F.col("row.text"), F.col("entities"), F.col("terms")
 
     def is_exposed(word: Column) -> Column:
-        within = F.exists(
-            entities, lambda entity: (entity["start"] < word["end"]) & (word["start"] < entity["end"])
-        )
+        within = F.exists(entities, lambda one: (one.start < word.end) & (word.start < one.end))
         return F.array_contains(terms, F.lower(word["value"])) & ~within
 
     def masked_word(word: Column) -> Column:

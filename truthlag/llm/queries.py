@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from truthlag.llm import text as T
 from truthlag.llm.decontamination import find_overlaps
+from truthlag.llm.minhash import Matching
 from truthlag.llm.mixing import mix_sources, repeating_weights
+from truthlag.llm.near_duplicates import find_near_duplicates
+from truthlag.llm.passages import cut_repeated_passages
 from truthlag.llm.privacy import KINDS, find_personal_data
 from truthlag.llm.quality import judge_quality
 from truthlag.llm.tables import read_table
 
+NEAR_COPIES = Matching(percent=85)
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -68,3 +72,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     usage = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS)).usage()
     return usage.select("doc.doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    found = find_near_duplicates(read_table(spark, data_dir, "documents"), NEAR_COPIES)
+    return found.select("doc.doc_id", "n_shingles", "component_id", "kept")
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that the corpus holds earlier, and what was cut."""
+    return cut_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "text", (F.size("spans") > 0).alias("has_repeats"), "n_cut_words", "spans"
+    )
