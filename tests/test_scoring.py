@@ -1,6 +1,7 @@
 """Applying linear, pickled and remote models."""
 
 import json
+import shutil
 import sys
 from urllib.error import HTTPError
 
@@ -16,6 +17,7 @@ from truthlag.models import open_model, predict
 from truthlag.models.evaluation import decision_margins
 from truthlag.models.external import ServiceModel
 from truthlag.models.linear import LinearModel, load_models, save_model
+from truthlag.plans.models import compare_models, retrain_on_feedback
 from truthlag.schemas import FEATURES, MODEL_WEIGHTS
 
 POINTS = np.random.default_rng(1).normal(size=(50, len(FEATURES))) * 3
@@ -79,6 +81,21 @@ def test_a_saved_model_is_the_same_and_never_overwritten(spark, tmp_path):
         save_model(spark, "newer", BY_ALCOHOL, str(tmp_path / "model"))
 
 
+def test_any_number_of_classes_is_scored_inside_the_jvm(points, capsys):
+    model = LinearModel(tuple(map(str, range(40))), np.zeros(40), np.ones((40, len(FEATURES))))
+    predict(decision_margins(points, {"m": model}), model).explain()
+    assert "Python" not in capsys.readouterr().out
+
+
+def test_a_retrained_model_can_be_compared_with_the_stored_ones(spark, odd_dir, tmp_path):
+    data_dir = shutil.copytree(odd_dir, tmp_path / "tables")
+    retrain_on_feedback(spark, odd_dir, folder=str(tmp_path / "model"))
+    for file in (tmp_path / "model").glob("*.parquet"):
+        shutil.copy(file, data_dir / "model_weights.parquet")
+    compared = rows_of(compare_models(spark, str(data_dir)).select("model_name"))
+    assert {("live",), ("retrained",)} <= set(compared)
+
+
 def test_a_model_file_sees_only_the_features(spark, points, tmp_path):
     (tmp_path / "model.pkl").write_bytes(cloudpickle.dumps(HueRegressor()))
     model = open_model(spark, ModelConfig(file=str(tmp_path / "model.pkl")))

@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import frame
 from tests.compare import as_pandas, assert_rows, rows_of, select
+from truthlag.models import calibration, logistic, mistakes
 from truthlag.models.discriminant import fit_discriminant, score_novelty
 from truthlag.models.logistic import fit_logistic
 from truthlag.models.mistakes import cluster_samples
@@ -70,13 +71,49 @@ def test_cross_validation_finds_each_folds_optimum(spark, supplied_dir):
     assert_rows(models.cross_validate_penalty(spark, supplied_dir), expected, tolerance=1e-7)
 
 
-def test_both_logistic_solvers_agree(spark):
+def clouds(spark, classes, features, offset=0.0):
     generator = np.random.default_rng(1)
-    classes = generator.integers(3, size=200)
-    points = generator.normal(size=(200, len(FEATURES))) + np.eye(3, len(FEATURES))[classes]
-    examples = frame(spark, EXAMPLES, zip(points.tolist(), map(str, classes))).coalesce(1)
-    newton, mllib = (fit_logistic(examples, 0.5, newton_max_classes=limit) for limit in (3, 2))
-    assert np.allclose(newton.weights, mllib.weights, atol=1e-4)
+    labels = np.arange(300) % classes
+    points = generator.normal(size=(300, features)) + generator.normal(size=(classes, features))[labels]
+    points[:, 0] += offset
+    return points, labels, frame(spark, EXAMPLES, zip(points.tolist(), map("{:02}".format, labels)))
+
+
+def test_logistic_regression_takes_many_classes_and_other_features(spark):
+    points, labels, examples = clouds(spark, classes=30, features=4)
+    design = np.column_stack([standardised(points), np.ones(len(points))])
+    expected = descend(design, np.eye(30)[labels], 0.5)[:-1].T / points.std(axis=0)
+    assert np.allclose(fit_logistic(examples.coalesce(1), 0.5).weights, expected, atol=1e-6)
+
+
+def test_novelty_does_not_depend_on_where_a_feature_is_centred(spark):
+    def distances(offset):
+        examples = clouds(spark, 3, len(FEATURES), offset)[2]
+        return score_novelty(examples, examples).select("nearest_class", "squared_distance")
+
+    assert_rows(distances(1e6), rows_of(distances(0)), tolerance=1e-6)
+
+
+def test_a_feature_that_follows_from_others_makes_the_covariance_singular(spark):
+    derived = "array_append(features, features[0] / 3 - features[1]) as features"
+    examples = clouds(spark, 3, 5, offset=1000)[2].selectExpr(derived, "true_label")
+    assert set(rows_of(score_novelty(examples, examples).select("novel"))) == {(None,)}
+
+
+def test_a_fit_that_runs_out_of_steps_is_an_error(spark, monkeypatch):
+    examples = clouds(spark, 3, 4)[2].selectExpr("*", "1L as pairs").coalesce(1)
+    for module, limit, fit in (
+        (logistic, "_MAX_PASSES", lambda: fit_logistic(examples, 0.1)),
+        (mistakes, "_MAX_STEPS", lambda: cluster_samples(examples, starts=1)),
+        (
+            calibration,
+            "_MAX_PASSES",
+            lambda: calibration.calibrate(examples, {"m": fit_discriminant(examples)}),
+        ),
+    ):
+        monkeypatch.setattr(module, limit, 1)
+        with pytest.raises(ArithmeticError):
+            fit()
 
 
 def test_learning_stands_constant_features_and_a_broken_sensor(spark):
@@ -206,6 +243,12 @@ def test_mistakes_are_clustered_nearly_optimally(spark, supplied_dir):
     assert rows.squared_distance.sum() <= 1.05 * least_inertia(points, 4)
 
 
+def test_clusters_do_not_depend_on_the_partitioning(spark):
+    samples = clouds(spark, 9, 3)[2]
+    one, other = (cluster_samples(samples.repartition(parts), starts=1) for parts in (1, 5))
+    assert_rows(one, rows_of(other))
+
+
 def test_clustering_finds_one_outlier_among_many_samples(spark):
     features = "array(id % 3 * 1D, rand(1)) || array_repeat(if(id = 77, 1e6, 0D), 11) as features"
     result = as_pandas(cluster_samples(spark.range(100_000).selectExpr("id", features)))

@@ -1,5 +1,6 @@
-"""Classifiers: applying, training and judging them. Features are an array of 13 doubles."""
+"""Classifiers: applying, training and judging them. Features are an array of doubles."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from truthlag.config import ModelConfig
 from truthlag.models.external import FileModel, ServiceModel
 from truthlag.models.linear import load_models
+from truthlag.schemas import FEATURES
 from truthlag.sources.topics import read_source
 
 
@@ -16,13 +18,16 @@ class Model(Protocol):
     def prediction(self) -> Column: ...
 
 
-def open_model(spark: SparkSession, config: ModelConfig) -> Model:
-    """The configured classifier, ready for use on every executor."""
+def open_model(
+    spark: SparkSession, config: ModelConfig, features: Sequence[str] = FEATURES
+) -> Model:
+    """The configured classifier of these features, ready for use on every executor."""
     if config.file:
-        return FileModel(spark, config.file)
+        return FileModel(spark, config.file, features)
     if config.url:
-        return ServiceModel(spark, config.url)
-    return load_models(read_source(spark, config.weights), [config.name])[config.name]
+        return ServiceModel(spark, config.url, features=features)
+    weights = read_source(spark, config.weights)
+    return load_models(weights, [config.name], len(features))[config.name]
 
 
 def predict(rows: DataFrame, model: Model, column: str = "prediction") -> DataFrame:

@@ -31,6 +31,8 @@ def calibrate(pairs: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
             trials = {name: [search.factor] for name, search in searches.items() if not search.done}
             for name, sums in _measure(rows, models, trials).items():
                 searches[name].advance(*sums[0])
+    if not all(search.done for search in searches.values()):
+        raise ArithmeticError(f"calibration did not converge in {_MAX_PASSES} passes")
     report = [{"model_name": name, **search.result()} for name, search in searches.items()]
     fields = "model_name string, pairs bigint, factor double, loss_before double, loss_after double"
     return constant_table(pairs.sparkSession, report, fields)

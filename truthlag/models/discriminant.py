@@ -1,14 +1,13 @@
 """Linear discriminant analysis, which learns a linear classifier in a single pass.
 
-All it needs are per-class counts and means and one pooled scatter matrix. Those are plain sums,
-so Spark pre-aggregates them, they can be added across batches, and a new class is one more entry.
+All it needs are per-class counts and means and one pooled scatter matrix. Those of two sets of
+examples combine exactly, so tasks and batches can be added up, and a new class is one more entry.
 Examples have ``features``, a ``true_label`` and optionally a ``weight``.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import partial
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +16,15 @@ from pyspark.sql import functions as F
 
 from truthlag.models.linear import MAX_CLASSES, LinearModel
 from truthlag.models.passes import feature_matrix
-from truthlag.schemas import FEATURES
-from truthlag.session import collect_at_most, ship_package
+from truthlag.session import ship_package
 
 # The 99.9% point of the chi-squared distribution with 13 degrees of freedom.
 NOVELTY_THRESHOLD = 34.53
 
-_SIZE = len(FEATURES)
 _NEAREST = "nearest_class string, squared_distance double"
-
-# A variance this small against the features' mean squares is no more than rounding error.
-_NEGLIGIBLE = 1e-11
-
-# Larger readings count as this much, so that one broken sensor cannot overflow the sums of squares.
-_HUGE = 1e100
+_CLASS_MOMENTS = (
+    "group bigint, true_label string, count double, mean array<double>, scatter array<array<double>>"
+)
 
 
 @dataclass
@@ -39,8 +33,9 @@ class Moments:
 
     counts: dict[str, float] = field(default_factory=dict)
     means: dict[str, np.ndarray] = field(default_factory=dict)
-    scatter: np.ndarray = field(default_factory=partial(np.zeros, (_SIZE, _SIZE)))
+    scatter: np.ndarray | float = 0.0
 
+    @np.errstate(over="ignore", invalid="ignore")
     def add(self, other: "Moments") -> None:
         self.scatter = self.scatter + other.scatter
         for label, count in other.counts.items():
@@ -57,19 +52,21 @@ class Moments:
         self.means = {label: self.means[label] for label in self.counts}
         self.scatter = self.scatter * kept
 
+    @np.errstate(over="ignore", invalid="ignore")
     def classifier(self) -> LinearModel | None:
         """The discriminant model, or none without examples.
 
         The covariance leans on each feature's overall variance with the weight of one example per
-        feature, which keeps it invertible while examples are few.
+        feature, which keeps it invertible while examples are few. A feature that is constant, or so
+        large that its variance overflows, gets no weight.
         """
         if not self.counts:
             return None
         classes, counts, means = self._as_arrays()
         shares = counts / counts.sum()
         variances = np.diag(self.scatter) / counts.sum() + shares @ (means - shares @ means) ** 2
-        covariance = (self.scatter + _SIZE * np.diag(variances)) / (counts.sum() + _SIZE)
-        whitening = self._whitening(covariance)
+        size = len(variances)
+        whitening = _whitening((self.scatter + size * np.diag(variances)) / (counts.sum() + size))
         weights = means @ whitening.T @ whitening
         intercepts = np.log(counts) - np.log(counts.sum()) - (weights * means).sum(axis=1) / 2
         return LinearModel(classes, intercepts, weights)
@@ -77,50 +74,38 @@ class Moments:
     def pooled_whitening(self) -> np.ndarray | None:
         """The map under which the pooled covariance is the identity; none if that is singular."""
         freedom = sum(self.counts.values()) - len(self.counts)
-        if freedom < _SIZE:
+        if freedom < 1:
             return None
-        whitening = self._whitening(self.scatter / freedom)
-        return whitening if len(whitening) == _SIZE else None
+        whitening = _whitening(self.scatter / freedom)
+        return whitening if freedom >= len(whitening) == len(self.scatter) else None
 
     def _as_arrays(self) -> tuple[tuple[str, ...], np.ndarray, np.ndarray]:
         classes = tuple(sorted(self.counts))
         counts = np.array([self.counts[label] for label in classes])
         return classes, counts, np.array([self.means[label] for label in classes])
 
-    def _whitening(self, covariance: np.ndarray) -> np.ndarray:
-        """One row per direction in which the examples really vary."""
-        _, counts, means = self._as_arrays()
-        magnitude = np.sqrt((counts @ means**2 + np.abs(np.diag(self.scatter))) / counts.sum())
-        magnitude[magnitude == 0] = 1
-        variances, directions = np.linalg.eigh(covariance / np.outer(magnitude, magnitude))
-        varies = variances > _NEGLIGIBLE
-        return (directions[:, varies] / np.sqrt(variances[varies])).T / magnitude
-
 
 def moments_by(examples: DataFrame, group: Column) -> dict[int, Moments]:
-    """The moments of each group of examples, all from one aggregation."""
-    bounded = examples.withColumn("group", group).selectExpr(
-        "group",
-        "true_label",
-        "weight" if "weight" in examples.columns else "1D as weight",
-        *(f"least(greatest(features[{at}], -{_HUGE}), {_HUGE}) as x{at}" for at in range(_SIZE)),
-    )
-    terms = ["1D", *(f"x{at}" for at in range(_SIZE))]
-    sums = (f"sum(weight * {a} * {b})" for a, b in combinations_with_replacement(terms, 2))
-    totals = bounded.groupBy("group", "true_label").agg(F.expr(f"array({', '.join(sums)})"))
+    """The moments of each group of examples, all from one pass.
+
+    Tasks sum squares about their own means, so a feature's offset costs no precision.
+    """
+    ship_package(examples.sparkSession)
+    weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
+    rows = examples.select(group.cast("bigint"), "true_label", weight.cast("double"), "features")
+    weighty = rows.toDF("group", "true_label", "weight", "features").where("weight > 0")
+    partial = weighty.mapInArrow(_task_moments, _CLASS_MOMENTS)
+    totals = partial.groupBy("group", "true_label").applyInArrow(_merged, _CLASS_MOMENTS)
     groups = defaultdict(Moments)
-    for key, label, products in sorted(collect_at_most(totals, MAX_CLASSES, "classes to learn")):
-        upper = np.zeros((_SIZE + 1, _SIZE + 1))
-        upper[np.triu_indices(_SIZE + 1)] = products
-        gram = upper + np.triu(upper, 1).T
-        count, mean = gram[0, 0], gram[0, 1:] / gram[0, 0]
-        scatter = gram[1:, 1:] - count * np.outer(mean, mean)
-        groups[key].add(Moments({label: float(count)}, {label: mean}, scatter))
+    for row in totals.toLocalIterator():
+        groups[row.group].add(_from_row(row.asDict()))
+        if len(groups[row.group].counts) > MAX_CLASSES:
+            raise ValueError(f"more than {MAX_CLASSES:,} classes to learn")
     return dict(groups)
 
 
 def moments(examples: DataFrame) -> Moments:
-    return moments_by(examples, F.lit(True)).get(True, Moments())
+    return moments_by(examples, F.lit(0)).get(0, Moments())
 
 
 def fit_discriminant(examples: DataFrame) -> LinearModel | None:
@@ -159,3 +144,57 @@ def _nearest_mean(means: dict[str, np.ndarray], whitening: np.ndarray) -> Column
         )
 
     return nearest("features")
+
+
+def _whitening(covariance: np.ndarray) -> np.ndarray:
+    """One row per direction of variation: as many as the correlation matrix's numerical rank."""
+    variances = np.diag(covariance)
+    usable = np.isfinite(variances) & (variances > 0)
+    deviations = np.sqrt(variances[usable])
+    correlation = covariance[np.ix_(usable, usable)] / deviations / deviations[:, None]
+    spreads, directions = np.linalg.eigh(correlation)
+    varies = spreads > spreads.max(initial=0) * correlation.size * np.finfo(float).eps
+    whitening = np.zeros((varies.sum(), len(covariance)))
+    whitening[:, usable] = (directions[:, varies] / np.sqrt(spreads[varies])).T / deviations
+    return whitening
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = defaultdict(Moments)
+    for batch in batches:
+        points, weights = feature_matrix(batch["features"]), batch["weight"].to_numpy()
+        keys = batch.select(["group", "true_label"]).to_pandas()
+        for (group, label), rows in keys.groupby(["group", "true_label"]).indices.items():
+            found[group, label].add(_of_points(label, points[rows], weights[rows]))
+    if found:
+        yield pa.RecordBatch.from_pylist([_to_row(*key, one) for key, one in found.items()])
+
+
+@np.errstate(over="ignore", invalid="ignore")
+def _of_points(label: str, points: np.ndarray, weights: np.ndarray) -> Moments:
+    """Averaging the offsets from one point gives a constant feature a scatter of exactly 0."""
+    mean = points[0] + np.average(points - points[0], axis=0, weights=weights)
+    centred = points - mean
+    return Moments({label: float(weights.sum())}, {label: mean}, centred.T * weights @ centred)
+
+
+def _merged(parts: pa.Table) -> pa.Table:
+    rows, total = parts.to_pylist(), Moments()
+    for row in rows:
+        total.add(_from_row(row))
+    return pa.Table.from_pylist([_to_row(rows[0]["group"], rows[0]["true_label"], total)])
+
+
+def _to_row(group: int, label: str, of_class: Moments) -> dict:
+    return {
+        "group": group,
+        "true_label": label,
+        "count": of_class.counts[label],
+        "mean": of_class.means[label].tolist(),
+        "scatter": of_class.scatter.tolist(),
+    }
+
+
+def _from_row(row: dict) -> Moments:
+    label = row["true_label"]
+    return Moments({label: row["count"]}, {label: np.array(row["mean"])}, np.array(row["scatter"]))

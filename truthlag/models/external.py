@@ -4,16 +4,17 @@ import json
 import pickle
 import time
 import urllib.request
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Sequence
 from functools import lru_cache
-from numbers import Integral, Real
 from typing import Any
 from urllib.error import HTTPError
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import SparkFiles
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +35,20 @@ class FileModel:
     under a name of its own: executors that join later then get the very same version.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, features: Sequence[str] = FEATURES
+    ) -> None:
         ship_package(spark)
         snapshot = SharedPath(spark, work_folder(spark, "model"))
         SharedPath(spark, location).copy(snapshot)
         spark.sparkContext.addFile(snapshot.uri)
-        self._name = snapshot.uri.rpartition("/")[2]
+        self._name, self._features = snapshot.uri.rpartition("/")[2], list(features)
 
     def prediction(self) -> Column:
         return _predicted_by(self._classify)
 
-    def _classify(self, features: np.ndarray) -> Iterable:
-        return _unpickle(self._name).predict(pd.DataFrame(features, columns=FEATURES))
+    def _classify(self, features: np.ndarray) -> ArrayLike:
+        return _unpickle(self._name).predict(pd.DataFrame(features, columns=self._features))
 
 
 def http_post(url: str, body: bytes, timeout: float) -> bytes:
@@ -71,25 +74,28 @@ class ServiceModel:
         timeout: float = 30.0,
         first_pause: float = 0.5,
         transport: Transport = http_post,
+        features: Sequence[str] = FEATURES,
     ) -> None:
         if rows_per_request < 1 or attempts < 1:
             raise ValueError("rows_per_request and attempts must be positive")
         ship_package(spark)
         self._url, self._transport, self._timeout = url, transport, timeout
-        self._rows_per_request = rows_per_request
+        self._rows_per_request, self._features = rows_per_request, list(features)
         self._pauses = [first_pause * 2**retry for retry in range(attempts - 1)]
 
     def prediction(self) -> Column:
         return _predicted_by(self._classify)
 
-    def _classify(self, features: np.ndarray) -> Iterator:
+    def _classify(self, features: np.ndarray) -> list:
+        answers = []
         for start in range(0, len(features), self._rows_per_request):
             rows = features[start : start + self._rows_per_request].tolist()
-            request = json.dumps({"dataframe_split": {"columns": FEATURES, "data": rows}})
+            request = json.dumps({"dataframe_split": {"columns": self._features, "data": rows}})
             classes = json.loads(self._send(request.encode()))["predictions"]
             if len(classes) != len(rows):
                 raise ValueError(f"the service gave {len(classes)} classes for {len(rows)} rows")
-            yield from classes
+            answers += classes
+        return answers
 
     def _send(self, body: bytes) -> bytes:
         for pause in self._pauses:
@@ -104,26 +110,26 @@ class ServiceModel:
 
 def write_model_file(spark: SparkSession, predictor: Any, location: str) -> None:
     """Pickle a predictor to a new file that ``FileModel`` can open."""
-    SharedPath(spark, location).write_bytes(pickle.dumps(predictor))
+    SharedPath(spark, location).write_bytes(cloudpickle.dumps(predictor))
 
 
-def _predicted_by(classify: Callable[[np.ndarray], Iterable]) -> Column:
+def _predicted_by(classify: Callable[[np.ndarray], ArrayLike]) -> Column:
     @F.arrow_udf("string")
     def classes(features: pa.Array) -> pa.Array:
-        answers = classify(feature_matrix(features))
-        return pa.array([_class_text(answer) for answer in answers], pa.string())
+        return _class_texts(classify(feature_matrix(features)))
 
     # Declared non-deterministic so that the optimizer never asks the model twice for a row.
     return classes.asNondeterministic()("features")
 
 
-def _class_text(answer: Any) -> str | None:
-    """A class as text. Fractional answers are cut toward zero, like raw predictions in outcomes."""
-    if answer is None or isinstance(answer, str):
-        return answer
-    if isinstance(answer, Real) and not isinstance(answer, Integral):
-        return str(int(answer)) if abs(answer) < 2**31 else None
-    return str(answer)
+def _class_texts(answers: ArrayLike) -> pa.Array:
+    """Classes as text. Fractional answers are cut toward zero, like raw predictions in outcomes."""
+    classes = pa.array(answers, from_pandas=True)
+    if pa.types.is_floating(classes.type):
+        is_class = pc.less(pc.abs(classes), float(2**31))
+        classes = pc.if_else(is_class, pc.trunc(classes), None).cast(pa.int64())
+    texts = classes.cast(pa.string())
+    return pc.ascii_capitalize(texts) if pa.types.is_boolean(classes.type) else texts
 
 
 @lru_cache(maxsize=2)

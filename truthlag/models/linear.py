@@ -1,27 +1,24 @@
 """Linear multi-class models, which reach the executors as part of the plan."""
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truthlag.functions.constants import constant, constant_table
-from truthlag.models.passes import feature_matrix
+from truthlag.functions.constants import constant, constant_table, let
 from truthlag.schemas import FEATURES
-from truthlag.session import collect_at_most, ship_package
+from truthlag.session import collect_at_most
 
 # About 10 MB of weights. Larger models belong in a model file or behind a model service.
 MAX_CLASSES = 100_000
 
-# Up to this many classes are scored by straight-line code inside the JVM. More would make the
-# generated method too long to compile, so they are scored by a matrix product per Arrow batch.
-_UNROLLED_CLASSES = 12
+_COEFFICIENTS = "array<array<double>>"
+_MODEL = f"classes array<string>, coefficients {_COEFFICIENTS}"
 _SCORES_AT_ONCE = 4_000_000
 
 
@@ -47,22 +44,11 @@ class LinearModel:
 
     def prediction(self) -> Column:
         """The class for the ``features`` column."""
-        if len(self.classes) > _UNROLLED_CLASSES:
-            return prediction_by_key(F.lit(0), {0: self})
         return F.get(constant(self.classes, "array<string>"), best_place(self.scores()))
 
     def scores(self) -> Column:
         """The classes' scores for the ``features`` column, as an array."""
-        if 0 < len(self.classes) <= _UNROLLED_CLASSES:
-            return F.expr(f"array({', '.join(map(_unrolled_score, self.coefficients))})")
-        ship_package(SparkSession.active())
-
-        @F.arrow_udf("array<double>")
-        def scores(features: pa.Array) -> pa.Array:
-            offsets = np.arange(len(features) + 1, dtype=np.int32) * len(self.classes)
-            return pa.ListArray.from_arrays(offsets, self._score(feature_matrix(features)).ravel())
-
-        return scores("features")
+        return _scores(constant(self.coefficients, _COEFFICIENTS))
 
     def _score(self, features: np.ndarray) -> np.ndarray:
         return features @ self.weights.T + self.intercepts
@@ -70,62 +56,47 @@ class LinearModel:
 
 def best_place(scores: Column) -> Column:
     """Index from 0 of the first highest score; null scores are passed over."""
-    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+    return let(scores, lambda once: (F.array_position(once, F.array_max(once)) - 1).cast("int"))
 
 
 def prediction_by_key(key: Column, models: Mapping[int, LinearModel]) -> Column:
     """The class that each row's own model predicts, the model being chosen by the key."""
-    ship_package(SparkSession.active())
-
-    @F.arrow_udf("string")
-    def classes(keys: pa.Array, features: pa.Array) -> pa.Array:
-        owners, points = keys.to_numpy(), feature_matrix(features)
-        found = np.empty(len(points), dtype=object)
-        for owner in np.unique(owners):
-            found[owners == owner] = models[owner].predict(points[owners == owner])
-        return pa.array(found, pa.string())
-
-    return classes(key, "features")
+    place = F.array_position(constant(list(models), "array<bigint>"), key.cast("bigint")) - 1
+    table = constant(list(map(_as_row, models.values())), f"array<struct<{_MODEL}>>")
+    own = F.get(table, place.cast("int"))
+    return F.get(own["classes"], best_place(_scores(own["coefficients"])))
 
 
 def score_with_each(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Each row once per model: ``model_name``, ``classes``, ``scores`` and ``prediction``."""
-    classes = tuple(name for model in models.values() for name in model.classes)
-    coefficients = [row for model in models.values() for row in model.coefficients]
-    stacked = np.reshape(coefficients, (-1, len(FEATURES) + 1))
-    all_scores = LinearModel(classes, stacked[:, -1], stacked[:, :-1]).scores()
-
-    firsts = accumulate((len(model.classes) for model in models.values()), initial=1)
-    parts = [
-        {"model_name": name, "classes": model.classes, "first": first}
-        for (name, model), first in zip(models.items(), firsts)
-    ]
-    each = constant(parts, "array<struct<model_name string, classes array<string>, first int>>")
+    named = [{"model_name": name, **_as_row(model)} for name, model in models.items()]
     return (
-        rows.withColumn("scores", all_scores)
-        .select("*", F.inline(each))
-        .withColumn("scores", F.expr("slice(scores, first, size(classes))"))
+        rows.select("*", F.inline(constant(named, f"array<struct<model_name string, {_MODEL}>>")))
+        .withColumn("scores", _scores(F.col("coefficients")))
         .withColumn("prediction", F.get("classes", best_place(F.col("scores"))))
-        .drop("first")
+        .drop("coefficients")
     )
 
 
-def load_models(weights: DataFrame, names: Sequence[str] = ()) -> dict[str, LinearModel]:
+def load_models(
+    weights: DataFrame, names: Sequence[str] = (), features: int = len(FEATURES)
+) -> dict[str, LinearModel]:
     """The named models of a weights table, or all of them. A missing named model is an error.
 
-    Rows without a finite intercept and one finite weight per feature are ignored.
+    Rows without a finite intercept and one finite weight per feature are ignored. Class labels may
+    be numbers or text; those that are whole numbers come first, by their value.
     """
     is_finite = "forall(array_append(weights, intercept), value -> abs(value) < double('inf'))"
-    sound = weights.where(f"size(weights) = {len(FEATURES)} and {is_finite}")
+    sound = weights.where(f"size(weights) = {features} and {is_finite}")
     wanted = sound.where(F.col("model_name").isin(*names)) if names else sound
     by_model = defaultdict(dict)
     for row in collect_at_most(wanted, MAX_CLASSES, "rows of weights; use a model file or service"):
-        by_model[row.model_name][row.class_label] = row
+        by_model[row.model_name][str(row.class_label)] = row
     if missing := [name for name in names if name not in by_model]:
         raise LookupError(f"no usable weights for model {', '.join(missing)}")
     models = {}
     for name, by_class in sorted(by_model.items()):
-        rows = [by_class[label] for label in sorted(by_class)]
+        rows = [by_class[label] for label in sorted(by_class, key=_class_order)]
         models[name] = LinearModel(
             tuple(str(row.class_label) for row in rows),
             np.array([row.intercept for row in rows]),
@@ -151,7 +122,19 @@ def save_model(spark: SparkSession, name: str, model: LinearModel, folder: str)
     return load_models(spark.read.schema(table.schema).parquet(folder), [name])[name]
 
 
-def _unrolled_score(coefficients: list[float]) -> str:
-    *weights, intercept = coefficients
-    products = (f"{weight!r}D * coalesce(features[{at}], 0D)" for at, weight in enumerate(weights))
-    return f"{' + '.join(products)} + {intercept!r}D"
+def _scores(coefficients: Column) -> Column:
+    features = F.col("features")
+
+    def score(own: Column) -> Column:
+        products = F.transform(features, lambda value, at: own[at] * value)
+        return F.aggregate(products, F.lit(0.0), lambda sum, term: sum + term) + F.element_at(own, -1)
+
+    return F.transform(coefficients, score)
+
+
+def _as_row(model: LinearModel) -> dict[str, Sequence]:
+    return {"classes": model.classes, "coefficients": model.coefficients}
+
+
+def _class_order(label: str) -> tuple[float, str]:
+    return (int(label) if re.fullmatch("-?[0-9]{1,18}", label) else np.inf), label

@@ -2,7 +2,8 @@
 
 Examples have ``features`` and a ``true_label``. The penalty applies to the weights of standardised
 features. Newton's method needs about ten passes over the data, and all folds and penalties share
-them. Its Hessian grows with the square of the classes, so with many classes MLlib takes over.
+them. Its Hessian grows with the square of the classes, so more than ``MOST_CLASSES`` are an error;
+a discriminant model has no such limit.
 """
 
 from collections.abc import Sequence
@@ -10,21 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from truthlag.functions.constants import constant, constant_table
+from truthlag.functions.constants import constant_table
 from truthlag.models.linear import MAX_CLASSES, LinearModel
 from truthlag.models.passes import class_places, feature_matrix, log_softmax, sum_over_rows
 from truthlag.models.scaling import Scaling
-from truthlag.schemas import FEATURES
 from truthlag.session import cached, collect_at_most
 
-NEWTON_MAX_CLASSES = 24
+MOST_CLASSES = 128
 
-_TERMS = len(FEATURES) + 1
 _MAX_PASSES = 100
 _TOLERANCE = 1e-15
 _NO_FOLD = -1
@@ -39,16 +36,14 @@ class _Task:
     classes: tuple[str, ...]
 
 
-def fit_logistic(
-    examples: DataFrame, penalty: float, newton_max_classes: int = NEWTON_MAX_CLASSES
-) -> LinearModel | None:
+def fit_logistic(examples: DataFrame, penalty: float) -> LinearModel | None:
     """The model of all examples, with weights for unscaled features; none without examples."""
     with cached(examples.select("features", "true_label", F.lit(0).alias("fold"))) as rows:
         classes = _classes_by_fold(rows).get(0)
         if not classes:
             return None
         task = _Task(penalty, _NO_FOLD, tuple(sorted(classes)))
-        return _fit(rows, [task], newton_max_classes)[task]
+        return _fit(rows, [task])[task]
 
 
 def cross_validate(examples: DataFrame, penalties: Sequence[float]) -> DataFrame:
@@ -63,7 +58,7 @@ def cross_validate(examples: DataFrame, penalties: Sequence[float]) -> DataFrame
             for fold in sorted(folds)
         }
         tasks = [_Task(penalty, fold, known[fold]) for penalty in penalties for fold in known]
-        models = _fit(rows, [task for task in tasks if task.classes], NEWTON_MAX_CLASSES)
+        models = _fit(rows, [task for task in tasks if task.classes])
 
         def held_out_losses(batch: pa.RecordBatch) -> np.ndarray:
             return np.array([_held_out_loss(batch, task, models.get(task)) for task in tasks])
@@ -99,35 +94,35 @@ def _held_out_loss(batch: pa.RecordBatch, task: _Task, model: LinearModel | None
     return [len(scores), -log_softmax(scores)[np.arange(len(scores)), places[tested]].sum()]
 
 
-def _fit(rows: DataFrame, tasks: list[_Task], newton_max_classes: int) -> dict[_Task, LinearModel]:
+def _fit(rows: DataFrame, tasks: list[_Task]) -> dict[_Task, LinearModel]:
     if any(task.penalty <= 0 for task in tasks):
         raise ValueError("the penalty must be positive")
+    if any(len(task.classes) > MOST_CLASSES for task in tasks):
+        raise ValueError(f"logistic regression takes at most {MOST_CLASSES} classes")
     scaling = Scaling.of(rows)
-    small = [task for task in tasks if len(task.classes) <= newton_max_classes]
-    fitted = _fit_by_newton(rows, scaling, small)
-    fitted |= {task: _fit_by_mllib(rows, scaling, task) for task in tasks if task not in fitted}
+    fitted = _fit_by_newton(rows, scaling, tasks)
     return {task: scaling.for_raw_features(model) for task, model in fitted.items()}
 
 
 class _Descent:
     """Newton steps for one task, halved whenever they fail to lower the objective."""
 
-    def __init__(self, task: _Task) -> None:
+    def __init__(self, task: _Task, features: int) -> None:
         self.task = task
-        self.trial = self.best = np.zeros(len(task.classes) * _TERMS)
+        self.trial = self.best = np.zeros(len(task.classes) * (features + 1))
         self.objective = np.inf
         self.done = False
-        self._ridge = np.tile([task.penalty] * len(FEATURES) + [0.0], len(task.classes))
+        self._ridge = np.tile([task.penalty] * features + [0.0], len(task.classes))
 
     def derivatives(self, batch: pa.RecordBatch, design: np.ndarray) -> np.ndarray:
         """Count, loss, gradient and Hessian of a batch at the trial point, as one vector."""
         used = batch["fold"].to_numpy() != self.task.held_out
-        design, count = design[used], len(self.task.classes)
+        design, count, terms = design[used], len(self.task.classes), design.shape[1]
         targets = np.eye(count)[class_places(batch["true_label"], self.task.classes)[used]]
-        log_chances = log_softmax(design @ self.trial.reshape(count, _TERMS).T)
+        log_chances = log_softmax(design @ self.trial.reshape(count, terms).T)
         chances = np.exp(log_chances)
         spread = (chances[:, :, None] * design[:, None, :]).reshape(-1, self.trial.size)
-        own_class = np.kron(np.eye(count), np.ones((_TERMS, _TERMS)))
+        own_class = np.kron(np.eye(count), np.ones((terms, terms)))
         hessian = np.tile(spread.T @ design, count) * own_class - spread.T @ spread
         gradient = (chances - targets).T @ design
         loss = -(log_chances * targets).sum()
@@ -147,14 +142,14 @@ class _Descent:
         self.done = (gradient @ step) ** 2 < _TOLERANCE
 
     def model(self) -> LinearModel:
-        coefficients = self.trial.reshape(-1, _TERMS)
+        coefficients = self.trial.reshape(len(self.task.classes), -1)
         return LinearModel(self.task.classes, coefficients[:, -1], coefficients[:, :-1])
 
 
 def _fit_by_newton(
     rows: DataFrame, scaling: Scaling, tasks: list[_Task]
 ) -> dict[_Task, LinearModel]:
-    descents = [_Descent(task) for task in tasks]
+    descents = [_Descent(task, len(scaling.means)) for task in tasks]
     for _ in range(_MAX_PASSES):
         active = [descent for descent in descents if not descent.done]
         if not active:

@@ -1,27 +1,25 @@
 """Finding failure modes: the samples that a model got wrong, sorted into groups of similar ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truthlag.config import JoinRule
 from truthlag.functions.constants import constant
 from truthlag.functions.counting import is_correct
 from truthlag.models.linear import LinearModel, best_place
-from truthlag.models.passes import feature_matrix
 from truthlag.models.scaling import Scaling
 from truthlag.operators.feedback import count_pairs
 from truthlag.operators.slots import copy_salt
-from truthlag.schemas import FEATURES
-from truthlag.session import materialize, ship_package, store
+from truthlag.session import cached, materialize, store
 
-_PLACES = range(len(FEATURES))
-_CORESET_ROWS = 5000
-_STARTS = 12
-_MAX_STEPS = 100
+_MAX_STEPS = 500
 
-# Clusters count as settled when no more than this share of the points would move to another.
+# Clusters count as settled when no centre moves by more than this many standard deviations.
 _SETTLED = 0.01
 
 
@@ -32,89 +30,43 @@ def misclassified(scored: DataFrame, labels: DataFrame, rule: JoinRule = JoinRul
     return salted.join(wrong, ["id", "time_stamp", *keep], "left_semi").drop("salt")
 
 
-def cluster_samples(samples: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
+def cluster_samples(
+    samples: DataFrame, clusters: int = 4, seed: int = 0, starts: int = 6
+) -> DataFrame:
     """Replace ``features`` by a ``cluster_id`` and the ``squared_distance`` to that cluster's mean.
 
-    This is k-means over all samples, on standardised features. It only finds a local optimum, and
-    trying many starts on the whole data would take hundreds of passes. The starts are therefore
-    tried on a small weighted summary, after which a few passes settle the best one.
+    This is k-means over all samples, on standardised features. It only finds a local optimum, so
+    the best of several ``starts`` is taken. Rows are first dealt and ordered by their hash, which
+    makes the starts independent of how the input was partitioned.
     """
-    samples = materialize(samples)
+    identity = F.xxhash64(*samples.columns)
+    partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    samples = materialize(samples.repartition(partitions, identity).sortWithinPartitions(identity))
     scaling = Scaling.of(samples)
-    points = samples.withColumn("features", scaling.column())
-    centres = _starting_centres(points, scaling.count, clusters, seed)
-    means, _ = _step(points, centres, centres)
-    for _ in range(_MAX_STEPS):
-        next_means, moved = _step(points, means, centres)
-        if moved <= _SETTLED * scaling.count:
-            break
-        centres, means = means, next_means
-
-    distance = " + ".join(f"pow(features[{at}] - mean[{at}], 2)" for at in _PLACES)
+    points, places = samples.withColumn("features", scaling.column()), range(len(scaling.means))
+    centres = np.zeros((1, len(places)))
+    if clusters > 1 and scaling.factors.any():
+        centres = _best_centres(points, clusters, range(seed, seed + starts))
+
+    nearness = LinearModel(("",) * len(centres), -(centres**2).sum(axis=1) / 2, centres)
+    assigned = points.withColumn("cluster_id", best_place(nearness.scores()))
+    averages = F.array(*(F.avg(F.col("features")[at]) for at in places))
+    means = dict(assigned.groupBy("cluster_id").agg(averages).collect())
+    table = constant([means.get(at) for at in range(len(centres))], "array<array<double>>")
+    distance = " + ".join(["0D", *(f"pow(features[{at}] - mean[{at}], 2)" for at in places)])
     return (
-        points.withColumn("cluster_id", _nearest(centres))
-        .withColumn("mean", F.get(constant(means.tolist(), "array<array<double>>"), "cluster_id"))
+        assigned.withColumn("mean", F.get(table, "cluster_id"))
         .withColumn("squared_distance", F.expr(distance))
         .drop("features", "mean")
     )
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    names = tuple(map(str, range(len(centres))))
-    return best_place(LinearModel(names, -(centres**2).sum(axis=1) / 2, centres).scores())
-
-
-def _step(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, int]:
-    """The mean of each centre's points, and how many were nearest to another ``earlier`` one."""
-    assigned = points.withColumns({"cluster": _nearest(centres), "was": _nearest(earlier)})
-    averages = (F.expr(f"avg(features[{at}])") for at in _PLACES)
-    summary = assigned.groupBy("cluster").agg(F.expr("count_if(cluster != was)"), *averages)
-    means, moved = centres.copy(), 0
-    for cluster, newcomers, *mean in summary.collect():
-        means[cluster], moved = mean, moved + newcomers
-    return means, moved
-
-
-def _starting_centres(points: DataFrame, count: int, clusters: int, seed: int) -> np.ndarray:
-    """The best centres of a lightweight coreset (Bachem, Lucic and Krause, 2018).
-
-    Far points are drawn more often and weigh less, so that rare outliers are not missed.
-    """
-    if not count:
-        return np.zeros((1, len(FEATURES)))
-    ship_package(points.sparkSession)
-
-    def best_of_starts(coreset: pa.Table) -> pa.Table:
-        drawn = feature_matrix(coreset["features"].combine_chunks())
-        weights, generator = 1 / coreset["chance"].to_numpy(), np.random.default_rng(seed)
-        order = np.lexsort(drawn.T)
-        fits = (_k_means(drawn[order], weights[order], clusters, generator) for _ in range(_STARTS))
-        return pa.table({"centre": min(fits, key=lambda fit: fit[0])[1].tolist()})
-
-    spread = f"({' + '.join(f'pow(features[{at}], 2)' for at in _PLACES)}) / {len(FEATURES)}"
-    chance = F.expr(f"least(1D, {_CORESET_ROWS / count}D * (1 + {spread}) / 2) as chance")
-    coreset = points.select("features", chance).where(F.rand(seed) < F.col("chance"))
-    centres = coreset.groupBy().applyInArrow(best_of_starts, "centre array<double>")
-    return np.array([row.centre for row in centres.collect()])
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, clusters: int, generator: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted run from a k-means++ start."""
-    chosen, gaps = [], np.full(len(points), np.inf)
-    while len(chosen) < clusters and gaps.any():
-        odds = weights * gaps if chosen else weights
-        chosen.append(generator.choice(points, p=odds / odds.sum()))
-        gaps = np.minimum(gaps, ((points - chosen[-1]) ** 2).sum(axis=1))
-
-    centres, cost, lengths = np.array(chosen), np.inf, (points**2).sum(axis=1, keepdims=True)
-    for _ in range(_MAX_STEPS):
-        distances = lengths - 2 * points @ centres.T + (centres**2).sum(axis=1)
-        earlier, cost = cost, weights @ distances.min(axis=1)
-        if cost >= earlier * (1 - 1e-6):
-            break
-        nearest = distances.argmin(axis=1)
-        members = (np.unique(nearest)[:, None] == nearest) * weights
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-    return cost, centres
+def _best_centres(points: DataFrame, clusters: int, seeds: range) -> np.ndarray:
+    with cached(points.select(array_to_vector(F.col("features")).alias("features"))) as vectors:
+        runs = [KMeans(k=clusters, seed=seed, maxIter=_MAX_STEPS, tol=_SETTLED) for seed in seeds]
+        with ThreadPoolExecutor() as threads:
+            fits = list(threads.map(lambda run: run.fit(vectors), runs))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter >= _MAX_STEPS:
+        raise ArithmeticError(f"k-means did not settle in {_MAX_STEPS} steps")
+    return np.array(best.clusterCenters())

@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from truthlag.schemas import FEATURES
 from truthlag.session import ship_package
 
 
@@ -35,7 +34,7 @@ def sum_over_rows(
 
 def feature_matrix(features: pa.Array) -> np.ndarray:
     """A column of feature arrays as a matrix with one row per sample."""
-    return features.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
 
 
 def class_places(labels: pa.Array, classes: Sequence[str]) -> np.ndarray:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truthlag.models.linear import LinearModel
-from truthlag.schemas import FEATURES
 
 
 @dataclass(frozen=True, eq=False)
@@ -20,10 +19,11 @@ class Scaling:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Scaling":
-        places = range(len(FEATURES))
+        first = rows.select("features").first()
+        places = range(len(first.features) if first else 0)
         wanted = (f"{name}(features[{at}])" for name in ("avg", "stddev_pop") for at in places)
         count, *values = rows.selectExpr("count(*)", *wanted).first()
-        summary = np.array(values, dtype=float).reshape(2, -1)
+        summary = np.array(values, dtype=float).reshape(2, len(places))
         means, deviations = np.nan_to_num(summary, posinf=0, neginf=0)
         varies = deviations > np.abs(means) * 1e-14
         return cls(count, means, np.divide(1, deviations, out=np.zeros_like(means), where=varies))
@@ -35,7 +35,7 @@ class Scaling:
         """The standardised ``features`` column."""
         pairs = enumerate(zip(self.means.tolist(), self.factors.tolist()))
         terms = (f"(features[{at}] - {mean!r}D) * {factor!r}D" for at, (mean, factor) in pairs)
-        return F.expr(f"array({', '.join(terms)})")
+        return F.expr(f"array({', '.join(terms)})").cast("array<double>")
 
     def for_raw_features(self, model: LinearModel) -> LinearModel:
         """A model of standardised features, rewritten to give the same scores on unscaled ones."""

@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truthlag.functions.times import HOUR, QUARTER_HOUR, micros, micros_between
+from truthlag.functions.times import HOUR, QUARTER_HOUR, micros
 from truthlag.models import evaluation, predict
 from truthlag.models.calibration import calibrate
 from truthlag.models.discriminant import fit_discriminant
@@ -19,12 +19,9 @@ from truthlag.operators.feedback import count_pairs
 from truthlag.operators.profiles import feature_means
 from truthlag.plans import inputs
 from truthlag.plans.inputs import CANDIDATE, LIVE
-from truthlag.session import work_folder
+from truthlag.session import materialize, work_folder
 from truthlag.sources.tables import read_table
 
-# A pair never counts less than this many halvings, so that even the oldest is learned from.
-_MAX_HALVINGS = 20
-
 
 def score_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's prediction for every valid sample, and how close the decision was."""
@@ -133,10 +130,10 @@ def retrain_on_feedback(
     """
     live, samples = inputs.model(spark, data_dir), inputs.stored_samples(spark, data_dir)
     is_past = F.col("time_stamp") < cutoff
-    pairs = inputs.pairs_with_features(spark, data_dir, samples.where(is_past))
-    halvings = micros_between("time_stamp", F.lit(cutoff)) / micros(half_life)
-    weight = F.col("pairs") * F.pow(2, F.greatest(_MAX_HALVINGS - halvings, F.lit(0)))
-    model = fit_discriminant(pairs.withColumn("weight", weight))
+    pairs = materialize(inputs.pairs_with_features(spark, data_dir, samples.where(is_past)))
+    newest = pairs.select(F.max(F.unix_micros("time_stamp"))).first()[0]
+    halvings = (F.lit(newest) - F.unix_micros("time_stamp")) / micros(half_life)
+    model = fit_discriminant(pairs.withColumn("weight", F.col("pairs") * F.pow(0.5, halvings)))
     prediction = _prediction_once_saved(spark, model, "retrained", folder)
     return samples.where(~is_past).select(
         "message_id", live.prediction().alias("live_prediction"), prediction.alias("new_prediction")
