@@ -8,7 +8,7 @@ from truthlag import schemas
 from truthlag.config import BackfillConfig, ModelConfig, Source, Table
 from truthlag.functions.times import FIVE_MINUTES, MINUTE
 from truthlag.jobs.backfill import backfill, history
-from truthlag.jobs.loads import apply_loads, cell_table
+from truthlag.jobs.loads import CellTable, apply_loads
 from truthlag.jobs.recovery import outbox, publish_uncommitted, update_ledger
 from truthlag.models.linear import save_model
 from truthlag.operators.matrices import CELL, message_cells
@@ -37,6 +37,12 @@ def test_a_second_ledger_update_changes_nothing(outcomes, ledger):
         assert_rows(ledger.read(), COMMITTED)
 
 
+def test_a_ledger_update_writes_only_the_changed_rows(spark, outcomes, ledger, tmp_path):
+    update_ledger(outcomes, ledger)
+    (changes,) = tmp_path.rglob("*-1")
+    assert_rows(spark.read.parquet(str(changes)).select("batch_id"), [[2], [3], [4]])
+
+
 def test_recovery_replaces_leftovers_and_then_has_nothing_to_do(spark, outcomes, ledger, tmp_path):
     messages = outbox(spark, str(tmp_path / "outbox"))
     leftover = (2, matrix(at(600), {"9": {"9": 9}}))
@@ -65,12 +71,31 @@ def test_recovery_commits_nothing_that_it_could_not_publish(spark, outcomes, led
 def test_loads_go_on_after_a_stop_and_never_count_twice(spark, tmp_path):
     counts = [{"1": {"1": 1}}, {"1": {"1": 2, "2": 0}}, {"2": {"2": 4}}, {"1": {"1": 8}}]
     rows = [(hour, 1, at(3600 * hour + 5), matrix(at(60), one)) for hour, one in enumerate(counts)]
-    messages, table = frame(spark, schemas.MESSAGES, rows), cell_table(spark, str(tmp_path))
+    messages, table = frame(spark, schemas.MESSAGES, rows), CellTable(spark, str(tmp_path))
     assert apply_loads(messages.where("message_id = 0"), table) == 1
-    assert apply_loads(messages, table, max_commits=2) == 3
+    assert apply_loads(messages, table) == 3
     assert apply_loads(messages, table) == 0
     expected = [(at(0), "1", "1", 11, 3, at(3 * 3600)), (at(0), "2", "2", 4, 1, at(2 * 3600))]
-    assert_rows(table.read(), expected)
+    assert_rows(table.cells(), expected)
+
+
+def arrivals(spark, seconds):
+    rows = [(second, 1, at(second), matrix(at(0), {"1": {"1": 1}})) for second in seconds]
+    return frame(spark, schemas.MESSAGES, rows)
+
+
+def test_a_skipped_hour_and_the_rest_of_a_half_loaded_one_are_applied_later(spark, tmp_path):
+    table = CellTable(spark, str(tmp_path))
+    assert apply_loads(arrivals(spark, [0, 7200]), table) == 2
+    assert apply_loads(arrivals(spark, [0, 3600, 7200, 9000]), table) == 2
+    assert_rows(table.cells(), [(at(0), "1", "1", 4, 3, at(7200))])
+    assert_rows(table.loads(), [(at(0), 1), (at(3600), 1), (at(7200), 2)])
+
+
+def test_every_load_of_a_backlog_is_committed_on_its_own(spark, tmp_path):
+    table, seconds = CellTable(spark, str(tmp_path)), range(0, 13 * 3600, 3600)
+    assert apply_loads(arrivals(spark, seconds), table) == 13 == table.version + 1
+    assert_rows(table.loads(), [(at(second), 1) for second in seconds])
 
 
 def test_a_backfill_replaces_only_the_windows_that_it_covers(spark, tmp_path):

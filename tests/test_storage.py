@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from tests.builders import Topic, at, frame
 from tests.compare import assert_rows
 from truthlag.session import collect_at_most, shared_folder, work_folder
+from truthlag.sources.files import SharedPath
 from truthlag.sources.keyed_table import KeyedTable
 from truthlag.sources.topics import as_messages, publish, read_published
 
@@ -31,6 +32,23 @@ def test_the_latest_version_of_each_key_wins_across_snapshots(spark, tmp_path, f
         assert_rows(table.read(), expected)
 
 
+def test_a_commit_lists_few_entries_however_old_the_table_is(spark, tmp_path, monkeypatch):
+    for old in range(20_050):
+        (tmp_path / f"0/{old // 10_000}/{old // 100}/snapshot-{old}").mkdir(parents=True)
+    table, rows = KeyedTable(spark, str(tmp_path), ROWS, ["key"]), frame(spark, ROWS, [("a", None)])
+    table.replace(rows, version=20_099)
+    listed, children = [], SharedPath.children
+
+    def counted(folder):
+        listed.extend(children(folder))
+        return children(folder)
+
+    monkeypatch.setattr(SharedPath, "children", counted)
+    table.upsert(rows)
+    assert len(listed) < 200 and table.version == 20_100
+    assert_rows(table.read(), [("a", None)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ROWS, ["key"])
     table.replace(frame(spark, ROWS, [("a", at(0))]))

@@ -1,59 +1,78 @@
 """Hourly loads of partial matrices into a table of cells, where late ones correct old windows."""
 
-import math
-from datetime import UTC, datetime, timedelta
-from itertools import batched
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truthlag.functions.times import HOUR, QUARTER_HOUR, micros, window_start
+from truthlag.functions.constants import one_row
+from truthlag.functions.times import HOUR, QUARTER_HOUR, window_start
 from truthlag.operators.matrices import CELL, merge_cells, message_cells
 from truthlag.session import collect_at_most, materialize
 from truthlag.sources.keyed_table import KeyedTable
 
 _KEYS = ["window_start", *CELL]
-_CELLS = (
-    "window_start timestamp, actual string, predicted string, n bigint,"
+_ROWS = (
+    "hour bigint, window_start timestamp, actual string, predicted string, n bigint,"
     " loads bigint, last_load timestamp"
 )
-
-# A load's number, which is also the table version that records it, counts the hours from here.
-_FIRST_HOUR = micros(datetime(1, 1, 1, tzinfo=UTC) - datetime(1970, 1, 1, tzinfo=UTC))
 _MAX_LOADS = 1_000_000
 
 
-def cell_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, _CELLS, _KEYS)
+class CellTable(KeyedTable):
+    """Merged cells, stored with the record of the loads so that both change in one version.
+
+    Rows without an ``hour`` are the cells. The others say what that hour has added to a cell or,
+    without a cell, how many of its messages were applied.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, _ROWS, ["hour", *_KEYS])
 
+    def cells(self) -> DataFrame:
+        return self.read().where("hour is null").drop("hour")
 
-def apply_loads(
-    messages: DataFrame, table: KeyedTable, width: timedelta = QUARTER_HOUR, max_commits: int = 12
-) -> int:
+    def loads(self) -> DataFrame:
+        """Each applied ``load`` with its number of ``messages``."""
+        records = self.read().where("window_start is null")
+        return records.selectExpr("timestamp_micros(hour) as load", "n as messages")
+
+
+def apply_loads(messages: DataFrame, table: CellTable, width: timedelta = QUARTER_HOUR) -> int:
     """Merge, in order, each clock hour of arrivals that the table lacks; return their number.
 
-    ``messages`` should end with a whole hour, because a load is never applied twice. Its changes
-    and the record of it are one atomic version, so after a stop the next run simply goes on. All
-    pending messages are decoded and summed in one pass, and a load only rewrites its own cells.
-    A backlog of more than ``max_commits`` hours is committed several hours at a time.
+    ``messages`` may cover any hours, each from its beginning. An hour that was skipped is applied
+    when it is offered, and one that has grown since adds the difference. Each load is one atomic
+    version, so after a stop the next run simply goes on. All pending messages are decoded and
+    summed in one pass, and a load only rewrites its own cells.
     """
-    next_hour = _FIRST_HOUR + (table.version + 1) * micros(HOUR)
-    cells = message_cells(messages.where(f"arrived_at >= timestamp_micros({next_hour})"))
-    by_load = cells.withColumn("hour", F.unix_micros(window_start("arrived_at", HOUR)))
-    pending = materialize(merge_cells(by_load.where("n > 0"), width, by=["hour"]))
-    reach = pending.groupBy("hour").agg(F.expr("unix_micros(min(window_start)) as earliest"))
-    loads = sorted(collect_at_most(reach, _MAX_LOADS, "hourly loads at once"))
-    for step in batched(loads, math.ceil(len(loads) / max_commits) or 1):
-        first, last = step[0].hour, step[-1].hour
-        earliest = min(load.earliest for load in step)
-        stored = table.read().where(f"window_start >= timestamp_micros({earliest})")
-        changed = _changed_cells(stored, pending.where(f"hour between {first} and {last}"))
-        table.upsert(changed, version=(last - _FIRST_HOUR) // micros(HOUR))
-    return len(loads)
+    hour = F.unix_micros(window_start("arrived_at", HOUR)).alias("hour")
+    applied = table.loads().selectExpr("unix_micros(load) as hour", "messages")
+    offered = messages.groupBy(hour).count().join(applied, "hour", "left")
+    grown = offered.where("count > nvl(messages, 0)").select("hour", "count")
+    due = dict(collect_at_most(grown, _MAX_LOADS, "hourly loads at once"))
+    if not due:
+        return 0
+
+    recent = messages.where(f"arrived_at >= timestamp_micros({min(due)})").select("*", hour)
+    cells = message_cells(recent.where(F.col("hour").isin(*due))).where("n > 0")
+    earlier = table.read().selectExpr("hour", *_KEYS, "n as earlier")
+    shares = merge_cells(cells, width, by=["hour"]).join(earlier, ["hour", *_KEYS], "left")
+    pending = materialize(shares.where("n > nvl(earlier, 0)"))
+    reach = dict(pending.groupBy("hour").agg(F.unix_micros(F.min("window_start"))).collect())
+    for start, count in sorted(due.items()):
+        added = pending.where(F.col("hour") == start)
+        stored = table.cells().where(f"window_start >= timestamp_micros({reach.get(start, start)})")
+        record = one_row(messages.sparkSession).selectExpr(f"{start}L as hour", f"{count}L as n")
+        rows = _changed_cells(stored, added).unionByName(added, allowMissingColumns=True)
+        table.upsert(rows.unionByName(record, allowMissingColumns=True))
+    return len(due)
 
 
 def _changed_cells(stored: DataFrame, added: DataFrame) -> DataFrame:
-    new = added.selectExpr(*_KEYS, "n", "1L", "timestamp_micros(hour)", "true")
+    new = added.selectExpr(
+        *_KEYS, "n - nvl(earlier, 0)", "if(earlier is null, 1L, 0L)", "timestamp_micros(hour)", "true"
+    )
     both = stored.selectExpr("*", "false as is_new").union(new)
     sums = "sum(n) as n", "sum(loads) as loads", "max(last_load) as last_load", "any(is_new) as hit"
     return both.groupBy(*_KEYS).agg(*map(F.expr, sums)).where("hit")

@@ -3,11 +3,12 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from truthlag.functions.times import MINUTE
 from truthlag.operators.commits import repair_ledger, uncommitted
-from truthlag.operators.matrices import count_cells, encode_matrices
-from truthlag.operators.records import counted_outcomes
+from truthlag.operators.matrices import CELL, count_cells, encode_matrices
+from truthlag.operators.records import drop_incomplete, outcome_records
 from truthlag.session import cached, materialize
 from truthlag.sources.keyed_table import KeyedTable
 from truthlag.sources.ledger import Ledger
@@ -21,8 +22,10 @@ def outbox(spark: SparkSession, folder: str) -> KeyedTable:
 def update_ledger(outcomes: DataFrame, ledger: Ledger, width: timedelta = MINUTE) -> DataFrame:
     """Commit the range of every delivered batch that lacks one; return each row and its action."""
     repaired = materialize(repair_ledger(outcomes, ledger.read(), width))
-    ledger.replace(repaired)
-    return repaired
+    changed, removed = repaired.where("action != 'kept'"), F.col("action") == "removed"
+    if not changed.isEmpty():
+        ledger.upsert(changed, removes=removed)
+    return repaired.where(~removed)
 
 
 def publish_uncommitted(
@@ -31,10 +34,12 @@ def publish_uncommitted(
     """Publish the matrices of all pending batches in one job, and only then commit them.
 
     A stop between the two steps leaves the batches pending, and the next run replaces their
-    messages. Cells are counted before they meet the ledger, so a huge batch is no hot join key.
+    messages. The outcomes are counted once, before they meet the ledger, so a huge batch is no hot
+    join key.
     """
-    cells = count_cells(counted_outcomes(outcomes), width, by=["batch_id"])
+    counts = materialize(count_cells(outcome_records(outcomes), width, by=["batch_id"]))
+    cells = drop_incomplete(counts, ["window_start", *CELL])
     with cached(encode_matrices(uncommitted(cells, ledger.read()), by=["batch_id"])) as pending:
         if pending.count():
             messages.upsert(pending)
-    ledger.replace(repair_ledger(outcomes, ledger.read(), width))
+    update_ledger(counts.withColumnRenamed("window_start", "time_stamp"), ledger, width)

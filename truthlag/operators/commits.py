@@ -48,13 +48,18 @@ def audit_ledger(outcomes: DataFrame, ledger: DataFrame, width: timedelta = MINU
 def repair_ledger(outcomes: DataFrame, ledger: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     """The ledger with a range for every delivered batch that lacks one, and the ``action`` taken.
 
-    Committed rows are never touched. A batch without any timed outcome ends without a row.
+    Committed rows are never touched. A pending row is 'removed' if no outcome of it has a time.
     """
     recorded = ledger.withColumn("recorded", F.lit(True))
     batches = batch_ranges(outcomes, width).join(recorded, "batch_id", "full")
     kept = is_committed() | F.col("outcome_rows").isNull()
-    action = F.when(kept, "kept").when(F.col("recorded"), "updated").otherwise("inserted")
-    return batches.where(kept | F.col("true_start").isNotNull()).select(
+    action = (
+        F.when(kept, "kept")
+        .when(F.isnull("true_start"), "removed")
+        .when(F.col("recorded"), "updated")
+        .otherwise("inserted")
+    )
+    return batches.where(F.col("recorded") | F.isnotnull("true_start")).select(
         "batch_id",
         F.when(kept, F.col("start_time")).otherwise(F.col("true_start")).alias("start_time"),
         F.when(kept, F.col("end_time")).otherwise(F.col("true_end")).alias("end_time"),

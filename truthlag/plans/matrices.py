@@ -15,7 +15,7 @@ from truthlag.functions.times import (
     check_widths,
     width_minutes,
 )
-from truthlag.jobs.loads import apply_loads, cell_table
+from truthlag.jobs.loads import CellTable, apply_loads
 from truthlag.operators.confusions import commonest_mistakes, group_confused_classes
 from truthlag.operators.matrices import (
     CELL,
@@ -74,9 +74,9 @@ def merge_minute_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_late_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the partial matrices hour by hour into a table of 15-minute cells, and return it."""
-    table = cell_table(spark, work_folder(spark, "cells"))
+    table = CellTable(spark, work_folder(spark, "cells"))
     apply_loads(read_table(spark, data_dir, "matrix_messages"), table)
-    return table.read()
+    return table.cells()
 
 
 def top_confusions(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

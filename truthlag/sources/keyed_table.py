@@ -1,9 +1,9 @@
 """Upserts on plain files, for deployments without a table format that can merge."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,8 @@ from truthlag.functions.constants import empty_table
 from truthlag.sources.files import SharedPath
 
 _VERSION_FOLDER = re.compile(r"(snapshot|changes)-(\d+)")
+_MARKS = "_version bigint, _removed boolean"
+_VERSIONS_PER_SHELF = (100**3, 100**2, 100)
 _JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -35,6 +37,7 @@ class KeyedTable:
     Every version appears atomically, so a reader or a restarted job sees all of it or nothing.
     A job that uses its batch or load number as the version can tell what it has applied already.
     Nothing is ever deleted: folders older than the latest snapshot are just no longer read.
+    Versions lie on nested shelves of a hundred, so finding the latest costs the same at any age.
     """
 
     def __init__(
@@ -69,16 +72,21 @@ class KeyedTable:
         rows = self._scan(folders)
         if len(folders) > 1:
             rows = self._not_superseded(rows, by=self._scan(folders[1:]))
-        return rows.drop("_version")
+        return _visible(rows)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Let the rows replace all stored rows with the same keys, and return them as stored."""
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, removes: Column | None = None
+    ) -> DataFrame:
+        """Let the rows replace all stored rows with the same keys, and return them as stored.
+
+        A row for which ``removes`` holds takes its key out of the table instead.
+        """
         folders = self._live_folders()
         version = self._next_version(folders, version)
-        changes = self._write("changes", rows, version)
+        changes = self._write("changes", rows, version, removes)
         if len(folders) >= self._max_changes:
             self._write("snapshot", self.read(), version)
-        return self._scan([changes]).drop("_version")
+        return _visible(self._scan([changes]))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Let the rows take the place of the whole table."""
@@ -86,13 +94,12 @@ class KeyedTable:
 
     def _live_folders(self) -> dict[int, str]:
         """Locations by rising version of the latest snapshot and of the changes after it."""
-        found = filter(None, map(_VERSION_FOLDER.fullmatch, self._folder.children()))
         folders = {}
-        for match in sorted(found, key=lambda match: (int(match[2]), match[1] == "snapshot")):
-            if match[1] == "snapshot":
-                folders.clear()
-            folders[int(match[2])] = f"{self._folder.uri}/{match[0]}"
-        return folders
+        for version, kind, location in _newest_first(self._folder):
+            folders[version] = location
+            if kind == "snapshot":
+                break
+        return dict(reversed(folders.items()))
 
     def _next_version(self, folders: dict[int, str], wanted: int | None) -> int:
         latest = max(folders, default=-1)
@@ -100,18 +107,36 @@ class KeyedTable:
             raise ValueError(f"{self._folder.uri} is at version {latest}, not before {wanted}")
         return latest + 1 if wanted is None else wanted
 
-    def _write(self, kind: str, rows: DataFrame, version: int) -> str:
-        conformed = rows.to(StructType.fromDDL(self._schema))
-        writer = conformed.selectExpr("*", f"{version}L as _version").write.format(self._format)
-        folder = self._folder / f"{kind}-{version}"
+    def _write(
+        self, kind: str, rows: DataFrame, version: int, removes: Column | None = None
+    ) -> str:
+        marks = {"_version": F.lit(version), "_removed": F.lit(False if removes is None else removes)}
+        conformed = rows.withColumns(marks).to(StructType.fromDDL(f"{self._schema}, {_MARKS}"))
+        writer = conformed.write.format(self._format)
+        shelf = "/".join(str(version // size) for size in _VERSIONS_PER_SHELF)
+        folder = self._folder / f"{shelf}/{kind}-{version}"
         folder.create_atomically(writer.option("timestampFormat", _JSON_TIME_FORMAT).save)
         return folder.uri
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.load(folders, self._format, f"{self._schema}, _version bigint")
+        return self._spark.read.load(folders, self._format, f"{self._schema}, {_MARKS}")
 
     def _not_superseded(self, rows: DataFrame, by: DataFrame) -> DataFrame:
         """An anti join with one row per changed key, which Spark can split if a key is hot."""
         key = F.struct(*self._keys)
         newest = by.groupBy(key.alias("_key")).agg(F.expr("max(_version) as _newest"))
         return rows.join(newest, [key == F.col("_key"), F.expr("_version < _newest")], "left_anti")
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where("_removed is not true").drop("_version", "_removed")
+
+
+def _newest_first(folder: SharedPath) -> Iterator[tuple[int, str, str]]:
+    """The version, kind and location of what lies in a folder. Shelves are listed when reached."""
+    names = folder.children()
+    for shelf in sorted(filter(str.isdigit, names), key=int, reverse=True):
+        yield from _newest_first(folder / shelf)
+    found = filter(None, map(_VERSION_FOLDER.fullmatch, names))
+    versions = ((int(match[2]), match[1], f"{folder.uri}/{match[0]}") for match in found)
+    yield from sorted(versions, reverse=True)

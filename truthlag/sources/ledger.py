@@ -20,7 +20,5 @@ class Ledger(KeyedTable):
 
     def has_committed(self, batch_id: int) -> bool:
         """Whether the batch is a replay of the last one that was committed."""
-        if self.version < 0:
-            return False
         last = self.read().where(is_committed()).selectExpr("nvl(max(batch_id), -1)").first()[0]
         return is_replay(batch_id, last, self._folder.uri)
