@@ -5,17 +5,20 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, frame
 from tests.compare import assert_rows, rows_of
 from tests.odd_rows import EPOCH
 from truthlag.config import JoinRule
 from truthlag.functions.times import MINUTE, SECOND
+from truthlag.operators import feedback
 from truthlag.operators.asof import nearest_marks
 from truthlag.operators.feedback import count_labels, count_pairs, join_labels
 from truthlag.operators.matrices import count_cells
 from truthlag.operators.records import counted_outcomes
 from truthlag.operators.slots import salt_floods
+from truthlag.session import settings
 
 SAMPLES = "message_id bigint, id string, time_stamp timestamp, prediction string"
 LABELS = "message_id bigint, id string, time_stamp timestamp, true_label string"
@@ -79,6 +82,34 @@ def test_counting_billions_of_pairs_does_not_form_them(spark):
     assert_rows(pairs.selectExpr("sum(pairs)"), [[size * (size + 1) // 2]])
 
 
+def stuck(spark):
+    """One id with distinct times within a single slot, and without message ids."""
+    times = "timestamp_millis(id * 10) as time_stamp", "id * 10000 as at"
+    return spark.range(2900).selectExpr(*times, "'stuck' as id", "bigint(null) as message_id")
+
+
+def largest_share(rows, task):
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        sizes = Counter(row[0] for row in rows.select(task, "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def test_a_stuck_id_is_spread_over_many_tasks(spark):
+    samples, task = stuck(spark), F.spark_partition_id()
+    labels = samples.withColumn("true_label", F.lit("1"))
+    assert largest_share(count_labels(samples, labels, {"labels": 10 * SECOND}), task) < 0.3
+    probes, marks = (samples.selectExpr("id", "at", f"at as {name}") for name in ("probe", "mark"))
+    assert largest_share(nearest_marks(probes, marks), task) < 0.3
+    keys = feedback._join_keys("at", JoinRule(hot_sample_ids=("stuck",)), samples, labels)
+    assert largest_share(samples, keys["_sample_salt"][0]) < 0.1
+
+
+def test_labels_beyond_the_bound_cost_no_rows(spark):
+    samples = stuck(spark).where("at < 2000000")
+    labels = stuck(spark).where("at > 15000000").withColumn("true_label", F.col("at").cast("string"))
+    assert count_labels(samples, labels, {"labels": 10 * SECOND}).count() == 200
+
+
 def test_nearest_marks_are_found_across_any_number_of_slots(spark):
     chance = random.Random(3)
 

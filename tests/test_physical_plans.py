@@ -32,7 +32,7 @@ def shuffles(plan):
     ("name", "most_shuffles"),
     [
         ("feedback_join", 2),
-        ("join_bound_sweep", 3),
+        ("join_bound_sweep", 5),
         ("label_coverage", 5),
         ("corrected_accuracy", 5),
     ],

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from truthlag.functions.times import MINUTE, micros
+from truthlag.functions.times import SECOND, micros
 
 
 def nearest_marks(
@@ -17,14 +17,15 @@ def nearest_marks(
     ``before`` is the id's last ``mark`` at or before that time and ``after`` its first at or after
     it, however far away. Of marks with equal times the greatest counts.
 
-    Each minute of an id is searched on its own. What lies beyond it comes from a summary with one
-    row per minute, so no task sees more of an id than one minute's times or one row per minute.
+    Each second of an id is searched on its own. What lies beyond it comes from a summary with one
+    row per second. Equal times collapse first, so however many records an id has, no task sees more
+    of it than a second's million microseconds, or one row per second.
     """
     timeline = (
         probes.unionByName(marks, allowMissingColumns=True)
         .groupBy("id", "at")
         .agg(combine("probe").alias("probe"), F.max("mark").alias("mark"))
-        .withColumn("slot", F.expr(f"at div {micros(MINUTE)}"))
+        .withColumn("slot", F.expr(f"at div {micros(SECOND)}"))
         .repartition("id", "slot")
     )
     # Both readers of the timeline use all of its columns, which lets them share one shuffle.

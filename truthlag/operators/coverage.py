@@ -133,13 +133,13 @@ def sweep_bounds(scored: DataFrame, labels: DataFrame, seconds: Sequence[int]) -
     def summary(bound: int) -> str:
         pairs = f"nvl(sum(copies * within_{bound}), 0)"
         correct = f"sum(if(prediction = true_label, copies * within_{bound}, 0))"
-        is_matched = f"place = 0 and wait_us <= {micros(bound * SECOND)}"
+        is_matched = f"true_label is null and wait_us <= {micros(bound * SECOND)}"
         matched = f"nvl(sum(if({is_matched}, copies, 0)), 0)"
         return f"""struct(
             {bound} as bound_seconds,
             {pairs} as pairs,
             {matched} as matched_samples,
-            try_divide({matched}, sum(if(place = 0, copies, 0))) as coverage,
+            try_divide({matched}, sum(if(true_label is null, copies, 0))) as coverage,
             try_divide({correct}, {pairs}) as accuracy)"""
 
     summaries = counts.selectExpr(f"array({', '.join(map(summary, seconds))}) as summaries")
@@ -175,8 +175,8 @@ def score_producers(
     counts = count_labels(scored, labels, {"labels": bound}, keep=["producer_id", "prediction"])
     steps = counts.selectExpr(
         "producer_id",
-        "if(place = 0, copies, 0) as valid_samples",
-        f"if(place = 0 and wait_us <= {micros(bound)}, copies, 0) as matched_samples",
+        "if(true_label is null, copies, 0) as valid_samples",
+        f"if(true_label is null and wait_us <= {micros(bound)}, copies, 0) as matched_samples",
         "copies * labels as pairs",
         "if(prediction = true_label, copies * labels, 0) as correct",
     )

@@ -4,16 +4,20 @@ A sample and a label form a pair if their ids are equal and the label is stamped
 ``bound`` after the sample, both included.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import timedelta
+from itertools import repeat
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truthlag.config import JoinRule
 from truthlag.functions.times import interval, micros
 from truthlag.operators.slots import every_salt, own_salt, slot, slots_of_label
 
+# Labels are counted in blocks of this many microseconds, each of which a task takes on its own.
+_BLOCK_US = 100_000
+
 
 def join_labels(
     samples: DataFrame,
@@ -24,12 +28,12 @@ def join_labels(
 ) -> DataFrame:
     """One row per pair, on batches or on streams with a watermark on ``event_time``.
 
-    Label columns whose names the samples also use get the prefix ``label_``. Copies of one record
-    share a slot, so the rule's hot ids are salted by ``message_id``. ``label_lag`` is how far a
+    Label columns whose names the samples also use get the prefix ``label_``. The rule's hot ids
+    are salted by time and, where there is one, by ``message_id``. ``label_lag`` is how far a
     label's event time may lie after its ``time_stamp``.
     """
     at = "unix_micros(time_stamp)"
-    keys = _join_keys(at, rule)
+    keys = _join_keys(at, rule, samples, labels)
     for key, (of_sample, of_label) in keys.items():
         samples, labels = samples.withColumn(key, of_sample), labels.withColumn(key, of_label)
 
@@ -74,13 +78,14 @@ def count_labels(
     """Count for each sample and class the labels within each named bound, without forming pairs.
 
     Samples that agree in id, time and the ``keep`` columns collapse into one with ``copies``.
-    Each gets a row for every ``true_label`` near it, or a single row with a null label, and
-    ``place`` numbers those rows from 0. ``wait_us`` is the time to its first label, which is
-    certain to be found if it lies within the widest bound.
-
-    Samples and labels of one id and slot are sorted together. The labels within a bound are then
-    the difference of two running counts, so the work is linear in the rows. ``hot_ids`` are salted,
-    which is only needed where a ``keep`` column, like features, stops samples from collapsing.
+    Each gets one row without a label, and one for every ``true_label`` within the widest bound.
+    ``wait_us`` is the time to its first label, which is certain to be found within that bound.
+
+    Going back in time, a label steps into reach at its own time and out again one bound earlier,
+    so the counts are running sums of steps. They are summed in short blocks, each of which starts
+    from the totals of the later ones: a stuck id is spread over as many tasks as it has blocks.
+    ``hot_ids`` are salted too, which is only needed where a ``keep`` column, like features, stops
+    samples of the same moment from collapsing.
     """
     if min(bounds.values()) < timedelta(0):
         raise ValueError("the time bound of the label join must not be negative")
@@ -102,51 +107,73 @@ def count_labels(
         own_or_every = F.when(F.isnull("true_label"), F.array(own)).otherwise(every)
         events = events.withColumn("_salt", F.explode(own_or_every))
 
-    from_here_on = f"over (partition by {', '.join(group)} order by _at desc)"
-    by_class = events.selectExpr(
-        "*",
-        f"collect_set(true_label) {from_here_on} as _ahead",
-        f"min(if(true_label is null, null, _at)) {from_here_on} - _at as wait_us",
-    ).selectExpr(
-        "*",
-        "if(true_label is null, 0, copies) as _labels",
-        "posexplode_outer(if(true_label is null, _ahead, array(true_label))) as (place, _class)",
+    steps = events.select(*group, *keep, "true_label", "copies", _steps(bounds))
+    steps = steps.withColumn("_block", F.expr(f"_at div {_BLOCK_US}"))
+    blocks = (
+        steps.groupBy(*group, "_block", "true_label")
+        .agg(F.min("_next").alias("_next"), *(F.sum(name).alias(name) for name in bounds))
+        .withColumn("_at", F.expr("_block + int(true_label is null)"))
     )
+    carried = _in_reach(blocks, group, bounds).where("true_label is not null")
+    seeded = steps.unionByName(carried.withColumn("_at", F.lit(2**62)), allowMissingColumns=True)
+    return _in_reach(seeded, [*group, "_block"], bounds).selectExpr(
+        "id",
+        "timestamp_micros(_at) as time_stamp",
+        *keep,
+        "copies",
+        "_next - _at as wait_us",
+        "true_label",
+        *bounds,
+    )
+
 
-    in_time = Window.partitionBy(*group, "_class").orderBy("_at")
+def _steps(bounds: Mapping[str, timedelta]) -> Column:
+    """For a label, one row that raises every count and one per bound that lowers it again."""
 
-    def labels_until(offset: int) -> Column:
-        frame = in_time.rangeBetween(Window.unboundedPreceding, offset)
-        return F.zeroifnull(F.sum("_labels").over(frame))
+    def step(at: str, label_at: str, changes: Iterable[str]) -> str:
+        counts = (f"{change} as {name}" for name, change in zip(bounds, changes))
+        return f"struct({at} as _at, {label_at} as _next, {', '.join(counts)})"
 
-    earlier = labels_until(-1)
-    within = {name: labels_until(micros(bound)) - earlier for name, bound in bounds.items()}
+    never = "bigint(null)"
+    of_label = [step("_at", "_at", repeat("copies"))]
+    for name, bound in bounds.items():
+        changes = ("-copies" if other == name else "0L" for other in bounds)
+        of_label.append(step(f"_at - {micros(bound) + 1}", never, changes))
+    of_sample = step("_at", never, repeat("0L"))
+    return F.expr(f"inline(if(true_label is null, array({of_sample}), array({', '.join(of_label)})))")
+
+
+def _in_reach(steps: DataFrame, group: Sequence[str], counts: Collection[str]) -> DataFrame:
+    """Each row without a label as it is, and again for every class whose later steps leave a count."""
+    keys = ", ".join(group)
+    later, later_of_class = (
+        f"over (partition by {columns} order by _at desc)" for columns in (keys, f"{keys}, _class")
+    )
+    classes = "if(true_label is null, array_append(_ahead, true_label), array(true_label))"
+    by_class = steps.withColumns(
+        {"_ahead": F.expr(f"collect_set(true_label) {later}"), "_next": F.expr(f"min(_next) {later}")}
+    ).withColumn("_class", F.explode(F.expr(classes)))
     return (
-        by_class.withColumns(within)
-        .where("true_label is null")
-        .selectExpr(
-            "id",
-            "timestamp_micros(_at) as time_stamp",
-            *keep,
-            "copies",
-            "wait_us",
-            "nvl(place, 0) as place",
-            "_class as true_label",
-            *bounds,
-        )
+        by_class.withColumns({name: F.expr(f"sum({name}) {later_of_class}") for name in counts})
+        .where(f"true_label is null and (_class is null or {' + '.join(counts)} > 0)")
+        .drop("true_label", "_ahead")
+        .withColumnRenamed("_class", "true_label")
     )
 
 
-def _join_keys(at: str, rule: JoinRule) -> dict[str, tuple[Column, Column]]:
+def _join_keys(
+    at: str, rule: JoinRule, samples: DataFrame, labels: DataFrame
+) -> dict[str, tuple[Column, Column]]:
     """The keys beside the id, each as its column for samples and its column for labels."""
 
-    def split_and_repeated(ids: Sequence[str]) -> tuple[Column, Column]:
-        return own_salt(ids, rule.salts, "message_id"), F.explode(every_salt(ids, rule.salts))
+    def split_and_repeated(ids: Sequence[str], split: DataFrame) -> tuple[Column, Column]:
+        identity = [name for name in ("message_id", "time_stamp") if name in split.columns]
+        return own_salt(ids, rule.salts, *identity), F.explode(every_salt(ids, rule.salts))
 
     label_slots = F.explode(F.expr(slots_of_label(at, rule.bound)))
     keys = {"_slot": (F.expr(slot(at, rule.bound)), label_slots)}
     if rule.hot_sample_ids:
-        keys["_sample_salt"] = split_and_repeated(rule.hot_sample_ids)
+        keys["_sample_salt"] = split_and_repeated(rule.hot_sample_ids, samples)
     if rule.hot_label_ids:
-        keys["_label_salt"] = split_and_repeated(rule.hot_label_ids)[::-1]
+        keys["_label_salt"] = split_and_repeated(rule.hot_label_ids, labels)[::-1]
     return keys

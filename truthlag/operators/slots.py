@@ -6,6 +6,7 @@ by id and a short slot of time. Ids that flood even a single slot get a salt as
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ _BOUNDS_PER_SLOT = 3
 _FLOODS_PER_TASK = 4
 _LEAST_FLOOD = 20
 
+# The sketch follows so many more keys than can flood that its counts are nearly exact.
+_KEYS_PER_FLOOD = 16
+_MOST_KEYS = 1_000_000
+
 _COPY_SALTS = 4096
 
 
@@ -56,13 +61,11 @@ def copy_salt() -> Column:
 def salt_floods(rule: JoinRule, samples: DataFrame, labels: DataFrame, tasks: int) -> JoinRule:
     """The rule with salts for the ids that would hold up one of so many tasks.
 
-    The records may be a small random part of the topics, since the pairs are the same under any
-    salts. Salting one side repeats the other, so there are only as many salts as keep the repeated
+    Salting one side repeats the other, so there are only as many salts as keep the repeated
     records at about the size of their topic.
     """
-    one_in = _FLOODS_PER_TASK * tasks
-    hot_samples = {*rule.hot_sample_ids, *_flooding_ids(samples, rule.bound, one_in)}
-    hot_labels = {*rule.hot_label_ids, *_flooding_ids(labels, rule.bound, one_in)}
+    floods = _flooding_ids([samples, labels], rule.bound, _FLOODS_PER_TASK * tasks)
+    hot_samples, hot_labels = {*rule.hot_sample_ids, *floods[0]}, {*rule.hot_label_ids, *floods[1]}
     repeated_shares = [
         records.agg(F.avg(F.col("id").isin(*ids).cast("int"))).first()[0] or 0
         for records, ids in ((labels, hot_samples), (samples, hot_labels))
@@ -72,14 +75,25 @@ def salt_floods(rule: JoinRule, samples: DataFrame, labels: DataFrame, tasks: in
     return JoinRule(rule.bound, tuple(sorted(hot_samples)), tuple(sorted(hot_labels)), salts)
 
 
-def _flooding_ids(records: DataFrame, bound: timedelta, one_in: int) -> set[str]:
-    """The ids, ``one_in`` at most, that put one in so many records into a single slot."""
-    keys = records.selectExpr(f"struct(id, {slot('unix_micros(time_stamp)', bound)}) as key")
-    sizes_and_total = keys.rollup("key").count().select("key.id", "count")
-    largest = sizes_and_total.orderBy(F.desc("count")).take(one_in + 1)
-    total = max((count for _, count in largest), default=0)
-    least = max(total / one_in, _LEAST_FLOOD)
-    return {id for id, count in largest if id is not None and count >= least}
+def _flooding_ids(topics: Sequence[DataFrame], bound: timedelta, one_in: int) -> list[set[str]]:
+    """Per topic, the ids that put one in so many records into a single slot.
+
+    Each task keeps a sketch of its frequent keys, so the records themselves are not shuffled.
+    """
+    key = f"concat({slot('unix_micros(time_stamp)', bound)}, ' ', id) as key"
+    keyed = (records.selectExpr(f"{number} as topic", key) for number, records in enumerate(topics))
+    tracked = min(_KEYS_PER_FLOOD * one_in, _MOST_KEYS)
+    summaries = (
+        reduce(DataFrame.union, keyed)
+        .where("key is not null")
+        .groupBy("topic")
+        .agg(F.count("*"), F.expr(f"approx_top_k(key, {min(one_in, tracked)}, {tracked})"))
+    )
+    floods = [set() for _ in topics]
+    for topic, total, frequent in summaries.collect():
+        least = max(total / one_in, _LEAST_FLOOD)
+        floods[topic] = {key.partition(" ")[2] for key, count in frequent if count >= least}
+    return floods
 
 
 def _salt_count(hot_ids: Sequence[str], salts: int) -> Column:
