@@ -37,6 +37,10 @@ def label(id: Any, true_label: Any, time: Any) -> str:
     return json.dumps({"id": id, "true_label": true_label, "time_stamp": time}, default=str)
 
 
+def heartbeat(time: datetime, field: str = "time_stamp") -> str:
+    return json.dumps({"heartbeat": True, field: time}, default=str)
+
+
 def matrix(start: datetime | None, counts: Any) -> str:
     end = start and start + timedelta(minutes=1)
     message = {"window_start": start, "window_end": end, "confusion_matrix": counts}

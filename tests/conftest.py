@@ -37,15 +37,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def supplied_dir() -> str:
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def supplied_dir(data_root: Path) -> str:
     """Stored tables with enough traffic to check estimates and trained models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+def odd_dir(spark: SparkSession, data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest stored tables, each as a folder to which a file of odd rows is added."""
-    supplied, folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", tmp_path_factory.mktemp("odd")
+    supplied, folder = data_root / "sf0.001", tmp_path_factory.mktemp("odd")
     for name, rows in odd_rows().items():
         usual = pq.read_table(supplied / f"{name}.parquet")
         odd = arrow_table(TABLES[name], rows).select(usual.column_names)

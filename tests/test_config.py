@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from truthlag import config
-from truthlag.config import ConfigError, MonitorConfig
+from truthlag.config import ConfigError, MonitorConfig, Trigger
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -18,7 +18,7 @@ def changed(path, value):
     *parents, last = path.split(".")
     section = document
     for name in parents:
-        section = section[name]
+        section = section["levels"][0][name] if name in ("merge", "metrics") else section[name]
     if value is None:
         del section[last]
     else:
@@ -28,14 +28,31 @@ def changed(path, value):
 
 def test_defaults_fill_what_a_file_leaves_out():
     settings = config.load(MonitorConfig, EXAMPLES / "monitor-files.json", PLACES | {"WEIGHTS": ""})
-    stages = settings.outcomes, settings.matrices, settings.merge, settings.metrics
-    assert [stage.trigger.seconds for stage in stages] == [10, 60, 70, 70]
+    (level,) = settings.levels
+    stages = settings.outcomes, settings.matrices, level.merge, level.metrics
+    assert [stage.trigger.interval.seconds for stage in stages] == [10, 60, 70, 70]
     assert settings.samples.lateness.allowance == timedelta(seconds=40)
-    assert settings.merge.lateness.allowance == timedelta(0)
-    assert (settings.matrices.window.seconds, settings.merge.window.seconds) == (60, 300)
+    assert level.merge.lateness.allowance == timedelta(0)
+    assert (settings.matrices.window.seconds, level.merge.window.seconds) == (60, 300)
     assert settings.join.bound == timedelta(seconds=10)
 
 
+def test_a_trigger_is_a_duration_or_a_kind():
+    for written, expected in (
+        ("5 seconds", Trigger("processing_time", timedelta(seconds=5))),
+        ({"kind": "available_now"}, Trigger("available_now")),
+    ):
+        settings = config.parse(MonitorConfig, changed("outcomes.trigger", written))
+        assert settings.outcomes.trigger == expected
+
+
+def test_each_level_must_be_a_multiple_of_the_one_before():
+    document = changed("merge.window", "5 minutes")
+    document["levels"] += changed("merge.window", "12 minutes")["levels"]
+    with pytest.raises(ConfigError, match="multiple"):
+        config.parse(MonitorConfig, document)
+
+
 def test_a_broker_sink_is_followed_from_its_first_message():
     settings = config.load(MonitorConfig, EXAMPLES / "monitor-kafka.json", PLACES)
     assert settings.samples.source.options["startingOffsets"] == "latest"
@@ -63,6 +80,11 @@ def test_variables_are_required_and_may_hold_any_text():
         ("merge.window", "90 seconds", "multiple"),
         ("merge.window", "None", "not a duration"),
         ("merge.trigger", 70, "not a duration"),
+        ("merge.trigger", {"kind": "hourly"}, "unknown trigger kind 'hourly'"),
+        ("merge.trigger", {"kind": "processing_time"}, "needs an interval"),
+        ("merge.output_mode", "replace", "unknown output mode 'replace'"),
+        ("levels", [], "at least one level"),
+        ("features", ["width", "id"], "distinct names"),
         ("metrics.names", ["ACC", "Accuracy"], "unknown metrics: Accuracy"),
         ("metrics.names", "ACC", "must be of type list"),
         ("metrics.sink.options", {}, "needs the option 'path'"),

@@ -1,15 +1,26 @@
-"""How stored topics are cut, sized and salted for a replay, and played in order of arrival."""
+"""How stored topics are cut and salted for a replay, and the whole monitor on other settings."""
 
+import json
+from dataclasses import replace
+
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
-from tests.builders import arrow_table, at, label, sample
-from tests.compare import as_pandas, assert_rows, run_sql
-from truthlag.plans import inputs, sql
-from truthlag.plans.monitor import monitor_on_timed_triggers
+from tests.builders import Topic, arrow_table, at, label, messages, sample
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from truthlag.config import STATE_STORES, BackfillConfig, Intake, ReplayConfig, Table
+from truthlag.functions.times import FIVE_MINUTES, QUARTER_HOUR
+from truthlag.jobs.backfill import backfill, history
+from truthlag.models.linear import LinearModel, save_model
+from truthlag.operators.matrices import WINDOW, nest
+from truthlag.operators.records import decode
+from truthlag.plans import inputs, monitor
+from truthlag.plans.catalogue import queries
 from truthlag.schemas import MESSAGES
-from truthlag.session import DISK_STATE
-from truthlag.streaming import replay
+from truthlag.sources.topics import read_published
 from truthlag.streaming.replay import Replay
 from truthlag.streaming.running import Stages
 from truthlag.streaming.stages import label_stream
@@ -18,44 +29,79 @@ from truthlag.streaming.stages import label_stream
 def write_topic(folder, table, seconds, payload):
     rows = ((number, 1, at(second), payload(number, at(second))) for number, second in seconds)
     pq.write_table(arrow_table(MESSAGES, rows), folder / f"{table}.parquet")
-    return (folder / f"{table}.parquet").stat().st_size
-
 
-@pytest.mark.parametrize(("spacing", "batches", "on_disk"), [(1, 4, False), (0.01, 1, True)])
-def test_state_goes_to_disk_only_if_slices_cannot_bound_it(
-    spark, tmp_path, monkeypatch, spacing, batches, on_disk
-):
-    seconds = enumerate(number * spacing for number in range(2400))
-    size = write_topic(tmp_path, "label_messages", seconds, lambda id, time: label(id, "1", time))
-    heap = size / 3.9 / replay._HEAP_SHARE / spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(replay, "heap_per_core", lambda _: heap)
 
-    recording = Replay(spark, str(tmp_path), ["label_messages"], "time_stamp")
-    distinct = label_stream(recording.stream("label_messages")).dropDuplicates(["id", "event_time"])
+@pytest.mark.parametrize("store", STATE_STORES)
+def test_even_a_burst_is_cut_into_slices_of_the_configured_size(spark, tmp_path, store):
+    burst = messages(spark, (label(number, "1", at(number / 100)) for number in range(2400)))
+    config = ReplayConfig(rows_per_partition=300, partitions=2, state_store=store)
+    replay = Replay({"labels": burst.drop("arrived_at")}, "time_stamp", config)
+    distinct = label_stream(replay.stream("labels")).dropDuplicates(["id", "event_time"])
     counts = []
     writer = distinct.writeStream.foreachBatch(lambda batch, _: counts.append(batch.count()))
-    with recording.running(Stages(spark, str(tmp_path), {})):
-        assert (DISK_STATE.items() <= spark.conf.getAll.items()) == on_disk
-    recording.run(writer, close=False)
-    assert (len(counts), sum(counts)) == (batches, 2400)
+    with replay.running(Stages(spark, str(tmp_path), {})):
+        assert STATE_STORES[store].items() <= spark.conf.getAll.items()
+    replay.run(writer, close=False)
+    assert sum(counts) == 2400 and counts == pytest.approx([600] * 4, abs=30)
+
+
+@pytest.mark.parametrize(
+    "name", ["store_joined_outcomes", "merge_matrix_stream", "monitor_end_to_end"]
+)
+def test_a_dozen_slices_give_the_batch_answer(spark, odd_dir, name):
+    result = queries()[name](spark, odd_dir, replay=ReplayConfig(slices=12, partitions=1))
+    assert_matches_sql(result, odd_dir, name)
+
+
+@pytest.mark.parametrize("source", [{"format": "nonsense"}, {"options": {"path": "/nowhere"}}])
+def test_a_replay_reads_the_configured_sources(spark, odd_dir, tmp_path, source):
+    document = json.loads(monitor.MONITOR_FILE.read_text())
+    document["labels"]["source"] |= source
+    (tmp_path / "monitor.json").write_text(json.dumps(document))
+    with pytest.raises((AnalysisException, Py4JJavaError), match="nonsense|nowhere"):
+        monitor.monitor_end_to_end(spark, odd_dir, tmp_path / "monitor.json")
 
 
-def test_a_flood_in_the_stored_topics_is_found_and_changes_no_count(spark, tmp_path, monkeypatch):
+def test_monitor_and_backfill_agree_on_other_features_at_two_levels(spark, odd_dir, tmp_path):
+    features = ("petal.width", "payload", "ID", "features")
+    model = LinearModel(("narrow", "wide"), np.array([2.5, 0.0]), np.eye(2, len(features), -1))
+    save_model(spark, "live", model, str(tmp_path / "model"))
+    samples, labels = Topic(tmp_path / "samples"), Topic(tmp_path / "labels")
+    records = [
+        {"id": n, "time_stamp": at(n * 37), **dict(zip(features, (n % 5, 1, 2, 3)))} for n in range(50)
+    ]
+    samples.send(*(json.dumps(record, default=str) for record in records))
+    labels.send(*(label(n, model.classes[n % 5 > 1], at(n * 37 + 9)) for n in range(50)))
+
+    settings = monitor.fresh_settings(spark, monitor.LEVELS_FILE, data=odd_dir)
+    weights = replace(settings.model.weights, options={"path": str(tmp_path / "model")})
+    own = {"features": features, "model": replace(settings.model, weights=weights)}
+    settings = replace(settings, samples=Intake(samples.source), labels=Intake(labels.source), **own)
+    monitor.replay_monitor(spark, settings, ReplayConfig(slices=3, partitions=1))
+    tables = {name: Table(str(tmp_path / name)) for name in ("outcomes", "matrices", "metrics")}
+    sources = {"samples": samples.source, "labels": labels.source}
+    batch = BackfillConfig(widths=(FIVE_MINUTES, QUARTER_HOUR), **sources, **tables, **own)
+    totals = backfill(spark, batch).selectExpr("sum(pairs)", "round(sum(pairs * accuracy))")
+    assert_rows(totals, [(100, 80.0)])
+
+    expected = history(spark, batch)
+    matrices, metrics, metric_schema = [], [], expected.metrics.read().schema
+    for level in settings.levels:
+        cells = monitor.published_cells(spark, level.merge.sink).where("n > 0")
+        matrices += rows_of(nest(cells, WINDOW))
+        published = decode(read_published(spark, level.metrics.sink), metric_schema)
+        metrics += rows_of(published.select(*metric_schema.names))
+    assert_rows(expected.matrices.read(), matrices)
+    assert_rows(expected.metrics.read(), metrics)
+
+
+def test_a_flood_in_the_stored_topics_is_found_and_changes_no_count(spark, tmp_path):
     def sent(number, time):
         return sample(number, time) if number % 3 else sample(0, at(0), Hue=str(number))
 
     write_topic(tmp_path, "sample_messages", enumerate(range(300)), sent)
     write_topic(tmp_path, "label_messages", [(0, 5), (1, 5)], lambda id, time: label(id, "1", time))
-    monkeypatch.setattr(inputs, "_WORTH_SALTING_BYTES", 0)
     data_dir = str(tmp_path)
     assert inputs.salted_rule(spark, data_dir).hot_sample_ids == ("0",)
     pairs = inputs.pairs_with_features(spark, data_dir, inputs.samples(spark, data_dir))
     assert_rows(pairs.groupBy("id").sum("pairs"), [("0", 100), ("1", 1)])
-
-
-def test_a_live_run_publishes_most_windows_and_none_twice(spark, odd_dir):
-    live = as_pandas(monitor_on_timed_triggers(spark, odd_dir, slices=2))
-    complete = as_pandas(run_sql(odd_dir, sql.statement("monitor_end_to_end")))
-    keys = ["window_start", "class_key"]
-    assert list(live.columns) == list(complete.columns) and not live.duplicated(keys).any()
-    assert len(complete) >= len(live.merge(complete, on=keys)) == len(live) > 0.9 * len(complete)

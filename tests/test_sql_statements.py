@@ -7,16 +7,19 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from truthlag.config import ReplayConfig
 from truthlag.plans import sql, streams
 from truthlag.plans.catalogue import queries
 from truthlag.streaming.running import Stages
 
 QUERIES = queries()
-REPLAYED = [
-    name
-    for name in sql.names()
-    if "slices" in inspect.signature(QUERIES[name]).parameters and name != "monitor_restart"
-]
+SLICED = {name for name, query in QUERIES.items() if "replay" in inspect.signature(query).parameters}
+REPLAYED = [name for name in sql.names() if name in SLICED - {"monitor_restart"}]
+
+
+def run(name, spark, data_dir):
+    options = {"replay": ReplayConfig(partitions=2)} if name in SLICED else {}
+    return QUERIES[name](spark, data_dir, **options)
 
 
 @pytest.fixture
@@ -26,7 +29,7 @@ def crashing(monkeypatch):
 
     def catch_up_then_crash(stages, *names):
         catch_up(stages, *names)
-        for name in stages.queries.keys() - crashed:
+        for name in set(names or stages.queries) - crashed:
             stages.queries.pop(name).stop()
             commits = Path(urlparse(stages.checkpoints).path) / name / "commits"
             last = max(int(file.name) for file in commits.glob("[0-9]*"))
@@ -41,30 +44,24 @@ def crashing(monkeypatch):
 
 @pytest.mark.parametrize("name", [name for name in sql.names() if name not in REPLAYED])
 def test_query_matches_its_statement(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, name)
+    assert_matches_sql(run(name, spark, odd_dir), odd_dir, name)
 
 
 @pytest.mark.parametrize("name", REPLAYED)
 def test_stream_matches_its_statement_despite_a_crash(spark, odd_dir, crashing, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir, slices=2), odd_dir, name)
+    assert_matches_sql(run(name, spark, odd_dir), odd_dir, name)
 
 
 def test_learner_learns_no_window_twice_after_a_crash(spark, odd_dir, request):
-    undisturbed = rows_of(streams.online_learning(spark, odd_dir))
+    undisturbed = rows_of(streams.online_learning(spark, odd_dir, ReplayConfig(1, partitions=1)))
     request.getfixturevalue("crashing")
-    assert_rows(streams.online_learning(spark, odd_dir, slices=2), undisturbed)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "feature_ablation",
-        "join_bound_sweep",
-        "lateness_sweep",
-        "monitor_backfill",
-        "stream_running_matrix",
-        "upsert_late_matrices",
-    ],
-)
+    assert_rows(run("online_learning", spark, odd_dir), undisturbed)
+
+
+@pytest.mark.parametrize("name", QUERIES)
 def test_query_stands_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, name)
+    result = run(name, spark, empty_dir)
+    if name in sql.names():
+        assert_matches_sql(result, empty_dir, name)
+    else:
+        assert len(rows_of(result)) == (6 if name == "degradation_impact" else 0)

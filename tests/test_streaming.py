@@ -6,11 +6,10 @@ from threading import Event
 
 import pytest
 
-from tests.builders import BY_ALCOHOL, Topic, at, frame, label, matrix, sample
+from tests.builders import BY_ALCOHOL, Topic, at, frame, heartbeat, label, matrix, sample
 from tests.compare import assert_rows
 from truthlag import schemas
-from truthlag.config import JoinRule, MatrixStage, MergeStage, OutcomeStage, Sink
-from truthlag.functions.times import NO_PAUSE
+from truthlag.config import JoinRule, MatrixStage, MergeStage, OutcomeStage, Sink, Trigger
 from truthlag.operators.feedback import join_labels
 from truthlag.sources.ledger import Ledger
 from truthlag.sources.topics import follow, for_each_batch, write_batch
@@ -61,19 +60,56 @@ def test_a_sample_is_given_up_only_when_its_waiting_time_is_over(spark, topics,
     samples, labels, _ = topics
     given_up = []
     queue = unlabelled(*feedback_streams(spark, samples, labels)).select("id")
-    writer = for_each_batch(queue, lambda batch, _: given_up.extend(batch.collect()), NO_PAUSE)
+    writer = for_each_batch(queue, lambda batch, _: given_up.extend(batch.collect()))
     samples.send(sample("old", at(0)), sample("slow", at(100)), sample("new", at(130)))
     labels.send(label("other", "1", at(130)))
     with as_job(queue=writer) as job:
         job.catch_up()
         assert given_up == [("old",)]
-        heartbeat = label(None, None, at(900))
-        labels.send(label("slow", "1", at(110)), heartbeat)
-        samples.send(heartbeat)
+        labels.send(label("slow", "1", at(110)), heartbeat(at(900)))
+        samples.send(heartbeat(at(900)))
         job.catch_up()
     assert given_up == [("old",), ("new",)]
 
 
+def test_damaged_records_from_the_future_make_no_pair_late(spark, topics, as_job):
+    samples, labels, outcomes = topics
+    pairs = join_labels(*feedback_streams(spark, samples, labels))
+    # Corrupted on purpose: all their content decodes to null, and only the time is readable.
+    samples.send(sample(None, at(600), Hue="n/a"))
+    labels.send(label("a", "1", at(600)).replace("id", "ID").replace("true_label", "True_Label"))
+    with as_job(join=stages.store_outcomes(pairs, OutcomeStage(outcomes.sink, None))) as job:
+        job.catch_up()
+        samples.send(sample("b", at(0)))
+        labels.send(label("b", "2", at(1)))
+        job.catch_up()
+    assert [outcome["true_label"] for outcome in outcomes.read()] == ["2"]
+
+
+def test_only_a_marked_heartbeat_closes_windows(spark, topics, as_job):
+    partial, merged, _ = topics
+    writer = stages.merge_matrices(follow(spark, partial.sink), MergeStage(merged.sink, trigger=None))
+    unreadable, readable = matrix(at(1e7), {"1": {"1": -1}}), matrix(at(0), {"1": {"1": 3}})
+    with as_job(merge=writer) as job:
+        for message in (unreadable, readable, heartbeat(at(300), "window_start")):
+            assert merged.read() == []
+            partial.send(message)
+            job.catch_up()
+    assert [message["confusion_matrix"] for message in merged.read()] == [{"1": {"1": 3}}]
+
+
+def test_update_mode_publishes_whole_matrices_across_restarts(spark, topics, tmp_path):
+    partial, merged, _ = topics
+    stage = MergeStage(merged.sink, trigger=Trigger("available_now"), output_mode="update")
+    writer = stages.merge_matrices(follow(spark, partial.sink), stage, str(tmp_path / "cells"))
+    options = {"merge": {STATE_PARTITIONS: 2}}
+    for counts in ({"1": {"1": 3, "2": 1}}, {"1": {"2": 4}}):
+        partial.send(matrix(at(60), counts))
+        Stages(spark, str(tmp_path / "progress"), {"merge": writer}, options, ["merge"]).run()
+    published = [message["confusion_matrix"] for message in merged.read()]
+    assert published == [{"1": {"1": 3, "2": 1}}, {"1": {"1": 3, "2": 5}}]
+
+
 def test_merge_publishes_a_window_once_when_it_closes(spark, topics, as_job):
     partial, merged, _ = topics
     writer = stages.merge_matrices(follow(spark, partial.sink), MergeStage(merged.sink))
@@ -152,7 +188,7 @@ def test_a_failing_stage_is_named_and_stops_the_others_after_their_batch(spark,
         raise OSError("made-up failure")
 
     topics[0].send("anything")
-    messages, pause = follow(spark, topics[0].sink), timedelta(seconds=1)
+    messages, pause = follow(spark, topics[0].sink), Trigger(interval=timedelta(seconds=1))
     job = as_job(
         sound=for_each_batch(messages, work, pause), broken=for_each_batch(messages, fail, pause)
     )

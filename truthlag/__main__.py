@@ -7,15 +7,20 @@ import signal
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
 
 from truthlag import config
-from truthlag.config import BackfillConfig, ConfigError, MonitorConfig, SendConfig, SessionConfig
+from truthlag.config import (
+    BackfillConfig,
+    ConfigError,
+    MonitorConfig,
+    ReplayConfig,
+    SendConfig,
+    SessionConfig,
+)
 from truthlag.jobs.backfill import backfill
-from truthlag.jobs.intake import send_dataset
+from truthlag.jobs.intake import send_files
 from truthlag.plans.catalogue import queries
 from truthlag.session import build_session
-from truthlag.sources.lines import read_lines
 from truthlag.streaming.monitor import Monitor
 
 
@@ -41,26 +46,21 @@ def run_backfill(arguments: argparse.Namespace) -> None:
 def run_send(arguments: argparse.Namespace) -> None:
     """Send labelled CSV files to the monitor as sample and label messages."""
     settings = config.load(SendConfig, arguments.config)
-    sent = send_dataset(
-        read_lines(build_session(settings.session), settings.files),
-        settings.samples,
-        settings.labels,
-        settings.unlabelled_files,
-        settings.separator,
-        settings.target,
-        settings.faults,
-    )
+    sent = send_files(build_session(settings.session), settings)
     print(f"sent {sent.count()} samples and as many labels")
 
 
 def run_query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query over the stored tables in a folder."""
-    query = queries()[arguments.name]
+    query, options = queries()[arguments.name], {}
     if arguments.config:
-        if "config_file" not in inspect.signature(query).parameters:
-            raise ConfigError(f"{arguments.name} takes no settings")
-        query = partial(query, config_file=arguments.config)
-    result = query(build_session(SessionConfig(master=arguments.master)), arguments.data_dir)
+        options["config_file"] = arguments.config
+    if arguments.replay:
+        options["replay"] = config.load(ReplayConfig, arguments.replay)
+    if options.keys() - inspect.signature(query).parameters.keys():
+        raise ConfigError(f"{arguments.name} takes no such settings")
+    spark = build_session(SessionConfig(master=arguments.master))
+    result = query(spark, arguments.data_dir, **options)
     if arguments.output:
         result.write.save(arguments.output, arguments.format)
     else:
@@ -97,6 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=queries(), metavar="name", help="as shown by 'list'")
     query.add_argument("data_dir", help="folder of the stored tables")
     query.add_argument("--config", help="JSON file to use instead of the query's own settings")
+    query.add_argument("--replay", help="JSON file that says how to slice a streaming query")
     query.add_argument("--output", help="new folder for the result; else its first rows are shown")
     query.add_argument("--format", default="parquet", help="format of the output")
     query.add_argument("--master", help="Spark master URL, unless spark-submit names one")

@@ -6,7 +6,7 @@ import os
 import re
 import types
 import typing
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 from pathlib import Path
@@ -15,6 +15,7 @@ from typing import Any, TypeVar
 from truthlag.functions.chance import check_probability
 from truthlag.functions.metrics import DEFAULT_METRICS, check_metrics
 from truthlag.functions.times import CASCADE, FIVE_MINUTES, MINUTE, check_widths, parse_duration
+from truthlag.schemas import FEATURES
 
 # How long after its sample a label may be stamped and still count.
 LABEL_BOUND = timedelta(seconds=10)
@@ -22,6 +23,21 @@ LABEL_BOUND = timedelta(seconds=10)
 TABLE_FORMATS = frozenset({"json", "orc", "parquet"})
 FILE_FORMATS = TABLE_FORMATS | {"csv", "text"}
 
+OUTPUT_MODES = ("append", "update", "complete")
+TRIGGER_KINDS = ("processing_time", "available_now", "once")
+
+# The Spark options that keep streaming state on the heap, or on local disk: slower, but of any size.
+_STATE = "spark.sql.streaming.stateStore"
+_PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
+STATE_STORES = {
+    "heap": {f"{_STATE}.providerClass": f"{_PROVIDERS}.HDFSBackedStateStoreProvider"},
+    "rocksdb": {
+        f"{_STATE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
+        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+    },
+}
+
 Settings = TypeVar("Settings")
 
 
@@ -29,6 +45,11 @@ class ConfigError(ValueError):
     """A setting is missing, unknown or impossible."""
 
 
+def _check_choice(what: str, chosen: str, choices: Collection[str]) -> None:
+    if chosen not in choices:
+        raise ConfigError(f"unknown {what} {chosen!r}; choose from {', '.join(choices)}")
+
+
 @dataclass(frozen=True)
 class SessionConfig:
     """Where Spark runs: a ``master`` URL or a Spark Connect ``remote``, plus Spark options."""
@@ -158,12 +179,33 @@ class ModelConfig:
             raise ConfigError("give exactly one of weights, file and url")
 
 
+@dataclass(frozen=True)
+class Trigger:
+    """When a stage starts a micro-batch. A stage without a trigger starts one as soon as it can.
+
+    ``processing_time`` starts one at every ``interval``; in JSON a bare duration means just that.
+    With ``available_now`` the stage works off what has arrived and ends, with ``once`` in one batch.
+    """
+
+    kind: str = "processing_time"
+    interval: timedelta | None = None
+
+    def __post_init__(self) -> None:
+        _check_choice("trigger kind", self.kind, TRIGGER_KINDS)
+        if self.ends != (self.interval is None):
+            raise ConfigError("a processing_time trigger needs an interval, and no other has one")
+
+    @property
+    def ends(self) -> bool:
+        return self.kind != "processing_time"
+
+
 @dataclass(frozen=True)
 class OutcomeStage:
     """Stores every prediction together with its true label."""
 
     sink: Sink
-    trigger: timedelta = timedelta(seconds=10)
+    trigger: Trigger | None = Trigger(interval=timedelta(seconds=10))
 
 
 @dataclass(frozen=True)
@@ -173,35 +215,52 @@ class MatrixStage:
     sink: Sink
     ledger: str
     window: timedelta = MINUTE
-    trigger: timedelta = timedelta(seconds=60)
+    trigger: Trigger | None = Trigger(interval=timedelta(seconds=60))
 
 
 @dataclass(frozen=True)
 class MergeStage:
-    """Merges partial matrices into one finished matrix per longer window.
+    """Merges partial matrices into one matrix per longer window.
 
+    The ``output_mode`` append publishes a window once, when it closes. After every batch, update
+    publishes the windows that the batch touched, and complete all windows so far. Without a
+    ``lateness``, and in complete mode, no window ever closes and nothing is late.
     Its state is small, so it can do with far fewer ``partitions`` than the session gives the join.
     """
 
     sink: Sink
     window: timedelta = FIVE_MINUTES
-    lateness: Lateness = NO_LATENESS
-    trigger: timedelta = timedelta(seconds=70)
+    lateness: Lateness | None = NO_LATENESS
+    trigger: Trigger | None = Trigger(interval=timedelta(seconds=70))
     partitions: int | None = None
+    output_mode: str = "append"
+
+    def __post_init__(self) -> None:
+        _check_choice("output mode", self.output_mode, OUTPUT_MODES)
+        if self.output_mode == "append" and self.lateness is None:
+            raise ConfigError("without a lateness no window closes, so append would publish nothing")
 
 
 @dataclass(frozen=True)
 class MetricStage:
-    """Publishes the named metrics of every finished matrix."""
+    """Publishes the named metrics of every merged matrix."""
 
     sink: Sink
     names: tuple[str, ...] = DEFAULT_METRICS
-    trigger: timedelta = timedelta(seconds=70)
+    trigger: Trigger | None = Trigger(interval=timedelta(seconds=70))
 
     def __post_init__(self) -> None:
         check_metrics(self.names)
 
 
+@dataclass(frozen=True)
+class Level:
+    """One width at which matrices and their metrics are published."""
+
+    merge: MergeStage
+    metrics: MetricStage
+
+
 @dataclass(frozen=True)
 class MonitorConfig:
     """Everything that the streaming monitor needs; ``checkpoints`` holds the stages' progress."""
@@ -211,14 +270,17 @@ class MonitorConfig:
     labels: Intake
     outcomes: OutcomeStage
     matrices: MatrixStage
-    merge: MergeStage
-    metrics: MetricStage
+    levels: tuple[Level, ...]
     checkpoints: str
+    features: tuple[str, ...] = FEATURES
     join: JoinRule = JoinRule()
     session: SessionConfig = field(default_factory=SessionConfig)
 
     def __post_init__(self) -> None:
-        check_widths((self.matrices.window, self.merge.window))
+        if not self.levels:
+            raise ConfigError("there must be at least one level")
+        check_widths([self.matrices.window, *(level.merge.window for level in self.levels)])
+        _check_features(self.features)
         self.session.require_classic()
 
 
@@ -234,15 +296,36 @@ class BackfillConfig:
     metrics: Table
     widths: tuple[timedelta, ...] = CASCADE
     metric_names: tuple[str, ...] = DEFAULT_METRICS
+    features: tuple[str, ...] = FEATURES
     join: JoinRule = JoinRule()
     session: SessionConfig = field(default_factory=SessionConfig)
 
     def __post_init__(self) -> None:
         check_widths(self.widths)
         check_metrics(self.metric_names)
+        _check_features(self.features)
         self.session.require_classic()
 
 
+@dataclass(frozen=True)
+class ReplayConfig:
+    """How stored topics are played as streams. No result depends on these settings.
+
+    There are at least ``slices`` micro-batches, and as many more as it takes to give none of the
+    ``partitions``, by default one per core, more than about ``rows_per_partition`` rows at a time.
+    """
+
+    slices: int = 2
+    rows_per_partition: int = 250_000
+    partitions: int | None = None
+    state_store: str = "heap"
+
+    def __post_init__(self) -> None:
+        _check_choice("state store", self.state_store, STATE_STORES)
+        if min(self.slices, self.rows_per_partition, self.partitions or 1) < 1:
+            raise ConfigError("slices, rows and partitions must be positive")
+
+
 @dataclass(frozen=True)
 class ReportConfig:
     """The metrics to report as one ``long`` table, and those to report as ``maps``."""
@@ -325,9 +408,16 @@ def parse(kind: type[Settings], document: Any, where: str = "config") -> Setting
         raise ConfigError(f"{where}: {error}") from error
 
 
+def _check_features(names: tuple[str, ...]) -> None:
+    if not names or len({*names, "id", "time_stamp"}) < len(names) + 2:
+        raise ConfigError("features need distinct names other than id and time_stamp")
+
+
 def _convert(kind: Any, value: Any, where: str) -> Any:
     if isinstance(kind, types.UnionType):
         return None if value is None else _convert(typing.get_args(kind)[0], value, where)
+    if kind is Trigger and not isinstance(value, dict):
+        value = {"interval": value}
     if dataclasses.is_dataclass(kind):
         return parse(kind, value, where)
     if typing.get_origin(kind) is tuple:

@@ -46,9 +46,10 @@ def backfill(spark: SparkSession, config: BackfillConfig) -> DataFrame:
     reads what the last one wrote, so the messages are decoded and joined only once.
     """
     tables, shortest = history(spark, config), config.widths[0]
-    samples = valid_samples(read_messages(spark, config.samples))
+    samples = valid_samples(read_messages(spark, config.samples), config.features)
     labels = valid_labels(read_messages(spark, config.labels))
-    pairs = join_labels(predict(samples, open_model(spark, config.model)), labels, config.join)
+    scored = predict(samples, open_model(spark, config.model, config.features))
+    pairs = join_labels(scored, labels, config.join)
     outcomes = tables.outcomes.upsert(
         pairs.select("*", window_start("time_stamp", shortest), window_end("time_stamp", shortest))
     )

@@ -1,17 +1,19 @@
 """Jobs at the monitor's entrance: screening stored messages and turning datasets into messages."""
 
 import logging
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from truthlag.config import Faults, Sink
+from truthlag.config import Faults, SendConfig, Sink
 from truthlag.functions.parsing import quoted
 from truthlag.operators.datasets import file_headers, split_into_messages
 from truthlag.operators.records import inspect_messages
 from truthlag.session import UNSORTED_WRITES, cached, settings, store
+from truthlag.sources.lines import read_lines
 from truthlag.sources.topics import write_batch
 
 log = logging.getLogger(__name__)
@@ -47,6 +49,21 @@ def screen_topic(messages: DataFrame, schema: StructType, folder: str) -> Screen
     )
 
 
+def send_files(spark: SparkSession, config: SendConfig, now: datetime | None = None) -> DataFrame:
+    """Read CSV files and send their lines as a live device would: labels go by its clock."""
+    return send_dataset(
+        read_lines(spark, config.files),
+        config.samples,
+        config.labels,
+        config.unlabelled_files,
+        config.separator,
+        config.target,
+        config.faults,
+        now,
+        label_now=True,
+    )
+
+
 def send_dataset(
     lines: DataFrame,
     samples: Sink,
@@ -55,6 +72,8 @@ def send_dataset(
     separator: str = ",",
     target: str = "target",
     faults: Faults = Faults(),
+    now: datetime | None = None,
+    label_now: bool = False,
 ) -> DataFrame:
     """Write a sample and a label message for each line of the labelled files, and return them.
 
@@ -65,7 +84,7 @@ def send_dataset(
         if count := skipped.count():
             log.warning("%d files have no column %r and were not sent", count, target)
             write_batch(skipped, unlabelled_files)
-    messages = store(split_into_messages(lines, separator, target, faults))
+    messages = store(split_into_messages(lines, separator, target, faults, now, label_now))
     write_batch(messages.select(F.col("sample_payload").alias("payload")), samples)
     write_batch(messages.select(F.col("label_payload").alias("payload")), labels)
     return messages

@@ -6,20 +6,25 @@ fields, so files with other column orders or extra columns can be read together.
 
 import re
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truthlag.config import Faults
+from truthlag.functions.counting import total
 from truthlag.functions.parsing import parse_numbers
 from truthlag.operators.faults import blank_fields, skewed
 from truthlag.operators.records import computed_once, drop_incomplete
 from truthlag.schemas import FEATURES
+from truthlag.session import materialize
 
 LINE = ("file_id", "line_no")
 
-# A file is joined to its header in pieces of this many lines, so a huge file is no hot key.
+# Headers of up to this many bytes in all are broadcast. Beyond that, a file is joined to its header
+# in pieces of so many lines, so that a huge file is no hot key.
+_BROADCAST_HEADER_BYTES = 16 * 1024 * 1024
 _LINES_PER_PIECE = 10_000
 
 
@@ -31,12 +36,17 @@ def file_headers(lines: DataFrame, separator: str = ",") -> DataFrame:
     )
 
 
-def dataset_rows(lines: DataFrame, separator: str = ",", target: str = "target") -> DataFrame:
+def dataset_rows(
+    lines: DataFrame,
+    separator: str = ",",
+    target: str = "target",
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
     """One row per data line with its ``id``, ``features`` and ``target`` as unchecked text."""
-    wanted = F.lit(["id", target, *FEATURES])
+    wanted = F.lit(["id", target, *features])
     places = F.transform(wanted, _last_place)
     headers = file_headers(lines, separator).select("file_id", "header", places.alias("places"))
-    fields = [f"nullif(get(values, places[{at}]), '')" for at in range(2 + len(FEATURES))]
+    fields = [f"nullif(get(values, places[{at}]), '')" for at in range(2 + len(features))]
     return _data_lines(lines, headers, separator).selectExpr(
         *LINE,
         "folder",
@@ -64,12 +74,14 @@ def split_into_messages(
     target: str = "target",
     faults: Faults = Faults(),
     now: datetime | None = None,
+    label_now: bool = False,
 ) -> DataFrame:
     """For each data line of a labelled file, a ``sample_payload`` and a ``label_payload``.
 
     Both carry the line's id and time, or else a new id and the time ``now``. Those are fixed
     before the job runs, so that a retried task and both sinks see the same values. ``faults``
-    blank out fields of the lines, and skew ``now`` for each message on its own.
+    blank out fields of the lines, and skew ``now`` for each message on its own. With ``label_now``
+    a label goes by the clock even if its line has a time.
     """
     names = F.col("names")
     special = ("id", "time_stamp", target)
@@ -86,11 +98,12 @@ def split_into_messages(
 
     own_id, own_time, true_label = (field(F.get("places", at)) for at in range(len(special)))
     sample_id = F.coalesce(own_id, F.concat_ws("-", F.lit(uuid.uuid4().hex), *LINE))
+    label_time = F.lit(None) if label_now else own_time
     run_time = F.lit(now or datetime.now(UTC))
 
-    def payload(topic: str, content: Column) -> Column:
+    def payload(topic: str, content: Column, stated: Column) -> Column:
         clock = skewed(run_time, [F.lit(topic), *LINE], faults.skew_seconds, faults.seed)
-        time = F.coalesce(own_time, F.date_format(clock, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+        time = F.coalesce(stated, F.date_format(clock, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
         identity = F.create_map(F.lit("id"), sample_id, F.lit("time_stamp"), time)
         return F.to_json(F.map_concat(identity, content)).alias(f"{topic}_payload")
 
@@ -98,18 +111,23 @@ def split_into_messages(
     rows = _data_lines(lines, headers, separator)
     return blank_fields(rows, ["values"], LINE, faults.loss, faults.seed).select(
         *LINE,
+        "folder",
         own_id.alias("own_id"),
         true_label.alias("true_label"),
-        payload("sample", measured),
-        payload("label", F.create_map(F.lit("true_label"), true_label)),
+        payload("sample", measured, own_time),
+        payload("label", F.create_map(F.lit("true_label"), true_label), label_time),
     )
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame, separator: str) -> DataFrame:
     """Lines that are neither blank nor a header, with their ``values`` and their header's row."""
-    later = lines.where("line_no > 1").selectExpr("*", f"line_no div {_LINES_PER_PIECE} as piece")
-    pieces = later.select("file_id", "piece").distinct().join(headers, "file_id")
-    joined = later.withColumn("text", _trimmed()).join(pieces, ["file_id", "piece"])
+    later, headers = lines.where("line_no > 1").withColumn("text", _trimmed()), materialize(headers)
+    if headers.select(total(F.octet_length("header") + 100)).first()[0] <= _BROADCAST_HEADER_BYTES:
+        joined = later.join(F.broadcast(headers), "file_id")
+    else:
+        later = later.withColumn("piece", F.expr(f"line_no div {_LINES_PER_PIECE}"))
+        pieces = later.select("file_id", "piece").distinct().join(headers, "file_id")
+        joined = later.join(pieces, ["file_id", "piece"])
     data = joined.where("text != '' and text != header")
     return computed_once(data, "values", _split(F.col("text"), separator))
 

@@ -15,7 +15,7 @@ from truthlag.functions.parsing import (
     parse_time,
     quoted,
 )
-from truthlag.schemas import FEATURES, LABEL, SAMPLE
+from truthlag.schemas import FEATURES, LABEL, sample_schema
 
 SAMPLE_COLUMNS = ("id", "features", "time_stamp")
 LABEL_COLUMNS = ("id", "true_label", "time_stamp")
@@ -31,19 +31,22 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(array_of([name])))
 
 
-def decode(messages: DataFrame, schema: StructType) -> DataFrame:
+def decode(messages: DataFrame, schema: StructType, columns: Sequence[str] = ()) -> DataFrame:
     """Add the fields of the JSON in ``payload``, parsing each payload once.
 
     A payload that is no JSON object makes all fields null, and a bad member only its own.
+    ``columns`` names the fields anew, for members whose own names might clash.
     """
+    columns = columns or schema.names
     typed = [field for field in schema.fields if _is_converted(field)]
     as_text = StructType(
         [StructField(field.name, StringType()) if field in typed else field for field in schema]
     )
-    members = F.inline(F.array(parse_json("payload", as_text)))
-    rows = messages.drop(*set(messages.columns) & set(schema.names)).select("*", members)
-    for field in typed:
-        rows = computed_once(rows, field.name, _from_text(field))
+    members = F.inline(F.array(parse_json("payload", as_text))).alias(*columns)
+    rows = messages.drop(*set(messages.columns) & set(columns)).select("*", members)
+    for name, field in zip(columns, schema):
+        if field in typed:
+            rows = computed_once(rows, name, _from_text(StructField(name, field.dataType)))
     return rows
 
 
@@ -70,10 +73,11 @@ def drop_incomplete(rows: DataFrame, required: Sequence[str] | None = None) -> D
     return rows.where(all_present(required or rows.columns))
 
 
-def sample_records(messages: DataFrame) -> DataFrame:
+def sample_records(messages: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Every sample message with ``id``, ``time_stamp`` and numeric ``features``, null if bad."""
-    features = parse_numbers(array_of(FEATURES))
-    return computed_once(decode(messages, SAMPLE), "features", features).drop("payload", *FEATURES)
+    texts = [f"_feature_{at}" for at in range(len(features))]
+    decoded = decode(messages, sample_schema(features), ["id", *texts, "time_stamp"])
+    return computed_once(decoded, "features", parse_numbers(array_of(texts))).drop("payload", *texts)
 
 
 def label_records(messages: DataFrame) -> DataFrame:
@@ -81,8 +85,8 @@ def label_records(messages: DataFrame) -> DataFrame:
     return decode(messages, LABEL).drop("payload")
 
 
-def valid_samples(messages: DataFrame) -> DataFrame:
-    return drop_incomplete(sample_records(messages), SAMPLE_COLUMNS)
+def valid_samples(messages: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    return drop_incomplete(sample_records(messages, features), SAMPLE_COLUMNS)
 
 
 def valid_labels(messages: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def dataset_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         samples=work_sink(spark, "sample-messages", "text"),
         labels=work_sink(spark, "label-messages", "text"),
         unlabelled_files=work_sink(spark, "unlabelled-files", "json"),
-    )
+    ).drop("folder")
 
 
 def degrade_fields(

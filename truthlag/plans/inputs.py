@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from truthlag.config import JoinRule
+from truthlag.config import JoinRule, ReplayConfig
 from truthlag.models import predict
 from truthlag.models.linear import LinearModel, load_models
 from truthlag.operators.datasets import usable_rows
@@ -17,15 +17,13 @@ from truthlag.operators.records import counted_outcomes, decode, valid_labels, v
 from truthlag.operators.slots import salt_floods
 from truthlag.schemas import LABEL
 from truthlag.session import store
-from truthlag.sources.tables import glimpse, read_table, table_size
+from truthlag.sources.tables import read_table
+from truthlag.streaming.replay import Replay
 
 LIVE, CANDIDATE = "live", "candidate"
 TOPICS = ("samples", "labels")
 FEEDBACK_TABLES = ("sample_messages", "label_messages")
 
-_WORTH_SALTING_BYTES = 16 * 1024 * 1024
-_GLIMPSE_BYTES_PER_TASK = 8 * 1024
-
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_samples(read_table(spark, data_dir, "sample_messages"))
@@ -89,11 +87,19 @@ def pairs_with_features(spark: SparkSession, data_dir: str, records: DataFrame)
     return count_pairs(records, labels(spark, data_dir), ["features"], salted_rule(spark, data_dir))
 
 
+def replayed(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], order: str, config: ReplayConfig
+) -> Replay:
+    return Replay({table: read_table(spark, data_dir, table) for table in tables}, order, config)
+
+
 def salted_rule(spark: SparkSession, data_dir: str, rule: JoinRule = JoinRule()) -> JoinRule:
-    """The rule with salts for the ids that flood the stored topics, unless those are small."""
-    if sum(table_size(spark, data_dir, table) for table in FEEDBACK_TABLES) < _WORTH_SALTING_BYTES:
-        return rule
-    tasks = max(rule.salts, spark.sparkContext.defaultParallelism)
-    size, key = tasks * _GLIMPSE_BYTES_PER_TASK, StructType([LABEL["id"], LABEL["time_stamp"]])
-    glimpses = (decode(glimpse(spark, data_dir, table, size), key) for table in FEEDBACK_TABLES)
-    return salt_floods(rule, *glimpses, tasks)
+    return salted(rule, *(read_table(spark, data_dir, table) for table in FEEDBACK_TABLES))
+
+
+def salted(rule: JoinRule, sample_messages: DataFrame, label_messages: DataFrame) -> JoinRule:
+    """The rule with salts for the ids that flood the messages, found in one pass over them all."""
+    key = StructType([LABEL["id"], LABEL["time_stamp"]])
+    partitions = int(sample_messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    records = decode(sample_messages, key), decode(label_messages, key)
+    return salt_floods(rule, *records, tasks=max(rule.salts, partitions))

@@ -1,11 +1,12 @@
 """Further streaming jobs around the monitor, each replayed over the stored topics to their end.
 
-``slices`` is the least number of micro-batches that the input arrives in. No result depends on it.
+``replay`` says into how many micro-batches the input is cut. No result depends on it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from truthlag.functions.times import FIVE_MINUTES, MINUTE, NO_PAUSE, QUARTER_HOUR
+from truthlag.config import ReplayConfig
+from truthlag.functions.times import FIVE_MINUTES, MINUTE, QUARTER_HOUR
 from truthlag.plans import inputs
 from truthlag.plans.inputs import FEEDBACK_TABLES
 from truthlag.plans.monitor import SCORED_COLUMNS
@@ -20,90 +21,109 @@ _CASCADE_ROWS = (
 )
 
 
-def stream_cascade_metrics(spark: SparkSession, data_dir: str, slices: int = 1) -> DataFrame:
+def stream_cascade_metrics(
+    spark: SparkSession, data_dir: str, replay: ReplayConfig = ReplayConfig()
+) -> DataFrame:
     """Per-class counts and F1 at 1, 5 and 15 minutes, from one stream of outcomes."""
-    replay = Replay(spark, data_dir, ["outcomes"], "time_stamp", slices)
-    sink = replay.sink("cascade")
-    replay.run(windows.publish_cascade(replay.stream("outcomes"), sink))
+    topics = inputs.replayed(spark, data_dir, ["outcomes"], "time_stamp", replay)
+    sink = topics.sink("cascade")
+    topics.run(windows.publish_cascade(topics.stream("outcomes"), sink))
     return read_published(spark, sink, _CASCADE_ROWS)
 
 
-def stream_sliding_accuracy(spark: SparkSession, data_dir: str, slices: int = 1) -> DataFrame:
+def stream_sliding_accuracy(
+    spark: SparkSession, data_dir: str, replay: ReplayConfig = ReplayConfig()
+) -> DataFrame:
     """A 15-minute accuracy that moves on every minute, from the stream of partial matrices."""
-    replay = Replay(spark, data_dir, ["matrix_messages"], "window_start", slices)
-    accuracy = windows.sliding_accuracy(replay.stream("matrix_messages"), QUARTER_HOUR, MINUTE)
-    return _appended(replay, accuracy)
+    topics = inputs.replayed(spark, data_dir, ["matrix_messages"], "window_start", replay)
+    accuracy = windows.sliding_accuracy(topics.stream("matrix_messages"), QUARTER_HOUR, MINUTE)
+    return _appended(topics, accuracy)
 
 
-def stream_deduplicated_cells(spark: SparkSession, data_dir: str, slices: int = 1) -> DataFrame:
+def stream_deduplicated_cells(
+    spark: SparkSession, data_dir: str, replay: ReplayConfig = ReplayConfig()
+) -> DataFrame:
     """Five-minute confusion cells that resent messages do not inflate."""
-    replay = Replay(spark, data_dir, FEEDBACK_TABLES, "time_stamp", slices)
-    messages = map(replay.stream, FEEDBACK_TABLES)
-    cells = windows.deduplicated_cells(*messages, inputs.model(spark, data_dir), FIVE_MINUTES)
-    return _appended(replay, cells.drop("window_end"))
+    topics = inputs.replayed(spark, data_dir, FEEDBACK_TABLES, "time_stamp", replay)
+    messages = map(topics.stream, FEEDBACK_TABLES)
+    model, rule = inputs.model(spark, data_dir), inputs.salted_rule(spark, data_dir)
+    cells = windows.deduplicated_cells(*messages, model, FIVE_MINUTES, rule)
+    return _appended(topics, cells.drop("window_end"))
 
 
-def stream_unlabelled_samples(spark: SparkSession, data_dir: str, slices: int = 1) -> DataFrame:
+def stream_unlabelled_samples(
+    spark: SparkSession, data_dir: str, replay: ReplayConfig = ReplayConfig()
+) -> DataFrame:
     """The scored samples whose label did not come in time, as a queue for follow-up."""
-    replay = Replay(spark, data_dir, FEEDBACK_TABLES, "time_stamp", slices)
-    sample_messages, label_messages = map(replay.stream, FEEDBACK_TABLES)
+    topics = inputs.replayed(spark, data_dir, FEEDBACK_TABLES, "time_stamp", replay)
+    sample_messages, label_messages = map(topics.stream, FEEDBACK_TABLES)
     queue = labels.unlabelled(
         stages.scored_stream(sample_messages, inputs.model(spark, data_dir)),
         stages.label_stream(label_messages),
         inputs.salted_rule(spark, data_dir),
     )
-    return _appended(replay, queue.select(*SCORED_COLUMNS))
+    return _appended(topics, queue.select(*SCORED_COLUMNS))
 
 
-def stream_new_classes(spark: SparkSession, data_dir: str, slices: int = 1) -> DataFrame:
+def stream_new_classes(
+    spark: SparkSession, data_dir: str, replay: ReplayConfig = ReplayConfig()
+) -> DataFrame:
     """One notice per true label at its first arrival, saying whether the live model knows it."""
-    replay = Replay(spark, data_dir, ["label_messages"], "arrived_at", slices)
-    known, sink = inputs.model(spark, data_dir).classes, replay.sink("notices")
-    writer = labels.announce_new_classes(replay.stream("label_messages"), known, sink)
-    replay.run(writer, close=False)
+    topics = inputs.replayed(spark, data_dir, ["label_messages"], "arrived_at", replay)
+    known, sink = inputs.model(spark, data_dir).classes, topics.sink("notices")
+    writer = labels.announce_new_classes(topics.stream("label_messages"), known, sink)
+    topics.run(writer, close=False)
     return read_published(spark, sink, labels.NOTICES)
 
 
-def stream_late_labels(spark: SparkSession, data_dir: str, slices: int = 1) -> DataFrame:
+def stream_late_labels(
+    spark: SparkSession, data_dir: str, replay: ReplayConfig = ReplayConfig()
+) -> DataFrame:
     """Split the label stream into timely and late labels, and return the late ones."""
-    replay = Replay(spark, data_dir, ["label_messages"], "arrived_at", slices)
-    timely, late, state = replay.sink("timely"), replay.sink("late"), f"{replay.folder}/state"
-    writer = labels.divert_late_labels(replay.stream("label_messages"), timely, late, state)
-    replay.run(writer, close=False)
+    topics = inputs.replayed(spark, data_dir, ["label_messages"], "arrived_at", replay)
+    timely, late, state = topics.sink("timely"), topics.sink("late"), f"{topics.folder}/state"
+    writer = labels.divert_late_labels(topics.stream("label_messages"), timely, late, state)
+    topics.run(writer, close=False)
     return read_published(spark, late, labels.SORTED_LABELS)
 
 
-def stream_running_matrix(spark: SparkSession, data_dir: str, slices: int = 3) -> DataFrame:
+def stream_running_matrix(
+    spark: SparkSession, data_dir: str, replay: ReplayConfig = ReplayConfig(slices=3)
+) -> DataFrame:
     """Every producer's all-time confusion matrix, as the stored table stands at the end."""
-    replay = Replay(spark, data_dir, ["outcomes"], "time_stamp", slices)
-    folder = f"{replay.folder}/cells"
-    replay.run(producers.maintain_running_matrix(replay.stream("outcomes"), folder), close=False)
+    topics = inputs.replayed(spark, data_dir, ["outcomes"], "time_stamp", replay)
+    folder = f"{topics.folder}/cells"
+    topics.run(producers.maintain_running_matrix(topics.stream("outcomes"), folder), close=False)
     return producers.running_matrix_table(spark, folder).read()
 
 
-def stream_error_alarms(spark: SparkSession, data_dir: str, slices: int = 1) -> DataFrame:
+def stream_error_alarms(
+    spark: SparkSession, data_dir: str, replay: ReplayConfig = ReplayConfig()
+) -> DataFrame:
     """The alarms raised when a producer's errors pile up over successive minutes."""
-    replay = Replay(spark, data_dir, ["outcomes"], "time_stamp", slices)
-    sink, state = replay.sink("alarms"), f"{replay.folder}/levels"
-    replay.run(producers.raise_error_alarms(replay.stream("outcomes"), sink, state))
+    topics = inputs.replayed(spark, data_dir, ["outcomes"], "time_stamp", replay)
+    sink, state = topics.sink("alarms"), f"{topics.folder}/levels"
+    topics.run(producers.raise_error_alarms(topics.stream("outcomes"), sink, state))
     return read_published(spark, sink, producers.ALARMS)
 
 
-def online_learning(spark: SparkSession, data_dir: str, slices: int = 1) -> DataFrame:
+def online_learning(
+    spark: SparkSession, data_dir: str, replay: ReplayConfig = ReplayConfig()
+) -> DataFrame:
     """Per quarter of an hour, the live model against one that has learned from all earlier ones."""
-    replay = Replay(spark, data_dir, FEEDBACK_TABLES, "time_stamp", slices)
+    topics = inputs.replayed(spark, data_dir, FEEDBACK_TABLES, "time_stamp", replay)
     learner = OnlineLearner(
         spark,
         inputs.model(spark, data_dir),
-        f"{replay.folder}/learner",
+        f"{topics.folder}/learner",
         join=inputs.salted_rule(spark, data_dir),
     )
-    replay.run(learner.writer(*map(replay.stream, FEEDBACK_TABLES)), close=False)
+    topics.run(learner.writer(*map(topics.stream, FEEDBACK_TABLES)), close=False)
     learner.finish()
     return learner.results()
 
 
-def _appended(replay: Replay, rows: DataFrame) -> DataFrame:
-    table = replay.sink("rows")
-    replay.run(write_stream(rows, table, NO_PAUSE))
-    return read_published(replay.spark, table, rows.schema.toDDL())
+def _appended(topics: Replay, rows: DataFrame) -> DataFrame:
+    table = topics.sink("rows")
+    topics.run(write_stream(rows, table))
+    return read_published(topics.spark, table, rows.schema.toDDL())

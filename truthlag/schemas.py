@@ -1,8 +1,10 @@
 """Declared schemas of the JSON messages and of the stored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import FloatType, StringType, StructField, StructType, TimestampType
 
-# The measurements of a sample, spelt as on the wire and in the order that models expect.
+# The default measurements of a sample, spelt as on the wire and in the order that models expect.
 FEATURES = (
     "Alcohol",
     "Malic.acid",
@@ -19,13 +21,18 @@ FEATURES = (
     "Proline",
 )
 
-SAMPLE = StructType(
-    [
-        StructField("id", StringType()),
-        *(StructField(feature, StringType()) for feature in FEATURES),
-        StructField("time_stamp", TimestampType()),
-    ]
-)
+
+def sample_schema(features: Sequence[str]) -> StructType:
+    return StructType(
+        [
+            StructField("id", StringType()),
+            *(StructField(feature, StringType()) for feature in features),
+            StructField("time_stamp", TimestampType()),
+        ]
+    )
+
+
+SAMPLE = sample_schema(FEATURES)
 
 LABEL = StructType(
     [

@@ -14,15 +14,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from truthlag.config import SessionConfig, Sink
 from truthlag.sources.files import SharedPath
 
-# Streaming state on local disk: several times slower than on the heap, but of any size.
-DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # Lets a task write a few partitions side by side instead of sorting its rows first.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 16}
 
@@ -47,15 +38,6 @@ def build_session(config: SessionConfig = SessionConfig()) -> SparkSession:
     return builder.config(map={**DEFAULT_OPTIONS, **config.options}).getOrCreate()
 
 
-def heap_per_core(spark: SparkSession) -> int:
-    """The bytes of an executor's heap that fall to each of its cores."""
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        return spark._jvm.Runtime.getRuntime().maxMemory() // context.defaultParallelism
-    heap = spark._jsc.getConf().getSizeAsBytes("spark.executor.memory", "1g")
-    return heap // int(spark.conf.get("spark.executor.cores", "1"))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

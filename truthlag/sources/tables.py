@@ -1,12 +1,14 @@
 """The stored tables of a deployment: one Parquet file or folder each, in one data folder."""
 
+from dataclasses import replace
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from truthlag import schemas
 from truthlag.config import Source
-from truthlag.sources.files import SharedPath
+from truthlag.sources.topics import read_messages
 
 TABLES = {
     "sample_messages": schemas.MESSAGES,
@@ -19,34 +21,22 @@ TABLES = {
     "dataset_lines": schemas.DATASET_LINES,
 }
 
-_GLIMPSE_FILES = 1000
-
-
-def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
-    return SharedPath(spark, f"{data_dir}/{name}.parquet").size()
+_TEXT_SCHEMAS = (schemas.MESSAGES, schemas.DATASET_LINES)
+_MOST_TASKS_PER_FILE = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read a table by its declared schema. ``spread`` is for readers that decode its texts."""
     rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    return spread_out(rows) if spread and _holds_text(name) else rows
-
+    if name == "model_weights":
+        return _with_text_labels(rows)
+    return spread_out(rows) if spread and TABLES[name] in _TEXT_SCHEMAS else rows
 
-def glimpse(spark: SparkSession, data_dir: str, name: str, size: int) -> DataFrame:
-    """About so many stored bytes of random rows, for tuning a job. Few files are read for them."""
-    table = read_table(spark, data_dir, name, spread=False)
-    files = sorted(map(unquote, table.inputFiles()))
-    step = 1 + len(files) // _GLIMPSE_FILES
-    fraction = min(1.0, size * step / max(table_size(spark, data_dir, name), 1))
-    return spark.read.schema(table.schema).parquet(*files[::step]).sample(fraction, seed=0)
 
-
-def table_source(spark: SparkSession, data_dir: str, name: str) -> Source:
+def table_source(data_dir: str, name: str) -> Source:
     """A stored table as a source that can be read as a batch or as a stream."""
     # A file stream accepts a single file only through a pattern, hence the braces.
-    options = {"path": f"{data_dir}/{{{name}}}.parquet"}
-    stored = read_table(spark, data_dir, name, spread=False)
-    return Source("parquet", options, _decoding_partitions(stored) if _holds_text(name) else None)
+    return Source("parquet", {"path": f"{data_dir}/{{{name}}}.parquet"})
 
 
 def spread_out(stored: DataFrame) -> DataFrame:
@@ -58,10 +48,19 @@ def spread_out(stored: DataFrame) -> DataFrame:
     return stored.repartition(partitions, *stored.columns[:2]) if partitions else stored
 
 
+def spread_source(spark: SparkSession, source: Source) -> Source:
+    """The same for a source of stored messages, unless it names its own partitions."""
+    partitions = source.partitions or _decoding_partitions(read_messages(spark, source))
+    return replace(source, partitions=partitions)
+
+
 def _decoding_partitions(stored: DataFrame) -> int | None:
     partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return partitions if len(stored.inputFiles()) == 1 else None
+    return min(partitions, _MOST_TASKS_PER_FILE) if len(stored.inputFiles()) == 1 else None
 
 
-def _holds_text(name: str) -> bool:
-    return TABLES[name] in (schemas.MESSAGES, schemas.DATASET_LINES)
+def _with_text_labels(weights: DataFrame) -> DataFrame:
+    """Read each of the few files on its own: some number their classes, others name them."""
+    columns = "model_name", "string(class_label) as class_label", "intercept", "weights"
+    files = [weights.sparkSession.read.parquet(unquote(file)) for file in weights.inputFiles()]
+    return reduce(DataFrame.union, (rows.selectExpr(*columns) for rows in files or [weights]))

@@ -5,14 +5,14 @@ Inside the library a message is a row of ``truthlag.schemas.MESSAGES``, with its
 """
 
 from collections.abc import Callable
-from datetime import timedelta
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from truthlag import schemas
-from truthlag.config import FILE_FORMATS, Sink, Source
+from truthlag.config import FILE_FORMATS, Sink, Source, Trigger
 from truthlag.functions.constants import empty_table
 from truthlag.functions.times import interval
 from truthlag.sources.files import SharedPath
@@ -69,6 +69,12 @@ def read_published(spark: SparkSession, sink: Sink, schema: str | None = None) -
     return read_source(spark, source, schema) if schema else read_messages(spark, source)
 
 
+def read_batch(spark: SparkSession, sink: Sink, batch: int | str) -> DataFrame:
+    """The messages that one batch has published to a file sink."""
+    options = {**sink.options, "path": batch_folder(sink, batch)}
+    return read_published(spark, replace(sink, options=options))
+
+
 def write_batch(rows: DataFrame, sink: Sink) -> None:
     """Append rows to a sink."""
     writer = _for_sink(rows, sink).write.format(sink.format).options(**sink.options)
@@ -76,7 +82,7 @@ def write_batch(rows: DataFrame, sink: Sink) -> None:
 
 
 def write_stream(
-    rows: DataFrame, sink: Sink, trigger: timedelta, output_mode: str = "append"
+    rows: DataFrame, sink: Sink, trigger: Trigger | None = None, output_mode: str = "append"
 ) -> DataStreamWriter:
     """A writer of a stream to a sink; the caller gives it a checkpoint and starts it."""
     writer = _triggered(_for_sink(rows, sink), trigger, output_mode)
@@ -86,7 +92,7 @@ def write_stream(
 def for_each_batch(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],
-    trigger: timedelta,
+    trigger: Trigger | None = None,
     output_mode: str = "append",
 ) -> DataStreamWriter:
     """A writer that hands each micro-batch and its id to ``handle``, again after a failure."""
@@ -120,8 +126,16 @@ def skip(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def _triggered(rows: DataFrame, trigger: timedelta, output_mode: str) -> DataStreamWriter:
-    return rows.writeStream.outputMode(output_mode).trigger(processingTime=interval(trigger))
+def _triggered(rows: DataFrame, trigger: Trigger | None, output_mode: str) -> DataStreamWriter:
+    writer = rows.writeStream.outputMode(output_mode)
+    match trigger:
+        case Trigger("processing_time", pause):
+            return writer.trigger(processingTime=interval(pause))
+        case Trigger("available_now"):
+            return writer.trigger(availableNow=True)
+        case Trigger("once"):
+            return writer.trigger(once=True)
+    return writer
 
 
 def _for_sink(rows: DataFrame, sink: Sink) -> DataFrame:

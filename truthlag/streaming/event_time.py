@@ -1,8 +1,9 @@
 """Watermarks, heartbeats and event-time windows.
 
 A window closes only when a later record arrives, so on a silent topic the last windows would stay
-open. A heartbeat prevents that: it is a record with a time and nothing else, such as
-``{"time_stamp": "2025-06-01 03:00:00"}``. It moves the watermark and is then discarded.
+open. A heartbeat prevents that: it is a record with a time and a mark, such as
+``{"heartbeat": true, "time_stamp": "2025-06-01 03:00:00"}``. It moves the watermark and is then
+discarded. Any other incomplete record is discarded first, so its time makes no record late.
 
 Spark's watermark starts at 1970-01-01 00:00, just where a reset clock does. It is therefore set on
 a column of its own, ``event_time``, in which times up to then are moved to the next millisecond.
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from truthlag.config import Lateness
+from truthlag.functions.parsing import parse_json
 from truthlag.functions.times import interval, window_end, window_start
 from truthlag.operators.matrices import WINDOW
 from truthlag.operators.records import all_present
@@ -23,19 +25,27 @@ from truthlag.operators.records import all_present
 # The latest time that a message can state. As a heartbeat it ends a stream for good.
 END_OF_TIME = "9999-12-31T23:59:59-18:00"
 
+# The member of a message, or the column of a row, that is true in a heartbeat.
+HEARTBEAT = "heartbeat"
+
 
 def heartbeat(field: str, time: Column) -> Column:
     """The ``payload`` of a heartbeat for a topic whose event time is the given field."""
-    return F.to_json(F.struct(time.alias(field))).alias("payload")
+    return F.to_json(F.struct(F.lit(True).alias(HEARTBEAT), time.alias(field))).alias("payload")
+
+
+def mark_heartbeats(messages: DataFrame) -> DataFrame:
+    """Add the heartbeat column. Only the few payloads that mention the word are parsed for it."""
+    mark = parse_json("payload", f"{HEARTBEAT} boolean")[HEARTBEAT]
+    return messages.withColumn(HEARTBEAT, F.when(F.col("payload").contains(HEARTBEAT), mark))
 
 
 def admit(
     records: DataFrame, required: Sequence[str], lateness: Lateness, time: str = "time_stamp"
 ) -> DataFrame:
     """The records with all required columns, under a watermark that heartbeats also advance."""
-    content = [name for name in required if name != time]
-    is_complete = all_present(content)
-    is_heartbeat = F.expr(" and ".join(f"{name} is null" for name in content))
+    is_complete = all_present([name for name in required if name != time])
+    is_heartbeat = F.col(HEARTBEAT) if HEARTBEAT in records.columns else F.lit(False)
     marked = (
         records.where(f"{time} is not null")
         .where(is_complete | is_heartbeat)
@@ -44,7 +54,7 @@ def admit(
     )
     # The optimizer would move this filter, and any that it infers later, ahead of the watermark
     # and so hide the heartbeats from it. Columns that come out of a generator are safe from that.
-    if_complete = F.when(is_complete, F.array(F.struct(*records.columns)))
+    if_complete = F.when(is_complete, F.array(F.struct(*records.drop(HEARTBEAT).columns)))
     return marked.select(F.inline(if_complete), "event_time")
 
 

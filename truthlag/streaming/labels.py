@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from truthlag.config import RECORD_LATENESS, JoinRule, Lateness, Sink
-from truthlag.functions.times import MINUTE, NO_PAUSE, shifted, window_start
+from truthlag.config import RECORD_LATENESS, JoinRule, Lateness, Sink, Trigger
+from truthlag.functions.times import MINUTE, shifted, window_start
 from truthlag.operators.feedback import join_labels
 from truthlag.operators.records import LABEL_COLUMNS, valid_labels
 from truthlag.session import cached
@@ -50,7 +50,7 @@ def unlabelled(scored: DataFrame, labels: DataFrame, rule: JoinRule = JoinRule()
 
 
 def announce_new_classes(
-    messages: DataFrame, known: Sequence[str], sink: Sink, trigger: timedelta = NO_PAUSE
+    messages: DataFrame, known: Sequence[str], sink: Sink, trigger: Trigger | None = None
 ) -> DataStreamWriter:
     """Append a notice for the first arrival of each true label to a file sink.
 
@@ -84,7 +84,7 @@ def divert_late_labels(
     state: str,
     lateness: Lateness = RECORD_LATENESS,
     report: Callable[[int, int], None] = log_late_labels,
-    trigger: timedelta = NO_PAUSE,
+    trigger: Trigger | None = None,
 ) -> DataStreamWriter:
     """Send labels that exceed the lateness to a side output; a watermark would just drop them.
 

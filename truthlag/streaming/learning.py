@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from truthlag.config import RECORD_LATENESS, JoinRule, Lateness, Sink
+from truthlag.config import RECORD_LATENESS, JoinRule, Lateness, Sink, Trigger
 from truthlag.functions.constants import one_row
 from truthlag.functions.counting import is_correct
-from truthlag.functions.times import NO_PAUSE, QUARTER_HOUR, micros, window_start
+from truthlag.functions.times import QUARTER_HOUR, micros, window_start
 from truthlag.models import predict
 from truthlag.models.discriminant import Moments, moments_by
 from truthlag.models.linear import LinearModel, prediction_by_key
@@ -76,7 +76,7 @@ class OnlineLearner:
     lateness: Lateness = RECORD_LATENESS
 
     def writer(
-        self, sample_messages: DataFrame, label_messages: DataFrame, trigger: timedelta = NO_PAUSE
+        self, sample_messages: DataFrame, label_messages: DataFrame, trigger: Trigger | None = None
     ) -> DataStreamWriter:
         samples = sample_stream(sample_messages, self.lateness)
         labels = label_stream(label_messages, self.lateness)

@@ -1,8 +1,8 @@
-"""The whole monitor: four queries that hand their results to each other through topics.
+"""The whole monitor: streaming queries that hand their results to each other through topics.
 
-    samples ─ score ─┐
-                     ├─ outcomes ─ partial matrices ─ merged matrices ─ metrics
-    labels ──────────┘                 └─ ledger
+    samples ─ score ─┐                               ┌─ merged matrices ─ metrics
+                     ├─ outcomes ─ partial matrices ─┤
+    labels ──────────┘                 └─ ledger     └─ the same for each further level
 
 Every hand-off is a topic that others can read too, and every query has its own trigger and saved
 progress. Partial matrices that other deployments write to the same topic are merged as well.
@@ -31,13 +31,20 @@ class Monitor(Stages):
         writers = {
             "outcomes": stages.store_outcomes(stages.read_outcomes(spark, config), config.outcomes),
             "matrices": stages.publish_matrices(stored_outcomes, config.matrices),
-            "merge": stages.merge_matrices(follow(spark, config.matrices.sink), config.merge),
-            "metrics": stages.publish_metrics(follow(spark, config.merge.sink), config.metrics),
         }
+        triggers = {"outcomes": config.outcomes.trigger, "matrices": config.matrices.trigger}
         options = {"outcomes": {IDLE_BATCHES: False}}
-        if config.merge.partitions:
-            options["merge"] = options["metrics"] = {STATE_PARTITIONS: config.merge.partitions}
-        super().__init__(spark, config.checkpoints, writers, options)
+        for level in config.levels:
+            width = f"{level.merge.window.total_seconds():.10g}s"
+            merge, metrics = f"merge-{width}", f"metrics-{width}"
+            partial, cells = follow(spark, config.matrices.sink), f"{config.checkpoints}/cells-{width}"
+            writers[merge] = stages.merge_matrices(partial, level.merge, cells)
+            writers[metrics] = stages.publish_metrics(follow(spark, level.merge.sink), level.metrics)
+            triggers |= {merge: level.merge.trigger, metrics: level.metrics.trigger}
+            if level.merge.partitions:
+                options[merge] = options[metrics] = {STATE_PARTITIONS: level.merge.partitions}
+        ending = [name for name, trigger in triggers.items() if trigger and trigger.ends]
+        super().__init__(spark, config.checkpoints, writers, options, ending)
         self._partial_matrices = config.matrices.sink
 
     def close_windows(self, until: str = END_OF_TIME) -> None:
@@ -47,7 +54,7 @@ class Monitor(Stages):
         """
         is_running = any(query.isActive for query in self.queries.values())
         work_off = self.catch_up if is_running else self.run_once
-        work_off("outcomes", "matrices")
+        work_off(*self.names[:2])
         message = one_row(self.spark).select(heartbeat("window_start", F.lit(until)))
         publish(message, self._partial_matrices, f"heartbeat-{uuid.uuid4().hex}")
-        work_off("merge", "metrics")
+        work_off(*self.names[2:])

@@ -1,19 +1,17 @@
 """Per-producer views of the outcome stream: an all-time matrix and alarms on piling errors."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from truthlag.config import RECORD_LATENESS, Lateness, Sink
-from truthlag.functions.times import MINUTE, NO_PAUSE
+from truthlag.config import RECORD_LATENESS, Lateness, Sink, Trigger
+from truthlag.functions.times import MINUTE
 from truthlag.operators.matrices import CELL
 from truthlag.operators.records import OUTCOME_COLUMNS, counted_outcomes, outcome_records
-from truthlag.session import cached, ship_package
+from truthlag.session import cached
 from truthlag.sources.keyed_table import KeyedTable
 from truthlag.sources.topics import for_each_batch, publish, skip
 from truthlag.streaming.event_time import admit, by_window
@@ -33,7 +31,7 @@ def running_matrix_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def maintain_running_matrix(
-    outcomes: DataFrame, folder: str, trigger: timedelta = NO_PAUSE
+    outcomes: DataFrame, folder: str, trigger: Trigger | None = None
 ) -> DataStreamWriter:
     """Keep every producer's all-time cells current, writing only those that a batch changed."""
     cells = (
@@ -72,7 +70,7 @@ def raise_error_alarms(
     state: str,
     rule: AlarmRule = AlarmRule(),
     lateness: Lateness = RECORD_LATENESS,
-    trigger: timedelta = NO_PAUSE,
+    trigger: Trigger | None = None,
 ) -> DataStreamWriter:
     """Append an alarm whenever a producer's level reaches the threshold, and reset the level.
 
@@ -81,7 +79,6 @@ def raise_error_alarms(
     are kept in the folder ``state`` and saved after the alarms, so a replayed batch finds the same
     alarms.
     """
-    ship_package(outcomes.sparkSession)
     counted = admit(outcome_records(outcomes), [*OUTCOME_COLUMNS, "producer_id"], lateness)
     windows = by_window(counted, rule.window, "producer_id").agg(
         F.expr(f"sum(if(actual = predicted, {rule.per_correct}, {rule.per_wrong})) as change"),
@@ -93,38 +90,28 @@ def raise_error_alarms(
         if levels.has_applied(batch_id):
             skip(closed)
             return
-        with cached(_levels_after(closed, levels.read(), rule.threshold)) as steps:
-            if steps.count():
-                publish(steps.where(f"level >= {rule.threshold}"), sink, batch_id)
-                last = (F.max_by(name, "window_start").alias(name) for name in ("level", "n"))
-                levels.upsert(steps.groupBy("producer_id").agg(*last), batch_id)
+        with cached(_levels_after(closed, levels.read(), rule.threshold)) as producers:
+            if producers.count():
+                publish(producers.select("producer_id", F.inline("alarms")), sink, batch_id)
+                levels.upsert(producers, batch_id)
 
     closed_windows = windows.select("producer_id", "window_start", "change", "outcomes")
     return for_each_batch(closed_windows, follow_levels, trigger)
 
 
 def _levels_after(windows: DataFrame, earlier: DataFrame, threshold: int) -> DataFrame:
-    """Each producer's ``level`` and ``n`` after each window, before any reset.
-
-    A producer's saved values enter as a window without a time, which sorts first.
-    """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, level, n = None, 0, 0
-        for batch in batches:
-            levels, counts = [], []
-            columns = (batch[name].to_pylist() for name in ("producer_id", "change", "outcomes"))
-            for producer, change, outcomes in zip(*columns):
-                if producer != current or level >= threshold:
-                    current, level, n = producer, 0, 0
-                level, n = max(0, level + change), n + outcomes
-                levels.append(level)
-                counts.append(n)
-            steps = batch.select(["producer_id", "window_start"])
-            steps = steps.append_column("level", pa.array(levels, pa.int64()))
-            yield steps.append_column("n", pa.array(counts, pa.int64()))
-
-    saved = earlier.withColumnsRenamed({"level": "change", "n": "outcomes"})
-    history = windows.unionByName(saved, allowMissingColumns=True).repartition("producer_id")
-    in_order = history.sortWithinPartitions("producer_id", "window_start")
-    return in_order.mapInArrow(walk, ALARMS).where(F.col("window_start").isNotNull())
+    """Each producer's ``level`` and ``n`` after its windows, and the ``alarms`` on the way."""
+    level, n = "greatest(0L, so_far.level + step.change)", "so_far.n + step.outcomes"
+    no_alarms = "cast(array() as array<struct<window_start timestamp, level bigint, n bigint>>)"
+    alarm = f"struct(step.window_start, {level} as level, {n} as n)"
+    walk = f"""
+        aggregate(
+          steps,
+          struct(nvl(level, 0L) as level, nvl(n, 0L) as n, {no_alarms} as alarms),
+          (so_far, step) -> if(
+            {level} >= {threshold},
+            struct(0L as level, 0L as n, array_append(so_far.alarms, {alarm}) as alarms),
+            struct({level} as level, {n} as n, so_far.alarms)))"""
+    steps = F.expr("sort_array(collect_list(struct(window_start, change, outcomes))) as steps")
+    histories = windows.groupBy("producer_id").agg(steps).join(earlier, "producer_id", "left")
+    return histories.selectExpr("producer_id", f"inline(array({walk}))")

@@ -1,83 +1,73 @@
 """Running streaming jobs over recorded history, with bounded state and without losing a row."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from truthlag.config import Sink, Source
+from truthlag.config import STATE_STORES, ReplayConfig, Sink, Source
 from truthlag.functions.parsing import parse_json, parse_time
+from truthlag.functions.times import shifted
 from truthlag.operators.records import computed_once
-from truthlag.session import DISK_STATE, UNSORTED_WRITES, heap_per_core, settings, work_folder
+from truthlag.session import UNSORTED_WRITES, settings, work_folder
 from truthlag.sources.files import SharedPath
-from truthlag.sources.tables import TABLES, read_table, table_size, table_source
 from truthlag.sources.topics import read_source
-from truthlag.streaming.event_time import END_OF_TIME, heartbeat
+from truthlag.streaming.event_time import END_OF_TIME, HEARTBEAT, heartbeat
 from truthlag.streaming.running import IDLE_BATCHES, STATE_PARTITIONS, Stages
 
-# As state, a record takes about 12 times its stored bytes, and up to three slices are held at once.
-# A slice of this share of the heap therefore keeps state within about a third of it.
-_HEAP_SHARE = 0.01
-_MOST_BYTES_PER_CORE = 32 * 1024 * 1024
-_BYTES_PER_PARTITION = 1024 * 1024
-
-# Few tasks write any one slice. Small row groups let all cores share in reading it.
-_SPLITTABLE = {"parquet.block.size": 2 * 1024 * 1024, "parquet.enable.dictionary": False}
+# For a watermark, all times up to the epoch are one. They must not be parted.
+_EARLIEST_CUT_MS = 1000
 
 
 class Replay:
-    """Stored tables as streams that arrive in slices of time, one micro-batch each.
+    """Recorded topics as streams that arrive in slices of time, one micro-batch each.
 
     ``order`` names the time to cut by: a column, or else a member of the JSON payloads. Cut by
     event time, no record is late, whatever the senders' clocks did, and stages forget their state
     from slice to slice. Cut by ``arrived_at``, the stages see the disorder that they would have
-    seen live. There are at least ``slices`` of them, and more as the tables grow. Tables that fit
-    into a single slice are streamed where they lie; others are copied to the shared folder first.
-    The tables must have the same columns.
+    seen live. Slices hold about equally many rows, unless the ``cuts`` are given. A topic named in
+    ``leads`` arrives that much ahead of the others. The topics must have the same columns, and are
+    copied to the shared folder once.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, tables: Sequence[str], order: str, slices: int = 1
+        self,
+        topics: Mapping[str, DataFrame],
+        order: str,
+        config: ReplayConfig = ReplayConfig(),
+        leads: Mapping[str, timedelta] | None = None,
+        cuts: Sequence[datetime] = (),
     ) -> None:
-        self.spark, self.folder = spark, work_folder(spark, "replay")
-        self._order, self._root = order, SharedPath(spark, self.folder)
-
-        cores = spark.sparkContext.defaultParallelism
-        size = sum(table_size(spark, data_dir, table) for table in tables)
-        slice_bytes = cores * min(heap_per_core(spark) * _HEAP_SHARE, _MOST_BYTES_PER_CORE)
-        slices = max(slices, math.ceil(size / slice_bytes))
-        self._settings = {STATE_PARTITIONS: min(cores, 1 + size // (slices * _BYTES_PER_PARTITION))}
-
-        self._waiting: list[str] = []
-        if slices == 1:
-            self.sources = {table: table_source(spark, data_dir, table) for table in tables}
-            return
+        first = next(iter(topics.values()))
+        self.spark, self._schema, self._order = first.sparkSession, first.schema, order
+        self.folder = work_folder(self.spark, "replay")
+        self._root = SharedPath(self.spark, self.folder)
         self.sources = {
-            table: Source("parquet", {"path": f"{self.folder}/released/*/topic={table}"})
-            for table in tables
+            name: Source("parquet", {"path": f"{self.folder}/released/*/topic={name}"})
+            for name in topics
         }
-        self._cut(data_dir, tables, slices)
-        # A minute is never cut, so a burst can make a slice far larger than planned.
-        if self._largest_share() * size > 2 * slice_bytes:
-            self._settings |= DISK_STATE
-
-    @property
-    def remaining(self) -> int:
-        """The number of slices that have yet to arrive."""
-        return len(self._waiting)
-
-    def stream(self, table: str) -> DataFrame:
-        """A table's rows, followed by a last heartbeat if the replay is closed."""
-        rows = read_source(self.spark, self.sources[table], TABLES[table], streaming=True)
+        partitions = config.partitions or self.spark.sparkContext.defaultParallelism
+        self._settings = {STATE_PARTITIONS: partitions, **STATE_STORES[config.state_store]}
+
+        recording = _recording(topics, order, leads or {})
+        times = [round(cut.timestamp() * 1000) for cut in cuts]
+        times = sorted(times or _even_cuts(recording, config, partitions))
+        self.slices = self._write_slices(recording, times, partitions)
+        self._released = 0
+
+    def stream(self, topic: str) -> DataFrame:
+        """A topic's rows, followed by a last heartbeat if the replay is closed."""
+        rows = read_source(self.spark, self.sources[topic], self._schema.toDDL(), streaming=True)
         end, time = self._root / "end", F.col("value")
         end.make_folder()
-        in_column = time.cast("timestamp").alias(self._order)
-        last = in_column if self._order in rows.columns else heartbeat(self._order, time)
-        ending = self.spark.readStream.text(end.uri).select(last)
+        in_columns = [time.cast("timestamp").alias(self._order), F.lit(True).alias(HEARTBEAT)]
+        last = in_columns if self._order in rows.columns else [heartbeat(self._order, time)]
+        ending = self.spark.readStream.text(end.uri).select(*last)
         return rows.unionByName(ending, allowMissingColumns=True)
 
     def sink(self, name: str) -> Sink:
@@ -85,75 +75,82 @@ class Replay:
         return Sink("parquet", {"path": f"{self.folder}/{name}"})
 
     @contextmanager
-    def running(self, stages: Stages, lossless: bool = True) -> Iterator[Stages]:
-        """Size the stages for these tables and stop them afterwards.
-
-        Unless told otherwise, a row dropped as late is an error.
-        """
+    def running(self, stages: Stages) -> Iterator[Stages]:
+        """Give the stages the configured state, stop them afterwards, and fail if rows were late."""
         with settings(self.spark, self._settings), stages:
             yield stages
-        if lossless and stages.dropped_as_late:
+        if stages.dropped_as_late:
             raise RuntimeError(f"rows were dropped as late: {dict(stages.dropped_as_late)}")
 
     def feed(self, stages: Stages, slices: int | None = None) -> None:
-        """Let so many slices arrive, by default all, each once the stages have taken the last."""
-        for place, name in enumerate(self._waiting[:slices]):
-            if place:
-                stages.catch_up()
+        """Let so many slices arrive, by default all, each once the first stage has taken the last.
+
+        The later stages follow at their own pace, as they do live.
+        """
+        for number in self.slices[self._released :][:slices]:
+            name = f"slice={number}"
             (self._root / "waiting" / name).rename(self._root / "released" / name)
-            self._waiting.remove(name)
+            self._released += 1
+            stages.start()
+            stages.catch_up(stages.names[0])
 
     def run(self, writer: DataStreamWriter, close: bool = True) -> None:
         """Play everything through one stage. One that holds no output back needs no ``close``."""
         options = {"stage": {IDLE_BATCHES: close}}
         stage = Stages(self.spark, f"{self.folder}/checkpoints", {"stage": writer}, options)
         with self.running(stage):
-            if self.remaining:
-                self.feed(stage)
-                stage.catch_up()
+            self.feed(stage)
             if close:
                 (self._root / "end.txt").write_bytes(END_OF_TIME.encode())
                 (self._root / "end.txt").rename(self._root / "end" / "end.txt")
             stage.catch_up()
 
-    def _cut(self, data_dir: str, tables: Sequence[str], slices: int) -> None:
-        topics = (
-            read_table(self.spark, data_dir, table).withColumn("topic", F.lit(table))
-            for table in tables
-        )
-        sliced = _sliced(reduce(DataFrame.union, topics), self._order, slices)
-        waiting = self._root / "waiting"
+    def _write_slices(self, recording: DataFrame, cuts: list[int], files: int) -> list[int]:
+        """Give each slice so many files per topic, one per task. Return those that have rows."""
+        numbers, waiting = range(len(cuts) + 1), self._root / "waiting"
+        sliced = recording.withColumn("slice", F.expr(_cuts_passed(cuts))).drop("_time")
+        task = F.col("slice") * files + F.pmod(F.hash(*self._schema.names), F.lit(files))
+        writer = sliced.repartitionById(len(numbers) * files, task).write
         with settings(self.spark, UNSORTED_WRITES):
-            sliced.write.options(**_SPLITTABLE).partitionBy("slice", "topic").parquet(waiting.uri)
-        written = set(waiting.children())
-        self._waiting = [name for at in range(slices) if (name := f"slice={at}") in written]
+            writer.partitionBy("slice", "topic").parquet(waiting.uri)
         (self._root / "released").make_folder()
-
-    def _largest_share(self) -> float:
-        sizes = [(self._root / "waiting" / name).size() for name in self._waiting]
-        return max(sizes) / sum(sizes) if sizes else 0
-
-
-def _sliced(recording: DataFrame, order: str, slices: int) -> DataFrame:
-    """Add ``slice``. Cuts are whole minutes after the epoch that share the rows about evenly."""
-    cheap_time = "arrived_at" if "arrived_at" in recording.columns else order
-    traffic = recording.groupBy(F.expr(f"unix_seconds({cheap_time}) div 60 as minute")).count()
+        written = set(waiting.children())
+        return [number for number in numbers if f"slice={number}" in written]
+
+
+def _recording(
+    topics: Mapping[str, DataFrame], order: str, leads: Mapping[str, timedelta]
+) -> DataFrame:
+    """All rows with their ``topic`` and the ``_time`` at which they are due."""
+    parts = []
+    for name, rows in topics.items():
+        time = F.col(order)
+        if order not in rows.columns:
+            rows = computed_once(rows, "_time", parse_json("payload", f"{order} string")[order])
+            time = parse_time(F.col("_time"))
+        timed = computed_once(rows, "_time", shifted(time, -leads.get(name, timedelta(0))))
+        parts.append(timed.withColumn("topic", F.lit(name)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _even_cuts(recording: DataFrame, config: ReplayConfig, partitions: int) -> set[int]:
+    """Milliseconds that share the rows about evenly. Times of arrival spare parsing the payloads."""
+    rows = recording.count()
+    slices = max(config.slices, math.ceil(rows / (partitions * config.rows_per_partition)))
     levels = [at / slices for at in range(1, slices)]
-    quantiles = traffic.agg(F.percentile("minute", levels, F.col("count"))).first()[0]
-    minutes = {max(int(quantile), 1) for quantile in quantiles or []}
-    if order in recording.columns:
-        timed = recording.withColumn("_time", F.col(order))
-    else:
-        texts = computed_once(recording, "_time", parse_json("payload", f"{order} string")[order])
-        timed = computed_once(texts, "_time", parse_time(F.col("_time")))
-    return timed.withColumn("slice", F.expr(_cuts_passed(sorted(minutes)))).drop("_time")
+    for time in ("arrived_at", "_time"):
+        if levels and time in recording.columns:
+            quantiles = F.percentile_approx(F.unix_millis(time), levels, 100 * slices)
+            if found := recording.select(quantiles).first()[0]:
+                return {max(quantile, _EARLIEST_CUT_MS) for quantile in found}
+    return set()
 
 
-def _cuts_passed(minutes: Sequence[int], earlier: int = 0) -> str:
+def _cuts_passed(cuts: Sequence[int], earlier: int = 0) -> str:
     """SQL that counts the cuts up to ``_time`` by bisection; 0 for a row without a time."""
-    if not minutes:
+    if not cuts:
         return str(earlier)
-    middle = len(minutes) // 2
-    below = _cuts_passed(minutes[:middle], earlier)
-    above = _cuts_passed(minutes[middle + 1 :], earlier + middle + 1)
-    return f"if(_time >= timestamp_seconds({minutes[middle] * 60}), {above}, {below})"
+    middle = len(cuts) // 2
+    below = _cuts_passed(cuts[:middle], earlier)
+    above = _cuts_passed(cuts[middle + 1 :], earlier + middle + 1)
+    return f"if(_time >= timestamp_millis({cuts[middle]}), {above}, {below})"

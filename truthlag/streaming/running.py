@@ -3,7 +3,7 @@
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
@@ -31,8 +31,8 @@ class StageFailure(RuntimeError):
 class Stages:
     """Named stages in the order of the data flow, each saving its progress under ``checkpoints``.
 
-    ``options`` holds Spark settings for single stages. As a context manager, it stops all stages
-    on the way out, for any reason.
+    ``options`` holds Spark settings for single stages, and ``ending`` names those whose trigger
+    ends them. As a context manager, it stops all stages on the way out, for any reason.
     """
 
     def __init__(
@@ -41,15 +41,16 @@ class Stages:
         checkpoints: str,
         writers: Mapping[str, DataStreamWriter],
         options: Mapping[str, Mapping[str, object]] | None = None,
+        ending: Collection[str] = (),
     ) -> None:
-        self.spark, self.checkpoints = spark, checkpoints
+        self.spark, self.checkpoints, self.names = spark, checkpoints, tuple(writers)
         self.queries: dict[str, StreamingQuery] = {}
         self.dropped_as_late: Counter[str] = Counter()
         self._writers = {
             name: writer.option("checkpointLocation", f"{checkpoints}/{name}")
             for name, writer in writers.items()
         }
-        self._options = options or {}
+        self._options, self._ending = options or {}, ending
         self._reported_batch: dict[str, int] = {}
 
     def __enter__(self) -> Self:
@@ -67,11 +68,19 @@ class Stages:
             query.stop()
 
     def run(self, grace_seconds: float = 25) -> None:
-        """Run on the stages' triggers until one of them ends or fails, or the program is ended."""
+        """Run on the stages' triggers until one of them stops or fails, or the program is ended.
+
+        A stage whose trigger ends it finishes before the next one starts.
+        """
         try:
-            queries = [self._start(name) for name in self._writers]
+            queries = []
+            for name in self.names:
+                if name in self._ending:
+                    self._wait(name, self._start(name).awaitTermination)
+                else:
+                    queries.append(self._start(name))
             next_report = time.monotonic()
-            while all(query.isActive for query in queries):
+            while queries and all(query.isActive for query in queries):
                 if time.monotonic() >= next_report:
                     self._report_late_rows(*self.queries)
                     next_report += _REPORT_SECONDS
@@ -90,6 +99,12 @@ class Stages:
                 self._writers[name].trigger(availableNow=True)
                 self._wait(name, self._start(name).awaitTermination)
 
+    def start(self) -> None:
+        """Start the stages that have not been started yet."""
+        for name in self.names:
+            if name not in self.queries:
+                self._start(name)
+
     def catch_up(self, *names: str) -> None:
         """Wait until the named stages, by default all, are started and idle. They keep running."""
         for name in names or self._writers:

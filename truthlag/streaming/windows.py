@@ -7,15 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from truthlag.config import LABEL_BOUND, NO_LATENESS, RECORD_LATENESS, JoinRule, Lateness, Sink
+from truthlag.config import NO_LATENESS, RECORD_LATENESS, JoinRule, Lateness, Sink, Trigger
 from truthlag.functions.metrics import check_metrics, metric
-from truthlag.functions.times import (
-    CASCADE,
-    NO_PAUSE,
-    enclosing_windows,
-    sliding_windows,
-    width_minutes,
-)
+from truthlag.functions.times import CASCADE, enclosing_windows, sliding_windows, width_minutes
 from truthlag.models import Model
 from truthlag.operators.feedback import join_labels
 from truthlag.operators.matrices import CELL, WINDOW, matrix_diagonal, matrix_total
@@ -38,7 +32,7 @@ def publish_cascade(
     widths: Sequence[timedelta] = CASCADE,
     metrics: Sequence[str] = ("F1",),
     lateness: Lateness = RECORD_LATENESS,
-    trigger: timedelta = NO_PAUSE,
+    trigger: Trigger | None = None,
 ) -> DataStreamWriter:
     """Publish per-class counts and metrics for several widths from one read of the stream."""
     check_metrics(metrics)
@@ -74,7 +68,7 @@ def deduplicated_cells(
     label_messages: DataFrame,
     model: Model,
     width: timedelta,
-    bound: timedelta = LABEL_BOUND,
+    rule: JoinRule = JoinRule(),
     lateness: Lateness = RECORD_LATENESS,
 ) -> DataFrame:
     """Confusion cells in which a resent sample or label counts once.
@@ -87,7 +81,7 @@ def deduplicated_cells(
     pairs = join_labels(
         _once_each(scored, "digest", "id", "time_stamp", "prediction"),
         _once_each(label_stream(label_messages, lateness), *LABEL_COLUMNS),
-        JoinRule(bound),
+        rule,
     )
     cells = by_window(counted_outcomes(pairs), width, *CELL).agg(F.expr("count(*) as n"))
     return cells.drop("window")
