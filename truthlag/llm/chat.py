@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from truthlag.functions.constants import let
 from truthlag.llm import text as T
 from truthlag.operators.scans import scan
 from truthlag.session import store
@@ -201,4 +202,4 @@ def _fold(history: Column) -> Column:
             F.array_max(rewrites["seq"]).alias("rewritten"),
         )
 
-    return T.let(F.zeroifnull(F.array_max(restarts)), since)
+    return let(F.zeroifnull(F.array_max(restarts)), since)

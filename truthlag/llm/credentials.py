@@ -22,7 +22,7 @@ _CANDIDATES = {
     "assigned value": r"""(?<=[=:] ?["']?)(?![a-z0-9+]{0,16}:?//)[^\s"',;&=:]{8,}+=*+""",
     "long token": (
         rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[A-Za-z][A-Z]))"
-        rf"{_TOKEN}++(?:\.{_TOKEN}++)*+(?:={{1,2}}+(?!{_TOKEN}))?"
+        rf"{_TOKEN}++(?:\.{_TOKEN}++)*+(?:={{1,2}}+(?!{_TOKEN}|[\"']\w)|(?! ?=))"
     ),
 }
 _CLUE = "[0-9=:]|[A-Za-z][A-Z]"

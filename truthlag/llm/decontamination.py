@@ -59,7 +59,7 @@ def drop_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
 def cut_contamination(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     """Every row with the hit words cut from ``text``, and the ``spans`` where they stood."""
     hit = store(overlaps.where(F.size("ranges") > 0).select("doc", "ranges"))
-    spans = T.spans_of_words(F.col("row.text"), T.or_nothing("ranges"), SEPARATORS)
+    spans = T.spans_of_words(T.ascii_lower("row.text"), T.or_nothing("ranges"), SEPARATORS)
     located = with_findings(docs, broadcast_if_small(hit, F.size("ranges")), spans=spans)
     return located.withColumn("text", T.replace_spans(F.col("text"), F.col("spans")))
 

@@ -66,17 +66,12 @@ def audit(trusted: MerkleTree, replica: MerkleTree) -> DataFrame:
     replica that are none of these are "unexpected". Equal replicas, and two empty ones, give no
     rows. Records without id or address, and repeated records, are audited like any others.
     """
-    suspects = None
-    for depth in range(_LEAF_DEPTH + 1):
-        sides = []
-        for tree, side in ((trusted, "expected"), (replica, "found")):
-            nodes = tree.level(depth)
-            if suspects is not None:
-                nodes = nodes.join(suspects, _name(depth - 1), "left_semi")
-            sides.append(nodes.select(*_name(depth), F.struct("*").alias(side)))
-        compared = sides[0].join(sides[1], _name(depth), "full")
-        differing = store(compared.where("not expected.hash <=> found.hash"))
-        suspects = broadcast_if_small(differing.select(*_name(depth)))
+    differing = _differing(trusted.level(0), replica.level(0), 0)
+    for depth in range(1, _LEAF_DEPTH + 1):
+        parent = _name(depth - 1)
+        suspects = broadcast_if_small(differing.select(*parent))
+        children = (tree.level(depth).join(suspects, parent, "semi") for tree in (trusted, replica))
+        differing = _differing(*children, depth)
     return _faults(differing)
 
 
@@ -84,6 +79,13 @@ def _name(depth: int) -> list[str]:
     return list(_PATH)[: depth + 1]
 
 
+def _differing(expected: DataFrame, found: DataFrame, depth: int) -> DataFrame:
+    """The nodes that one side lacks, or whose hashes differ."""
+    name, node = _name(depth), F.struct("*")
+    sides = expected.select(*name, node.alias("expected")), found.select(*name, node.alias("found"))
+    return store(DataFrame.join(*sides, name, "full").where("not expected.hash <=> found.hash"))
+
+
 def _faults(differing: DataFrame) -> DataFrame:
     marked = differing
     for side, other in (("expected", "found"), ("found", "expected")):

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from truthlag.functions.constants import let
 from truthlag.llm import text as T
 from truthlag.llm.documents import broadcast_if_small, document_key
 from truthlag.operators.scans import scan
@@ -59,7 +60,7 @@ class Mixture:
             return F.transform("pieces", with_text)
 
         found = docs.select(document_key(), "text").join(wanted.hint("shuffle_hash"), "doc")
-        pieces = T.let(F.regexp_extract_all("text", spaced_word, 0), cut)
+        pieces = let(F.regexp_extract_all("text", spaced_word, 0), cut)
         return found.dropDuplicates(["doc"]).select("doc.doc_id", F.inline(pieces))
 
 

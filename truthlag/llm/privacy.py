@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from truthlag.functions.constants import let
 from truthlag.llm import text as T
 from truthlag.llm.documents import broadcast_if_small, document_key, with_findings
 from truthlag.session import store
@@ -26,13 +27,13 @@ class Disclosure:
     """When a term gives an entity away.
 
     It must supply the share ``threshold`` of the entity's information, judging by the documents in
-    which it stands within ``reach`` words of it. Those must have ``min_texts`` different texts,
-    because any rare word seems to disclose whatever it once stood beside.
+    which it stands within ``reach`` words of it. Those must have ``min_texts`` different texts:
+    a word that occurs nowhere else, as a surname might, is masked unless that is raised.
     """
 
     threshold: float = 0.9
     reach: int = 10
-    min_texts: int = 2
+    min_texts: int = 1
 
 
 @dataclass(frozen=True)
@@ -150,7 +151,7 @@ def _disclosing_terms(docs: DataFrame, named: DataFrame, disclosure: Disclosure)
     def once_each(ordered: Column) -> Column:
         return F.filter(ordered, lambda pair, i: ~pair.eqNullSafe(F.get(ordered, i - 1)))
 
-    pairs = T.let(F.sort_array(F.flatten(F.transform("mentions", beside))), once_each)
+    pairs = let(F.sort_array(F.flatten(F.transform("mentions", beside))), once_each)
     together = (
         named.select("doc.text_hash", F.inline(pairs))
         .groupBy("entity", "term")
@@ -215,4 +216,4 @@ def _with_stems(words: Column) -> Column:
     def extended(distinct: Column) -> Column:
         return F.concat(distinct, F.array_compact(F.array_distinct(F.transform(distinct, _stem))))
 
-    return T.let(F.array_distinct(words), extended)
+    return let(F.array_distinct(words), extended)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from truthlag.functions.constants import let
 from truthlag.llm import text as T
 from truthlag.llm.covariance import chi_squared_quantile, robust_estimates, with_distances
 from truthlag.llm.documents import document_key, without
@@ -64,7 +65,7 @@ def text_statistics(docs: DataFrame, *keep: Column | str) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": T.count_characters(F.col("text"), "#*$%&|<>"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": T.let(F.col("words"), _repeated_words),
+        "n_repeat_words": let(F.col("words"), _repeated_words),
         "n_lines": F.size("lines"),
         "n_capitals": T.count_characters(F.col("text"), r"\p{Lu}"),
         "n_digits": T.count_characters(F.col("text"), "0-9"),
@@ -147,7 +148,7 @@ def _repeated_words(words: Column) -> Column:
                 | (key(value) == key(F.get(ordered, i + 1))),
             )
 
-        return T.let(F.sort_array(values), among)
+        return let(F.sort_array(values), among)
 
     def coverage(positions: Column) -> Column:
         added = F.transform(
@@ -159,4 +160,4 @@ def _repeated_words(words: Column) -> Column:
     suspects = recurring(packed, lambda value: F.shiftright(value, 32))
     repeats = recurring(F.transform(suspects, unpack), lambda value: value["text"])
     positions = F.sort_array(F.transform(repeats, lambda value: value["at"]))
-    return F.when(F.size(words) > _REPEAT_WINDOW, T.let(positions, coverage)).otherwise(0)
+    return F.when(F.size(words) > _REPEAT_WINDOW, let(positions, coverage)).otherwise(0)

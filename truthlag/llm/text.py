@@ -10,12 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"\x20\x09-\x0D"
-
+from truthlag.functions.constants import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once for ``body``. Spark would compute it anew at every use in a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+WHITE_SPACE = r"\x20\x09-\x0D"
 
 
 def or_empty(text: Column | str) -> Column:

@@ -38,8 +38,11 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     return whole.select("doc", "start", "end").union(single.select("doc", "start", "end"))
 
 
-def _anchored(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor and the digest of each window."""
+def _anchored(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchor and the digest of each window, and the windows at which a run starts.
+
+    A run ends when its anchor slides out, even if an equal one follows, so it has no window twice.
+    """
     lag = length // 2
     excerpts = window_hashes(word_hashes(words), length - lag)
     anchors, covered = excerpts, 0
@@ -48,15 +51,16 @@ def _anchored(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
         anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
     head, tail = excerpts[: len(anchors)], excerpts[lag:]
     digests = (head ^ (head >> 29)) * (tail | 1) + tail
-    return anchors.view(np.int64), (digests ^ (digests >> 32)).view(np.int64)
+    starts = starts_of_runs(anchors)
+    starts[1:] |= head[:-1] == anchors[:-1]
+    return anchors.view(np.int64), (digests ^ (digests >> 32)).view(np.int64), np.flatnonzero(starts)
 
 
 def _runs(texts: list[bytes], length: int) -> Iterator[list]:
     found = []
     for row, words in enumerate(map(bytes.split, texts)):
         if len(words) >= length:
-            anchors, digests = _anchored(words, length)
-            starts = np.flatnonzero(starts_of_runs(anchors))
+            anchors, digests, starts = _anchored(words, length)
             ends = np.append(starts[1:], len(anchors)) + length - 1
             together = np.add.reduceat(digests, starts)
             found.append((np.full(len(starts), row), starts, ends, anchors[starts], together))
@@ -67,7 +71,7 @@ def _runs(texts: list[bytes], length: int) -> Iterator[list]:
 def _windows(texts: list[bytes], wanted: pa.Array, length: int) -> Iterator[list]:
     found = []
     for row, (text, runs) in enumerate(zip(texts, wanted.to_pylist())):
-        anchors, digests = _anchored(text.split(), length)
+        anchors, digests, _ = _anchored(text.split(), length)
         at = np.concatenate([np.arange(run["start"], run["end"] - length + 1) for run in runs])
         found.append((np.full(len(at), row), at, at + length, anchors[at], digests[at]))
     yield [np.concatenate(column) for column in zip(*found)]

@@ -27,6 +27,7 @@ from truthlag.session import ship_package
 from truthlag.sources.files import SharedPath
 
 _GZIP_MAGIC, _PLAIN_MAGIC, _BLANK_LINE = b"\x1f\x8b\x08", b"WARC/", b"\r\n\r\n"
+_VERSION_LINE = re.compile(rb"WARC/[0-9]+\.[0-9]+\r\n")
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,18})[ \t]*\r\n", re.IGNORECASE)
 _CHUNK_BYTES = 1 << 13
 _BUFFER_BYTES = 1 << 22
@@ -50,11 +51,13 @@ def write_archive(pages: DataFrame, folder: str, captured_at: datetime) -> None:
 
     Each partition becomes one file, which a retried task replaces as a whole, and the folder
     appears only when all are complete. A null page is stored as empty and a null address as
-    "about:blank". Repeated rows give repeated records, other columns are ignored, and no rows give
-    an empty archive.
+    "about:blank"; white space in an address is percent-encoded. Repeated rows give repeated
+    records, other columns are ignored, and no rows give an empty archive.
     """
     content = or_empty("html").cast("binary")
-    target = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20]", "%20")
+    target = F.coalesce("url", F.lit("about:blank"))
+    for blank in " \t\r\n":
+        target = F.replace(target, F.lit(blank), F.lit(f"%{ord(blank):02X}"))
     name = F.md5(F.concat_ws(" ", "page_id", target, F.sha2(content, 256)))
     fields = {
         "WARC-Type": F.lit("resource"),
@@ -169,12 +172,12 @@ class _Scanner:
             offset += len(chunk) - len(inflater.unused_data)
         header, _, block = bytes(record).partition(_BLANK_LINE)
         content = block.removesuffix(_BLANK_LINE) if self._contents else None
-        return (offset, header, content) if header.startswith(_PLAIN_MAGIC) else None
+        return (offset, header, content) if _VERSION_LINE.match(header) else None
 
     def _plain_at(self, offset: int) -> tuple[int, bytes, bytes | None] | None:
         header, blank, _ = self._read(offset, _HEADER_BYTES).partition(_BLANK_LINE)
         declared = _CONTENT_LENGTH.search(header + blank)
-        if not (declared and header.startswith(_PLAIN_MAGIC)):
+        if not (declared and _VERSION_LINE.match(header)):
             return None
         start, length = offset + len(header + blank), int(declared[1])
         if self._read(start + length, len(_BLANK_LINE)) != _BLANK_LINE:
