@@ -119,7 +119,8 @@ def save_model(spark: SparkSession, name: str, model: LinearModel, folder: str)
     """Store a model in a new folder, never over an existing one, and return it as stored."""
     table = weights_table(spark, name, model)
     table.write.parquet(folder, mode="errorifexists")
-    return load_models(spark.read.schema(table.schema).parquet(folder), [name])[name]
+    stored = spark.read.schema(table.schema).parquet(folder)
+    return load_models(stored, [name], model.weights.shape[1])[name]
 
 
 def _scores(coefficients: Column) -> Column:
