@@ -48,6 +48,7 @@ def page(seed):
         ("<p>&lt;p&gt; &amp;amp; &#x1F377; &eacute &no;", ["<p> &amp; \U0001f377 é &no;"]),
         ("<title><p>t</title><script>x = '</p>'</script><!-- c --><style>p {}</style>a", ["a"]),
         ("<div>a<p><b>b<p>c</div>d</span>e", ["a", "b", "c", "de"]),
+        ("<i><p>a</i> b</p><noscript><p>c</noscript>d", ["a b", "d"]),
         ("<ul><li>a<ul><li>b<li>c</ul><li>d</ul><table><tr><td>e<td>f<tr><td>g", list("abcdefg")),
         ('<p hidden>a<p style="display: none">b<p>c<button>d</button>', ["c"]),
         ("<p>a <![odd]> b &#" + "9" * 5000 + '; <a href="cut', ["a b �"]),

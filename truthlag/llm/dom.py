@@ -4,7 +4,7 @@ Inline markup leaves no nodes. It only tells how much of a text is a link or car
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -97,7 +97,7 @@ class _Builder(HTMLParser):
         super().__init__()
         self._forest = forest
         self._stack = [_Open("body", forest.add_node(len(forest.parents), "body"))]
-        self._open = Counter()
+        self._open: dict[str, list[_Open]] = defaultdict(list)
         self._pending: list[tuple[str, _Open]] = []
 
     def read(self, html: str) -> None:
@@ -128,12 +128,14 @@ class _Builder(HTMLParser):
             link = outer.link or (tag == "a" and "href" in dict(attrs))
             unseen, cues = unseen or outer.unseen, cues | outer.cues
             self._stack.append(_Open(tag, outer.block, unseen, link, cues))
-        self._open[tag] += 1
+        self._open[tag].append(self._stack[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
-            while self._pop() != tag:
-                continue
+            ends_blocks = tag in _BLOCKS or tag in _UNSEEN or tag == "a"
+            if ends_blocks or self._open[tag][-1].block == self._stack[-1].block:
+                while self._pop() != tag:
+                    continue
         elif tag == "p":
             self._flush()
 
@@ -154,7 +156,7 @@ class _Builder(HTMLParser):
         if tag in _BLOCKS:
             self._flush(fills_block=block == len(self._forest.parents) - 1)
         self._stack.pop()
-        self._open[tag] -= 1
+        self._open[tag].pop()
         return tag
 
     def _flush(self, fills_block: bool = False) -> None:
