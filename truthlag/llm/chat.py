@@ -101,9 +101,8 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     placed = folded.withColumn("place", _place())
     # A rewrite takes effect from the turn after its own.
-    cuts = placed.where(F.isnotnull("rewritten") & F.isnotnull("turn")).select(
-        "conv_id", (F.col("place") + 1).alias("place"), F.col("rewritten").alias("cut")
-    )
+    cuts = placed.selectExpr("conv_id", "try_add(place, 1) as place", "rewritten as cut")
+    cuts = cuts.where("place is not null and cut is not null")
     both = placed.unionByName(cuts, allowMissingColumns=True)
     block = F.expr(f"place div {_TURNS_PER_BLOCK}")
     scanned = scan(both, "last_cut", F.max, "cut", ["place"], ["conv_id"], block)

@@ -59,9 +59,9 @@ class Mixture:
 
             return F.transform("pieces", with_text)
 
-        found = docs.select(document_key(), "text").join(wanted.hint("shuffle_hash"), "doc")
+        found = docs.select(document_key(), "text").dropDuplicates(["doc"]).join(wanted, "doc")
         pieces = let(F.regexp_extract_all("text", spaced_word, 0), cut)
-        return found.dropDuplicates(["doc"]).select("doc.doc_id", F.inline(pieces))
+        return found.select("doc.doc_id", F.inline(pieces))
 
 
 def mix_sources(
