@@ -1,8 +1,12 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, mask and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from truthlag.llm.privacy import sanitise
 from truthlag.llm.quality import drop_low_quality
 from truthlag.llm.queries import SOURCE_WEIGHTS
 from truthlag.llm.tables import read_table
-from truthlag.session import store
+from truthlag.session import build_session, store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
