@@ -106,7 +106,7 @@ def test_a_stuck_id_is_spread_over_many_tasks(spark):
 
 def test_labels_beyond_the_bound_cost_no_rows(spark):
     samples = stuck(spark).where("at < 2000000")
-    labels = stuck(spark).where("at > 15000000").withColumn("true_label", F.col("at").cast("string"))
+    labels = stuck(spark).where("at > 15000000").selectExpr("*", "string(at) as true_label")
     assert count_labels(samples, labels, {"labels": 10 * SECOND}).count() == 200
 
 

@@ -68,7 +68,8 @@ def test_monitor_and_backfill_agree_on_other_features_at_two_levels(spark, odd_d
     save_model(spark, "live", model, str(tmp_path / "model"))
     samples, labels = Topic(tmp_path / "samples"), Topic(tmp_path / "labels")
     records = [
-        {"id": n, "time_stamp": at(n * 37), **dict(zip(features, (n % 5, 1, 2, 3)))} for n in range(50)
+        {"id": n, "time_stamp": at(n * 37), **dict(zip(features, (n % 5, 1, 2, 3)))}
+        for n in range(50)
     ]
     samples.send(*(json.dumps(record, default=str) for record in records))
     labels.send(*(label(n, model.classes[n % 5 > 1], at(n * 37 + 9)) for n in range(50)))
@@ -76,10 +77,10 @@ def test_monitor_and_backfill_agree_on_other_features_at_two_levels(spark, odd_d
     settings = monitor.fresh_settings(spark, monitor.LEVELS_FILE, data=odd_dir)
     weights = replace(settings.model.weights, options={"path": str(tmp_path / "model")})
     own = {"features": features, "model": replace(settings.model, weights=weights)}
-    settings = replace(settings, samples=Intake(samples.source), labels=Intake(labels.source), **own)
+    sources = {"samples": samples.source, "labels": labels.source}
+    settings = replace(settings, **own, **{name: Intake(one) for name, one in sources.items()})
     monitor.replay_monitor(spark, settings, ReplayConfig(slices=3, partitions=1))
     tables = {name: Table(str(tmp_path / name)) for name in ("outcomes", "matrices", "metrics")}
-    sources = {"samples": samples.source, "labels": labels.source}
     batch = BackfillConfig(widths=(FIVE_MINUTES, QUARTER_HOUR), **sources, **tables, **own)
     totals = backfill(spark, batch).selectExpr("sum(pairs)", "round(sum(pairs * accuracy))")
     assert_rows(totals, [(100, 80.0)])

@@ -13,7 +13,7 @@ from truthlag.plans.catalogue import queries
 from truthlag.streaming.running import Stages
 
 QUERIES = queries()
-SLICED = {name for name, query in QUERIES.items() if "replay" in inspect.signature(query).parameters}
+SLICED = {name for name in QUERIES if "replay" in inspect.signature(QUERIES[name]).parameters}
 REPLAYED = [name for name in sql.names() if name in SLICED - {"monitor_restart"}]
 
 

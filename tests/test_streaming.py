@@ -88,7 +88,8 @@ def test_damaged_records_from_the_future_make_no_pair_late(spark, topics, as_job
 
 def test_only_a_marked_heartbeat_closes_windows(spark, topics, as_job):
     partial, merged, _ = topics
-    writer = stages.merge_matrices(follow(spark, partial.sink), MergeStage(merged.sink, trigger=None))
+    stage = MergeStage(merged.sink, trigger=None)
+    writer = stages.merge_matrices(follow(spark, partial.sink), stage)
     unreadable, readable = matrix(at(1e7), {"1": {"1": -1}}), matrix(at(0), {"1": {"1": 3}})
     with as_job(merge=writer) as job:
         for message in (unreadable, readable, heartbeat(at(300), "window_start")):

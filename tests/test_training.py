@@ -74,7 +74,8 @@ def test_cross_validation_finds_each_folds_optimum(spark, supplied_dir):
 def clouds(spark, classes, features, offset=0.0):
     generator = np.random.default_rng(1)
     labels = np.arange(300) % classes
-    points = generator.normal(size=(300, features)) + generator.normal(size=(classes, features))[labels]
+    points = generator.normal(size=(300, features))
+    points += generator.normal(size=(classes, features))[labels]
     points[:, 0] += offset
     return points, labels, frame(spark, EXAMPLES, zip(points.tolist(), map("{:02}".format, labels)))
 

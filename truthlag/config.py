@@ -26,7 +26,7 @@ FILE_FORMATS = TABLE_FORMATS | {"csv", "text"}
 OUTPUT_MODES = ("append", "update", "complete")
 TRIGGER_KINDS = ("processing_time", "available_now", "once")
 
-# The Spark options that keep streaming state on the heap, or on local disk: slower, but of any size.
+# Spark options that keep streaming state on the heap, or on local disk: slower, but of any size.
 _STATE = "spark.sql.streaming.stateStore"
 _PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
 STATE_STORES = {
@@ -184,7 +184,7 @@ class Trigger:
     """When a stage starts a micro-batch. A stage without a trigger starts one as soon as it can.
 
     ``processing_time`` starts one at every ``interval``; in JSON a bare duration means just that.
-    With ``available_now`` the stage works off what has arrived and ends, with ``once`` in one batch.
+    With ``available_now`` a stage works off what has arrived and ends, with ``once`` in one batch.
     """
 
     kind: str = "processing_time"
@@ -238,7 +238,7 @@ class MergeStage:
     def __post_init__(self) -> None:
         _check_choice("output mode", self.output_mode, OUTPUT_MODES)
         if self.output_mode == "append" and self.lateness is None:
-            raise ConfigError("without a lateness no window closes, so append would publish nothing")
+            raise ConfigError("without a lateness no window closes, so append publishes nothing")
 
 
 @dataclass(frozen=True)

@@ -70,9 +70,8 @@ def apply_loads(messages: DataFrame, table: CellTable, width: timedelta = QUARTE
 
 
 def _changed_cells(stored: DataFrame, added: DataFrame) -> DataFrame:
-    new = added.selectExpr(
-        *_KEYS, "n - nvl(earlier, 0)", "if(earlier is null, 1L, 0L)", "timestamp_micros(hour)", "true"
-    )
+    growth = "n - nvl(earlier, 0)", "bigint(earlier is null)"
+    new = added.selectExpr(*_KEYS, *growth, "timestamp_micros(hour)", "true")
     both = stored.selectExpr("*", "false as is_new").union(new)
     sums = "sum(n) as n", "sum(loads) as loads", "max(last_load) as last_load", "any(is_new) as hit"
     return both.groupBy(*_KEYS).agg(*map(F.expr, sums)).where("hit")

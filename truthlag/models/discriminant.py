@@ -23,7 +23,8 @@ NOVELTY_THRESHOLD = 34.53
 
 _NEAREST = "nearest_class string, squared_distance double"
 _CLASS_MOMENTS = (
-    "group bigint, true_label string, count double, mean array<double>, scatter array<array<double>>"
+    "group bigint, true_label string, count double,"
+    " mean array<double>, scatter array<array<double>>"
 )
 
 

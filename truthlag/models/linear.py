@@ -128,7 +128,8 @@ def _scores(coefficients: Column) -> Column:
 
     def score(own: Column) -> Column:
         products = F.transform(features, lambda value, at: own[at] * value)
-        return F.aggregate(products, F.lit(0.0), lambda sum, term: sum + term) + F.element_at(own, -1)
+        weighted = F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
+        return weighted + F.element_at(own, -1)
 
     return F.transform(coefficients, score)
 

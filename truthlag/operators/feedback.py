@@ -139,20 +139,20 @@ def _steps(bounds: Mapping[str, timedelta]) -> Column:
     for name, bound in bounds.items():
         changes = ("-copies" if other == name else "0L" for other in bounds)
         of_label.append(step(f"_at - {micros(bound) + 1}", never, changes))
-    of_sample = step("_at", never, repeat("0L"))
-    return F.expr(f"inline(if(true_label is null, array({of_sample}), array({', '.join(of_label)})))")
+    sample, label = step("_at", never, repeat("0L")), ", ".join(of_label)
+    return F.expr(f"inline(if(true_label is null, array({sample}), array({label})))")
 
 
 def _in_reach(steps: DataFrame, group: Sequence[str], counts: Collection[str]) -> DataFrame:
-    """Each row without a label as it is, and again for every class whose later steps leave a count."""
+    """Each row without a label as it is, and again for each class that later steps count."""
     keys = ", ".join(group)
     later, later_of_class = (
         f"over (partition by {columns} order by _at desc)" for columns in (keys, f"{keys}, _class")
     )
     classes = "if(true_label is null, array_append(_ahead, true_label), array(true_label))"
-    by_class = steps.withColumns(
-        {"_ahead": F.expr(f"collect_set(true_label) {later}"), "_next": F.expr(f"min(_next) {later}")}
-    ).withColumn("_class", F.explode(F.expr(classes)))
+    ahead, nearest = F.expr(f"collect_set(true_label) {later}"), F.expr(f"min(_next) {later}")
+    informed = steps.withColumns({"_ahead": ahead, "_next": nearest})
+    by_class = informed.withColumn("_class", F.explode(F.expr(classes)))
     return (
         by_class.withColumns({name: F.expr(f"sum({name}) {later_of_class}") for name in counts})
         .where(f"true_label is null and (_class is null or {' + '.join(counts)} > 0)")

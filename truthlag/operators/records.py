@@ -77,7 +77,8 @@ def sample_records(messages: DataFrame, features: Sequence[str] = FEATURES) -> D
     """Every sample message with ``id``, ``time_stamp`` and numeric ``features``, null if bad."""
     texts = [f"_feature_{at}" for at in range(len(features))]
     decoded = decode(messages, sample_schema(features), ["id", *texts, "time_stamp"])
-    return computed_once(decoded, "features", parse_numbers(array_of(texts))).drop("payload", *texts)
+    numbers = computed_once(decoded, "features", parse_numbers(array_of(texts)))
+    return numbers.drop("payload", *texts)
 
 
 def label_records(messages: DataFrame) -> DataFrame:

@@ -110,7 +110,8 @@ class KeyedTable:
     def _write(
         self, kind: str, rows: DataFrame, version: int, removes: Column | None = None
     ) -> str:
-        marks = {"_version": F.lit(version), "_removed": F.lit(False if removes is None else removes)}
+        removed = F.lit(False) if removes is None else removes
+        marks = {"_version": F.lit(version), "_removed": removed}
         conformed = rows.withColumns(marks).to(StructType.fromDDL(f"{self._schema}, {_MARKS}"))
         writer = conformed.write.format(self._format)
         shelf = "/".join(str(version // size) for size in _VERSIONS_PER_SHELF)

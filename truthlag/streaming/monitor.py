@@ -37,9 +37,10 @@ class Monitor(Stages):
         for level in config.levels:
             width = f"{level.merge.window.total_seconds():.10g}s"
             merge, metrics = f"merge-{width}", f"metrics-{width}"
-            partial, cells = follow(spark, config.matrices.sink), f"{config.checkpoints}/cells-{width}"
+            partial, merged = follow(spark, config.matrices.sink), follow(spark, level.merge.sink)
+            cells = f"{config.checkpoints}/cells-{width}"
             writers[merge] = stages.merge_matrices(partial, level.merge, cells)
-            writers[metrics] = stages.publish_metrics(follow(spark, level.merge.sink), level.metrics)
+            writers[metrics] = stages.publish_metrics(merged, level.metrics)
             triggers |= {merge: level.merge.trigger, metrics: level.metrics.trigger}
             if level.merge.partitions:
                 options[merge] = options[metrics] = {STATE_PARTITIONS: level.merge.partitions}

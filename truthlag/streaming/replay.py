@@ -76,7 +76,7 @@ class Replay:
 
     @contextmanager
     def running(self, stages: Stages) -> Iterator[Stages]:
-        """Give the stages the configured state, stop them afterwards, and fail if rows were late."""
+        """Give the stages the configured state, stop them afterwards, and fail on late rows."""
         with settings(self.spark, self._settings), stages:
             yield stages
         if stages.dropped_as_late:
@@ -134,7 +134,7 @@ def _recording(
 
 
 def _even_cuts(recording: DataFrame, config: ReplayConfig, partitions: int) -> set[int]:
-    """Milliseconds that share the rows about evenly. Times of arrival spare parsing the payloads."""
+    """Milliseconds that share the rows about evenly. Times of arrival spare parsing payloads."""
     rows = recording.count()
     slices = max(config.slices, math.ceil(rows / (partitions * config.rows_per_partition)))
     levels = [at / slices for at in range(1, slices)]
