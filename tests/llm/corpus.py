@@ -15,7 +15,7 @@ from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 from truthlag.llm.tables import TABLES
 
-VOCABULARY = ["".join(parts) for parts in product("bdfgklmnprst", "aeiou", "lmnrs", ("", "a", "et"))]
+VOCABULARY = list(map("".join, product("bdfgklmnprst", "aeiou", "lmnrs", ("", "a", "et"))))
 
 # Names that the operators use for columns of their own.
 CLASHING = (
@@ -50,7 +50,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def table(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id, text, language and source as documents, with clashing columns besides."""
-    docs = frame(spark, TABLES["documents"], [(*row, row[1] and len(row[1]) or None) for row in rows])
+    measured = [(*row, None if row[1] is None else len(row[1])) for row in rows]
+    docs = frame(spark, TABLES["documents"], measured)
     return docs.repartition(2).withColumns(dict.fromkeys(CLASHING, F.lit("own")))
 
 

@@ -38,7 +38,8 @@ def tree_of(spark, folder, files):
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     quoting = f"\U0001f377\r\n\r\n{record('inner').decode()}"
-    rows = [(1, "http://a.invalid/", quoting)] * 2 + [(None, None, None), (2, "a b\r\n", prose(1, 10**6))]
+    rows = [(1, "http://a.invalid/", quoting)] * 2
+    rows += [(None, None, None), (2, "a b\r\n", prose(1, 10**6))]
     pages = frame(spark, TABLES["pages"], rows).withColumn("record", F.lit(1)).repartition(2)
     folder = tmp_path / "with space"
     write_archive(pages, str(folder), CAPTURED_AT)
@@ -53,7 +54,7 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
 
 
 def test_reading_resumes_after_damage_and_covers_every_byte(spark, tmp_path):
-    parts = [b"junk WARC/", record("a", record("quoted")), record("b")[:-9], record("c"), b"WARC/1."]
+    parts = [b"junk WARC/", record("a", record("inner")), record("b")[:-9], record("c"), b"WARC/1."]
     (tmp_path / "plain.warc").write_bytes(b"".join(parts))
     offsets = accumulate(map(len, parts), initial=0)
     assert_rows(
@@ -72,13 +73,15 @@ def test_every_kind_of_damage_is_located(spark, tmp_path, without_broadcasts):
         "d.warc.gz": [packed[0], flipped(packed[1]), *packed[2:4], packed[4][:50]],
         "e.warc": plain[8:],
     }
-    faults = audit(tree_of(spark, tmp_path / "one", files), tree_of(spark, tmp_path / "two", damaged))
+    trusted = tree_of(spark, tmp_path / "one", files)
+    faults = audit(trusted, tree_of(spark, tmp_path / "two", damaged))
     expected = {"changed": [1, 4, 11, 14], "moved": [5], "missing": [6, 15], "unexpected": [7, 8]}
     assert_rows(
         faults.select("record_id", "fault"),
         [(f"<{number}>", fault) for fault, numbers in expected.items() for number in numbers],
     )
-    assert ("d.warc.gz", len(packed[0]), len(packed[1])) in rows_of(faults["file", "offset", "length"])
+    places = rows_of(faults.select("file", "offset", "length"))
+    assert ("d.warc.gz", len(packed[0]), len(packed[1])) in places
 
 
 def test_the_audit_descends_only_where_the_trees_differ(spark, tmp_path, monkeypatch):

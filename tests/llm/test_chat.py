@@ -31,7 +31,7 @@ def replayed(events):
 def test_folding_a_shuffled_log_with_repeats_equals_replaying_it(spark):
     chance, log, expected = random.Random(1), [], []
     for conv_id in range(60):
-        kinds = chance.choices(["message", "delta", "edit", "regenerate", "delete"], [6, 9, 1, 1, 1], k=25)
+        kinds = chance.choices(["message", "delta"] * 7 + ["edit", "regenerate", "delete"], k=25)
         events = [
             (conv_id, seq, chance.choice([0, 1, 2, 63, 64, 500]), 0, kind, "user", f"<{seq}>")
             for seq, kind in enumerate(kinds)

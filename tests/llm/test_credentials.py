@@ -35,7 +35,7 @@ def findings(count, seed):
 
 @pytest.fixture(scope="module")
 def forest(spark):
-    unusable = [(None, None, None, None, True), ("a", "b", "", "c", False), ("a", "b", "c", "d", None)]
+    unusable = [(None, None, None, None, True), ("", "", "", "", False), ("", "", "c", "", None)]
     return train_filter(frame(spark, FINDINGS, [*findings(900, seed=1), *unusable]), max_rows=800)
 
 
@@ -71,8 +71,10 @@ def test_each_form_of_candidate_is_redacted_whole(spark):
 
 def test_odd_rows_all_stay_and_the_scan_needs_no_python(spark, forest, capsys):
     rows = [(None, None, None, None), (1, "", None, None), *[(2, "a1" * 200_000, None, None)] * 2]
-    scanned = find_secrets(table(spark, [*rows, (3, "x" * 200_000 + " 1", None, None)]), forest, "source")
-    assert_rows(scanned.select("doc_id", "n_candidates"), [(None, 0), (1, 0), (2, 1), (2, 1), (3, 0)])
+    rows.append((3, "x" * 200_000 + " 1", None, None))
+    scanned = find_secrets(table(spark, rows), forest, "source")
+    expected = [(None, 0), (1, 0), (2, 1), (2, 1), (3, 0)]
+    assert_rows(scanned.select("doc_id", "n_candidates"), expected)
     assert_keeps_own_columns(scanned)
     assert find_secrets(documents(spark, []), forest, "source").isEmpty()
     scanned.explain()

@@ -67,7 +67,8 @@ def test_passages_or_documents_are_removed_from_odd_rows(spark):
 def test_either_table_may_be_empty(spark):
     benchmark = frame(spark, TABLES["benchmark"], [(1, "a b")])
     assert find_overlaps(documents(spark, []), benchmark).isEmpty()
-    assert_rows(find_overlaps(documents(spark, ["a b"]), benchmark.limit(0)).drop("doc"), [(2, [], [])])
+    unhit = find_overlaps(documents(spark, ["a b"]), benchmark.limit(0))
+    assert_rows(unhit.drop("doc"), [(2, [], [])])
 
 
 def test_the_report_matches_its_statement(spark, supplied_dir):

@@ -64,7 +64,8 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark, weights):
 
 def test_odd_rows_and_unweighted_sources(spark):
     rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "c d", "s"), (2, None, "s"), (3, "", "t")]
-    docs = table(spark, [(id, text, None, source) for id, text, source in [*rows, (4, "e f g h", "u")]])
+    rows.append((4, "e f g h", "u"))
+    docs = table(spark, [(id, text, None, source) for id, text, source in rows])
     mixture = mix_sources(docs, frame(spark, WEIGHTS, [("s", 1), ("t", 1)]))
     taken = [(1, 4), (None, 4), (2, 0), (3, 0), (4, 0)]
     assert_rows(mixture.usage().select("doc.doc_id", "taken"), taken)

@@ -24,7 +24,8 @@ def test_repeated_windows_equal_a_plain_search(spark, length):
     for number in range(40):
         start = chance.randrange(350)
         quoted = " ".join(source[start : start + chance.randrange(90)])
-        texts.append(f"{prose(100 + number, chance.randrange(60))}\n{quoted} {prose(200 + number, 9)}")
+        own = prose(100 + number, chance.randrange(60))
+        texts.append(f"{own}\n{quoted} {prose(200 + number, 9)}")
     seen, expected = set(), set()
     for number, words in enumerate(split(ascii_lower(text)) for text in texts):
         for at in range(len(words) - length + 1):
@@ -39,7 +40,8 @@ def test_repeated_windows_equal_a_plain_search(spark, length):
 def test_paragraphs_are_clustered_as_by_comparing_all_pairs(spark, without_broadcasts):
     chance, pool, paragraphs = random.Random(1), [prose(seed, 100) for seed in range(8)], {}
     for number in range(90):
-        pool.append(edited(chance.choice(pool), chance.sample(range(100), chance.randrange(5)), number))
+        places = chance.sample(range(100), chance.randrange(5))
+        pool.append(edited(chance.choice(pool), places, number))
         paragraphs[number // 3, number % 3 * 102] = pool[-1]
     texts = ["\nshort line\n".join(pool[at : at + 3]) for at in range(8, 98, 3)]
     found = repeated_paragraphs(documents(spark, texts))
@@ -51,11 +53,11 @@ def test_paragraphs_are_clustered_as_by_comparing_all_pairs(spark, without_broad
 
 def test_later_copies_are_cut_from_odd_rows(spark):
     passage, long = prose(1, 95), prose(2, 50_000)
-    first = f"Intro\n{passage}\nAll rights reserved"
+    first = f"Intro\n{passage}\nOur own footer"
     cases = [
         (1, first, first),
         (1, first, first),
-        (2, f"Mine\n{edited(passage, [49], 0)}\nAll rights reserved", "Mine\n\nAll rights reserved"),
+        (2, f"Mine\n{edited(passage, [49], 0)}\nOur own footer", "Mine\n\nOur own footer"),
         (3, f"{long} \U0001f377 {passage} and on", f"{long} \U0001f377  and on"),
         (3, passage.replace(" ", "\n", 60), ""),
         (None, None, None),

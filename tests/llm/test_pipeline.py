@@ -3,7 +3,7 @@ import pytest
 
 import corpus_pipeline
 from tests.builders import arrow_table
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import assert_keeps_own_columns, edited, prose, split, table
 from truthlag.llm.tables import TABLES
 from truthlag.session import store
@@ -34,10 +34,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     for (_, stage), others in zip(corpus_pipeline.STAGES, survivors):
         docs = store(stage(spark, docs, data_dir))
         assert docs.columns == original.columns
-        assert sorted(rows_of(docs.select("doc_id")), key=str) == sorted(zip([*clean, *others]), key=str)
+        assert_rows(docs.select("doc_id"), zip([*clean, *others]))
     assert_keeps_own_columns(docs)
     texts = clean | {34: f"{prose(34, 100)} [EMAIL]"}
-    assert set(rows_of(docs["doc_id", "text", "n_chars"])) == {(*row, len(row[1])) for row in texts.items()}
+    expected = [(id, text, len(text)) for id, text in texts.items()]
+    assert_rows(docs.select("doc_id", "text", "n_chars"), expected)
 
     pieces = rows_of(corpus_pipeline.mix(spark, docs, data_dir).select("text"))
     mixed = [word for (text,) in pieces for word in split(text)]

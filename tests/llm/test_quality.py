@@ -54,9 +54,10 @@ def test_a_document_is_judged_by_its_own_source(spark):
         return prose(seed, 80).replace(" ", " <> ", 30)
 
     rows = [(n, prose(n, 80), "en", "web") for n in range(70)] + [(70, code(70), "en", "web")]
-    rows += [(n, code(n), "en", "code") for n in range(100, 160)] + [(160, prose(0, 80), "en", "code")]
+    rows += [(n, code(n), "en", "code") for n in range(100, 160)]
+    rows += [(160, prose(0, 80), "en", "code"), (302, "short", "en", "web")]
     rows += [(n, prose(n, 80), "en", f"blog{n}") for n in range(200, 290)]
-    rows += [(300, code(300), "en", "lone"), (301, code(301), None, None), (302, "short", "en", "web")]
+    rows += [(300, code(300), "en", "lone"), (301, code(301), None, None)]
     rejected = judge_quality(table(spark, rows)).where("not kept")
     assert_rows(
         rejected.select("doc.doc_id", "base_failed"),

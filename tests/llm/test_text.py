@@ -13,7 +13,7 @@ SPANS = "spans array<struct<start: int, end: int>>"
 
 def test_running_totals_of_any_length(spark):
     lists = [list(range(3, 3 + length)) for length in (0, 1, 2, 7, 8, 9, 1000)]
-    result = frame(spark, "numbers array<int>", zip(lists)).select(T.running_totals(F.col("numbers")))
+    result = frame(spark, "x array<int>", zip(lists)).select(T.running_totals(F.col("x")))
     assert rows_of(result) == [(list(accumulate(numbers)),) for numbers in lists]
 
 
@@ -34,7 +34,8 @@ def test_spans_that_overlap_touch_or_nest_are_merged(spark):
 
 
 def test_cutting_words_leaves_the_white_space_around_them(spark):
-    rows = [("  \U0001f377 b\n\ncc d  e ", [(0, 1), (2, 4)]), ("a", [(0, 1)]), ("a", []), (None, [])]
+    rows = [("  \U0001f377 b\n\ncc d  e ", [(0, 1), (2, 4)])]
+    rows += [("a", [(0, 1)]), ("a", []), (None, [])]
     spans = T.spans_of_words(F.col("text"), F.col("spans"))
     cut = frame(spark, f"text string, {SPANS}", rows).select(T.replace_spans(F.col("text"), spans))
     assert rows_of(cut) == [("   b\n\n  e ",), ("",), ("a",), (None,)]

@@ -157,7 +157,7 @@ def digests(rendered: DataFrame, template: Template = Template()) -> DataFrame:
     formatted = F.col("formatted")
 
     def learned(span: Column) -> Column:
-        return template.unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
+        return template.unescape(F.substr(formatted, span.start + 1, span.end - span.start))
 
     def listed(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))

@@ -29,7 +29,7 @@ class Matching:
         self.banding()
 
     def banding(self) -> tuple[int, int]:
-        """The bands and their rows: as many rows as the recall allows, for the fewest collisions."""
+        """The bands and their rows: as many rows as the recall allows, for few collisions."""
         for rows in range(self.bins, 0, -1):
             for bands in range(1, self.bins // rows + 1):
                 if math.pow(1 - (self.percent / 100) ** rows, bands) <= self.miss:
