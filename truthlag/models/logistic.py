@@ -168,15 +168,3 @@ def _newton_pass(rows: DataFrame, scaling: Scaling, descents: list[_Descent]) ->
     sums = sum_over_rows(rows, derivatives, (ends[-1],))
     for descent, own in zip(descents, np.split(sums, ends)):
         descent.advance(own)
-
-
-def _fit_by_mllib(rows: DataFrame, scaling: Scaling, task: _Task) -> LinearModel:
-    place = F.array_position(constant(task.classes, "array<string>"), F.col("true_label")) - 1
-    training = rows.where(F.col("fold") != task.held_out).select(
-        array_to_vector(scaling.column()).alias("features"), place.alias("label")
-    )
-    fitted = LogisticRegression(
-        family="multinomial", regParam=task.penalty, standardization=False, maxIter=1000, tol=1e-12
-    ).fit(training)
-    intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
-    return LinearModel(task.classes, intercepts, weights)
