@@ -27,9 +27,11 @@ class History(NamedTuple):
 
 
 def history(spark: SparkSession, config: BackfillConfig) -> History:
+    """Backfills seldom overlap, so compacting these tables would copy history and free nothing."""
+
     def by_window(table: Table, columns: str) -> KeyedTable:
         schema = f"window_start timestamp, window_end timestamp, {columns}"
-        return KeyedTable(spark, table.path, schema, WINDOW, table.format)
+        return KeyedTable(spark, table.path, schema, WINDOW, table.format, max_changes=None)
 
     maps = ", ".join(f"`{name}` map<string, double>" for name in config.metric_names)
     return History(

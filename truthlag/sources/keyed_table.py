@@ -36,7 +36,8 @@ class KeyedTable:
     An upsert writes only the changed rows, and the rows of a key's latest version win on read.
     Every version appears atomically, so a reader or a restarted job sees all of it or nothing.
     A job that uses its batch or load number as the version can tell what it has applied already.
-    Nothing is ever deleted: folders older than the latest snapshot are just no longer read.
+    After ``max_changes``, if that is set, the whole table is written as a new snapshot. Nothing is
+    ever deleted: folders older than the latest snapshot are just no longer read.
     Versions lie on nested shelves of a hundred, so finding the latest costs the same at any age.
     """
 
@@ -47,7 +48,7 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         format: str = "parquet",
-        max_changes: int = 16,
+        max_changes: int | None = 16,
     ) -> None:
         self._spark = spark
         self._folder = SharedPath(spark, folder)
@@ -84,7 +85,7 @@ class KeyedTable:
         folders = self._live_folders()
         version = self._next_version(folders, version)
         changes = self._write("changes", rows, version, removes)
-        if len(folders) >= self._max_changes:
+        if self._max_changes and len(folders) >= self._max_changes:
             self._write("snapshot", self.read(), version)
         return _visible(self._scan([changes]))
 
