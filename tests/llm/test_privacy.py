@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import assert_keeps_own_columns, documents, prose, table
+from truthlag.llm import privacy
 from truthlag.llm.privacy import Disclosure, find_personal_data, sanitise
 from truthlag.llm.queries import personal_data
 from truthlag.llm.tables import read_table
@@ -75,6 +76,12 @@ def test_disclosing_words_are_generalised_or_removed(spark, without_broadcasts,
     assert_rows(result.select("doc_id", "text"), enumerate(expected))
 
 
+def test_an_entity_in_a_third_of_the_documents_multiplies_no_terms(spark):
+    texts = [f"{number}x help@example.org" if number % 3 else "other" for number in range(10, 100)]
+    findings = privacy._findings(documents(spark, texts + ["other"] * 90), Disclosure())
+    assert_rows(findings.selectExpr("size(terms)"), [[1]] * 60)
+
+
 def test_odd_rows_all_stay(spark):
     call = "call +1 (202) 555-0100 or 10.0.0.1@example.org"
     texts = [(1, call), (1, call), (1, "clean"), (None, "at 10.0.0.1"), (2, None), (3, "")]

@@ -88,7 +88,7 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
     """Add to every row the ``spans`` to mask, each with its ``kind`` and ``replacement``.
 
     Spans are ordered by start, then as in ``KINDS``; entities of different kinds may overlap. The
-    kind "term" marks each occurrence of a disclosing word in a document that names its entity, so
+    kind "term" marks each occurrence of a word that discloses an entity beside which it stands, so
     a document without an entity has no spans.
 
     Null and empty texts have no spans. Repeated rows all count and get the same spans. All columns
@@ -142,7 +142,10 @@ def _mentions(text: Column, reach: int) -> Column:
 
 
 def _disclosing_terms(docs: DataFrame, named: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Per ``doc``, the words and stems that disclose one of its entities."""
+    """Per ``doc``, the words and stems that stand beside an entity and disclose it.
+
+    A document meets only its own pairs, so an entity that occurs everywhere multiplies nothing.
+    """
 
     def beside(mention: Column) -> Column:
         entity = mention["entity"].alias("entity")
@@ -152,13 +155,13 @@ def _disclosing_terms(docs: DataFrame, named: DataFrame, disclosure: Disclosure)
         return F.filter(ordered, lambda pair, i: ~pair.eqNullSafe(F.get(ordered, i - 1)))
 
     pairs = let(F.sort_array(F.flatten(F.transform("mentions", beside))), once_each)
+    contexts = named.select("doc", F.inline(pairs))
     together = (
-        named.select("doc.text_hash", F.inline(pairs))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("text_hash").alias("n_texts"))
+        contexts.groupBy("entity", "term")
+        .agg(F.count("*").alias("n_both"), F.count_distinct("doc.text_hash").alias("n_texts"))
         .where(F.col("n_texts") >= disclosure.min_texts)
     )
-    holders = named.select("doc", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    holders = named.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
     entities = holders.groupBy("entity").agg(F.count("*").alias("n_entity"))
     vocabulary = docs.select(F.explode(_with_stems(_words(F.col("text")))).alias("term"))
     terms = vocabulary.groupBy("term").agg(F.count("*").alias("n_term"))
@@ -172,7 +175,7 @@ def _disclosing_terms(docs: DataFrame, named: DataFrame, disclosure: Disclosure)
         .where(F.try_divide(mutual, information) >= disclosure.threshold)
         .select("entity", "term")
     )
-    exposed = holders.join(broadcast_if_small(disclosing), "entity")
+    exposed = contexts.join(broadcast_if_small(disclosing), ["entity", "term"])
     return exposed.groupBy("doc").agg(F.collect_set("term").alias("terms"))
 
 
