@@ -49,7 +49,7 @@ def test_the_estimate_ignores_a_cluster_of_outliers(spark, without_broadcasts):
     assert tied[1:3] == ([3, 4], [[1, 0], [0, 1]])
 
 
-def test_a_document_is_judged_by_its_own_source(spark):
+def test_a_document_is_judged_by_its_own_source_despite_a_flood_of_copies(spark):
     def code(seed):
         return prose(seed, 80).replace(" ", " <> ", 30)
 
@@ -58,11 +58,10 @@ def test_a_document_is_judged_by_its_own_source(spark):
     rows += [(160, prose(0, 80), "en", "code"), (302, "short", "en", "web")]
     rows += [(n, prose(n, 80), "en", f"blog{n}") for n in range(200, 290)]
     rows += [(300, code(300), "en", "lone"), (301, code(301), None, None)]
-    rejected = judge_quality(table(spark, rows)).where("not kept")
-    assert_rows(
-        rejected.select("doc.doc_id", "base_failed"),
-        [(70, False), (160, False), (300, False), (301, False), (302, True)],
-    )
+    flood = [(n, code(0), "en", "web") for n in range(1000, 1500)]
+    rejected = judge_quality(table(spark, rows + flood)).where("not kept")
+    outliers = [(n, False) for n in (70, 160, 300, 301, *range(1000, 1500))]
+    assert_rows(rejected.select("doc.doc_id", "base_failed"), [*outliers, (302, True)])
 
 
 def test_odd_rows_are_dropped_or_kept_whole(spark):

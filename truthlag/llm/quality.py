@@ -78,8 +78,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Rows that fail the fixed rules, as null and empty texts do, have no distance and do not shape
     the estimates. The others are kept up to a squared Mahalanobis distance from the robust centre
-    of their ``lang`` and ``source``. Null is a language or source like any other. Repeated rows
-    all count and all appear. Other columns are ignored, and no rows give no rows.
+    of their ``lang`` and ``source``. Null is a language or source like any other. Copies and
+    repeated rows all appear, but shape an estimate once, so that a flood of them cannot become its
+    centre. Other columns are ignored, and no rows give no rows.
     """
     group = F.struct(F.lit(2).alias("detail"), "lang", "source").alias("group")
     n_words = F.col("n_words")
@@ -89,7 +90,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
     vector = F.array(*(F.expr(formula) / unit for formula, unit in COORDINATES.items()))
     points = counted.where("not base_failed").withColumn("x", vector)
-    measured = with_distances(points, _estimates(points, rules), len(COORDINATES))
+    distinct = store(points.select("group", "doc.text_hash", "x").distinct().drop("text_hash"))
+    measured = with_distances(points, _estimates(distinct, rules), len(COORDINATES))
     limit = chi_squared_quantile(rules.level, len(COORDINATES))
     return (
         measured.select(*counted.columns, "distance")
@@ -113,7 +115,7 @@ def _estimates(points: DataFrame, rules: QualityRules) -> DataFrame:
         return F.struct(F.lit(detail).alias("detail"), lang, source)
 
     pools = F.explode(F.array(*map(pool, range(3))))
-    sizes = store(points.groupBy("group").count()).withColumn("pool", pools)
+    sizes = points.groupBy("group").count().withColumn("pool", pools)
     large = sizes.groupBy("pool").agg(F.sum("count").alias("n"))
     large = large.where((F.col("n") >= rules.min_group) | (F.col("pool.detail") == 0))
     chosen = store(sizes.join(large, "pool").groupBy("group").agg(F.max("pool").alias("pool")))
