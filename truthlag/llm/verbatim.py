@@ -4,6 +4,9 @@ A window's anchor is the least hash among its half-length excerpts, so equal win
 anchors, and consecutive windows form runs that share one (minimizers; Roberts et al., 2004). Only
 runs are shuffled. A run whose anchor is unique holds no repeat, and a run that equals an earlier
 one holds only repeats. Just the remaining few are compared window by window.
+
+Every table here grows with the words of the corpus, so none is broadcast. Both sides of each join
+are stored, which lets Spark split the key of a passage that occurs everywhere.
 """
 
 from collections.abc import Iterator
@@ -15,27 +18,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truthlag.llm.batches import map_texts, texts_with
-from truthlag.llm.documents import later_occurrences, recurring
 from truthlag.llm.minhash import starts_of_runs, window_hashes, word_hashes
 from truthlag.session import store
 
+_RANGES = "start int, end int, anchor bigint, digest bigint"
+_CONTENT = ["anchor", "digest"]
+_PLACE = "struct(doc, start, end)"
+
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """Ranges (``doc``, ``start``, ``end``) that cover exactly the repeated windows of ``length``.
 
     The occurrence with the least ``doc`` and start is no repeat.
     """
-    content, place = ["anchor", "digest"], F.struct("doc", "start", "end")
-    schema = "start int, end int, anchor bigint, digest bigint"
-    runs = map_texts(docs, partial(_runs, length=length), schema)
-    colliding = store(recurring(runs, ["anchor"]).drop("count"))
-    firsts = store(colliding.groupBy(*content).agg(F.min(place).alias("first")))
-    whole = colliding.join(firsts, content).where(place != F.col("first"))
+    every_run = store(map_texts(docs, partial(_runs, length=length), _RANGES))
+    runs = store(_sharing_anchors(every_run))
+    distinct = store(_occurrences(runs))
+    doubtful = texts_with(docs, _sharing_anchors(distinct).select("first.*"))
+    windows = store(map_texts(doubtful, partial(_windows, length=length), _RANGES, "wanted"))
+    repeated = store(_occurrences(windows).where("count > 1"))
+    return _later(runs, distinct.where("count > 1")).union(_later(windows, repeated))
+
+
+def _sharing_anchors(ranges: DataFrame) -> DataFrame:
+    shared = store(ranges.groupBy("anchor").count().where("count > 1").select("anchor"))
+    return ranges.join(shared, "anchor", "left_semi")
+
+
+def _occurrences(ranges: DataFrame) -> DataFrame:
+    first, count = F.expr(f"min({_PLACE}) as first"), F.count("*").alias("count")
+    return ranges.groupBy(*_CONTENT).agg(first, count)
+
 
-    doubtful = texts_with(docs, recurring(firsts, ["anchor"]).select("first.*"))
-    windows = store(map_texts(doubtful, partial(_windows, length=length), schema, "wanted"))
-    single = later_occurrences(windows, content, place)
-    return whole.select("doc", "start", "end").union(single.select("doc", "start", "end"))
+def _later(ranges: DataFrame, occurrences: DataFrame) -> DataFrame:
+    later = ranges.join(occurrences, _CONTENT).where(f"{_PLACE} != first")
+    return later.select("doc", "start", "end")
 
 
 def _anchored(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,9 +68,10 @@ def _anchored(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
         anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
     head, tail = excerpts[: len(anchors)], excerpts[lag:]
     digests = (head ^ (head >> 29)) * (tail | 1) + tail
+    digests ^= digests >> 32
     starts = starts_of_runs(anchors)
     starts[1:] |= head[:-1] == anchors[:-1]
-    return anchors.view(np.int64), (digests ^ (digests >> 32)).view(np.int64), np.flatnonzero(starts)
+    return anchors.view(np.int64), digests.view(np.int64), np.flatnonzero(starts)
 
 
 def _runs(texts: list[bytes], length: int) -> Iterator[list]:
