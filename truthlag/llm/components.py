@@ -7,7 +7,7 @@ rounds grow with the logarithm of the longest chain, and each is stored.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from truthlag.llm.documents import broadcast_below
+from truthlag.llm.documents import join_side
 from truthlag.session import store
 
 
@@ -36,7 +36,7 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _least_roots(edges: DataFrame, size: int) -> DataFrame:
-    return broadcast_below(edges.groupBy("node").agg(F.min("root").alias("least")), size)
+    return join_side(edges.groupBy("node").agg(F.min("root").alias("least")), size)
 
 
 def _large_star(edges: DataFrame, size: int) -> DataFrame:

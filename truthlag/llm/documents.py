@@ -28,12 +28,18 @@ def broadcast_if_small(stored: DataFrame, values: Column | None = None) -> DataF
     ``values`` says how many values a row holds, where that varies.
     """
     size = stored.select(total(F.lit(1) if values is None else values)).first()[0]
-    return broadcast_below(stored, size)
+    return F.broadcast(stored) if size <= MAX_BROADCAST_VALUES else stored
 
 
-def broadcast_below(rows: DataFrame, size: int) -> DataFrame:
-    """The same for a side that is known to hold no more than ``size`` values."""
-    return F.broadcast(rows) if size <= MAX_BROADCAST_VALUES else rows
+def join_side(summary: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Prepare an aggregate for a join with rows among which its keys may be very frequent.
+
+    Spark splits a hot key only if both sides are shuffled for the join, which an aggregate by the
+    same key is not. It is therefore stored or, where its rows have a known bound, dealt anew.
+    """
+    if max_rows is None:
+        return broadcast_if_small(store(summary))
+    return summary.hint("broadcast" if max_rows <= MAX_BROADCAST_VALUES else "rebalance")
 
 
 def recurring(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -42,7 +48,7 @@ def recurring(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
     Unlike a window over the keys, this never needs all rows of a frequent key in one task.
     """
     groups = rows.groupBy(*keys).agg(F.count("*").alias("count"), *aggregates)
-    return rows.join(broadcast_if_small(store(groups.where("count > 1"))), list(keys))
+    return rows.join(join_side(groups.where("count > 1")), list(keys))
 
 
 def later_occurrences(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:

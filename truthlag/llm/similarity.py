@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from truthlag.llm.batches import list_array, map_texts, texts_with
 from truthlag.llm.components import connected_components
-from truthlag.llm.documents import broadcast_if_small, later_occurrences, recurring
+from truthlag.llm.documents import broadcast_if_small, join_side, later_occurrences, recurring
 from truthlag.llm.minhash import Matching, band_keys, shingle_set
 from truthlag.session import store
 
@@ -54,21 +54,21 @@ def group_similar(docs: DataFrame, split: Splitter, matching: Matching) -> Group
     originals = worded.join(broadcast_if_small(copies.select("node")), "node", "left_anti")
     spokes = store(_spokes(originals))
 
-    colliding = store(spokes.select(F.explode(F.array("node", "other")).alias("node")).distinct())
-    wanted = units.join(broadcast_if_small(colliding), "node").select("doc", "start", "node")
+    colliding = spokes.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    wanted = units.join(join_side(colliding), "node").select("doc", "start", "node")
     shingled = partial(_sets, split=split, length=matching.shingle_words)
     sets = map_texts(texts_with(docs, wanted), shingled, "node bigint, set array<bigint>", "wanted")
     sets = store(sets.drop("doc").dropDuplicates(["node"]))
 
     stars = connected_components(_confirmed(spokes, sets, matching.percent))
-    unsettled = sets.join(broadcast_if_small(store(_unsettled(spokes, stars))), "node")
+    unsettled = sets.join(join_side(_unsettled(spokes, stars)), "node")
     missed = _confirmed(_sharing_prefixes(unsettled, matching.percent), sets, matching.percent)
     components = connected_components(stars.union(missed).union(copies))
 
     roots = components.select(F.col("root").alias("node"), "root").distinct()
-    members = units.join(broadcast_if_small(store(components.union(roots))), "node")
-    firsts = store(members.groupBy("root").agg(F.min(F.struct("doc", "start")).alias("first")))
-    return Grouping(units, store(members.join(broadcast_if_small(firsts), "root").drop("root")))
+    members = units.join(join_side(components.union(roots)), "node")
+    firsts = members.groupBy("root").agg(F.min(F.struct("doc", "start")).alias("first"))
+    return Grouping(units, store(members.join(join_side(firsts), "root").drop("root")))
 
 
 def _spokes(sketches: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def _spokes(sketches: DataFrame) -> DataFrame:
     members = store(recurring(entries, ["bucket"]).withColumn("centrality", centrality))
     hubs = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "size")).alias("hub"))
     return (
-        members.join(hubs, "bucket")
+        members.join(join_side(hubs), "bucket")
         .where("node != hub.node")
         .selectExpr("bucket", "node", "size", "hub.node as other", "hub.size as other_size")
     )
@@ -104,13 +104,14 @@ def _unsettled(spokes: DataFrame, components: DataFrame) -> DataFrame:
     rooted = spokes.join(broadcast_if_small(components), "node", "left").select(
         "bucket", "node", F.coalesce("root", "node").alias("root")
     )
-    return rooted.join(_across_components(rooted, "bucket"), "bucket")["node", "root"].distinct()
+    return _across_components(rooted, "bucket").select("node", "root").distinct()
 
 
 def _across_components(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that occur in more than one component, with their ``count``."""
+    """The rows whose key occurs in more than one component, with its ``count``."""
     mixed = (F.min("root") < F.max("root")).alias("mixed")
-    return rows.groupBy(key).agg(F.count("*").alias("count"), mixed).where("mixed").drop("mixed")
+    keys = rows.groupBy(key).agg(F.count("*").alias("count"), mixed)
+    return rows.join(join_side(keys.where("mixed").drop("mixed")), key)
 
 
 def _sharing_prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -123,7 +124,7 @@ def _sharing_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     shingles = sets.selectExpr("node", "root", "size(set) as size", "explode(set) as shingle")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     prefixes = store(
-        shingles.join(_across_components(shingles, "shingle"), "shingle")
+        _across_components(shingles, "shingle")
         .withColumn("rest", F.row_number().over(commonest_first))
         .where(f"100L * rest >= {percent}L * size")
         .drop("count")
