@@ -34,7 +34,6 @@ def crashing(monkeypatch):
             commits = Path(urlparse(stages.checkpoints).path) / name / "commits"
             last = max(int(file.name) for file in commits.glob("[0-9]*"))
             (commits / str(last)).unlink()
-            (commits / f".{last}.crc").unlink()
             crashed.add(name)
 
     monkeypatch.setattr(Stages, "catch_up", catch_up_then_crash)
