@@ -56,7 +56,7 @@ class Replay:
 
         recording = _recording(topics, order, leads or {})
         times = [round(cut.timestamp() * 1000) for cut in cuts]
-        times = sorted(times or _even_cuts(recording, config, partitions))
+        times = sorted(times or _even_cuts(topics, recording, config, partitions))
         self.slices = self._write_slices(recording, times, partitions)
         self._released = 0
 
@@ -133,15 +133,18 @@ def _recording(
     return reduce(DataFrame.unionByName, parts)
 
 
-def _even_cuts(recording: DataFrame, config: ReplayConfig, partitions: int) -> set[int]:
+def _even_cuts(
+    topics: Mapping[str, DataFrame], recording: DataFrame, config: ReplayConfig, partitions: int
+) -> set[int]:
     """Milliseconds that share the rows about evenly. Times of arrival spare parsing payloads."""
-    rows = recording.count()
-    slices = max(config.slices, math.ceil(rows / (partitions * config.rows_per_partition)))
+    unparsed = reduce(DataFrame.unionByName, topics.values())
+    needed = math.ceil(unparsed.count() / (partitions * config.rows_per_partition))
+    slices = max(config.slices, needed)
     levels = [at / slices for at in range(1, slices)]
-    for time in ("arrived_at", "_time"):
-        if levels and time in recording.columns:
+    for rows, time in ((unparsed, "arrived_at"), (recording, "_time")):
+        if levels and time in rows.columns:
             quantiles = F.percentile_approx(F.unix_millis(time), levels, 100 * slices)
-            if found := recording.select(quantiles).first()[0]:
+            if found := rows.select(quantiles).first()[0]:
                 return {max(quantile, _EARLIEST_CUT_MS) for quantile in found}
     return set()
 
