@@ -23,6 +23,13 @@ from truthlag.streaming.running import IDLE_BATCHES, STATE_PARTITIONS, Stages
 # For a watermark, all times up to the epoch are one. They must not be parted.
 _EARLIEST_CUT_MS = 1000
 
+# Stages without a trigger would list their input a hundred times a second while they wait, and
+# progress that lasts for one run needs no checksum file beside each of its files.
+_LEAN_STAGES = {
+    "spark.sql.streaming.pollingDelay": "50ms",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
+}
+
 
 class Replay:
     """Recorded topics as streams that arrive in slices of time, one micro-batch each.
@@ -77,7 +84,7 @@ class Replay:
     @contextmanager
     def running(self, stages: Stages) -> Iterator[Stages]:
         """Give the stages the configured state, stop them afterwards, and fail on late rows."""
-        with settings(self.spark, self._settings), stages:
+        with settings(self.spark, self._settings | _LEAN_STAGES), stages:
             yield stages
         if stages.dropped_as_late:
             raise RuntimeError(f"rows were dropped as late: {dict(stages.dropped_as_late)}")
