@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import prose
+from truthlag.llm.boosting import Booster
 from truthlag.llm.dom import Forest
 from truthlag.llm.extraction import best_subtrees, extract_main_text, train_extractor
 from truthlag.llm.node_features import Shape
@@ -73,13 +74,20 @@ def test_decoding_finds_the_best_of_all_consistent_choices():
         parents = [0, *(int(generator.integers(node)) for node in range(1, 9))]
         scores = generator.normal(size=9)
         choices = ([True, *rest] for rest in product([False, True], repeat=8))
-        consistent = (one for one in choices if all(one[up] >= own for own, up in zip(one, parents)))
+        consistent = (one for one in choices if all(np.take(one, parents) >= one))
         assert best_subtrees(parents, scores) == max(consistent, key=scores.dot)
 
 
+def test_boosting_learns_an_interaction_of_features():
+    points = np.random.default_rng(1).normal(size=(6000, 4))
+    labels = (points[:, 0] > 0.3) ^ (np.abs(points[:, 2]) < 1)
+    model = Booster().fit(points[:4000], labels[:4000])
+    assert ((model.scores(points[4000:].T) > 0) == labels[4000:]).mean() > 0.97
+
+
 def test_held_out_pages_are_extracted_exactly(spark):
     training = frame(spark, LABELLED, [*map(page, range(170)), (None, "a"), ("<p>a", None)])
-    model = train_extractor(training, max_pages=150, trees=4)
+    model = train_extractor(training, max_pages=150, booster=Booster(trees=20))
     extracted = extract_main_text(frame(spark, LABELLED, map(page, range(1000, 1100))), model)
     assert sum(text == wanted for _, wanted, text in rows_of(extracted)) >= 98
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truthlag.llm import text as T
-from truthlag.llm.trees import Ensemble, bounded_sample, train
+from truthlag.llm.trees import Ensemble, bounded_sample, fit_forest
 
 _TOKEN = "[A-Za-z0-9+/_-]"
 _CANDIDATES = {
@@ -72,7 +72,7 @@ def train_filter(findings: DataFrame, max_rows: int = 100_000, seed: int = 0) ->
     chosen = bounded_sample(usable.select("path", "before", "value", "after", "secret"), max_rows)
     features = _features(F.struct("before", "value", "after"), F.col("path"))
     forest = RandomForestClassifier(numTrees=24, maxDepth=9, featureSubsetStrategy="0.4", seed=seed)
-    return train(forest, chosen.select(features.alias("features"), F.col("secret").alias("label")))
+    return fit_forest(forest, chosen.select(features, "secret").toDF("features", "label"))
 
 
 def find_secrets(

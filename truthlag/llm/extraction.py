@@ -10,30 +10,37 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truthlag.llm.batches import list_array, slices
+from truthlag.llm.boosting import Booster
 from truthlag.llm.dom import Forest
 from truthlag.llm.node_features import Shape, node_features
 from truthlag.llm.text import or_empty
-from truthlag.llm.trees import Ensemble, bounded_sample, train
+from truthlag.llm.trees import Ensemble, bounded_sample
+from truthlag.models.passes import feature_matrix
 from truthlag.session import ship_package
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 2000, trees: int = 25) -> Ensemble:
-    """Fit on at most ``max_pages`` rows of ``html`` with their ``main_text``, one block per line.
+def train_extractor(
+    labelled: DataFrame,
+    max_pages: int = 2000,
+    max_nodes: int = 200_000,
+    booster: Booster = Booster(),
+) -> Ensemble:
+    """Fit on rows of ``html`` with their ``main_text``, one block per line.
 
-    Rows in which either is null are left out.
+    At most ``max_nodes`` nodes of ``max_pages`` pages are used. Rows with a null are left out.
     """
     ship_package(labelled.sparkSession)
     pages = bounded_sample(labelled.select("html", "main_text").dropna(), max_pages)
-    nodes = pages.mapInArrow(_labelled_nodes, "features array<double>, label boolean")
-    booster = GBTClassifier(
-        maxIter=trees, maxDepth=6, stepSize=0.4, minInstancesPerNode=10, maxBins=64, seed=0
-    )
-    return train(booster.setCheckpointInterval(-1), nodes)
+    nodes = pages.mapInArrow(_labelled_nodes, "features array<float>, label boolean")
+    sample = bounded_sample(nodes, max_nodes).toArrow()
+    if not sample.num_rows:
+        raise ValueError("training needs labelled pages")
+    features = feature_matrix(sample["features"].combine_chunks())
+    return booster.fit(features, sample["label"].to_numpy())
 
 
 def extract_main_text(pages: DataFrame, model: Ensemble) -> DataFrame:

@@ -60,7 +60,7 @@ class Shape:
 
 
 def node_features(forest: Forest, shape: Shape) -> list[np.ndarray]:
-    """One array per feature: tags, cues, densities, siblings and the way to the page's landmarks."""
+    """One array per feature: tags, cues, densities, siblings and the ways to landmarks."""
     ones = np.ones(len(forest.tags))
     group = np.array([_TAG_GROUP.get(tag, len(_TAG_GROUPS)) for tag in forest.tags])
     cues = np.array(forest.cues)
@@ -115,7 +115,7 @@ def node_features(forest: Forest, shape: Shape) -> list[np.ndarray]:
 
     tags = [group == number for number in range(len(_TAG_GROUPS) + 1)]
     features = [*tags, depth, *densities, *siblings, *naming, *(x for way in ways for x in way)]
-    return [feature.astype(float) for feature in features]
+    return [feature.astype(np.float32) for feature in features]
 
 
 def _holds(shape: Shape, landmark: np.ndarray) -> np.ndarray:

@@ -1,12 +1,12 @@
-"""Tree ensembles that MLlib trains, in forms that score without MLlib: as SQL or on arrays."""
+"""Tree ensembles that score inside a plan, as SQL, or inside a task, on arrays."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truthlag.session import cached, work_folder
@@ -59,30 +59,25 @@ def bounded_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     return labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_rows)
 
 
-def train(estimator: GBTClassifier | RandomForestClassifier, examples: DataFrame) -> Ensemble:
+def fit_forest(forest: RandomForestClassifier, examples: DataFrame) -> Ensemble:
     """Fit on an array of ``features`` and a boolean ``label``, and read the trees as saved."""
     spark = examples.sparkSession
     rows = examples.select(array_to_vector(F.col("features")), F.col("label").cast("double"))
     with cached(rows.toDF("features", "label")) as training:
         if training.select(F.min("label") < F.max("label")).first()[0] is not True:
             raise ValueError("training needs examples of both labels")
-        model = estimator.fit(training)
+        model = forest.fit(training)
     folder = work_folder(spark, "trees")
     model.save(folder)
     saved = spark.read.parquet(f"{folder}/data").collect()
     nodes = {(tree, node.id): node for tree, node in saved}
-    weights = model.treeWeights
-
-    def leaf(tree: int, node: Row) -> float:
-        if isinstance(estimator, GBTClassifier):
-            return weights[tree] * node.prediction
-        return node.impurityStats[1] / sum(node.impurityStats) / len(weights)
+    count = forest.getNumTrees()
 
     def build(tree: int, number: int) -> Split | float:
         node = nodes[tree, number]
         if node.leftChild < 0:
-            return leaf(tree, node)
+            return node.impurityStats[1] / sum(node.impurityStats) / count
         feature, (threshold,), _ = node.split
         return Split(feature, threshold, build(tree, node.leftChild), build(tree, node.rightChild))
 
-    return Ensemble(tuple(build(tree, 0) for tree in range(len(weights))))
+    return Ensemble(tuple(build(tree, 0) for tree in range(count)))
