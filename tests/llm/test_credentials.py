@@ -59,7 +59,7 @@ def test_each_form_of_candidate_is_redacted_whole(spark):
     edge = "-----{} PRIVATE KEY-----"
     cases = {
         "url = db://admin:hunter2@host/app": "url = db://admin:[SECRET]@host/app",
-        "\U0001f377 password: 'c0rrect!horse', then": "\U0001f377 password: '[SECRET]', then",
+        "\U0001f377 password: 'c0rrect&horse', then": "\U0001f377 password: '[SECRET]', then",
         "SERVICE_ACCOUNT_PASSWORD=c0rrect!horse": "SERVICE_ACCOUNT_PASSWORD=[SECRET]",
         "use a1b2c3d4e5f6g7h8.i9j0==.": "use [SECRET].",
         f"a\n{edge.format('BEGIN')}\nAAAA\nBBBB\n{edge.format('END')}\nb": "a\n[SECRET]\nb",

@@ -19,6 +19,7 @@ _CANDIDATES = {
         r"(?:[^-]{0,8192}+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
     ),
     "password in an address": r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,256}+(?=@)",
+    "quoted value": r"""(?<=[=:] ?["'])(?![a-z0-9+]{0,16}://)[^\s"']{8,1024}+(?=["'])""",
     "assigned value": r"""(?<=[=:] ?["']?)(?![a-z0-9+]{0,16}:?//)[^\s"',;&=:]{8,}+=*+""",
     "long token": (
         rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[A-Za-z][A-Z]))"
