@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,6 +8,7 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import documents, prose, split, table
 from truthlag.llm.mixing import mix_sources, repeating_weights, schedule
 from truthlag.llm.queries import source_mix
+from truthlag.session import store
 
 WEIGHTS = "source string, weight double"
 ROWS = [(n, prose(n, 20 + n % 70), "en", "big") for n in range(200)]
@@ -54,6 +56,13 @@ def test_blocks_are_equal_and_every_stretch_keeps_the_weights(spark, weights):
         assert max(map(abs, drift)) < 3
 
 
+def test_texts_are_shuffled_once(spark, weights, without_broadcasts, capsys):
+    docs = store(table(spark, ROWS))
+    mix_sources(docs, weights).texts(docs).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\n(.*)", capsys.readouterr().out)
+    assert sum(bool(re.search("text#|first#", columns)) for columns in shuffled) == 1
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark, weights):
     def pieces(partitions, seed):
         mixture = mix_sources(table(spark, ROWS).repartition(partitions), weights, seed=seed)

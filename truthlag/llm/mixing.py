@@ -59,7 +59,9 @@ class Mixture:
 
             return F.transform("pieces", with_text)
 
-        found = docs.select(document_key(), "text").dropDuplicates(["doc"]).join(wanted, "doc")
+        # Unless both keys have the very same type, the join would shuffle the texts a second time.
+        key = document_key().cast(wanted.schema["doc"].dataType).alias("doc")
+        found = docs.select(key, "text").dropDuplicates(["doc"]).join(wanted, "doc")
         pieces = let(F.regexp_extract_all("text", spaced_word, 0), cut)
         return found.select("doc.doc_id", F.inline(pieces))
 
