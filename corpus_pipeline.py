@@ -1,6 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, mask and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
+In all of them, texts are read whole, a null id, language or source is a value like any other, and
+no rows give no rows. The first four keep every column, whatever its name.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -21,27 +23,42 @@ from truthlag.session import build_session, store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive, or outliers in their language and source."""
+    """Drop texts that are null, short, repetitive, or outliers in their language and source.
+
+    Repeated rows share one verdict.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of each group of copies and near copies."""
+    """Keep one row, that of the least id, of each group of copies and near copies.
+
+    A repeated row is a copy. Null and empty texts are like no other and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words of a benchmark item, or a shorter item whole."""
+    """Drop the documents that quote ten words of a benchmark item, or a shorter item whole.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, find_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with personal data and the words that disclose it masked in its text."""
+    """Keep every row, with personal data and the words that disclose it masked in its text.
+
+    Null stays null, repeated rows are masked alike, and ``n_chars`` is counted anew.
+    """
     return sanitise(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of text to train on, in the order of their ``slot`` and ``position``."""
+    """The pieces of text to train on, in the order of their ``slot`` and ``position``.
+
+    Null and empty texts give no pieces, and repeated rows count once.
+    """
     return mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS)).texts(docs)
 
 
