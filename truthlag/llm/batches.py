@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 
 from truthlag.llm.documents import broadcast_if_small, document_key
 from truthlag.llm.text import or_empty
-from truthlag.session import ship_package, store
+from truthlag.session import settings, ship_package, store
 
 _ROWS_AT_ONCE = 512
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def slices[Rows: (pa.RecordBatch, pa.Array)](batches: Iterable[Rows]) -> Iterator[Rows]:
@@ -45,6 +46,12 @@ def map_texts(
     return texts.mapInArrow(run, result)
 
 
+def store_mapped(rows: DataFrame) -> DataFrame:
+    """Store rows of ``map_texts``, sending so few texts at a time that little lies off the heap."""
+    with settings(rows.sparkSession, _SMALL_BATCHES):
+        return store(rows)
+
+
 def texts_with(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents that have rows in ``wanted``, with these rows as a column of that name."""
     item = F.struct(*wanted.drop("doc").columns)

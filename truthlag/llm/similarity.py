@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from truthlag.llm.batches import list_array, map_texts, texts_with
+from truthlag.llm.batches import list_array, map_texts, store_mapped, texts_with
 from truthlag.llm.components import connected_components
 from truthlag.llm.documents import broadcast_if_small, join_side, later_occurrences, recurring
 from truthlag.llm.minhash import Matching, band_keys, shingle_set
@@ -46,7 +46,7 @@ def group_similar(docs: DataFrame, split: Splitter, matching: Matching) -> Group
     """Group the units of all texts. A unit without words is like no other."""
     schema = "start int, end int, size int, digest binary, buckets array<bigint>"
     sketched = map_texts(docs, partial(_sketches, split=split, matching=matching), schema)
-    sketches = store(sketched.withColumn("node", F.monotonically_increasing_id()))
+    sketches = store_mapped(sketched.withColumn("node", F.monotonically_increasing_id()))
     units = sketches.drop("digest", "buckets")
 
     worded = sketches.where("size > 0")
@@ -58,7 +58,7 @@ def group_similar(docs: DataFrame, split: Splitter, matching: Matching) -> Group
     wanted = units.join(join_side(colliding), "node").select("doc", "start", "node")
     shingled = partial(_sets, split=split, length=matching.shingle_words)
     sets = map_texts(texts_with(docs, wanted), shingled, "node bigint, set array<bigint>", "wanted")
-    sets = store(sets.drop("doc").dropDuplicates(["node"]))
+    sets = store_mapped(sets.drop("doc").dropDuplicates(["node"]))
 
     stars = connected_components(_confirmed(spokes, sets, matching.percent))
     unsettled = sets.join(join_side(_unsettled(spokes, stars)), "node")

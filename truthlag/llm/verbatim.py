@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from truthlag.llm.batches import map_texts, texts_with
+from truthlag.llm.batches import map_texts, store_mapped, texts_with
 from truthlag.llm.minhash import starts_of_runs, window_hashes, word_hashes
 from truthlag.session import store
 
@@ -31,11 +31,11 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
 
     The occurrence with the least ``doc`` and start is no repeat.
     """
-    every_run = store(map_texts(docs, partial(_runs, length=length), _RANGES))
+    every_run = store_mapped(map_texts(docs, partial(_runs, length=length), _RANGES))
     runs = store(_sharing_anchors(every_run))
     distinct = store(_occurrences(runs))
     doubtful = texts_with(docs, _sharing_anchors(distinct).select("first.*"))
-    windows = store(map_texts(doubtful, partial(_windows, length=length), _RANGES, "wanted"))
+    windows = store_mapped(map_texts(doubtful, partial(_windows, length=length), _RANGES, "wanted"))
     repeated = store(_occurrences(windows).where("count > 1"))
     return _later(runs, distinct.where("count > 1")).union(_later(windows, repeated))
 
