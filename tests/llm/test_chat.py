@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 from hashlib import sha256
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
-from truthlag.llm.chat import Template, digests, fold_events, render
+from truthlag.llm.chat import Template, digests, fold_events, format_events, render
 
 EVENTS = "conv_id long, seq long, turn long, message_id long, kind string, role string, text string"
 MESSAGES = "conv_id long, turn long, message_id long, role string, text string"
@@ -39,7 +40,7 @@ def test_folding_a_shuffled_log_with_repeats_equals_replaying_it(spark):
         log += events + events[::4]
         expected += [(conv_id, turn, 0, "user", text) for turn, text in replayed(events).items()]
     chance.shuffle(log)
-    assert_rows(fold_events(frame(spark, EVENTS, log)), expected)
+    assert_rows(fold_events(frame(spark, EVENTS, log), turns_per_part=64), expected)
 
 
 def test_odd_events(spark):
@@ -52,9 +53,17 @@ def test_odd_events(spark):
         (1, 1, None, 1, "edit", None, None),
         (2, 1, 0, 0, None, "user", "?"),
     ]
-    log = frame(spark, EVENTS, events).withColumns(dict.fromkeys(["history", "block"], F.lit(1)))
+    log = frame(spark, EVENTS, events).withColumns(dict.fromkeys(["history", "part"], F.lit(1)))
     assert_rows(fold_events(log), [(None, 0, None, "user", "ab"), (1, None, 1, "", "xy")])
-    assert digests(render(fold_events(log.limit(0)))).isEmpty()
+    assert digests(format_events(log.limit(0))).isEmpty()
+
+
+def test_formatting_shuffles_the_texts_once(spark, capsys):
+    formatted = format_events(frame(spark, EVENTS, [(1, 0, 0, 0, "message", "user", "a")]))
+    formatted.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\n(.*)", capsys.readouterr().out)
+    assert len(shuffled) == 3 and sum("text" in columns for columns in shuffled) == 1
+    assert_rows(formatted, [(1, 0, "<|im_start|>user<|im_sep|>a<|im_end|>", [])])
 
 
 def test_a_rendered_conversation_and_its_loss(spark):

@@ -13,17 +13,17 @@ An event has a ``conv_id``, a ``seq`` that orders the conversation's log, the ``
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from truthlag.functions.constants import let
 from truthlag.llm import text as T
-from truthlag.operators.scans import scan
-from truthlag.session import store
 
 _REWRITES = ("edit", "regenerate")
 _RESTARTS = ("message", "delete", *_REWRITES)
-_TURNS_PER_BLOCK = 64
+
+# A conversation is handled in parts of so many turn numbers, so that none outgrows a task.
+TURNS_PER_PART = 1024
 
 
 @dataclass(frozen=True)
@@ -74,78 +74,36 @@ class Template:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.closing)), ""), turn)
 
 
-def fold_events(events: DataFrame) -> DataFrame:
+def format_events(
+    events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """``fold_events`` and ``render`` at once, with a single shuffle of the texts."""
+    return _render_parts(_fold_parts(events, turns_per_part), template)
+
+
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The messages that stand at the end of the log: conv_id, turn, message_id, role and text.
 
-    A message has the last role named for it. Events are folded message by message, so even a
-    conversation that fills much of the log is spread over all tasks.
+    A message has the last role named for it. Events are folded part by part, so even a
+    conversation that fills much of the log is spread over many tasks.
 
     An event that is delivered twice counts once; other ties in ``seq`` put restarts before deltas
     and then go by kind and text. A null ``seq`` comes first and a null ``turn`` last. Null texts
     and roles are empty, null ids are ids like any other, and deltas whose start is missing make a
     message of their own. Unknown kinds and other columns are ignored. No events give no messages.
     """
-    message = ["conv_id", "turn", "message_id"]
-    kind = F.col("kind")
-    log = events.where(kind.isin("delta", *_RESTARTS)).select(
-        *message,
-        F.coalesce(F.col("seq").cast("bigint"), F.lit(-(2**63))).alias("seq"),
-        (kind == "delta").alias("appends"),
-        "kind",
-        T.or_empty("text").alias("text"),
-        "role",
-    )
-    event = F.struct("seq", "appends", "kind", "text", "role")
-    histories = log.groupBy(*message).agg(F.sort_array(F.collect_set(event)).alias("history"))
-    folded = store(histories.select(*message, F.inline(F.array(_fold(F.col("history"))))))
-
-    placed = folded.withColumn("place", _place())
-    # A rewrite takes effect from the turn after its own.
-    cuts = placed.selectExpr("conv_id", "try_add(place, 1) as place", "rewritten as cut")
-    cuts = cuts.where("place is not null and cut is not null")
-    both = placed.unionByName(cuts, allowMissingColumns=True)
-    block = F.expr(f"place div {_TURNS_PER_BLOCK}")
-    scanned = scan(both, "last_cut", F.max, "cut", ["place"], ["conv_id"], block)
-    current = F.isnull("last_cut") | (F.col("started") >= F.col("last_cut"))
-    return scanned.where(~F.col("deleted") & current).select(*message, "role", "text")
+    return _fold_parts(events, turns_per_part).drop("part")
 
 
 def render(
-    messages: DataFrame, template: Template = Template(), turns_per_part: int = 1024
+    messages: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Per ``conv_id`` and ``part``: the ``formatted`` text and its ``loss_spans``.
 
-    A part holds ``turns_per_part`` turn numbers, so that no row outgrows a task; a conversation is
-    its parts in order. Messages go by ``turn``, null last, then by ``message_id``, role and text.
-    Null roles and texts are empty, and repeated rows are all rendered.
+    A conversation is its parts in order. Messages go by ``turn``, null last, then by
+    ``message_id``, role and text. Null roles and texts are empty, and repeated rows all appear.
     """
-    role, text = T.or_empty("role"), T.or_empty("text")
-    head = F.concat(F.lit(template.opening), template.escape(role), F.lit(template.separator))
-    turn = F.struct(
-        _place().alias("place"),
-        "message_id",
-        head.alias("head"),
-        F.concat(template.escape(text), F.lit(template.closing)).alias("body"),
-        role.isin(*template.learned_roles).alias("learned"),
-    )
-    part = F.call_function("div", _place(), F.lit(turns_per_part)).alias("part")
-    parts = messages.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-
-    turns = F.col("turns")
-    unlearned = 0 if template.learn_closing else len(template.closing)
-
-    def loss_span(end: Column, i: Column) -> Column:
-        start = end - F.length(turns[i]["body"])
-        return F.when(turns[i]["learned"], T.span(start, end - unlearned))
-
-    marked = F.transform(turns, lambda one: F.concat(one["head"], one["body"]))
-    ends = T.running_totals(F.transform(marked, lambda one: F.length(one)))
-    return parts.select(
-        "conv_id",
-        "part",
-        F.concat_ws("", marked).alias("formatted"),
-        F.array_compact(F.transform(ends, loss_span)).alias("loss_spans"),
-    )
+    return _render_parts(messages.withColumn("part", _part(turns_per_part)), template)
 
 
 def digests(rendered: DataFrame, template: Template = Template()) -> DataFrame:
@@ -186,6 +144,68 @@ def _place() -> Column:
     return F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
 
 
+def _part(turns_per_part: int) -> Column:
+    number = F.call_function("div", _place(), F.lit(turns_per_part))
+    return F.struct("conv_id", number.alias("part"))
+
+
+def _fold_parts(events: DataFrame, turns_per_part: int) -> DataFrame:
+    """The standing messages, partitioned by ``part``. Only rewrites reach into later parts."""
+    message, kind = ["part", "conv_id", "turn", "message_id"], F.col("kind")
+    log = events.where(kind.isin("delta", *_RESTARTS)).select(
+        _part(turns_per_part).alias("part"),
+        *message[1:],
+        F.coalesce(F.col("seq").cast("bigint"), F.lit(-(2**63))).alias("seq"),
+        (kind == "delta").alias("appends"),
+        "kind",
+        T.or_empty("text").alias("text"),
+        "role",
+    )
+    history = F.sort_array(F.collect_set(F.struct("seq", "appends", "kind", "text", "role")))
+    histories = log.repartition("part").groupBy(*message).agg(history.alias("history"))
+    folded = histories.select(*message, F.inline(F.array(_fold(F.col("history")))))
+
+    before = Window.unboundedPreceding, -1
+    earlier_parts = Window.partitionBy("part.conv_id").orderBy("part").rowsBetween(*before)
+    earlier_turns = Window.partitionBy("part").orderBy(_place()).rangeBetween(*before)
+    rewrites = log.groupBy("part").agg(F.max(F.when(kind.isin(*_REWRITES), log.seq)).alias("seq"))
+    carried = rewrites.select("part", F.max("seq").over(earlier_parts).alias("carried")).dropna()
+    return (
+        folded.join(carried, "part", "left")
+        .withColumn("cut", F.greatest("carried", F.max("rewritten").over(earlier_turns)))
+        .where("not deleted and (cut is null or started >= cut)")
+        .select(*message, "role", "text")
+    )
+
+
+def _render_parts(messages: DataFrame, template: Template) -> DataFrame:
+    role, text = T.or_empty("role"), T.or_empty("text")
+    head = F.concat(F.lit(template.opening), template.escape(role), F.lit(template.separator))
+    turn = F.struct(
+        _place().alias("place"),
+        "message_id",
+        head.alias("head"),
+        F.concat(template.escape(text), F.lit(template.closing)).alias("body"),
+        role.isin(*template.learned_roles).alias("learned"),
+    )
+    parts = messages.groupBy("part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+
+    turns = F.col("turns")
+    unlearned = 0 if template.learn_closing else len(template.closing)
+
+    def loss_span(end: Column, i: Column) -> Column:
+        start = end - F.length(turns[i]["body"])
+        return F.when(turns[i]["learned"], T.span(start, end - unlearned))
+
+    marked = F.transform(turns, lambda one: F.concat(one["head"], one["body"]))
+    ends = T.running_totals(F.transform(marked, lambda one: F.length(one)))
+    return parts.select(
+        "part.*",
+        F.concat_ws("", marked).alias("formatted"),
+        F.array_compact(F.transform(ends, loss_span)).alias("loss_spans"),
+    )
+
+
 def _fold(history: Column) -> Column:
     """The state of a message after its ordered events: its last restart and the deltas since."""
     restarts = F.transform(history, lambda event, i: F.when(~event["appends"], i))
