@@ -39,3 +39,43 @@ def test_cutting_words_leaves_the_white_space_around_them(spark):
     spans = T.spans_of_words(F.col("text"), F.col("spans"))
     cut = frame(spark, f"text string, {SPANS}", rows).select(T.replace_spans(F.col("text"), spans))
     assert rows_of(cut) == [("   b\n\n  e ",), ("",), ("a",), (None,)]
+
+
+def test_matches_that_are_left_out_do_not_shift_the_others(spark):
+    text = "".join(random.Random(2).choices("ab \U0001f377é", k=3000))
+    longer = T.matches(F.col("text"), "a+b?", lambda value: F.length(value) > 2)
+    [(found,)] = rows_of(frame(spark, "text string", [(text,)]).select(longer))
+    expected = [match.span() for match in re.finditer("a+b?", text) if len(match[0]) > 2]
+    assert expected and [(match["start"], match["end"]) for match in found] == expected
+
+
+def test_bisection_agrees_with_counting(spark):
+    lists = [sorted(random.Random(n).choices(range(9), k=n)) for n in (0, 1, 2, 3, 7, 8, 9, 64)]
+    rows = [(numbers, value) for numbers in lists for value in range(-1, 11)]
+    x, value = F.col("x"), F.col("value")
+    probes = frame(spark, "x array<int>, value int", rows)
+    result = probes.select(T.count_below(x, value).alias("n"), T.is_among(value, x).alias("held"))
+    assert rows_of(result) == [(sum(n < v for n in numbers), v in numbers) for numbers, v in rows]
+
+
+def test_random_spans_are_merged_and_replaced_across_chunks(spark):
+    chance, rows, expected = random.Random(3), [], []
+    for length in (1023, 1024, 1025, 2048, 9000):
+        text = "".join(chance.choices("ab\n\U0001f377é", k=length))
+        starts = [length - 1, 1022, *chance.choices(range(length), k=length // 100)]
+        spans = [(start, min(start + chance.choice([1, 2, 30, 200]), length)) for start in starts]
+        hidden = {at for start, end in spans for at in range(start, end)}
+        marked = "".join("#" if at in hidden else letter for at, letter in enumerate(text))
+        rows.append((text, spans))
+        expected.append((re.sub("#+", "#", marked),))
+    masked = T.replace_spans(F.col("text"), T.merge_spans(F.col("spans")), lambda _: F.lit("#"))
+    assert rows_of(frame(spark, f"text string, {SPANS}", rows).select(masked)) == expected
+
+
+def test_a_hundred_thousand_cuts_in_one_text(spark):
+    cuts = 100_000
+    rows = [("bleibt wég " * cuts, [(at, at + 1) for at in range(1, 2 * cuts, 2)])]
+    merged = T.merge_spans(F.col("spans")).alias("ranges")
+    texts = frame(spark, f"text string, {SPANS}", rows).select("text", merged)
+    spans = T.spans_of_words(F.col("text"), F.col("ranges"))
+    assert rows_of(texts.select(T.replace_spans(F.col("text"), spans))) == [("bleibt  " * cuts,)]

@@ -54,7 +54,7 @@ class Mixture:
 
         def cut(words: Column) -> Column:
             def with_text(piece: Column) -> Column:
-                own = F.slice(words, piece["start"] + 1, piece["end"] - piece["start"])
+                own = T.between(words, piece["start"], piece["end"])
                 return piece.withField("text", F.concat_ws("", own))
 
             return F.transform("pieces", with_text)

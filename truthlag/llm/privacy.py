@@ -134,15 +134,14 @@ def _mentions(text: Column, reach: int) -> Column:
                 context=_with_stems(T.neighbours(match, _words, reach, reach)),
             )
 
-        found = T.matches(text, kind.pattern)
-        valid = F.filter(found, lambda match: kind.valid(kind.canonical(match["value"])))
+        valid = T.matches(text, kind.pattern, lambda value: kind.valid(kind.canonical(value)))
         return T.or_nothing(F.when(text.rlike(kind.clue), F.transform(valid, mention)))
 
     return F.concat(*(of_kind(*numbered) for numbered in enumerate(KINDS.values())))
 
 
 def _disclosing_terms(docs: DataFrame, named: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Per ``doc``, the words and stems that stand beside an entity and disclose it.
+    """Per ``doc``, the sorted words and stems that stand beside an entity and disclose it.
 
     A document meets only its own pairs, so an entity that occurs everywhere multiplies nothing.
     """
@@ -176,19 +175,24 @@ def _disclosing_terms(docs: DataFrame, named: DataFrame, disclosure: Disclosure)
         .select("entity", "term")
     )
     exposed = contexts.join(broadcast_if_small(disclosing), ["entity", "term"])
-    return exposed.groupBy("doc").agg(F.collect_set("term").alias("terms"))
+    return exposed.groupBy("doc").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def _spans() -> Column:
     """The spans of a document's ``entities`` and of its disclosing ``terms`` outside them."""
     text, entities, terms = F.col("row.text"), F.col("entities"), F.col("terms")
 
-    def is_exposed(word: Column) -> Column:
-        within = F.exists(entities, lambda one: (one.start < word.end) & (word.start < one.end))
-        return F.array_contains(terms, F.lower(word["value"])) & ~within
+    def outside_entities(edges: Column) -> Column:
+        def is_outside(word: Column) -> Column:
+            begun = T.count_below(edges["start"], word["end"])
+            return begun == T.count_below(edges["end"], word["start"] + 1)
+
+        searched = F.when(F.size(terms) > 0, text)
+        disclosing = T.matches(searched, _TERM, lambda word: T.is_among(F.lower(word), terms))
+        return F.filter(disclosing, is_outside)
 
     def masked_word(word: Column) -> Column:
-        safe_stem = ~F.array_contains(terms, _stem(F.lower(word["value"])))
+        safe_stem = ~T.is_among(_stem(F.lower(word["value"])), terms)
         replacement = F.when(safe_stem, _stem(word["value"])).otherwise(_REMOVED)
         return sortable(word, F.lit(len(KINDS)), replacement)
 
@@ -201,7 +205,8 @@ def _spans() -> Column:
         whole = T.span(found["start"], found["end"], kind=kind, replacement=replacement)
         return F.struct(found["start"].alias("start"), number.alias("kind"), whole.alias("span"))
 
-    words = F.filter(T.matches(F.when(F.size(terms) > 0, text), _TERM), is_exposed)
+    edges = T.span(F.sort_array(entities["start"]), F.sort_array(entities["end"]))
+    words = let(edges, outside_entities)
     both = F.concat(F.transform(entities, masked_entity), F.transform(words, masked_word))
     return F.transform(F.sort_array(both), lambda ordered: ordered["span"])
 

@@ -1,7 +1,8 @@
 """Column expressions over whole texts: words, located matches and spans.
 
 A span or range is a struct whose ``start`` counts from 0 and whose ``end`` is exclusive. Spans
-count code points and ranges count words.
+count code points and ranges count words. Nothing here takes more than n log n steps, however many
+matches or spans a long text has.
 """
 
 import string
@@ -14,6 +15,9 @@ from truthlag.functions.constants import let
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
+# Spark finds a code point by counting from the start, so texts are cut in chunks of 2 ** so many.
+_CHUNK_BITS = 10
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -37,18 +41,35 @@ def count_characters(text: Column, members: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"[{members}]+", ""))
 
 
+def between(values: Column, start: Column, end: Column) -> Column:
+    """The elements from ``start`` up to ``end``. In a lambda, ``slice`` would copy all first."""
+    places = F.when(start < end, F.sequence(start, end - 1))
+    return or_nothing(F.transform(places, lambda at: F.get(values, at)))
+
+
 def running_totals(numbers: Column) -> Column:
-    """Each number plus all before it. Doubling the reach takes n log n steps, appending n²."""
+    """Each number plus all before it."""
+    return _running(numbers, lambda own, earlier: own + F.zeroifnull(earlier))
 
-    def double_reach(totals: Column, step: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(totals, lambda total, i: total + F.zeroifnull(F.get(totals, i - reach)))
 
-    def scanned(values: Column) -> Column:
-        steps = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
-        return F.aggregate(steps, values, double_reach)
+def count_below(ordered: Column, value: Column) -> Column:
+    """How many elements of a sorted array are less than a value, by bisection."""
 
-    return let(numbers, scanned)
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + _power_of_two(bit)
+        return F.when(F.get(ordered, further - 1) < value, further).otherwise(count)
+
+    return F.aggregate(F.sequence(_top_bit(ordered), F.lit(0)), F.lit(0), advance)
+
+
+def is_among(value: Column, ordered: Column) -> Column:
+    """Whether a sorted array holds a value. Null for null."""
+
+    def found(bound: Column) -> Column:
+        nearest = F.get(ordered, count_below(ordered, bound))
+        return F.when(F.isnotnull(bound), bound.eqNullSafe(nearest))
+
+    return let(value, found)
 
 
 def span(start: Column, end: Column, **fields: Column) -> Column:
@@ -56,25 +77,32 @@ def span(start: Column, end: Column, **fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in named.items()))
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, keep: Callable[[Column], Column] = F.isnotnull) -> Column:
     """The spans of the leftmost matches of a pattern that never matches the empty text.
 
     Each has its ``value``, and the texts ``before`` and ``after`` it up to the adjacent matches.
+    Only those whose value passes ``keep`` are located and returned.
     """
 
-    def located(values: Column, gaps: Column) -> Column:
-        def match(end: Column, i: Column) -> Column:
-            start = end - F.length(values[i])
-            return span(start, end, value=values[i], before=gaps[i], after=gaps[i + 1])
+    def located(values: Column, gaps: Column, places: Column) -> Column:
+        def advance(place: Column, i: Column) -> Column:
+            passed = F.zeroifnull(F.get(places, i - 1) + 1), place + 1
+            return _characters(gaps, *passed) + _characters(values, *passed)
+
+        def match(end: Column, place: Column) -> Column:
+            value, before, after = values[place], gaps[place], gaps[place + 1]
+            return span(end - F.length(value), end, value=value, before=before, after=after)
+
+        return F.zip_with(running_totals(F.transform(places, advance)), places, match)
 
-        steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return F.transform(running_totals(steps), match)
+    def among(values: Column) -> Column:
+        def with_gaps(places: Column) -> Column:
+            gaps = F.when(F.size(places) > 0, F.split(text, pattern))
+            return let(gaps, lambda bound: located(values, bound, places))
 
-    def with_gaps(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(text, pattern))
-        return let(gaps, lambda bound: located(values, bound))
+        return let(_places(values, lambda value, _: keep(value)), with_gaps)
 
-    return let(F.regexp_extract_all(or_empty(text), F.lit(pattern), 0), with_gaps)
+    return let(F.regexp_extract_all(or_empty(text), F.lit(pattern), 0), among)
 
 
 def neighbours(match: Column, split: Callable[[Column], Column], before: int, after: int) -> Column:
@@ -86,26 +114,21 @@ def neighbours(match: Column, split: Callable[[Column], Column], before: int, af
 def merge_spans(spans: Column) -> Column:
     """Sort spans and unite those that overlap or touch. Other fields come from the earliest."""
 
-    def add(merged: Column, following: Column) -> Column:
-        last = merged["last"]
-        widened = last.withField("end", F.greatest(last["end"], following["end"]))
-        return F.when(following["start"] <= last["end"], state(merged["done"], widened)).otherwise(
-            state(finish(merged), following)
-        )
+    def united(ordered: Column, reach: Column) -> Column:
+        def widened(firsts: Column) -> Column:
+            def up_to_next(first: Column, i: Column) -> Column:
+                following = F.coalesce(F.get(firsts, i + 1), F.size(ordered))
+                return ordered[first].withField("end", reach[following - 1])
 
-    def state(done: Column, last: Column) -> Column:
-        return F.struct(done.alias("done"), last.alias("last"))
+            return F.transform(firsts, up_to_next)
 
-    def finish(merged: Column) -> Column:
-        return F.concat(merged["done"], F.array(merged["last"]))
+        opening = _places(ordered, lambda one, i: (i == 0) | (one["start"] > F.get(reach, i - 1)))
+        return let(opening, widened)
 
-    def united(ordered: Column) -> Column:
-        first = state(F.slice(ordered, 1, 0), F.get(ordered, 0))
-        return F.when(F.size(ordered) > 0, F.aggregate(ordered, first, add, finish)).otherwise(
-            ordered
-        )
+    def with_reach(ordered: Column) -> Column:
+        return let(_running(ordered["end"], F.greatest), lambda reach: united(ordered, reach))
 
-    return let(F.sort_array(spans), united)
+    return let(F.sort_array(spans), with_reach)
 
 
 def covered(spans: Column | str) -> Column:
@@ -114,16 +137,17 @@ def covered(spans: Column | str) -> Column:
 
 
 def spans_of_words(text: Column, ranges: Column, separators: str = WHITE_SPACE) -> Column:
-    """For each range of ``words``, the span from its first to its last character."""
+    """For ordered ranges of ``words`` that do not overlap, the spans of their characters."""
 
     def located(pieces: Column) -> Column:
-        def end_of(count: Column) -> Column:
-            return F.length(F.concat_ws("", F.slice(pieces, 1, count)))
+        def advance(one: Column, i: Column) -> Column:
+            return _characters(pieces, F.zeroifnull(F.get(ranges, i - 1)["end"]), one["end"])
 
-        def start_of(number: Column) -> Column:
-            return end_of(number) + count_characters(pieces[number], separators)
+        def ending_at(end: Column, one: Column) -> Column:
+            gap = count_characters(pieces[one["start"]], separators)
+            return span(end - _characters(pieces, one["start"], one["end"]) + gap, end)
 
-        return F.transform(ranges, lambda one: span(start_of(one["start"]), end_of(one["end"])))
+        return F.zip_with(running_totals(F.transform(ranges, advance)), ranges, ending_at)
 
     word_with_gap = F.lit(rf"\G[{separators}]*+[^{separators}]++")
     return let(F.when(F.size(ranges) > 0, F.regexp_extract_all(text, word_with_gap, 0)), located)
@@ -135,12 +159,52 @@ def replace_spans(
     """Replace ordered spans that do not overlap, by default with nothing. Null stays null."""
 
     def replaced(bound: Column) -> Column:
-        def piece(one: Column, i: Column) -> Column:
-            resume = F.zeroifnull(F.get(bound, i - 1)["end"])
-            return F.concat(F.substr(text, resume + 1, one["start"] - resume), replacement(one))
+        def joined(chunks: Column) -> Column:
+            def piece(one: Column, i: Column) -> Column:
+                resume = F.zeroifnull(F.get(bound, i - 1)["end"])
+                return F.concat(_excerpt(chunks, resume, one["start"]), replacement(one))
 
-        rest = F.substr(text, F.try_element_at(bound, F.lit(-1))["end"] + 1)
-        changed = F.concat_ws("", F.transform(bound, piece), rest)
-        return F.when(F.size(bound) > 0, changed).otherwise(text)
+            rest = F.substr(text, F.try_element_at(bound, F.lit(-1))["end"] + 1)
+            return F.concat_ws("", F.transform(bound, piece), rest)
+
+        chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{2**_CHUNK_BITS}}}"), 0)
+        return F.when(F.size(bound) > 0, let(chunks, joined)).otherwise(text)
 
     return let(spans, replaced)
+
+
+def _excerpt(chunks: Column, start: Column, end: Column) -> Column:
+    first, last = F.shiftright(start, _CHUNK_BITS), F.shiftright(end, _CHUNK_BITS)
+    around = F.concat_ws("", between(chunks, first, last + 1))
+    return F.substr(around, start % 2**_CHUNK_BITS + 1, end - start)
+
+
+def _characters(texts: Column, start: Column, end: Column) -> Column:
+    return F.length(F.concat_ws("", between(texts, start, end)))
+
+
+def _places(values: Column, condition: Callable[[Column, Column], Column]) -> Column:
+    """The indexes at which a condition on the element and its index holds."""
+    return F.array_compact(F.transform(values, lambda value, i: F.when(condition(value, i), i)))
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each number with all before it. Doubling the reach takes n log n steps, not n²."""
+
+    def double_reach(results: Column, bit: Column) -> Column:
+        reach = _power_of_two(bit)
+        return F.transform(results, lambda own, i: combine(own, F.get(results, i - reach)))
+
+    def scanned(values: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), _top_bit(values)), values, double_reach)
+
+    return let(numbers, scanned)
+
+
+def _top_bit(values: Column) -> Column:
+    """The highest set bit of an array's size, 0 if it is empty."""
+    return F.length(F.bin(F.greatest(F.size(values), F.lit(1)))) - 1
+
+
+def _power_of_two(bit: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), bit)
