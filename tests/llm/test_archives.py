@@ -63,6 +63,23 @@ def test_reading_resumes_after_damage_and_covers_every_byte(spark, tmp_path):
     )
 
 
+def test_a_file_that_several_tasks_read_gives_the_same_rows(spark, tmp_path):
+    def short(name):
+        return record(name, prose(name, 100).encode())
+
+    def member(stored):
+        return gzip.compress(stored, compresslevel=0)
+
+    for name, pack in (("a.warc", bytes), ("b.warc.gz", member)):
+        quoting = record("outer", b"".join(pack(short(number)) for number in range(20, 26)))
+        parts = [pack(short(0)), pack(quoting), pack(short(1))[:-9], b"junk" * 700]
+        (tmp_path / name).write_bytes(b"".join([*parts, pack(short(2)), pack(short(3)), b"end"]))
+    (tmp_path / "c.warc").write_bytes(short(4))
+    whole = rows_of(read_archive(spark, str(tmp_path)))
+    assert len(whole) == 13
+    assert_rows(read_archive(spark, str(tmp_path), split_bytes=2000), whole)
+
+
 def test_every_kind_of_damage_is_located(spark, tmp_path, without_broadcasts):
     plain = [record(number) for number in range(9)]
     packed = [gzip.compress(record(number)) for number in range(10, 16)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truthlag.llm.documents import broadcast_if_small
-from truthlag.llm.warc import read_archive
+from truthlag.llm.warc import SPLIT_BYTES, read_archive
 from truthlag.session import store
 
 # The way from the root to a record. A node at depth d is named by the first d + 1 of these.
@@ -43,11 +43,16 @@ class MerkleTree:
         return top and top["hash"].hex()
 
 
-def build_tree(spark: SparkSession, archive: str, folder: str) -> MerkleTree:
-    """Read every byte of an archive once, and store its tree in a new folder."""
+def build_tree(
+    spark: SparkSession, archive: str, folder: str, split_bytes: int = SPLIT_BYTES
+) -> MerkleTree:
+    """Hash every byte of an archive, and store its tree in a new folder.
+
+    A task reads about ``split_bytes`` of a longer file. The tree does not depend on that.
+    """
     tree = MerkleTree(spark, folder)
     path = [f"{formula} as {name}" for name, formula in _PATH.items()]
-    records = read_archive(spark, archive, contents=False)
+    records = read_archive(spark, archive, contents=False, split_bytes=split_bytes)
     leaves = records.selectExpr(*path, "unhex(sha256) as hash", "length", "record_id", "url")
     leaves.write.parquet(f"{folder}/level-{_LEAF_DEPTH}")
     for depth in reversed(range(_LEAF_DEPTH)):

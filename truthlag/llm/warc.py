@@ -10,7 +10,7 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import batched
@@ -19,13 +19,16 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from truthlag.llm.text import or_empty
-from truthlag.session import ship_package
+from truthlag.session import ship_package, store
 from truthlag.sources.files import SharedPath
 
+SPLIT_BYTES = 256 << 20
+
 _GZIP_MAGIC, _PLAIN_MAGIC, _BLANK_LINE = b"\x1f\x8b\x08", b"WARC/", b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/[0-9]+\.[0-9]+\r\n")
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,18})[ \t]*\r\n", re.IGNORECASE)
@@ -34,9 +37,12 @@ _BUFFER_BYTES = 1 << 22
 _HEADER_BYTES = 1 << 16
 _RECORDS_PER_BATCH = 256
 
+# A split is the part of a file from byte ``low`` up to ``high``, and owns what begins there.
+_SPLIT = ["file", "low"]
 _ENTRY = pa.schema(
     {
         "file": pa.string(),
+        "low": pa.int64(),
         "offset": pa.int64(),
         "length": pa.int64(),
         "sha256": pa.string(),
@@ -83,23 +89,42 @@ def write_archive(pages: DataFrame, folder: str, captured_at: datetime) -> None:
     SharedPath(pages.sparkSession, folder).create_atomically(write)
 
 
-def read_archive(spark: SparkSession, folder: str, contents: bool = True) -> DataFrame:
+def read_archive(
+    spark: SparkSession, folder: str, contents: bool = True, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """One row per record of the ``.warc`` and ``.warc.gz`` files beneath a folder.
 
     A row has the ``file`` relative to the folder, the ``offset``, ``length`` and ``sha256`` of its
     stored bytes, and the ``header``, ``record_id``, ``url`` and, if wanted, ``content``. Bytes that
     are no record get a row without these four, and reading goes on with the next record. The rows
     of a file thus cover each of its bytes once.
+
+    A file of more than ``split_bytes`` is read by several tasks. Its rows are the same, but pass
+    through the shared folder.
     """
+    if split_bytes < 1:
+        raise ValueError("a split needs at least one byte")
     ship_package(spark)
     location = SharedPath(spark, folder).uri
     listing = spark.read.load(
         location, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
-    files = listing.select("_metadata.file_path", F.substr("path", F.lit(len(location) + 2)))
-    schema = "file string, offset long, length long, sha256 string, header string, content binary"
-    entries = files.mapInArrow(partial(_read_files, contents=contents), schema)
-    return entries.withColumns(
+    size, low = F.col("length"), F.col("low")
+    lows = F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(split_bytes)))
+    splits = listing.select("_metadata.file_path", "path", size, lows.alias("low")).select(
+        "file_path",
+        F.substr("path", F.lit(len(location) + 2)).alias("file"),
+        low,
+        F.least(low + split_bytes, size).alias("high"),
+        F.when(low == 0, low).alias("begin"),
+        (size <= split_bytes).alias("whole"),
+    )
+
+    def scan(some: DataFrame) -> DataFrame:
+        return some.mapInArrow(partial(_read_splits, contents=contents), from_arrow_schema(_ENTRY))
+
+    entries = scan(splits.where("whole")).union(_stitched(splits.where("not whole"), scan))
+    return entries.drop("low").withColumns(
         {
             column: F.nullif(F.regexp_extract("header", rf"(?im)^{field}:[ \t]*(.*)", 1), F.lit(""))
             for column, field in {"record_id": "WARC-Record-ID", "url": "WARC-Target-URI"}.items()
@@ -123,14 +148,40 @@ def _write_file(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.R
     return iter(())
 
 
-def _read_files(batches: Iterable[pa.RecordBatch], contents: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for uri, name in zip(*batch.to_pydict().values()):
-            system, path = locate(uri)
-            with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as stream:
-                entries = _Scanner(stream, name.endswith(".gz"), contents).entries()
-                for some in batched(entries, _RECORDS_PER_BATCH):
-                    yield pa.record_batch([[name] * len(some), *zip(*some)], _ENTRY)
+def _stitched(splits: DataFrame, scan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The entries of files that are read in several splits, exactly as one reader would find them.
+
+    Each task guesses that its split begins with the first sound record in it. That is wrong after
+    damage and within a record that quotes another, so a split that does not begin where the one
+    before it ends is read again from there. Every pass settles at least one split of each file.
+    """
+    earlier = Window.partitionBy("file").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.zeroifnull(F.last("end", ignorenulls=True).over(earlier))
+    extent = F.expr("min(offset) as first"), F.expr("max(offset + length) as end")
+    pending, entries = splits, scan(splits).limit(0)
+    while tasks := pending.count():
+        scanned = store(scan(pending.repartition(tasks)))
+        entries = entries.join(pending, _SPLIT, "left_anti").union(scanned)
+        pending = store(
+            splits.join(entries.groupBy(*_SPLIT).agg(*extent), _SPLIT, "left")
+            .withColumn("begin", begin)
+            .where("begin >= low and not first <=> if(begin < high, begin, null)")
+            .select(*splits.columns)
+        )
+    return entries
+
+
+def _read_splits(batches: Iterable[pa.RecordBatch], contents: bool) -> Iterator[pa.RecordBatch]:
+    for split in (row for batch in batches for row in batch.to_pylist()):
+        system, path = locate(split["file_path"])
+        with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as stream:
+            scanner = _Scanner(stream, split["file"].endswith(".gz"), contents)
+            begin = split["begin"]
+            if begin is None:
+                begin = scanner.next_record(split["low"], split["high"])
+            for some in batched(scanner.entries(begin, split["high"]), _RECORDS_PER_BATCH):
+                owner = ([split[name]] * len(some) for name in _SPLIT)
+                yield pa.record_batch([*owner, *zip(*some)], _ENTRY)
 
 
 class _Scanner:
@@ -142,10 +193,11 @@ class _Scanner:
         self._magic = _GZIP_MAGIC if compressed else _PLAIN_MAGIC
         self._record_at = self._member_at if compressed else self._plain_at
 
-    def entries(self) -> Iterator[tuple]:
-        offset = 0
-        while offset < self._size:
-            end, header, content = self._record_at(offset) or (self._resume(offset), None, None)
+    def entries(self, offset: int, high: int) -> Iterator[tuple]:
+        """The entry at an offset and all after it that begin below ``high``."""
+        while offset < high:
+            sound = self._record_at(offset)
+            end, header, content = sound or (self.next_record(offset + 1, self._size), None, None)
             digest = hashlib.sha256()
             for start in range(offset, end, _BUFFER_BYTES):
                 digest.update(self._read(start, min(_BUFFER_BYTES, end - start)))
@@ -153,6 +205,15 @@ class _Scanner:
             yield offset, end - offset, digest.hexdigest(), text, content
             offset = end
 
+    def next_record(self, low: int, high: int) -> int:
+        """The offset of the first sound record from ``low`` on, or else at least ``high``."""
+        for start in range(low, high, _CHUNK_BYTES):
+            chunk = self._read(start, _CHUNK_BYTES + len(self._magic) - 1)
+            for found in re.finditer(re.escape(self._magic), chunk):
+                if self._record_at(start + found.start()):
+                    return start + found.start()
+        return high
+
     def _read(self, offset: int, length: int) -> bytes:
         self._stream.seek(min(offset, self._size))
         return self._stream.read(length)
@@ -184,12 +245,3 @@ class _Scanner:
             return None
         content = self._read(start, length) if self._contents else None
         return start + length + len(_BLANK_LINE), header, content
-
-    def _resume(self, damaged: int) -> int:
-        """The offset of the next sound record, or the end of the file."""
-        for start in range(damaged + 1, self._size, _CHUNK_BYTES):
-            chunk = self._read(start, _CHUNK_BYTES + len(self._magic) - 1)
-            for found in re.finditer(re.escape(self._magic), chunk):
-                if self._record_at(start + found.start()):
-                    return start + found.start()
-        return self._size
