@@ -81,11 +81,13 @@ def class_reports(examples: DataFrame, models: Mapping[str, LinearModel]) -> Dat
     return report.withColumns({name: F.col(name).cast("bigint") for name in counts})
 
 
-def ablate_features(pairs: DataFrame, model: Model, fills: Sequence[float]) -> DataFrame:
+def ablate_features(
+    pairs: DataFrame, model: Model, fills: Sequence[float], names: Sequence[str] = FEATURES
+) -> DataFrame:
     """Per feature, how predictions and accuracy change when it alone is replaced by its fill."""
-    positions = F.explode(F.sequence(F.lit(0), F.lit(len(FEATURES) - 1))).alias("position")
+    positions = F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1))).alias("position")
     variants = predict(pairs, model).select("*", positions)
-    ablated = _with_fills(variants, fills, [f"position = {at}" for at in range(len(FEATURES))])
+    ablated = _with_fills(variants, fills, [f"position = {at}" for at in range(len(names))])
     scored = predict(ablated, model, "ablated").drop("features")
     every_feature = one_row(pairs.sparkSession).select(positions)
     counts = (
@@ -98,21 +100,26 @@ def ablate_features(pairs: DataFrame, model: Model, fills: Sequence[float]) -> D
             _accuracy("ablated").alias("ablated_accuracy"),
         )
     )
-    return counts.select(feature_name(), *counts.columns[1:])
+    return counts.select(feature_name(names), *counts.columns[1:])
 
 
 def cost_of_lost_features(
-    examples: DataFrame, model: Model, keys: Sequence[str], percents: Sequence[int], seed: int = 0
+    examples: DataFrame,
+    model: Model,
+    keys: Sequence[str],
+    percents: Sequence[int],
+    seed: int = 0,
+    names: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Per chance of losing a feature: the rows left whole, and the accuracy with mean filling."""
     for percent in percents:
         check_probability(percent / 100)
     examples = materialize(examples.select(*keys, "features", "true_label"))
-    draws = F.array(*(uniform(seed, *keys, F.lit(at)) * 100 for at in range(len(FEATURES))))
+    draws = F.array(*(uniform(seed, *keys, F.lit(at)) * 100 for at in range(len(names))))
     each_percent = F.explode(F.lit(list(percents)))
     variants = examples.withColumn("draws", draws).withColumn("percent", each_percent)
-    lost = [f"draws[{at}] < percent" for at in range(len(FEATURES))]
-    scored = predict(_with_fills(variants, feature_means(examples), lost), model)
+    lost = [f"draws[{at}] < percent" for at in range(len(names))]
+    scored = predict(_with_fills(variants, feature_means(examples, names), lost), model)
     every_percent = one_row(examples.sparkSession).select(each_percent.alias("percent"))
     return (
         scored.unionByName(every_percent, allowMissingColumns=True)

@@ -58,9 +58,11 @@ def frequent_ids(records: DataFrame, by: str, one_in: int = 1000, min_count: int
     return frequent.select(by, F.col("item").alias("id"), count.alias("occurrences"), "records")
 
 
-def feature_quantiles(samples: DataFrame, width: timedelta) -> DataFrame:
+def feature_quantiles(
+    samples: DataFrame, width: timedelta, names: Sequence[str] = FEATURES
+) -> DataFrame:
     """Per window and feature: the exact count and extremes, and sketched percentiles."""
-    places = range(len(FEATURES))
+    places = range(len(names))
     parts = (
         f"""struct(
             min(features[{at}]) as least,
@@ -82,7 +84,7 @@ def feature_quantiles(samples: DataFrame, width: timedelta) -> DataFrame:
         .agg(F.expr("sum(n) as n"), F.expr(f"array({', '.join(profiles)}) as profiles"))
     )
     features = windows.selectExpr("*", "posexplode(profiles) as (position, profile)")
-    return features.select("*", feature_name()).selectExpr(
+    return features.select("*", feature_name(names)).selectExpr(
         "window_start",
         "feature",
         "n",
@@ -92,7 +94,9 @@ def feature_quantiles(samples: DataFrame, width: timedelta) -> DataFrame:
     )
 
 
-def drift_from_baseline(samples: DataFrame, baseline: DataFrame, width: timedelta) -> DataFrame:
+def drift_from_baseline(
+    samples: DataFrame, baseline: DataFrame, width: timedelta, names: Sequence[str] = FEATURES
+) -> DataFrame:
     """Per window and feature: the means and the exact Kolmogorov-Smirnov distance to a baseline.
 
     The largest gap lies at or just below one of the window's own values. One shared sort gives
@@ -124,21 +128,21 @@ def drift_from_baseline(samples: DataFrame, baseline: DataFrame, width: timedelt
         F.expr("abs((rank - count) / n - (baseline_rank - tied) / baseline_n)"),
     )
     window = F.timestamp_micros("set").alias("window_start")
-    return compared.groupBy(window, feature_name()).agg(
+    return compared.groupBy(window, feature_name(names)).agg(
         *(F.max(name).alias(name) for name in ("n", "mean_value", "baseline_mean")),
         F.max(gap).alias("ks"),
     )
 
 
-def feature_means(rows: DataFrame) -> list[float]:
+def feature_means(rows: DataFrame, names: Sequence[str] = FEATURES) -> list[float]:
     """The mean of each feature over all rows, 0 if there are none."""
-    means = rows.selectExpr(*(f"avg(features[{at}])" for at in range(len(FEATURES)))).first()
+    means = rows.selectExpr(*(f"avg(features[{at}])" for at in range(len(names)))).first()
     return [mean or 0.0 for mean in means]
 
 
-def feature_name() -> Column:
+def feature_name(names: Sequence[str]) -> Column:
     """The name of the feature at ``position``."""
-    return F.lit(list(FEATURES))[F.col("position")].alias("feature")
+    return F.lit(list(names))[F.col("position")].alias("feature")
 
 
 def _feature_values() -> Column:
