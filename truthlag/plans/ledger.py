@@ -1,14 +1,19 @@
-"""Auditing and repairing the batch ledger. Repairs work on a stored copy, never on the input."""
+"""Audits, repairs and clean-ups by the batch ledger. They change a stored copy, not the input."""
+
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from truthlag.jobs.recovery import outbox, publish_uncommitted, update_ledger
+from truthlag.jobs.retention import RETENTION, OutcomeStore
 from truthlag.operators.commits import audit_ledger, commit_status
 from truthlag.operators.matrices import CELL, WINDOW, message_cells
 from truthlag.session import work_folder
 from truthlag.sources.ledger import Ledger
 from truthlag.sources.tables import read_table
 
+CLEAN_UP_TIME = datetime(2025, 6, 1, 3, tzinfo=UTC)
+
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch on which the ledger and the delivered outcomes disagree."""
@@ -35,6 +40,19 @@ def resume_uncommitted_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_cells(messages.read()).select("batch_id", *WINDOW, *CELL, "n")
 
 
+def expire_stored_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = CLEAN_UP_TIME,
+    retention: timedelta = RETENTION,
+) -> DataFrame:
+    """Store the outcomes and delete the published ones past their retention; return the rest."""
+    outcomes = OutcomeStore(spark, work_folder(spark, "outcomes"))
+    outcomes.append(read_table(spark, data_dir, "outcomes"))
+    outcomes.expire(read_table(spark, data_dir, "batch_ledger"), now, retention)
+    return outcomes.read()
+
+
 def _stored_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     ledger = Ledger(spark, work_folder(spark, "ledger"))
     ledger.replace(read_table(spark, data_dir, "batch_ledger"))

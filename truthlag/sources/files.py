@@ -41,6 +41,11 @@ class SharedPath:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
 
+    def remove_file(self) -> None:
+        """Delete this one file, which the caller must have written itself."""
+        if not self._system.delete(self._path, False) and self.exists():
+            raise OSError(f"cannot delete {self.uri}")
+
     def copy(self, target: "SharedPath") -> None:
         self._hadoop.FileUtil.copy(
             self._system, self._path, target._system, target._path, False, False, self._conf
