@@ -76,6 +76,15 @@ def test_disclosing_words_are_generalised_or_removed(spark, without_broadcasts,
     assert_rows(result.select("doc_id", "text"), enumerate(expected))
 
 
+def test_a_disclosing_word_is_masked_however_far_from_its_entity(spark):
+    filler = "and so on " * 9
+    texts = ["Quuxley jo@example.org", "jo@example.org Quuxley", f"Quuxley {filler}jo@example.org"]
+    texts += [f"Quuxley {filler}10.0.0.1", *["10.0.0.1"] * 9, *[filler] * 200]
+    masked = sanitise(documents(spark, texts), Disclosure(threshold=0.8)).where("doc_id in (2, 3)")
+    expected = [(2, f"[REDACTED] {filler}[EMAIL]"), (3, f"Quuxley {filler}[IP]")]
+    assert_rows(masked.select("doc_id", "text"), expected)
+
+
 def test_an_entity_in_a_third_of_the_documents_multiplies_no_terms(spark):
     texts = [f"{number}x help@example.org" if number % 3 else "other" for number in range(10, 100)]
     findings = privacy._findings(documents(spark, texts + ["other"] * 90), Disclosure())

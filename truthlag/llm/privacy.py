@@ -88,7 +88,7 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
     """Add to every row the ``spans`` to mask, each with its ``kind`` and ``replacement``.
 
     Spans are ordered by start, then as in ``KINDS``; entities of different kinds may overlap. The
-    kind "term" marks each occurrence of a word that discloses an entity beside which it stands, so
+    kind "term" marks each occurrence of a word that discloses an entity of its document, so
     a document without an entity has no spans.
 
     Null and empty texts have no spans. Repeated rows all count and get the same spans. All columns
@@ -110,7 +110,8 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 def _findings(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
     """The ``entities`` and the disclosing ``terms`` of each ``doc`` that names an entity."""
     mentioned = _mentions(F.col("text"), disclosure.reach).alias("mentions")
-    named = store(docs.select(document_key(), mentioned)).where(F.size("mentions") > 0)
+    searched, has_entity = docs.select(document_key(), "text", mentioned), F.size("mentions") > 0
+    named = store(searched.withColumn("text", F.when(has_entity, F.col("text")))).where(has_entity)
     entities = F.transform("mentions", lambda mention: mention.dropFields("entity", "context"))
     findings = store(
         named.select("doc", entities.alias("entities"))
@@ -141,9 +142,9 @@ def _mentions(text: Column, reach: int) -> Column:
 
 
 def _disclosing_terms(docs: DataFrame, named: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Per ``doc``, the sorted words and stems that stand beside an entity and disclose it.
+    """Per ``doc``, the sorted words and stems outside its entities that disclose one of them.
 
-    A document meets only its own pairs, so an entity that occurs everywhere multiplies nothing.
+    A document meets only its own terms, so an entity that occurs everywhere multiplies nothing.
     """
 
     def beside(mention: Column) -> Column:
@@ -160,7 +161,7 @@ def _disclosing_terms(docs: DataFrame, named: DataFrame, disclosure: Disclosure)
         .agg(F.count("*").alias("n_both"), F.count_distinct("doc.text_hash").alias("n_texts"))
         .where(F.col("n_texts") >= disclosure.min_texts)
     )
-    holders = named.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    holders = named.select("doc", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
     entities = holders.groupBy("entity").agg(F.count("*").alias("n_entity"))
     vocabulary = docs.select(F.explode(_with_stems(_words(F.col("text")))).alias("term"))
     terms = vocabulary.groupBy("term").agg(F.count("*").alias("n_term"))
@@ -174,10 +175,20 @@ def _disclosing_terms(docs: DataFrame, named: DataFrame, disclosure: Disclosure)
         .where(F.try_divide(mutual, information) >= disclosure.threshold)
         .select("entity", "term")
     )
-    exposed = contexts.join(broadcast_if_small(disclosing), ["entity", "term"])
+    exposed = (
+        named.select("doc", F.explode(_open_terms()).alias("term"))
+        .join(broadcast_if_small(disclosing), "term")
+        .join(holders, ["doc", "entity"], "left_semi")
+    )
     return exposed.groupBy("doc").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
+def _open_terms() -> Column:
+    """The words and stems that are left of a ``text`` once its ``mentions`` are masked."""
+    masked = T.replace_spans(F.col("text"), T.merge_spans(F.col("mentions")), lambda _: F.lit(" "))
+    return _with_stems(_words(masked))
+
+
 def _spans() -> Column:
     """The spans of a document's ``entities`` and of its disclosing ``terms`` outside them."""
     text, entities, terms = F.col("row.text"), F.col("entities"), F.col("terms")
