@@ -1,7 +1,10 @@
 """All names, addresses and numbers here are made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -85,6 +88,40 @@ def test_a_disclosing_word_is_masked_however_far_from_its_entity(spark):
     assert_rows(masked.select("doc_id", "text"), expected)
 
 
+def test_a_name_in_the_greeting_discloses_the_address_in_the_signature(spark):
+    filler = "and so on " * 9
+    letters = [f"Quuxley, {filler * length}jo@example.org" for length in (1, 2, 3)]
+    masked = sanitise(documents(spark, letters + [filler] * 50), Disclosure(min_texts=2))
+    expected = [[f"[REDACTED], {filler * length}[EMAIL]"] for length in (1, 2, 3)]
+    assert_rows(masked.where("doc_id < 3").select("text"), expected)
+
+
+def test_disclosing_words_equal_a_plain_count_over_whole_texts(spark):
+    chance, addresses = random.Random(1), [f"user{number}@example.org" for number in range(40)]
+    rows = [
+        (seed, prose(seed, 25).split(), chance.sample(addresses, chance.choice([0, 0, 0, 1, 3])))
+        for seed in range(90)
+    ]
+    rows += rows[:20]
+    counts = Counter(one for _, words, held in rows for one in {*words, *held})
+    n_both = Counter(pair for _, words, held in rows for pair in set(product(words, held)))
+
+    def discloses(word, address):
+        information = math.log(len(rows) / counts[address])
+        return information + math.log(n_both[word, address] / counts[word]) >= 0.9 * information
+
+    expected = [
+        (number, [word for word in words if any(discloses(word, one) for one in held)])
+        for number, words, held in rows
+    ]
+    docs = table(spark, [(n, " ".join(words + held), None, None) for n, words, held in rows])
+    found = [
+        (number, [text[one["start"] : one["end"]] for one in spans if one["kind"] == "term"])
+        for number, text, spans in rows_of(find_personal_data(docs)["doc_id", "text", "spans"])
+    ]
+    assert sorted(found) == sorted(expected) and any(words for _, words in expected)
+
+
 def test_an_entity_in_a_third_of_the_documents_multiplies_no_terms(spark):
     texts = [f"{number}x help@example.org" if number % 3 else "other" for number in range(10, 100)]
     findings = privacy._findings(documents(spark, texts + ["other"] * 90), Disclosure())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from truthlag.functions.constants import let
 from truthlag.llm import text as T
-from truthlag.llm.documents import broadcast_if_small, document_key, with_findings
+from truthlag.llm.documents import broadcast_if_small, document_key, join_side, with_findings
 from truthlag.session import store
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -26,13 +26,12 @@ _REMOVED = "[REDACTED]"
 class Disclosure:
     """When a term gives an entity away.
 
-    It must supply the share ``threshold`` of the entity's information, judging by the documents in
-    which it stands within ``reach`` words of it. Those must have ``min_texts`` different texts:
-    a word that occurs nowhere else, as a surname might, is masked unless that is raised.
+    It must supply the share ``threshold`` of the entity's information, judging by the documents
+    that hold both, however far apart. Those must have ``min_texts`` different texts: a word that
+    occurs nowhere else, as a surname might, is masked unless that is raised.
     """
 
     threshold: float = 0.9
-    reach: int = 10
     min_texts: int = 1
 
 
@@ -109,10 +108,10 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
 def _findings(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
     """The ``entities`` and the disclosing ``terms`` of each ``doc`` that names an entity."""
-    mentioned = _mentions(F.col("text"), disclosure.reach).alias("mentions")
+    mentioned = _mentions(F.col("text")).alias("mentions")
     searched, has_entity = docs.select(document_key(), "text", mentioned), F.size("mentions") > 0
     named = store(searched.withColumn("text", F.when(has_entity, F.col("text")))).where(has_entity)
-    entities = F.transform("mentions", lambda mention: mention.dropFields("entity", "context"))
+    entities = F.transform("mentions", lambda mention: mention.dropFields("entity"))
     findings = store(
         named.select("doc", entities.alias("entities"))
         .distinct()
@@ -122,8 +121,8 @@ def _findings(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
     return broadcast_if_small(findings, F.size("entities") + F.size("terms"))
 
 
-def _mentions(text: Column, reach: int) -> Column:
-    """The entities in a text, each as a hash with its span and the terms around it."""
+def _mentions(text: Column) -> Column:
+    """The entities in a text, each as a hash with its span."""
 
     def of_kind(number: int, kind: _Kind) -> Column:
         def mention(match: Column) -> Column:
@@ -132,7 +131,6 @@ def _mentions(text: Column, reach: int) -> Column:
                 match["end"],
                 kind=F.lit(number),
                 entity=F.xxhash64(F.lit(number), kind.canonical(match["value"])),
-                context=_with_stems(T.neighbours(match, _words, reach, reach)),
             )
 
         valid = T.matches(text, kind.pattern, lambda value: kind.valid(kind.canonical(value)))
@@ -144,49 +142,63 @@ def _mentions(text: Column, reach: int) -> Column:
 def _disclosing_terms(docs: DataFrame, named: DataFrame, disclosure: Disclosure) -> DataFrame:
     """Per ``doc``, the sorted words and stems outside its entities that disclose one of them.
 
-    A document meets only its own terms, so an entity that occurs everywhere multiplies nothing.
+    A document meets only its own pairs, so an entity that occurs everywhere multiplies nothing.
+    A pair goes uncounted only if it would miss the threshold even with the most documents that its
+    entity and its term could share.
     """
+    information = F.log(F.lit(docs.count()) / F.col("n_entity"))
 
-    def beside(mention: Column) -> Column:
-        entity = mention["entity"].alias("entity")
-        return F.transform(mention["context"], lambda term: F.struct(entity, term.alias("term")))
-
-    def once_each(ordered: Column) -> Column:
-        return F.filter(ordered, lambda pair, i: ~pair.eqNullSafe(F.get(ordered, i - 1)))
+    def discloses(n_both: Column) -> Column:
+        mutual = information + F.log(n_both / F.col("n_term"))
+        return F.try_divide(mutual, information) >= disclosure.threshold
 
-    pairs = let(F.sort_array(F.flatten(F.transform("mentions", beside))), once_each)
-    contexts = named.select("doc", F.inline(pairs))
-    together = (
-        contexts.groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("doc.text_hash").alias("n_texts"))
-        .where(F.col("n_texts") >= disclosure.min_texts)
-    )
-    holders = named.select("doc", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    entities = holders.groupBy("entity").agg(F.count("*").alias("n_entity"))
     vocabulary = docs.select(F.explode(_with_stems(_words(F.col("text")))).alias("term"))
-    terms = vocabulary.groupBy("term").agg(F.count("*").alias("n_term"))
-
-    information = F.log(F.lit(docs.count()) / F.col("n_entity"))
-    mutual = information + F.log(F.col("n_both") / F.col("n_term"))
-    disclosing = store(
-        store(together)
-        .join(store(terms), "term")
-        .join(store(entities), "entity")
-        .where(F.try_divide(mutual, information) >= disclosure.threshold)
-        .select("entity", "term")
+    terms = store(vocabulary.groupBy("term").agg(F.count("*").alias("n_term")))
+    pairs = store(
+        named.select("doc", F.inline(_own_terms()))
+        .join(terms, "term")
+        .join(_holders(named), "doc")
+        .where(discloses(F.least("n_entity", "n_term")))
     )
-    exposed = (
-        named.select("doc", F.explode(_open_terms()).alias("term"))
-        .join(broadcast_if_small(disclosing), "term")
-        .join(holders, ["doc", "entity"], "left_semi")
+    disclosing = (
+        pairs.groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.count("*").alias("n_both"), F.count_distinct("doc.text_hash").alias("n_texts"))
+        .where(discloses(F.col("n_both")) & (F.col("n_texts") >= disclosure.min_texts))
+        .select("entity", "term")
     )
+    exposed = pairs.where("outside").join(join_side(disclosing), ["entity", "term"])
     return exposed.groupBy("doc").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
-def _open_terms() -> Column:
-    """The words and stems that are left of a ``text`` once its ``mentions`` are masked."""
-    masked = T.replace_spans(F.col("text"), T.merge_spans(F.col("mentions")), lambda _: F.lit(" "))
-    return _with_stems(_words(masked))
+def _holders(named: DataFrame) -> DataFrame:
+    """Each ``doc`` with each ``entity`` in it, and ``n_entity``, the rows that hold that entity.
+
+    Entities that occur in just the same documents are disclosed by the same terms. One stands for
+    them all, so a long list of addresses is not multiplied by its words.
+    """
+    held = named.select("doc", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    entities = held.groupBy("entity").agg(
+        F.count("*").alias("n_entity"),
+        F.min("doc.text_hash").alias("least_text"),
+        F.expr("bit_xor(distinct xxhash64(doc)) as digest"),
+    )
+    chosen = entities.groupBy("n_entity", "least_text", "digest").agg(F.min("entity").alias("one"))
+    side = join_side(chosen.selectExpr("one as entity", "n_entity"))
+    return join_side(held.distinct().join(side, "entity"))
+
+
+def _own_terms() -> Column:
+    """Each ``term`` of a ``text``, and whether it is left ``outside`` the masked ``mentions``."""
+    text = F.col("text")
+    masked = T.replace_spans(text, T.merge_spans(F.col("mentions")), lambda _: F.lit(" "))
+
+    def marked(left: Column) -> Column:
+        return F.transform(
+            _with_stems(_words(text)),
+            lambda term: F.struct(term.alias("term"), T.is_among(term, left).alias("outside")),
+        )
+
+    return let(F.sort_array(_with_stems(_words(masked))), marked)
 
 
 def _spans() -> Column:
