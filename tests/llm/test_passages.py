@@ -69,5 +69,25 @@ def test_later_copies_are_cut_from_odd_rows(spark):
     assert_keeps_own_columns(cut)
 
 
+def test_edited_passages_are_cut_across_short_lines(spark):
+    def wrapped(text, *breaks):
+        words = text.split()
+        return "\n".join(" ".join(words[a:b]) for a, b in zip((0, *breaks), (*breaks, None)))
+
+    lines, licence = [prose(seed, 30) for seed in range(3)], prose(3, 20)
+    block, long = prose(4, 96), prose(5, 90)
+    firsts = ["\n\n".join(lines), wrapped(block, 25, 73, 75), long, licence]
+    lone_lines = f"{prose(6, 40)}\n{licence}\n{prose(7, 40)}\n{lines[0]}"
+    cases = {
+        **{text: text for text in firsts},
+        "Mine\n" + "\n\n".join(edited(line, [29], 0) for line in lines): "Mine\n",
+        wrapped(edited(block, [25, 50], 1), 25, 73, 75): "",
+        "My heading\n" + wrapped(edited(long, [45], 2), *range(10, 90, 10)): "My heading\n",
+        lone_lines: lone_lines,
+    }
+    cut = cut_repeated_passages(documents(spark, cases))
+    assert_rows(cut.select("doc_id", "text"), enumerate(cases.values()))
+
+
 def test_no_documents_give_no_rows(spark):
     assert cut_repeated_passages(documents(spark, [])).isEmpty()

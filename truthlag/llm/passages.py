@@ -1,19 +1,23 @@
 """Cutting passages that a corpus repeats, and leaving the first occurrence of each.
 
-Paragraphs are banded by MinHash, verified by their exact Jaccard similarity and clustered into
-components. A passage that was pasted into the middle of a paragraph, or that runs over several
-short ones, makes no two paragraphs similar; such passages are found where they repeat verbatim.
+Lines of any length are banded by MinHash, verified by their exact Jaccard similarity and clustered
+into components. One edit can make a short line unlike its original, so each block of adjacent short
+lines is compared as a whole too. A passage that was pasted into the middle of a paragraph makes no
+two paragraphs similar; such passages are found where they repeat verbatim.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truthlag.llm import text as T
-from truthlag.llm.documents import broadcast_if_small, with_findings
-from truthlag.llm.minhash import Matching
+from truthlag.llm.batches import map_texts, store_mapped, texts_with
+from truthlag.llm.documents import broadcast_if_small, join_side, later_occurrences, with_findings
+from truthlag.llm.minhash import Matching, window_hashes, word_hashes
 from truthlag.llm.similarity import group_similar
 from truthlag.llm.verbatim import repeated_windows
 from truthlag.session import store
@@ -28,8 +32,7 @@ def repeated_paragraphs(
 
     Each is a ``doc`` with a range of words, and has the ``first`` of its component.
     """
-    grouped = group_similar(docs, partial(_paragraphs, min_words=min_words), matching).grouped
-    later = grouped.where(F.struct("doc", "start") != F.col("first"))
+    later = _later_lines(_grouped(docs, min_words, matching)).where(f"end - start >= {min_words}")
     return later.select("doc", "start", "end", "first")
 
 
@@ -38,18 +41,29 @@ def cut_repeated_passages(
 ) -> DataFrame:
     """Every row with repeats cut from ``text``, the ``spans`` where they stood and ``n_cut_words``.
 
-    Cut are the ``repeated_paragraphs``, and any ``min_words`` consecutive words that occur earlier:
-    in a document with a lower id (null is lowest) or in the same one. Words are parted by ASCII
-    white space and compared without ASCII case. The white space around a cut stays.
+    A line is short if it has fewer than ``min_words``. Cut are:
+
+    - the ``repeated_paragraphs``;
+    - adjacent short lines that total ``min_words`` and each have an earlier near copy;
+    - from a block of short lines with as many words, the lines that share a shingle with an earlier
+      near copy of the block;
+    - any ``min_words`` consecutive words that occur earlier.
+
+    Earlier is in a document with a lower id (null is lowest) or in the same one. Words are parted
+    by ASCII white space and compared without ASCII case. The white space around a cut stays.
 
     Null and empty texts stay as they are. Repeated rows are one document and get the same cuts.
     Other columns stay, unless they are named like the new ones. No rows give no rows.
     """
     if min_words < 1:
         raise ValueError("a passage needs at least one word")
-    repeats = repeated_paragraphs(docs, min_words, matching).drop("first")
-    repeats = repeats.union(repeated_windows(docs, min_words))
+    grouped, is_long = _grouped(docs, min_words, matching), F.expr("end - start") >= min_words
+    lines = _later_lines(grouped).select("doc", "start", "end")
     merged = T.merge_spans(F.collect_list(F.struct("start", "end"))).alias("ranges")
+    runs = lines.where(~is_long).groupBy("doc").agg(merged).select("doc", F.inline("ranges"))
+    blocks = _repeats_in_blocks(docs, grouped.where(is_long), matching.shingle_words)
+    repeats = lines.union(runs).where(is_long).union(blocks)
+    repeats = repeats.union(repeated_windows(docs, min_words))
     cuts = broadcast_if_small(store(repeats.groupBy("doc").agg(merged)), F.size("ranges"))
     ranges = T.or_nothing("ranges")
     spans = T.spans_of_words(F.col("row.text"), ranges)
@@ -57,9 +71,69 @@ def cut_repeated_passages(
     return located.withColumn("text", T.replace_spans(F.col("text"), F.col("spans")))
 
 
-def _paragraphs(text: bytes, min_words: int) -> Iterator[tuple[int, list[bytes]]]:
-    start = 0
-    for words in map(bytes.split, text.split(b"\n")):
-        if len(words) >= min_words:
+def _grouped(docs: DataFrame, min_words: int, matching: Matching) -> DataFrame:
+    """The lines and blocks that have a near copy, each with a key of its ``component``."""
+    grouped = group_similar(docs, partial(_units, min_words=min_words), matching).grouped
+    start = F.greatest("start", F.bitwise_not("start"))
+    return grouped.select(
+        "doc",
+        start.alias("start"),
+        (start + F.expr("end - start")).alias("end"),
+        F.expr("start < 0").alias("is_block"),
+        F.col("first").alias("component"),
+    )
+
+
+def _later_lines(grouped: DataFrame) -> DataFrame:
+    return later_occurrences(grouped.where("not is_block"), ["component"], F.struct("doc", "start"))
+
+
+def _repeats_in_blocks(docs: DataFrame, passages: DataFrame, length: int) -> DataFrame:
+    """In components with a block, the lines that share a shingle with an earlier member.
+
+    A block may include lines of the document's own, such as a heading, and those have to stay.
+    """
+    with_block = join_side(passages.where("is_block").select("component").distinct())
+    members = passages.join(with_block, "component")
+    wanted = members.selectExpr("doc", "start", "end", "xxhash64(component) as component")
+    schema = "start int, end int, member int, component bigint, shingle bigint"
+    shingled = partial(_shingles, length=length)
+    shingles = store_mapped(map_texts(texts_with(docs, wanted), shingled, schema, "wanted"))
+    later = later_occurrences(shingles, ["component", "shingle"], F.struct("doc", "member"))
+    return later.select("doc", "start", "end").distinct()
+
+
+def _units(text: bytes, min_words: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Every line with words, and each block of ``min_words`` between blank or long lines.
+
+    A block is numbered ``~start``, which tells it from its first line.
+    """
+    start, block = 0, []
+    for words in map(bytes.split, [*text.split(b"\n"), b""]):
+        if 0 < len(words) < min_words:
+            block += words
+        else:
+            if len(block) >= min_words:
+                yield ~(start - len(block)), block
+            block = []
+        if words:
             yield start, words
         start += len(words)
+
+
+def _shingles(texts: list[bytes], wanted: pa.Array, length: int) -> Iterator[list]:
+    """The shingles of the wanted ranges, each with the range of the whole lines that it touches."""
+    found = []
+    for row, (text, members) in enumerate(zip(texts, wanted.to_pylist())):
+        words = text.split()
+        edges = np.cumsum([0, *(len(line.split()) for line in text.split(b"\n"))])
+        for member in members:
+            own = words[member["start"] : member["end"]]
+            size = min(length, len(own))
+            hashes = window_hashes(word_hashes(own), size).view(np.int64)
+            at = member["start"] + np.arange(len(hashes))
+            starts = edges[edges.searchsorted(at, "right") - 1]
+            ends = edges[edges.searchsorted(at + size)]
+            rows, *keys = (np.full(len(at), n) for n in (row, member["start"], member["component"]))
+            found.append((rows, starts, ends, *keys, hashes))
+    yield [np.concatenate(column) for column in zip(*found)]
