@@ -69,6 +69,17 @@ def test_each_form_of_candidate_is_redacted_whole(spark):
     assert_rows(redacted.select("text"), [[after or before] for before, after in cases.items()])
 
 
+def test_values_of_any_length_and_spacing_are_candidates_after_a_secret_word(spark):
+    forms = ["password={}", "pwd:\t{} then", "DB_PASS_2  =" + " " * 300 + "{}", "apiKey := {};"]
+    forms += ["'password' => '{}',", "secret => {}", "auth: pwd={}", "db://me:{}@host"]
+    texts = [form.format(value) for form in forms for value in ("x", "hunter2", "c0rrect!horse")]
+    harmless = ["width=3", "password =", 'password = ""', "the password is short"]
+    docs = documents(spark, texts + harmless)
+    redacted = redact_secrets(find_secrets(docs, ACCEPTS_ALL, "source"))
+    expected = [form.format("[SECRET]") for form in forms] * 3 + harmless
+    assert_rows(redacted.select("text"), [[text] for text in expected])
+
+
 def test_odd_rows_all_stay_and_the_scan_needs_no_python(spark, forest, capsys):
     rows = [(None, None, None, None), (1, "", None, None), *[(2, "a1" * 200_000, None, None)] * 2]
     rows.append((3, "x" * 200_000 + " 1", None, None))

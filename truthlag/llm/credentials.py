@@ -9,6 +9,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from truthlag.functions.constants import let
 from truthlag.llm import text as T
 from truthlag.llm.trees import Ensemble, bounded_sample, fit_forest
 
@@ -18,8 +19,8 @@ _CANDIDATES = {
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n\\]*+"
         r"(?:[^-]{0,8192}+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
     ),
-    "password in an address": r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,256}+(?=@)",
-    "quoted value": r"""(?<=[=:] ?["'])(?![a-z0-9+]{0,16}://)[^\s"']{8,1024}+(?=["'])""",
+    "password in an address": r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]++(?=@)",
+    "quoted value": r"""(?<=[=:] ?["'])(?![a-z0-9+]{0,16}://)[^\s"']{8,}+(?=["'])""",
     "assigned value": r"""(?<=[=:] ?["']?)(?![a-z0-9+]{0,16}:?//)[^\s"',;&=:]{8,}+=*+""",
     "long token": (
         rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[A-Za-z][A-Z]))"
@@ -62,6 +63,16 @@ DICTIONARY = (
     "your"
 ).split()
 
+_SIGN = r"""(?>=>|:=|[=:])[ \t]*+["']?+"""
+_ASSIGNMENT = rf"""[\w.-]++["'\]]*+[ \t]*+{_SIGN}"""
+_SECRET_ASSIGNMENT = rf"(?={_ASSIGNMENT})(?=[\w.-]*?(?i:{'|'.join(SECRET_WORDS)})){_ASSIGNMENT}"
+_BARE = r"""[^\s"',;&=:]"""
+# A value of any length, with the name before it: a look-behind could not span any run of blanks.
+_NAMED_VALUE = (
+    rf"(?<![\w.-]){_SECRET_ASSIGNMENT}(?![a-z0-9+]{{0,16}}:?//|{_SECRET_ASSIGNMENT}{_BARE})"
+    rf"""(?:(?<=")[^"\r\n]++(?=")|(?<=')[^'\r\n]++(?=')|{_BARE}++=*+)"""
+)
+
 
 def train_filter(findings: DataFrame, max_rows: int = 100_000, seed: int = 0) -> Ensemble:
     """Fit the forest on at most ``max_rows`` labelled findings.
@@ -81,13 +92,15 @@ def find_secrets(
 ) -> DataFrame:
     """Add to every row its ``secrets``, as spans with a ``score``, and its ``n_candidates``.
 
+    Candidates that overlap are each judged, and count as one.
+
     ``path`` names the column that says where a text comes from. Null and empty texts have no
     candidates, and a null path is empty. Rows are scanned one by one, so repeated rows all stay.
     So do other columns, unless they are named like the new ones. No rows give no rows.
     """
     text = F.when(F.col("text").rlike(_CLUE), F.col("text"))
     candidates = F.transform(
-        T.matches(text, "|".join(_CANDIDATES.values())),
+        F.concat(T.matches(text, "|".join(_CANDIDATES.values())), _named_values(F.col("text"))),
         lambda one: T.span(one["start"], one["end"], x=_features(one, F.col(path))),
     )
     score = forest.sql("candidate.x")
@@ -96,8 +109,8 @@ def find_secrets(
     )
     return docs.withColumn("secrets", candidates).withColumns(
         {
-            "n_candidates": F.size("secrets").cast("bigint"),
-            "secrets": F.filter(scored, lambda one: one["score"] >= threshold),
+            "n_candidates": F.size(T.merge_spans(F.col("secrets"))).cast("bigint"),
+            "secrets": T.merge_spans(F.filter(scored, lambda one: one["score"] >= threshold)),
         }
     )
 
@@ -108,6 +121,24 @@ def redact_secrets(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("text", redacted)
 
 
+def _named_values(text: Column) -> Column:
+    """The matches of the values that are assigned to a name with one of the ``SECRET_WORDS``."""
+
+    def without_name(match: Column) -> Column:
+        def following(name: Column) -> Column:
+            return T.span(
+                match["start"] + F.length(name),
+                match["end"],
+                value=F.substr(match["value"], F.length(name) + 1),
+                before=F.concat(match["before"], name),
+                after=match["after"],
+            )
+
+        return let(F.regexp_extract(match["value"], f"^{_ASSIGNMENT}", 0), following)
+
+    return F.transform(T.matches(F.when(text.rlike("[=:]"), text), _NAMED_VALUE), without_name)
+
+
 def _features(match: Column, path: Column) -> Column:
     value, length = match["value"], F.length(match["value"])
     known_words = "|".join(sorted(DICTIONARY, key=len, reverse=True))
@@ -124,7 +155,7 @@ def _features(match: Column, path: Column) -> Column:
         *(T.count_characters(value, kind) / length for kind in ("0-9", "A-Z", "0-9a-f", r"\W_")),
         1 - F.length(F.regexp_replace(value, f"(?i){known_words}", "")) / length,
         value.rlike(f"^(?:{'|'.join(ISSUER_PREFIXES)})"),
-        F.right(T.or_empty(match["before"]), F.lit(4)).rlike(r"""[=:] ?["']?\z"""),
+        T.or_empty(match["before"]).rlike(rf"{_SIGN}\z"),
         T.or_empty(match["after"]).startswith("@"),
         *(nearby(words, 1, 0) for words in (SECRET_WORDS, HARMLESS_WORDS)),
         *(nearby(words, 3, 2) for words in (SECRET_WORDS, HARMLESS_WORDS)),
