@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame
 from tests.compare import assert_rows, rows_of
 from tests.odd_rows import EPOCH
+from tests.shuffles import shuffled_rows
 from truthlag.config import JoinRule
 from truthlag.functions.times import MINUTE, SECOND
 from truthlag.operators import feedback
@@ -110,6 +111,41 @@ def test_labels_beyond_the_bound_cost_no_rows(spark):
     assert count_labels(samples, labels, {"labels": 10 * SECOND}).count() == 200
 
 
+def test_several_bounds_are_counted_in_crowded_and_in_quiet_blocks(spark):
+    chance = random.Random(4)
+
+    def record(number):
+        tenths = chance.choice((-1, 0, 3, 10, chance.randrange(-80, 80), chance.randrange(-80, 80)))
+        time = EPOCH + timedelta(microseconds=tenths * 100_000 + chance.choice((-1, 0, 1, 50_000)))
+        return number, chance.choice(("a", "b", str(number % 60))), time, chance.choice("123")
+
+    samples, labels = ([record(number) for number in range(400)] for _ in range(2))
+    bounds = {f"within_{ms}": timedelta(milliseconds=ms) for ms in (0, 50, 300, 1000, 2050)}
+    expected = []
+    for (id, time), copies in Counter(sample[1:3] for sample in samples).items():
+        own = [(label[3], label[2] - time) for label in labels if label[1] == id]
+        near = [(name, wait) for name, wait in own if 0 * SECOND <= wait <= max(bounds.values())]
+        first = min((wait // timedelta.resolution for _, wait in near), default=-1)
+        for of_class in {None, *dict(near)}:
+            waits = [wait for name, wait in near if name == of_class]
+            counts = (sum(wait <= bound for wait in waits) for bound in bounds.values())
+            expected.append((id, time, copies, first, of_class, *counts))
+    counted = count_labels(frame(spark, SAMPLES, samples), frame(spark, LABELS, labels), bounds)
+    columns = "id", "time_stamp", "copies", "if(wait_us <= 2050000, wait_us, -1)", "true_label"
+    assert_rows(counted.selectExpr(*columns, *bounds), expected)
+
+
+def test_further_bounds_shuffle_no_further_rows(spark):
+    ids = spark.range(500).selectExpr("string(id) as id", "id + 400 as second")
+    samples = ids.selectExpr("id", "timestamp_seconds(second) as time_stamp")
+    labels = ids.selectExpr("id", "timestamp_seconds(second + 7) as time_stamp", "'1' true_label")
+    one, six = (
+        shuffled_rows(count_labels(samples, labels, {f"within_{n}": n * SECOND for n in seconds}))
+        for seconds in ([300], [1, 5, 10, 30, 60, 300])
+    )
+    assert 0 < one == six
+
+
 def test_nearest_marks_are_found_across_any_number_of_slots(spark):
     chance = random.Random(3)
 

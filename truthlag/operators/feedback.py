@@ -6,9 +6,8 @@ A sample and a label form a pair if their ids are equal and the label is stamped
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import timedelta
-from itertools import repeat
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from truthlag.config import JoinRule
@@ -18,6 +17,9 @@ from truthlag.operators.slots import every_salt, own_salt, slot, slots_of_label
 # Labels are counted in blocks of this many microseconds, each of which a task takes on its own.
 _BLOCK_US = 100_000
 
+# A block with more distinct labels is crowded: only their totals meet the other blocks of the slot.
+_FEW_LABELS = 4
+
 
 def join_labels(
     samples: DataFrame,
@@ -86,6 +88,9 @@ def count_labels(
     from the totals of the later ones: a stuck id is spread over as many tasks as it has blocks.
     ``hot_ids`` are salted too, which is only needed where a ``keep`` column, like features, stops
     samples of the same moment from collapsing.
+
+    Totals save nothing in a block with few labels. Those go to their slot as one row each, however
+    many bounds there are, and take only the steps that the samples there can notice.
     """
     if min(bounds.values()) < timedelta(0):
         raise ValueError("the time bound of the label join must not be negative")
@@ -94,12 +99,7 @@ def count_labels(
     both = samples.select("id", at, *keep).unionByName(
         labels.select("id", at, "true_label"), allowMissingColumns=True
     )
-    slots = f"if(true_label is null, array({slot('_at', widest)}), {slots_of_label('_at', widest)})"
-    events = (
-        both.groupBy(*both.columns)
-        .agg(F.expr("count(*) as copies"))
-        .withColumn("_slot", F.explode(F.expr(slots)))
-    )
+    events = both.groupBy(*both.columns).agg(F.expr("count(*) as copies"))
     group = ["id", "_slot"]
     if hot_ids:
         group.append("_salt")
@@ -107,15 +107,31 @@ def count_labels(
         own_or_every = F.when(F.isnull("true_label"), F.array(own)).otherwise(every)
         events = events.withColumn("_salt", F.explode(own_or_every))
 
-    steps = events.select(*group, *keep, "true_label", "copies", _steps(bounds))
-    steps = steps.withColumn("_block", F.expr(f"_at div {_BLOCK_US}"))
+    own_slot, block = f"array({slot('_at', widest)})", F.expr(_block("_at"))
+    slots = F.expr(f"explode(if(true_label is null, {own_slot}, {slots_of_label('_at', widest)}))")
+    placed = events.drop(*keep).withColumn("_slot", slots).withColumn("_home", block)
+    neighbours = F.count("true_label").over(Window.partitionBy(*group, "_home"))
+    placed = placed.withColumn("_lone", F.isnotnull("true_label") & (neighbours <= _FEW_LABELS))
     blocks = (
-        steps.groupBy(*group, "_block", "true_label")
+        placed.where("not _lone")
+        .select(*group, "_home", "true_label", _steps(bounds))
+        .groupBy(*group, "_home", block.alias("_block"), "true_label")
         .agg(F.min("_next").alias("_next"), *(F.sum(name).alias(name) for name in bounds))
-        .withColumn("_at", F.expr("_block + int(true_label is null)"))
     )
-    carried = _in_reach(blocks, group, bounds).where("true_label is not null")
-    seeded = steps.unionByName(carried.withColumn("_at", F.lit(2**62)), allowMissingColumns=True)
+    lone = placed.where("_lone").withColumn("_block", block)
+    in_slot = _with_noticed_steps(blocks, lone, group, bounds)
+
+    by_block = in_slot.withColumn("_at", F.expr("_block + int(true_label is null)"))
+    carried = _in_reach(by_block.drop("_last"), group, bounds).where("true_label is not null")
+    among_samples = in_slot.where("_at is not null and _block <= _last").drop("_last")
+    seeds = carried.withColumn("_at", F.lit(2**62)).unionByName(among_samples)
+
+    # A filter for samples would be pushed below the first shuffle, and decode the topics again.
+    probes = events.selectExpr("*", f"explode(if(true_label is null, {own_slot}, null)) as _slot")
+    crowded = placed.where("true_label is not null and not _lone")
+    direct = probes.unionByName(crowded, allowMissingColumns=True)
+    steps = direct.select(*group, *keep, "true_label", "copies", _steps(bounds))
+    seeded = steps.withColumn("_block", block).unionByName(seeds, allowMissingColumns=True)
     return _in_reach(seeded, [*group, "_block"], bounds).selectExpr(
         "id",
         "timestamp_micros(_at) as time_stamp",
@@ -127,20 +143,57 @@ def count_labels(
     )
 
 
+def _block(at: str) -> str:
+    return f"({at}) div {_BLOCK_US}"
+
+
+def _exits(bounds: Mapping[str, timedelta]) -> dict[str, str]:
+    """Per bound, the latest time from which a label is out of reach."""
+    return {name: f"_at - {micros(bound) + 1}" for name, bound in bounds.items()}
+
+
+def _step(names: Iterable[str], at: str, changes: Mapping[str, str], label_at: str = "null") -> str:
+    columns = (f"{changes.get(name, '0L')} as {name}" for name in names)
+    return f"struct({at} as _at, bigint({label_at}) as _next, {', '.join(columns)})"
+
+
 def _steps(bounds: Mapping[str, timedelta]) -> Column:
     """For a label, one row that raises every count and one per bound that lowers it again."""
+    of_label = [_step(bounds, "_at", dict.fromkeys(bounds, "copies"), "_at")]
+    of_label += [_step(bounds, at, {name: "-copies"}) for name, at in _exits(bounds).items()]
+    sample, label = _step(bounds, "_at", {}), ", ".join(of_label)
+    return F.expr(f"inline(if(true_label is null, array({sample}), array({label})))")
 
-    def step(at: str, label_at: str, changes: Iterable[str]) -> str:
-        counts = (f"{change} as {name}" for name, change in zip(bounds, changes))
-        return f"struct({at} as _at, {label_at} as _next, {', '.join(counts)})"
 
-    never = "bigint(null)"
-    of_label = [step("_at", "_at", repeat("copies"))]
-    for name, bound in bounds.items():
-        changes = ("-copies" if other == name else "0L" for other in bounds)
-        of_label.append(step(f"_at - {micros(bound) + 1}", never, changes))
-    sample, label = step("_at", never, repeat("0L")), ", ".join(of_label)
-    return F.expr(f"inline(if(true_label is null, array({sample}), array({label})))")
+def _with_noticed_steps(
+    blocks: DataFrame, labels: DataFrame, group: Sequence[str], bounds: Mapping[str, timedelta]
+) -> DataFrame:
+    """The totals of ``blocks``, without a time, and the steps of ``labels`` that change a count.
+
+    ``_first`` and ``_last`` are the outermost blocks with a sample, up to the label's own. A label
+    never enters a count whose bound ends after the last, and never leaves one that ends before the
+    first. Where an id has one sample, that mostly leaves one step.
+    """
+    earlier = Window.partitionBy(*group).orderBy("_block")
+    sampled = F.when(F.isnull("true_label"), F.col("_block"))
+    edges = {"_first": F.min(sampled).over(earlier), "_last": F.max(sampled).over(earlier)}
+    rows = blocks.unionByName(labels, allowMissingColumns=True).withColumns(edges)
+
+    exits = _exits(bounds)
+    entering = {name: f"if({_block(at)} <= _last, copies, 0L)" for name, at in exits.items()}
+    of_label = [_step(bounds, "_at", entering, "_at")] + [
+        f"if({_block(at)} between _first and _last, {_step(bounds, at, {name: '-copies'})}, null)"
+        for name, at in exits.items()
+    ]
+    totals = _step(bounds, "_at", {name: name for name in bounds}, "_next")
+    step = F.expr(f"explode(if(_at is null, array({totals}), array({', '.join(of_label)})))")
+    return (
+        rows.where("_last is not null")
+        .withColumn("_step", step)
+        .where("_step is not null")
+        .select(*group, "true_label", "_block", "_last", "_step.*")
+        .withColumn("_block", F.expr(f"nvl({_block('_at')}, _block)"))
+    )
 
 
 def _in_reach(steps: DataFrame, group: Sequence[str], counts: Collection[str]) -> DataFrame:
