@@ -17,7 +17,14 @@ from tests.llm.corpus import (
 )
 from truthlag.llm import similarity, sql
 from truthlag.llm.components import connected_components
-from truthlag.llm.minhash import Matching, shingle_set, signatures
+from truthlag.llm.minhash import (
+    Matching,
+    shingle_set,
+    shingle_sets,
+    signatures,
+    window_hashes,
+    word_hashes,
+)
 from truthlag.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from truthlag.llm.queries import near_duplicate_components
 
@@ -49,6 +56,14 @@ def test_signatures_estimate_the_similarity_of_sparse_and_dense_sets(size):
     assert np.mean(agreements) == pytest.approx(0.5, abs=0.02) and np.std(agreements) < 0.06
 
 
+def test_units_hashed_together_keep_their_own_shingles():
+    chance = random.Random(1)
+    units = [chance.choices([b"a", b"b"], k=chance.randrange(12)) for _ in range(200)] + [[]]
+    for words, found in zip(units, shingle_sets(units, 3), strict=True):
+        alone = window_hashes(word_hashes(words), min(3, len(words))) if words else []
+        assert list(found) == sorted(set(alone))
+
+
 def test_bands_are_tuned_to_the_wanted_recall():
     bands, rows = Matching(85).banding()
     assert bands * rows <= 256 and (1 - 0.85**rows) ** bands <= 1e-6 and rows == 7

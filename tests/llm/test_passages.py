@@ -13,6 +13,7 @@ from tests.llm.corpus import (
     split,
     table,
 )
+from truthlag.llm import passages, similarity
 from truthlag.llm.passages import cut_repeated_passages, repeated_paragraphs
 from truthlag.llm.verbatim import repeated_windows
 
@@ -89,5 +90,26 @@ def test_edited_passages_are_cut_across_short_lines(spark):
     assert_rows(cut.select("doc_id", "text"), enumerate(cases.values()))
 
 
+def test_copies_and_tiny_lines_are_cut_without_being_compared(spark, monkeypatch):
+    banded, shingled, spokes, texts_with = [], [], similarity._spokes, passages.texts_with
+
+    def counting_units(sketches):
+        banded.append(sketches.count())
+        return spokes(sketches)
+
+    def counting_members(docs, wanted):
+        shingled.append(wanted.count())
+        return texts_with(docs, wanted)
+
+    monkeypatch.setattr(similarity, "_spokes", counting_units)
+    monkeypatch.setattr(passages, "texts_with", counting_members)
+    menu, poem = ("\n".join(prose(first + line, 5) for line in range(12)) for first in (0, 100))
+    cases = [(menu, menu), (poem, poem), (f"My heading\n{poem}", "My heading\n")]
+    cases += [(text, "") for text, _ in cases] * 20
+    cut = cut_repeated_passages(documents(spark, [text for text, _ in cases]))
+    assert_rows(cut.select("doc_id", "text"), enumerate(rest for _, rest in cases))
+    assert (banded, shingled) == ([3], [2])
+
+
 def test_no_documents_give_no_rows(spark):
     assert cut_repeated_passages(documents(spark, [])).isEmpty()

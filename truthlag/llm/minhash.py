@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -48,10 +49,30 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def shingle_set(words: Sequence[bytes], length: int) -> np.ndarray:
     """The sorted, distinct hashes of the shingles. Fewer words than a shingle's make one."""
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.sort(window_hashes(word_hashes(words), min(length, len(words))))
-    return hashes[starts_of_runs(hashes)]
+    return shingle_sets([words], length)[0]
+
+
+def shingle_sets(units: Sequence[Sequence[bytes]], length: int) -> list[np.ndarray]:
+    """The ``shingle_set`` of each of many units, hashed together since most may be short.
+
+    Zeros after each unit keep its shingles from the next one's, and fill up one that is too short.
+    """
+    sizes = np.array([len(words) for words in units])
+    gaps = np.arange(len(units)) * length
+    words = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(units)), np.uint64, sizes.sum())
+    padded = np.zeros(len(words) + len(units) * length, np.uint64)
+    padded[np.arange(len(words)) + np.repeat(gaps, sizes)] = words
+
+    counts = np.maximum(sizes - length + 1, sizes > 0)
+    edges = np.append(0, counts.cumsum())
+    at = np.arange(edges[-1]) + np.repeat(sizes.cumsum() - sizes + gaps - edges[:-1], counts)
+    hashes = window_hashes(padded, length)[at]
+    for start, end in pairwise(edges.tolist()):
+        hashes[start:end].sort()
+    is_new = starts_of_runs(hashes)
+    is_new[edges[:-1][counts > 0]] = True
+    distinct, edges = hashes[is_new], edges - np.flatnonzero(~is_new).searchsorted(edges)
+    return [distinct[start:end] for start, end in pairwise(edges.tolist())]
 
 
 def starts_of_runs(values: np.ndarray) -> np.ndarray:
@@ -72,19 +93,20 @@ def signatures(sets: Sequence[np.ndarray], bins: int) -> np.ndarray:
     own_bin = (((hashes >> 32) * bins) >> 32).astype(np.int64)
     cells = np.repeat(np.arange(len(sets)) * bins, sizes) + own_bin
     least = starts_of_runs(cells)
-    values, filled = np.zeros(len(sets) * bins, np.uint64), np.zeros(len(sets) * bins, bool)
-    values[cells[least]], filled[cells[least]] = hashes[least], True
-
-    empty = np.flatnonzero(~filled & np.repeat(sizes > 0, bins))
-    for probe in _probes(bins):
-        if not empty.size:
-            break
-        own_bin = empty % bins
-        donors = empty - own_bin + probe[own_bin]
-        found = filled[donors]
-        values[empty[found]] = values[donors[found]]
-        empty = empty[~found]
-    return values.reshape(len(sets), bins)
+    values = np.zeros(len(sets) * bins, np.uint64)
+    values[cells[least]] = hashes[least]
+
+    # With the fullest sets first, those that have an n-th filled bin are always the top rows.
+    filled, counts = own_bin[least], np.bincount(cells[least] // bins, minlength=len(sets))
+    order, (probes, attempts) = np.argsort(-counts), _probes(bins)
+    starts = (counts.cumsum() - counts)[order]
+    soonest = np.full((len(sets), bins), bins - 1, attempts.dtype)
+    for n, rows in enumerate(np.searchsorted(-counts[order], -np.arange(counts.max()))):
+        top = soonest[:rows]
+        np.minimum(top, attempts.take(filled[starts[:rows] + n], axis=0), out=top)
+    donors = probes.take(soonest[order.argsort()] + np.arange(bins) * bins)
+    donors += np.arange(len(sets))[:, None] * bins
+    return values.take(donors)
 
 
 def band_keys(sets: Sequence[np.ndarray], bands: int, rows: int) -> np.ndarray:
@@ -100,6 +122,9 @@ def _odd_numbers(count: int) -> np.ndarray:
 
 
 @cache
-def _probes(bins: int) -> np.ndarray:
-    """The bin that each bin (column) turns to at each attempt (row)."""
-    return _odd_numbers(bins * bins).reshape(bins, bins).argsort(axis=0)
+def _probes(bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per bin, the bins that it tries in turn, itself first; and when each other one tries it."""
+    chance = _odd_numbers(bins * bins).reshape(bins, bins).T.copy()
+    np.fill_diagonal(chance, 0)
+    probes = chance.argsort()
+    return probes, probes.argsort().T.astype(np.min_scalar_type(bins - 1), order="C")

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from truthlag.llm import text as T
 from truthlag.llm.batches import map_texts, store_mapped, texts_with
-from truthlag.llm.documents import broadcast_if_small, join_side, later_occurrences, with_findings
+from truthlag.llm.documents import (
+    broadcast_if_small,
+    join_side,
+    later_occurrences,
+    recurring,
+    stored_steps,
+    with_findings,
+)
 from truthlag.llm.minhash import Matching, window_hashes, word_hashes
 from truthlag.llm.similarity import group_similar
 from truthlag.llm.verbatim import repeated_windows
@@ -58,13 +65,14 @@ def cut_repeated_passages(
     if min_words < 1:
         raise ValueError("a passage needs at least one word")
     grouped, is_long = _grouped(docs, min_words, matching), F.expr("end - start") >= min_words
-    lines = _later_lines(grouped).select("doc", "start", "end")
     merged = T.merge_spans(F.collect_list(F.struct("start", "end"))).alias("ranges")
-    runs = lines.where(~is_long).groupBy("doc").agg(merged).select("doc", F.inline("ranges"))
-    blocks = _repeats_in_blocks(docs, grouped.where(is_long), matching.shingle_words)
-    repeats = lines.union(runs).where(is_long).union(blocks)
-    repeats = repeats.union(repeated_windows(docs, min_words))
-    cuts = broadcast_if_small(store(repeats.groupBy("doc").agg(merged)), F.size("ranges"))
+    with stored_steps(docs.sparkSession):
+        lines = store(_later_lines(grouped).select("doc", "start", "end"))
+        runs = lines.where(~is_long).groupBy("doc").agg(merged).select("doc", F.inline("ranges"))
+        blocks = _repeats_in_blocks(docs, grouped.where(is_long), matching.shingle_words)
+        repeats = lines.union(runs).where(is_long).union(blocks)
+        repeats = repeats.union(repeated_windows(docs, min_words))
+        cuts = broadcast_if_small(store(repeats.groupBy("doc").agg(merged)), F.size("ranges"))
     ranges = T.or_nothing("ranges")
     spans = T.spans_of_words(F.col("row.text"), ranges)
     located = with_findings(docs, cuts, spans=spans, n_cut_words=T.covered(ranges))
@@ -81,6 +89,7 @@ def _grouped(docs: DataFrame, min_words: int, matching: Matching) -> DataFrame:
         (start + F.expr("end - start")).alias("end"),
         F.expr("start < 0").alias("is_block"),
         F.col("first").alias("component"),
+        "original",
     )
 
 
@@ -92,15 +101,21 @@ def _repeats_in_blocks(docs: DataFrame, passages: DataFrame, length: int) -> Dat
     """In components with a block, the lines that share a shingle with an earlier member.
 
     A block may include lines of the document's own, such as a heading, and those have to stay.
+    A member with the same set as an earlier one shares every shingle and adds none, so only the
+    first with each set is compared, and only if its component has another set.
     """
     with_block = join_side(passages.where("is_block").select("component").distinct())
     members = passages.join(with_block, "component")
-    wanted = members.selectExpr("doc", "start", "end", "xxhash64(component) as component")
+    place, key = F.struct("doc", "start", "end"), F.xxhash64("component").alias("component")
+    distinct = store(members.groupBy(key, "original").agg(F.min(place).alias("first")))
+    copies = members.join(distinct.drop("component"), "original").where(place != F.col("first"))
+    wanted = recurring(distinct, ["component"]).select("first.*", "component")
     schema = "start int, end int, member int, component bigint, shingle bigint"
     shingled = partial(_shingles, length=length)
     shingles = store_mapped(map_texts(texts_with(docs, wanted), shingled, schema, "wanted"))
     later = later_occurrences(shingles, ["component", "shingle"], F.struct("doc", "member"))
-    return later.select("doc", "start", "end").distinct()
+    edges = "doc", "start", "end"
+    return store(later.select(*edges).union(copies.select(*edges)).distinct())
 
 
 def _units(text: bytes, min_words: int) -> Iterator[tuple[int, list[bytes]]]:

@@ -1,6 +1,7 @@
 """Grouping units of text, such as documents or paragraphs, by chains of near copies.
 
-1. Units with equal shingle sets are copies. Only one of them goes on.
+1. Units with equal shingle sets are copies. Only one of them goes on, and only if its set is
+   large enough to be similar to a different one.
 2. Units that share a MinHash band fall into one bucket. Each is compared with the bucket's most
    central member alone, so a bucket of n units costs n - 1 pairs.
 3. A star misses the link between two members that are both unlike its hub. Members of buckets that
@@ -22,8 +23,14 @@ from xxhash import xxh3_128_digest
 
 from truthlag.llm.batches import list_array, map_texts, store_mapped, texts_with
 from truthlag.llm.components import connected_components
-from truthlag.llm.documents import broadcast_if_small, join_side, later_occurrences, recurring
-from truthlag.llm.minhash import Matching, band_keys, shingle_set
+from truthlag.llm.documents import (
+    broadcast_if_small,
+    join_side,
+    later_occurrences,
+    recurring,
+    stored_steps,
+)
+from truthlag.llm.minhash import Matching, band_keys, shingle_sets
 from truthlag.session import store
 
 # Cuts a lower-cased UTF-8 text into units: the number of each one's first word, and its words.
@@ -36,6 +43,7 @@ class Grouping:
 
     A unit is a ``node`` with its ``doc``, its words from ``start`` to ``end`` and the ``size`` of
     its set. A grouped one also has the ``first`` of its group: the least ``doc`` and ``start``.
+    Grouped units have the same ``original`` node exactly if their sets are equal.
     """
 
     units: DataFrame
@@ -44,6 +52,11 @@ class Grouping:
 
 def group_similar(docs: DataFrame, split: Splitter, matching: Matching) -> Grouping:
     """Group the units of all texts. A unit without words is like no other."""
+    with stored_steps(docs.sparkSession):
+        return _grouping(docs, split, matching)
+
+
+def _grouping(docs: DataFrame, split: Splitter, matching: Matching) -> Grouping:
     schema = "start int, end int, size int, digest binary, buckets array<bigint>"
     sketched = map_texts(docs, partial(_sketches, split=split, matching=matching), schema)
     sketches = store_mapped(sketched.withColumn("node", F.monotonically_increasing_id()))
@@ -51,10 +64,11 @@ def group_similar(docs: DataFrame, split: Splitter, matching: Matching) -> Group
 
     worded = sketches.where("size > 0")
     copies = store(later_occurrences(worded, ["digest"], F.col("node")).select("node", "first"))
-    originals = worded.join(broadcast_if_small(copies.select("node")), "node", "left_anti")
-    spokes = store(_spokes(originals))
+    large_enough = f"100L * size >= {matching.percent}L * (size + 1L)"
+    spokes = store(_spokes(_without_nodes(sketches.where(large_enough), copies)))
 
-    colliding = spokes.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    ends = spokes.where(_alike_in_size(matching.percent)).selectExpr("explode(array(node, other))")
+    colliding = recurring(spokes, ["bucket"]).select("node").union(ends).distinct()
     wanted = units.join(join_side(colliding), "node").select("doc", "start", "node")
     shingled = partial(_sets, split=split, length=matching.shingle_words)
     sets = map_texts(texts_with(docs, wanted), shingled, "node bigint, set array<bigint>", "wanted")
@@ -62,34 +76,56 @@ def group_similar(docs: DataFrame, split: Splitter, matching: Matching) -> Group
 
     stars = connected_components(_confirmed(spokes, sets, matching.percent))
     unsettled = sets.join(join_side(_unsettled(spokes, stars)), "node")
-    missed = _confirmed(_sharing_prefixes(unsettled, matching.percent), sets, matching.percent)
-    components = connected_components(stars.union(missed).union(copies))
+    candidates = _sharing_prefixes(unsettled, matching.percent)
+    missed = _confirmed(candidates, unsettled.select("node", "set"), matching.percent)
+    components = connected_components(stars.union(missed))
+
+    members = store(units.join(_memberships(components, copies), "node"))
+    firsts = store(members.groupBy("root").agg(F.min(F.struct("doc", "start")).alias("first")))
+    return Grouping(units, store(members.join(firsts, "root").drop("root")))
+
 
-    roots = components.select(F.col("root").alias("node"), "root").distinct()
-    members = units.join(join_side(components.union(roots)), "node")
-    firsts = members.groupBy("root").agg(F.min(F.struct("doc", "start")).alias("first"))
-    return Grouping(units, store(members.join(join_side(firsts), "root").drop("root")))
+def _without_nodes(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """An anti-join on ``node``. Nodes are numbered in runs, so a bit each is a far smaller side."""
+    word, bit = F.expr("shiftright(node, 6) as word"), "shiftleft(1L, int(node & 63))"
+    masks = join_side(unwanted.groupBy(word).agg(F.expr(f"bit_or({bit}) as mask")))
+    masked = rows.select("*", word).join(masks, "word", "left")
+    return masked.where(f"(nvl(mask, 0L) & {bit}) = 0").select(*rows.columns)
+
+
+def _memberships(components: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each linked or copied ``node`` with its ``original``, and the ``root`` of that one."""
+    linked = components.selectExpr("explode(array(node, root)) as original")
+    originals = linked.union(copies.select("first")).distinct()
+    nodes = originals.selectExpr("original as node", "original").union(copies)
+    rooted = nodes.join(components.withColumnRenamed("node", "original"), "original", "left")
+    return rooted.selectExpr("node", "original", "nvl(root, original) as root")
 
 
 def _spokes(sketches: DataFrame) -> DataFrame:
     """Pair each member of a bucket with the ``other`` whose buckets are fullest overall."""
-    entries = sketches.select("node", "size", F.explode("buckets").alias("bucket"))
+    entries = sketches.select("node", F.explode("buckets").alias("bucket"))
+    sized = recurring(entries, ["bucket"]).join(sketches.select("node", "size"), "node")
     centrality = F.sum("count").over(Window.partitionBy("node"))
-    members = store(recurring(entries, ["bucket"]).withColumn("centrality", centrality))
+    members = store(sized.withColumn("centrality", centrality))
     hubs = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "size")).alias("hub"))
     return (
-        members.join(join_side(hubs), "bucket")
+        members.join(store(hubs), "bucket")
         .where("node != hub.node")
         .selectExpr("bucket", "node", "size", "hub.node as other", "hub.size as other_size")
     )
 
 
+def _alike_in_size(percent: int) -> str:
+    return f"100L * least(size, other_size) >= {percent}L * greatest(size, other_size)"
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose sets are similar enough."""
     shared = F.size(F.array_intersect("set", "other_set")).cast("bigint")
     both = F.size("set").cast("bigint") + F.size("other_set")
     return (
-        pairs.where(f"100L * least(size, other_size) >= {percent}L * greatest(size, other_size)")
+        pairs.where(_alike_in_size(percent))
         .selectExpr("greatest(node, other) as node", "least(node, other) as other")
         .distinct()
         .join(sets, "node")
@@ -143,14 +179,17 @@ def _sharing_prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 def _sketches(texts: list[bytes], split: Splitter, matching: Matching) -> Iterator[list]:
     found = [
-        (row, start, start + len(words), shingle_set(words, matching.shingle_words))
+        (row, start, start + len(words), words)
         for row, text in enumerate(texts)
         for start, words in split(text)
     ]
     if found:
-        rows, starts, ends, sets = zip(*found)
+        rows, starts, ends, units = zip(*found)
+        sets = shingle_sets(units, matching.shingle_words)
         digests = [xxh3_128_digest(one.tobytes()) for one in sets]
-        buckets = list_array(band_keys(sets, *matching.banding()))
+        keys = band_keys(sets, *matching.banding())
+        edges = np.arange(len(sets) + 1, dtype=np.int32) * keys.shape[1]
+        buckets = pa.ListArray.from_arrays(edges, keys.ravel())
         yield [rows, starts, ends, list(map(len, sets)), digests, buckets]
 
 
@@ -158,6 +197,6 @@ def _sets(texts: list[bytes], wanted: pa.Array, split: Splitter, length: int) ->
     found = []
     for row, (text, units) in enumerate(zip(texts, wanted.to_pylist())):
         words = dict(split(text))
-        found += [(row, unit["node"], shingle_set(words[unit["start"]], length)) for unit in units]
-    rows, nodes, sets = zip(*found)
-    yield [rows, nodes, list_array([one.view(np.int64) for one in sets])]
+        found += [(row, unit["node"], words[unit["start"]]) for unit in units]
+    rows, nodes, units = zip(*found)
+    yield [rows, nodes, list_array([one.view(np.int64) for one in shingle_sets(units, length)])]
